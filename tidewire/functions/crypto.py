@@ -7,6 +7,8 @@ is the SHA-256 of the cipher key, which must therefore be a long random secret a
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -17,9 +19,9 @@ from tidewire.functions.text import fully_matches
 GCM = "GCM"
 CBC = "CBC"
 
-# Sizes in bytes: GCM adds a 12-byte IV and a 16-byte tag; CBC has an IV block and at least one more.
+# Sizes in bytes. GCM adds a 12-byte IV and a 16-byte tag; CBC has an IV block and at least one more.
 GCM_OVERHEAD = 28
-_SHORTEST_CBC = 32
+_BLOCK = 16
 _SHA256_BLOCK = 64
 
 
@@ -55,12 +57,40 @@ def unseal(payload: Column, key: Column, mode: Column) -> Column:
     Any ``mode`` but CBC means GCM. CBC has no tag, so only the padding and the UTF-8 check stand
     between a wrong key and garbage.
     """
+    return decrypt(from_base64(payload), key, mode)
+
+
+def from_base64(payload: Column) -> Column:
+    """The bytes of padded Base64 text, which may be broken into lines. Null for any other text."""
     text = F.replace(F.replace(payload, F.lit("\r")), F.lit("\n"))
-    is_cbc = mode.eqNullSafe(CBC)
-    well_formed = fully_matches(text, "[A-Za-z0-9+/]*+={0,2}") & (F.octet_length(text) % 4 == 0)
-    long_enough = decoded_length(text) >= F.when(is_cbc, _SHORTEST_CBC).otherwise(GCM_OVERHEAD)
-    plaintext = F.try_aes_decrypt(F.unbase64(text), key, F.when(is_cbc, CBC).otherwise(GCM))
-    return F.when(well_formed & long_enough, F.try_validate_utf8(plaintext.cast("string")))
+    return F.when(fully_matches(text, "[A-Za-z0-9+/]*+={0,2}") & (F.octet_length(text) % 4 == 0), F.unbase64(text))
+
+
+def decrypt(data: Column, key: Column, mode: Column) -> Column:
+    """``unseal`` for bytes that start with the IV."""
+    is_cbc, size = mode.eqNullSafe(CBC), F.length(data)
+    plausible = F.when(is_cbc, (size >= 2 * _BLOCK) & (size % _BLOCK == 0)).otherwise(size >= GCM_OVERHEAD)
+    plaintext = F.try_aes_decrypt(data, key, F.when(is_cbc, CBC).otherwise(GCM))
+    return F.when(plausible, F.try_validate_utf8(plaintext.cast("string")))
+
+
+@dataclass(frozen=True)
+class CipherLayout:
+    """One way in which a client encrypts: the AES mode, the key it derives, and its IV if it sends none."""
+
+    name: str
+    mode: str
+    derive_key: Callable[[Column], Column] = aes_key_of
+    fixed_iv: bytes = b""
+
+    def open(self, data: Column, cipher_key: Column) -> Column:
+        """The plaintext of decoded bytes, or null if they weren't made this way under this key."""
+        with_iv = F.concat(F.lit(self.fixed_iv), data) if self.fixed_iv else data
+        return decrypt(with_iv, self.derive_key(cipher_key), F.lit(self.mode))
+
+
+# The layouts that ``seal`` writes. GCM comes first, as its tag rules out a mistake.
+KNOWN_LAYOUTS = (CipherLayout("gcm", GCM), CipherLayout("cbc", CBC))
 
 
 def decoded_length(base64_text: Column) -> Column:

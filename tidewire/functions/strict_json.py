@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.functions.evaluation import once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,8 +45,7 @@ def with_json_object(
     whole = F.col("_parsed.corrupt").isNull() & (F.size(items) == 3) & guards_intact[0] & guards_intact[1]
     return (
         rows.withColumn("_text", F.when(text.rlike(r"\A[ \t\r\n]*\{"), text))
-        # Filters aren't pushed below a generator, so each text is parsed once however it is used.
-        .withColumn("_parsed", F.explode(F.array(parsed)))
+        .withColumn("_parsed", once(parsed))
         .withColumn(name, F.when(whole, F.get(items, 1)))
         .drop("_text", "_parsed")
     )

@@ -39,6 +39,9 @@ def payload_bytes(payload: Column | str = "payload") -> Column:
 
 def fingerprint(*columns: str) -> Column:
     """A SHA-256 digest that stands in for long values in a shuffle. Null differs from empty."""
-    texts = [F.col(name).cast("string") for name in columns]
-    framed = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.unhex(F.sha2(F.concat(*framed), 256))
+
+    def framed(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(*map(framed, columns)), 256))

@@ -17,7 +17,8 @@ from tidewire.session import cut_lineage
 # This many of the largest channels per receiver are placed one by one.
 _PLACED_PER_RECEIVER = 16
 
-# A day is a burst where it lies this many Poisson deviations above the channel's mean.
+# A day is a burst where it lies this many Poisson deviations above the channel's mean, unless the
+# channel reaches that level about once a week.
 _BURST_DEVIATIONS = 4
 # The whole feed's weekend share weighs as much as this many of a channel's own messages.
 _PRIOR_MESSAGES = 30
@@ -41,21 +42,28 @@ def balance_receivers(messages: DataFrame, receivers: int = 16) -> DataFrame:
         load, receiver = loads[0]
         heapq.heapreplace(loads, (load + size, receiver))
         placed.append(receiver)
-    loads.sort()
-    # The level is lowest when exactly the receivers that end up under it share the rest.
-    rest = total - sum(load for load, _ in loads)
-    level = min((rest + filled) / n for n, filled in enumerate(accumulate(load for load, _ in loads), 1))
-    room = [(level - load, receiver) for load, receiver in loads if load < level]
-    poured = F.lit(room[-1][1] if room else 0)
-    for limit, (_, receiver) in reversed(list(zip(accumulate(space for space, _ in room), room))):
-        poured = F.when(F.col("volume_before") < total - rest + limit, receiver).otherwise(poured)
+    filling, switches = _pour(sorted(loads), total)
 
     lined_up = OrderedGroups.of(
         sizes.withColumns({"line": F.lit(0), "smallness": -F.col("n_messages")}), ["line"], ["smallness", "channel"]
     ).add(n_before=before(F.sum, F.lit(1)), volume_before=before(F.sum, F.col("n_messages")))
     place = F.coalesce("n_before", F.lit(0))
-    by_hand = F.when(place < len(placed), F.get(F.lit(placed).cast("array<int>"), place.cast("int")))
-    return lined_up.rows.select("channel", "n_messages", F.coalesce(by_hand, poured).alias("receiver"))
+    passed = F.size(F.filter(F.lit(switches).cast("array<double>"), lambda at: at <= F.col("volume_before")))
+    receiver = F.when(place < len(placed), F.get(F.lit(placed).cast("array<int>"), place.cast("int"))).otherwise(
+        F.get(F.lit(filling), passed)
+    )
+    return lined_up.rows.select("channel", "n_messages", receiver.alias("receiver"))
+
+
+def _pour(loads: list[tuple[int, int]], total: int) -> tuple[list[int], list[float]]:
+    """The receivers with room left, and the volumes along the line of channels at which the next one takes over."""
+    placed = sum(load for load, _ in loads)
+    # The level is lowest when exactly the receivers that end up under it share the rest.
+    sums = accumulate(load for load, _ in loads)
+    level = min((total - placed + load) / n for n, load in enumerate(sums, 1))
+    under = [(load, receiver) for load, receiver in loads if load <= level]
+    switches = accumulate((level - load for load, _ in under[:-1]), initial=placed)
+    return [receiver for _, receiver in under], [float(volume) for volume in switches][1:]
 
 
 def forecast_channel_volume(messages: DataFrame, first_day: date, last_day: date, horizon: int = 7) -> DataFrame:
@@ -79,8 +87,16 @@ def forecast_channel_volume(messages: DataFrame, first_day: date, last_day: date
     )
 
     # A channel has one row per day here, whatever its traffic.
-    mean = F.sum(F.when(in_training, n)).over(Window.partitionBy("channel")) / n_days
-    steady = F.when(in_training, F.least(n, 1.5 * mean + _BURST_DEVIATIONS * F.sqrt(mean + 0.5)))
+    trained = F.when(in_training, n)
+    busiest_first = (
+        Window.partitionBy("channel")
+        .orderBy(trained.desc())
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    mean = F.sum(trained).over(busiest_first) / n_days
+    weekly_peak = F.nth_value(trained, max(2, n_days // 7)).over(busiest_first)
+    ceiling = F.greatest(1.5 * mean + _BURST_DEVIATIONS * F.sqrt(mean + 0.5), weekly_peak)
+    steady = F.when(in_training, F.least(n, ceiling))
     occurrences = [len(range((weekday - first_day.weekday()) % 7, n_days, 7)) for weekday in range(7)]
     per_week = F.col("steady") / F.get(F.lit(occurrences), F.weekday(day))
     daily = cut_lineage(daily.withColumn("steady", steady).withColumn("per_week", per_week))

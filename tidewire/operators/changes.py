@@ -63,7 +63,8 @@ def validity_periods(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     A null bound is open. A change that is overtaken in the same instant gets no row.
     """
     versions = latest_changes(log.withColumn("valid_from", F.col("changed_at")), [*keys, "valid_from"])
-    return OrderedGroups.of(versions, keys, ["valid_from"]).add(valid_to=after(F.min, F.col("valid_from"))).rows
+    in_order = OrderedGroups.of(versions, keys, ["valid_from"], source=log)
+    return in_order.add(valid_to=after(F.min, F.col("valid_from"))).rows
 
 
 def channel_list_history(definitions: DataFrame, changes: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def channel_list_history(definitions: DataFrame, changes: DataFrame) -> DataFram
     log = definition_log(definitions, changes, "channels").withColumn("valid_from", F.col("changed_at"))
     versions = latest_changes(log, ["config_id", "valid_from"])
     lists = (
-        OrderedGroups.of(versions, ["config_id"], ["valid_from"])
+        OrderedGroups.of(versions, ["config_id"], ["valid_from"], source=log)
         .add(previous=before(F.max, F.struct("valid_from", "channels")))
         .rows.select(
             "config_id",

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.functions.evaluation import once
 from tidewire.functions.text import ascii_lower, fully_matches
 from tidewire.options import (
     DEFAULTS,
@@ -40,10 +41,10 @@ def bind_options(requests: DataFrame) -> DataFrame:
     take their defaults. ``bad_properties`` names those that don't parse, which become null, and the
     required ones that are absent.
     """
+    names, values = F.col("_given.name"), F.col("_given.value")
 
     def submitted(option: Option) -> Column:
-        entries = F.filter("properties", lambda entry: (entry["name"] == option.name) & entry["value"].isNotNull())
-        return F.try_element_at(entries, F.lit(-1))["value"]
+        return F.get(values, F.array_position(names, option.name).cast("int") - 1)
 
     def bound(option: Option) -> Column:
         text = F.col(option.column)
@@ -53,12 +54,14 @@ def bind_options(requests: DataFrame) -> DataFrame:
         text = F.col(option.column)
         return F.when(text.isNull(), option.required).otherwise(_parse(text, option.type).isNull())
 
-    bad_names = [F.when(is_bad(option), option.name) for option in sorted(OPTIONS, key=lambda option: option.name)]
+    last_first = F.reverse(F.filter("properties", lambda entry: entry["value"].isNotNull()))
+    checked = sorted(option for option in OPTIONS if option.required or option.type != "string")
     return (
-        requests.withColumns({option.column: submitted(option) for option in OPTIONS})
-        .withColumn("bad_properties", F.concat_ws(",", *bad_names))
+        requests.withColumn("_given", once(last_first))
+        .withColumns({option.column: submitted(option) for option in OPTIONS})
+        .withColumn("bad_properties", F.concat_ws(",", *(F.when(is_bad(option), option.name) for option in checked)))
         .withColumns({option.column: bound(option) for option in OPTIONS})
-        .drop("properties")
+        .drop("properties", "_given")
     )
 
 

@@ -64,8 +64,9 @@ def out_of_order_deliveries(deliveries: DataFrame) -> DataFrame:
     """
     log = on_a_channel(deliveries).select("delivery_id", *MESSAGE, "received_at")
     by_channel = OrderedGroups.of(log, ["channel"], ARRIVAL_ORDER).add(newest_before=before(F.max, F.col("timetoken")))
-    by_message = OrderedGroups.of(by_channel.rows, MESSAGE, ARRIVAL_ORDER).add(redelivery=before(F.max, F.lit(True)))
-    return by_message.rows.where(F.col("timetoken") < F.col("newest_before")).fillna(False, "redelivery")
+    by_message = OrderedGroups.of(by_channel.rows, MESSAGE, ARRIVAL_ORDER, source=log)
+    flagged = by_message.add(redelivery=before(F.max, F.lit(True))).rows.fillna(False, "redelivery")
+    return flagged.where(F.col("timetoken") < F.col("newest_before"))
 
 
 def redelivery_report(deliveries: DataFrame) -> DataFrame:

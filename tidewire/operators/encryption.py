@@ -5,10 +5,14 @@ No key is ever a literal in a plan, a column of a result, or part of a checkpoin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions import crypto, time
+from tidewire.functions.evaluation import once
+from tidewire.functions.strict_json import json_string
 from tidewire.functions.text import ascii_lower
 from tidewire.operators.changes import CHANGE_ORDER, definition_log, validity_periods, with_latest_change
 from tidewire.operators.envelope import handle_errors
@@ -16,6 +20,7 @@ from tidewire.plans.joins import interval_join, lookup_join
 from tidewire.plans.sizing import fits_broadcast
 from tidewire.session import cut_lineage
 
+
 def encrypt_payloads(messages: DataFrame, cipher_key: str, cipher: str = crypto.GCM) -> DataFrame:
     """Replace each payload with its sealed form. Equal payloads give different texts."""
     key = crypto.aes_key(messages.sparkSession, cipher_key)
@@ -123,6 +128,39 @@ def decrypt_with_key_history(sealed: DataFrame, definitions: DataFrame, changes:
     return settled.select(*columns).unionByName(recovered.select(*columns))
 
 
+def decrypt_archive(
+    archive: DataFrame, definitions: DataFrame, layouts: Sequence[crypto.CipherLayout] = crypto.KNOWN_LAYOUTS
+) -> DataFrame:
+    """Decrypt messages from clients that don't say how they encrypted, by trying each layout in turn.
+
+    Adds the ``layout`` that worked, and ``status``: ``decrypted``, ``plain``, ``unknown_config`` or
+    ``undecryptable``. Clients that publish JSON send the Base64 text in quotes, which are taken off.
+    """
+    keys = definitions.select("config_id", F.col("cipher_key").alias("_key"), F.lit(True).alias("_known"))
+    key, attempt = F.col("_key"), F.col("_attempt")
+    unquoted = F.coalesce(json_string(F.try_parse_json(F.when(F.col("payload").startswith('"'), F.col("payload")))), "payload")
+
+    def opened(layout: crypto.CipherLayout) -> Column:
+        # A later layout is only evaluated for the messages that all earlier ones failed on.
+        return F.concat(F.lit(f"{layout.name}\n"), layout.open(F.col("_data"), key))
+
+    status = (
+        F.when(F.col("_known").isNull(), "unknown_config")
+        .when(~_is_sealed(key), "plain")
+        .when(attempt.isNotNull(), "decrypted")
+        .otherwise("undecryptable")
+    )
+    layout, plaintext = (F.split(attempt, "\n", 2)[part] for part in (0, 1))
+    return (
+        lookup_join(archive, keys, ["config_id"], "left")
+        .withColumn("_data", once(F.when(key.isNotNull(), crypto.from_base64(unquoted))))
+        .withColumn("_attempt", once(F.coalesce(*map(opened, layouts))))
+        .withColumns({"status": status, "layout": layout})
+        .withColumn("payload", F.when(F.col("status") == "plain", F.col("payload")).otherwise(plaintext))
+        .select(*archive.columns, "status", "layout")
+    )
+
+
 def sign_messages(messages: DataFrame, secret_key: str) -> DataFrame:
     """Set ``signature`` to the HMAC of each message. Sign after encrypting, and with a different secret."""
     return messages.withColumn("signature", _expected_signature(messages, secret_key))
@@ -161,8 +199,7 @@ def _try_key(messages: DataFrame, key: Column, cipher: Column | None = None) ->
     """Add ``plaintext``, which is null unless the key works."""
     cipher = F.col("cipher_mode") if cipher is None else cipher
     plaintext = F.when(key.isNotNull(), crypto.unseal(F.col("payload"), key, cipher))
-    # Filters aren't pushed below a generator, so each payload is decrypted once however it is used.
-    return messages.withColumn("plaintext", F.explode(F.array(plaintext)))
+    return messages.withColumn("plaintext", once(plaintext))
 
 
 def _outcome(key: Column) -> dict[str, Column]:

@@ -26,22 +26,23 @@ def _utc_hour() -> Column:
 def publisher_features(messages: DataFrame) -> DataFrame:
     """Each publisher's ``n_messages`` and ``features``: what it sends, when, and how regularly.
 
-    All are averages, so a service that sends a third of the feed is reduced before the shuffle.
+    All come from sums, so a service that sends a third of the feed is reduced before the shuffle.
     """
-    micros = time.event_micros()
     kind = F.regexp_extract("payload", r'"type"\s*:\s*"(\w+)"', 1)
-    flags = {name: F.col("kind") == name for name in _PAYLOAD_TYPES} | {
-        "reply": F.col("payload").contains('"reply_to"'),
-        "weekend": F.weekday(time.event_date()) >= 5,
-        "night": _utc_hour() < 6,
-    }
-    # The mean of the unit vectors of a cycle's phases is long when messages keep to one part of the cycle.
-    phases = [F.pmod(micros, F.lit(cycle)) * (2 * math.pi / cycle) for cycle in (time.SECOND, time.MINUTE, time.DAY)]
     n = F.count("*")
+    of_type = [F.count_if(F.col("kind") == name) for name in _PAYLOAD_TYPES]
+    habits = (F.col("payload").contains('"reply_to"'), F.weekday(time.event_date()) >= 5, _utc_hour() < 6)
     size = F.log1p(payload_bytes())
+
+    def regularity(cycle: int) -> Column:
+        """Rayleigh's statistic, which is large when messages keep to one part of a cycle."""
+        phase = F.pmod(time.event_micros(), F.lit(cycle)) * (2 * math.pi / cycle)
+        return F.log1p(F.hypot(F.sum(F.cos(phase)), F.sum(F.sin(phase))) ** 2 / n)
+
     features = [
-        *((F.count_if(flag) / (n + 1)) for flag in flags.values()),
-        *(F.log1p(F.hypot(F.sum(F.cos(phase)), F.sum(F.sin(phase))) ** 2 / n) for phase in phases),
+        *(count / (n + 1) for count in (*of_type, *map(F.count_if, habits))),
+        *(F.signum(count) for count in of_type),
+        *map(regularity, (time.MINUTE, time.DAY)),
         F.log(n),
         F.avg(size),
         F.stddev_pop(size),
@@ -96,7 +97,7 @@ def hourly_profiles(messages: DataFrame, min_messages: int = 20) -> DataFrame:
 def cluster_channel_profiles(messages: DataFrame, clusters: int = 6, min_messages: int = 20, seed: int = 0) -> DataFrame:
     """Group channels by their ``hourly_profiles`` with k-means; ``distance`` is to the cluster's mean profile."""
     profiles = cut_lineage(hourly_profiles(messages, min_messages))
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         return profiles.drop("profile").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=clusters, seed=seed, maxIter=15, tol=1e-3, predictionCol="cluster").fit(vectors)

@@ -33,7 +33,7 @@ def _position(*statuses: str) -> Column:
 
 
 def _in_order(events: DataFrame) -> OrderedGroups:
-    return OrderedGroups.of(events.where(_is(*STATUSES)).distinct(), ["config_id"], _EVENT_ORDER)
+    return OrderedGroups.of(events.where(_is(*STATUSES)).distinct(), ["config_id"], _EVENT_ORDER, source=events)
 
 
 def _is_later(position: str, than: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.plans.sizing import HotKeys, find_hot_keys, fits_broadcast
+from tidewire.session import cut_lineage
 
 # A stream can't be measured in advance, so each of its keys is spread over this many tasks.
 _STREAM_PIECES = 16
@@ -84,7 +85,7 @@ def interval_join(
         .withColumn("_bits", F.ceil(F.log2(F.greatest(length, F.lit(1.0))) / _CELL_BITS) * _CELL_BITS)
         .withColumn("_bits", F.least("_bits", F.lit(_WHOLE_TIMELINE)).cast("int"))
     )
-    crowded = (
+    crowded = cut_lineage(
         spans.groupBy(*keys)
         .agg(F.count("*").alias("_intervals"), F.collect_set("_bits").alias("_widths"))
         .where(F.col("_intervals") > _FEW_INTERVALS)

@@ -60,9 +60,14 @@ class OrderedGroups:
     _sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Look for hot keys, and slice those that are found."""
-        hot = find_hot_keys(rows, keys)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Look for hot keys, and slice those that are found.
+
+        If ``rows`` are an aggregate or a subset, pass their ``source``, which is cheaper to look through.
+        """
+        hot = find_hot_keys(rows if source is None else source, keys)
         if hot:
             # Range bounds come from a sample, so the slices are stored to keep them the same for every use.
             slices = cut_lineage(

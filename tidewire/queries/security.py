@@ -42,6 +42,12 @@ def decrypt_with_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return opened.select("sealed_id", "config_id", "channel", "timetoken", "status", "payload")
 
 
+def decrypt_service_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decrypt the sealed messages without being told their mode, and say which layout each turned out to have."""
+    archive = read_table(spark, data_dir, "sealed_messages").drop("cipher_mode", "signature")
+    return encryption.decrypt_archive(archive, read_table(spark, data_dir, "subscription_configs"))
+
+
 def rotate_cipher_key(spark: SparkSession, data_dir: str, new_cipher_key: str = DEMO_NEXT_KEY) -> DataFrame:
     """Write the sealed messages again under a new key, and return what became of each."""
     written = archives.write_rekeyed_log(

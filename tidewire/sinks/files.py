@@ -7,25 +7,31 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file, and not a folder or a pattern."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 class Folder:
     """A folder on a Hadoop file system. It can remove the subfolders it wrote, and nothing else."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path_class(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system, self._root = _locate(spark, path)
+        self.path = self._system.makeQualified(self._root).toString()
         self._written: set[str] = set()
 
     def _at(self, name: str):
-        return self._path_class(f"{self.path}/{name}")
+        return self._root.suffix(f"/{name}")
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
-    def is_file(self, name: str) -> bool:
-        return self._system.isFile(self._at(name))
-
     def subfolders(self, name: str) -> list[str]:
         """The names of the folders directly inside ``name``."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._at(name)) if entry.isDirectory()]

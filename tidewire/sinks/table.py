@@ -157,7 +157,7 @@ class Table:
         return sorted(f"{self.path}/{folder}" for folder in commits if folder not in live)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return self.layout.merge(rows) if self.layout.merge else rows
+        return self.layout.merge(rows).select(*self.columns) if self.layout.merge else rows
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:

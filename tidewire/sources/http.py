@@ -1,0 +1,62 @@
+"""A base for adapters to feeds behind an HTTP API, which puts the connection options into effect."""
+
+from __future__ import annotations
+
+import base64
+import json
+from contextlib import closing
+from http import HTTPStatus
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from urllib.parse import quote, urlencode
+
+from tidewire.sources.adapters import FeedAdapter
+
+
+class RequestRefused(Exception):
+    """The service understood a request and turned it down, so trying again won't help."""
+
+
+class HttpFeedAdapter(FeedAdapter):
+    """Connects to the host in the option ``origin``. A subclass writes ``head`` and ``fetch`` with ``get_json``.
+
+    ``connection-timeout`` limits connecting, and ``subscribe-timeout`` the wait for an answer; 0 means
+    no limit. An HTTP proxy is tunnelled through, with credentials if both are set. The standard library
+    has no SOCKS client, so a subclass that needs one overrides ``connection``.
+    """
+
+    def connection(self) -> HTTPConnection:
+        """A connection to the origin, not yet opened."""
+        options = self.subscription
+        kind = HTTPSConnection if options.secure else HTTPConnection
+        timeout = options.connection_timeout or None
+        proxy_type = options.proxy_type.lower() if options.use_proxy else "direct"
+        if proxy_type == "direct":
+            return kind(self.options["origin"], timeout=timeout)
+        if proxy_type != "http":
+            raise NotImplementedError(f"{type(self).__name__} can't use a {proxy_type} proxy")
+
+        headers = {}
+        if options.proxy_username is not None and options.proxy_password is not None:
+            credentials = base64.b64encode(f"{options.proxy_username}:{options.proxy_password}".encode())
+            headers["Proxy-Authorization"] = f"Basic {credentials.decode()}"
+        tunnel = kind(options.proxy_hostname, options.proxy_port, timeout=timeout)
+        tunnel.set_tunnel(self.options["origin"], headers=headers)
+        return tunnel
+
+    def get_json(self, *path: str, **parameters: object) -> object:
+        """Request ``/path/…?parameters`` and parse the answer. Errors name no path, which may hold a key."""
+        target = "".join(f"/{quote(part, safe='')}" for part in path) or "/"
+        with closing(self.connection()) as connection:
+            try:
+                connection.connect()
+                connection.sock.settimeout(self.subscription.subscribe_timeout or None)
+                connection.request("GET", f"{target}?{urlencode(parameters)}" if parameters else target)
+                response = connection.getresponse()
+                body = response.read()
+            except HTTPException as error:
+                raise ConnectionError("the feed's answer was cut off") from error
+        if response.status >= HTTPStatus.INTERNAL_SERVER_ERROR or response.status == HTTPStatus.TOO_MANY_REQUESTS:
+            raise ConnectionError(f"the feed is unavailable: HTTP {response.status}")
+        if response.status != HTTPStatus.OK:
+            raise RequestRefused(f"the feed refused a request: HTTP {response.status}")
+        return json.loads(body)

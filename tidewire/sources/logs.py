@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.schemas import MESSAGE_LOG_SCHEMA, TABLE_SCHEMAS
-from tidewire.sinks.files import Folder
+from tidewire.sinks.files import is_file
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,9 +42,9 @@ def stream_log(
     reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    parent, _, name = path.rstrip("/").rpartition("/")
-    if Folder(spark, parent if parent or path.startswith("/") else ".").is_file(name):
-        # A file stream wants a folder or a pattern, so name the one file by a pattern.
+    if is_file(spark, path):
+        # A file stream wants a folder or a pattern, so the one file is named by a pattern.
+        name = path.rpartition("/")[2]
         path = path.removesuffix(name) + "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"
     return reader.load(path)
 

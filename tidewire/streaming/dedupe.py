@@ -50,7 +50,7 @@ class DistinctMessages(StreamView):
         return _identified(stream.select(*_IDENTITY))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.messages.append(_unseen(rows, self.messages).hint("rebalance", "event_date"), batch)
+        self.messages.append(_unseen(rows, self.messages), batch)
 
     def result(self) -> DataFrame:
         return self.messages.read().select(*_IDENTITY)

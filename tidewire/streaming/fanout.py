@@ -49,7 +49,7 @@ class SubscriptionRunner:
         def deliver(rows: DataFrame, batch: Batch) -> None:
             with cached(rows):
                 routed = route_subscriptions(rows, served).withColumn("event_date", time.event_date())
-                self.records.append(routed.hint("rebalance", "event_date"), batch)
+                self.records.append(routed, batch)
                 self.lineage.append(ingest_lineage(rows, served), batch)
 
         return for_each_batch(feed.select(*ENVELOPE), deliver, self._checkpoint, every)

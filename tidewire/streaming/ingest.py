@@ -7,6 +7,7 @@ starting it again continues where it stopped. ``every`` is as in ``runner.for_ea
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +29,18 @@ from tidewire.streaming.runner import cached, for_each_batch
 def land(
     stream: DataFrame, table: MessageTable, checkpoint: str, every: str | None = None, name: str | None = None
 ) -> StreamingQuery:
-    """Append a stream of messages to a landed table, one atomic commit per batch."""
+    """Append a stream of messages to a landed table, one atomic commit per batch.
+
+    Each batch's count and range of timetokens appear in the query's progress, as the metrics ``landed``.
+    """
     run = table.next_run()
-    kept = [column for column in stream.columns if column in table.columns]
-    return for_each_batch(stream.select(*kept), lambda rows, batch: table.add(rows, batch, run=run), checkpoint, every, name)
+    observed = stream.select(*(column for column in stream.columns if column in table.columns)).observe(
+        "landed",
+        F.count("*").alias("n_messages"),
+        F.min("timetoken").alias("first_timetoken"),
+        F.max("timetoken").alias("last_timetoken"),
+    )
+    return for_each_batch(observed, partial(table.add, run=run), checkpoint, every, name)
 
 
 def subscribe(
