@@ -5,7 +5,7 @@ import pickle
 import pytest
 
 from tests.support import bag, frame, stored
-from tidewire.operators.definitions import bind_options, validate_subscriptions
+from tidewire.operators.definitions import bind_options, validate_requests, validate_subscriptions
 from tidewire.options import OPTIONS, InvalidOptions, Subscription, split_channels
 from tidewire.schemas import TABLE_SCHEMAS
 from tidewire.sources.logs import read_table
@@ -90,6 +90,15 @@ def test_one_request_and_a_table_of_them_fail_to_bind_alike(spark, awkward_dir):
         assert [name for name in bad_properties[request["request_id"]].split(",") if name not in ("", "use-proxy")] == expected
 
 
+def test_one_request_and_a_table_of_them_are_refused_alike(spark, data_dir):
+    expected = []
+    for request in stored(data_dir, "deploy_requests"):
+        submitted = {entry["name"]: entry["value"] for entry in request["properties"] or [] if entry["value"] is not None}
+        expected += [(request["request_id"], *failure) for failure in failures_of(submitted)]
+    assert bag(validate_requests(read_table(spark, data_dir, "deploy_requests"))) == bag(expected)
+    assert {"missing", "unparsable", "unsupported_value"} <= {rule for *_, rule in expected}
+
+
 def test_absent_options_take_their_defaults():
     subscription = Subscription.from_properties({"referenceName": "a", "channels": "b", "subscriber-key": "c"})
     assert (subscription.connection_timeout, subscription.subscribe_timeout) == (5, 310)

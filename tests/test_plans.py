@@ -10,7 +10,7 @@ from tests.support import EPOCH, bag, frame, plan_of, records
 from tidewire.plans.graphs import connected_components, find_roots
 from tidewire.plans.joins import interval_join, lookup_join
 from tidewire.plans.ordered import OrderedGroups, after, before, overall
-from tidewire.plans.sizing import find_hot_keys, fits_broadcast
+from tidewire.plans.sizing import MAX_BROADCAST_BYTES, find_hot_keys, fits_broadcast
 from tidewire.session import shared_folder
 
 KEYS = ["hot"] * 6 + [None] * 3 + list("abcdefghi")
@@ -45,7 +45,7 @@ def test_only_large_keys_are_hot(spark, strained):
 
 def test_the_broadcast_limit_applies_to_exploded_rows(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    session.conf.set(MAX_BROADCAST_BYTES, 10 * 1024)
     one_list = session.range(1).select(F.array_repeat(F.lit("x" * 100), 50).alias("names"))
     assert fits_broadcast(one_list.select(F.explode("names")))
     assert not fits_broadcast(one_list.select(F.explode(F.concat("names", "names"))))

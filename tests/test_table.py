@@ -83,14 +83,14 @@ def test_only_folders_from_this_run_are_deleted(spark, path, rows):
 
 def test_a_commit_builds_on_one_that_got_in_first(spark, path, rows, monkeypatch):
     ours, theirs = Table(spark, path, PLAIN), Table(spark, path, PLAIN)
-    create_text = ours._folder.create_text
+    create = ours._folder.create
 
-    def overtaken(name, text):
+    def overtaken(name, content):
         if theirs.is_new():
             theirs.append(rows)
-        return create_text(name, text)
+        return create(name, content)
 
-    monkeypatch.setattr(ours._folder, "create_text", overtaken)
+    monkeypatch.setattr(ours._folder, "create", overtaken)
     ours.append(rows)
     assert bag(theirs.read()) == bag(rows) + bag(rows)
 

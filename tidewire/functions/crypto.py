@@ -14,8 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.functions.text import fully_matches
-
 GCM = "GCM"
 CBC = "CBC"
 
@@ -51,23 +49,19 @@ def seal(plaintext: Column, key: Column, mode: str = GCM) -> Column:
     return F.replace(F.base64(F.aes_encrypt(plaintext, key, F.lit(mode))), F.lit("\r\n"))
 
 
-def unseal(payload: Column, key: Column, mode: Column) -> Column:
-    """The plaintext, or null if the payload is damaged, the key is wrong or the result isn't UTF-8.
-
-    Any ``mode`` but CBC means GCM. CBC has no tag, so only the padding and the UTF-8 check stand
-    between a wrong key and garbage.
-    """
-    return decrypt(from_base64(payload), key, mode)
-
-
 def from_base64(payload: Column) -> Column:
     """The bytes of padded Base64 text, which may be broken into lines. Null for any other text."""
     text = F.replace(F.replace(payload, F.lit("\r")), F.lit("\n"))
-    return F.when(fully_matches(text, "[A-Za-z0-9+/]*+={0,2}") & (F.octet_length(text) % 4 == 0), F.unbase64(text))
+    # Spark's decoder alone would also pass over spaces and missing padding.
+    return F.when((F.octet_length(text) % 4 == 0) & ~text.contains(" "), F.try_to_binary(text, F.lit("base64")))
 
 
 def decrypt(data: Column, key: Column, mode: Column) -> Column:
-    """``unseal`` for bytes that start with the IV."""
+    """The plaintext of bytes that start with the IV. Null if they are damaged, the key is wrong or it isn't UTF-8.
+
+    Any ``mode`` but CBC means GCM. CBC has no tag, so only the padding and the UTF-8 check stand
+    between a wrong key and garbage.
+    """
     is_cbc, size = mode.eqNullSafe(CBC), F.length(data)
     plausible = F.when(is_cbc, (size >= 2 * _BLOCK) & (size % _BLOCK == 0)).otherwise(size >= GCM_OVERHEAD)
     plaintext = F.try_aes_decrypt(data, key, F.when(is_cbc, CBC).otherwise(GCM))

@@ -18,6 +18,11 @@ def write_encrypted_log(messages: DataFrame, cipher_key: str, path: str) -> Data
     return _write_new(encryption.encrypt_payloads(messages, cipher_key), path)
 
 
+def write_signed_log(messages: DataFrame, secret_key: str, path: str) -> DataFrame:
+    """Store the messages with a ``signature`` each, so that a later change to the log can be detected."""
+    return _write_new(encryption.sign_messages(messages, secret_key), path)
+
+
 def write_rekeyed_log(sealed: DataFrame, definitions: DataFrame, new_cipher_key: str, path: str) -> DataFrame:
     """Store all sealed messages, re-encrypted where that is possible, with the ``status`` of each."""
     return _write_new(encryption.rotate_cipher_key(sealed, definitions, new_cipher_key), path)

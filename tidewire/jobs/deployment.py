@@ -9,6 +9,7 @@ from tidewire.operators import catalog, definitions
 from tidewire.options import OPTIONS, OPTIONS_SCHEMA
 from tidewire.sinks.registry import DATASETS, RECOUNTED_LINEAGE, REJECTIONS, register_datasets
 from tidewire.sinks.table import Layout, Table
+from tidewire.streaming.runner import cached
 
 _REQUEST = "request_id bigint, submitted_at timestamp"
 _OPEN_OPTIONS = ", ".join(f"{option.column} {option.type}" for option in OPTIONS if not option.secret)
@@ -39,9 +40,9 @@ class Deployment:
 
     def bind(self, requests: DataFrame) -> DataFrame:
         """Replace ``bound`` and ``quarantine`` with these requests, and return them all without secrets."""
-        options = definitions.bind_options(requests)
-        self.bound.replace(options.where(F.col("bad_properties") == ""))
-        self.quarantine.replace(options.where(F.col("bad_properties") != ""))
+        with cached(definitions.bind_options(requests)) as options:
+            self.bound.replace(options.where(F.col("bad_properties") == ""))
+            self.quarantine.replace(options.where(F.col("bad_properties") != ""))
         good = self.bound.read().withColumn("bad_properties", F.lit("")).select(*self.quarantine.columns)
         return good.unionByName(self.quarantine.read())
 

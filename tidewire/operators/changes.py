@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions import time
-from tidewire.functions.text import channel_names
+from tidewire.functions.text import channel_names, fingerprint
+from tidewire.operators.definitions import is_valid
 from tidewire.operators.routing import expand_channels
+from tidewire.options import OPTION_COLUMNS, OPTIONS
 from tidewire.plans.joins import interval_join, lookup_join
 from tidewire.plans.ordered import OrderedGroups, after, before
 from tidewire.session import cut_lineage
@@ -97,6 +99,37 @@ def channel_list_history(definitions: DataFrame, changes: DataFrame) -> DataFram
     )
 
 
+def definition_change_report(definitions: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each change did to its definition, for finding the one that broke a subscription.
+
+    ``action`` is ``created``, ``altered``, ``deleted`` or ``unchanged``, and ``changed_options`` names what an
+    alteration touched. ``was_valid`` and ``is_valid`` are null where there was, or is, no definition.
+    Secrets are compared by digest, and no option's value is shown.
+    """
+    values = (fingerprint(option.column).alias(option.column) if option.secret else option.column for option in OPTIONS)
+    log = definition_log(definitions, changes, *OPTION_COLUMNS)
+    state = F.when(~F.col("deleted"), F.struct(*values, is_valid().alias("valid")))
+    versions = log.select("config_id", *CHANGE_ORDER, state.alias("state")).distinct()
+    in_order = OrderedGroups.of(versions, ["config_id"], CHANGE_ORDER, source=log)
+
+    was, now = F.col("previous.state"), F.col("state")
+    touched = (F.when(~was[option.column].eqNullSafe(now[option.column]), option.name) for option in OPTIONS)
+    action = F.when(was.eqNullSafe(now), "unchanged").when(was.isNull(), "created").when(now.isNull(), "deleted")
+    return (
+        in_order.add(previous=before(F.max, F.struct(*CHANGE_ORDER, "state")))
+        .rows.where(F.col("change_id").isNotNull())
+        .select(
+            "change_id",
+            "config_id",
+            "changed_at",
+            action.otherwise("altered").alias("action"),
+            F.when(was != now, F.concat_ws(",", *touched)).alias("changed_options"),
+            was["valid"].alias("was_valid"),
+            now["valid"].alias("is_valid"),
+        )
+    )
+
+
 def route_as_of(messages: DataFrame, definitions: DataFrame, changes: DataFrame) -> DataFrame:
     """Route each message by the versions that were in force when it was published.
 
@@ -108,6 +141,14 @@ def route_as_of(messages: DataFrame, definitions: DataFrame, changes: DataFrame)
     return interval_join(messages, routes, ["channel"], time.event_micros()).select(*named, *messages.columns)
 
 
+def resolve_groups_as_of(messages: DataFrame, membership: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per message and group that held its channel when it was published, named in ``subscription``."""
+    periods = validity_periods(membership_log(membership, changes), MEMBER).where("added")
+    routes = periods.select("channel", F.col("group_name").alias("subscription"), "valid_from", "valid_to")
+    resolved = interval_join(messages.drop("subscription"), cut_lineage(routes), ["channel"], time.event_micros())
+    return resolved.select(*dict.fromkeys([*messages.columns, "subscription"]))
+
+
 def with_latest_change(
     messages: DataFrame, log: DataFrame, keys: Sequence[str], message_id: str, columns: Sequence[str] = ()
 ) -> DataFrame:
@@ -123,7 +164,7 @@ def with_latest_change(
         F.lit(False).alias("_is_message"),
         F.col("change_id").alias(message_id),
         F.struct(*CHANGE_ORDER, *columns).alias("_change"),
-    )
+    ).distinct()
     timeline = messages.withColumns({"_at": time.event_micros(), "_is_message": F.lit(True)}).unionByName(
         changes, allowMissingColumns=True
     )

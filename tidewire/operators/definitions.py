@@ -99,9 +99,14 @@ def deployment_failures() -> Column:
     )
 
 
+def is_valid() -> Column:
+    """Whether a definition can be deployed."""
+    return F.size(deployment_failures()) == 0
+
+
 def valid_definitions(definitions: DataFrame) -> DataFrame:
     """The definitions that can be deployed."""
-    return definitions.where(F.size(deployment_failures()) == 0)
+    return definitions.where(is_valid())
 
 
 def validate_subscriptions(definitions: DataFrame, strict: bool = False) -> DataFrame:
@@ -110,6 +115,22 @@ def validate_subscriptions(definitions: DataFrame, strict: bool = False) -> Data
     return failures.unionByName(strict_failures(definitions)) if strict else failures
 
 
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """One ``(request_id, property, rule)`` row for every reason to refuse a request as it was submitted.
+
+    A property that is ``missing`` or ``unparsable`` is reported as that, and not again under a rule.
+    """
+    required = [option.name for option in OPTIONS if option.required]
+    bad = F.array_remove(F.split("bad_properties", ","), "")
+
+    def unbound(name: Column) -> Column:
+        rule = F.when(name.isin(required), "missing").otherwise("unparsable")
+        return F.struct(name.alias("property"), rule.alias("rule"))
+
+    broken = F.filter(deployment_failures(), lambda failure: ~F.array_contains(bad, failure["property"]))
+    return bind_options(requests).select("request_id", F.inline(F.concat(F.transform(bad, unbound), broken)))
+
+
 def strict_failures(definitions: DataFrame) -> DataFrame:
     """What deployment lets pass: absent channels or keys, numbers out of range, and shared names."""
     rules = {

@@ -1,11 +1,12 @@
 """Encrypting, decrypting, re-keying and verifying messages. ``functions.crypto`` describes the format.
 
-No key is ever a literal in a plan, a column of a result, or part of a checkpoint.
+No key is ever a literal in a plan or a column of a result, and no checkpoint holds a key or plaintext.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,34 +90,27 @@ def decrypt_with_key_history(sealed: DataFrame, definitions: DataFrame, changes:
     Adds ``status``: ``current_key``, ``earlier_key``, ``plain``, ``unknown_config`` or ``undecryptable``.
     Only messages that the current key fails on meet earlier keys, and they try each distinct key once.
     """
-    versions = definition_log(definitions, changes, "cipher_key").where(~F.col("deleted")).distinct()
-    # The steps that may be checkpointed name a version; its key is joined just before it is used.
-    keys = versions.select("config_id", _version(*CHANGE_ORDER), crypto.aes_key_of("cipher_key").alias("_key"))
+    versions = definition_log(definitions, changes, "cipher_key").where(~F.col("deleted"))
+    # The steps that are checkpointed name a version; its key is joined just before it is used.
+    keys = versions.select("config_id", _version(), crypto.aes_key_of("cipher_key").alias("_key")).distinct()
     small = fits_broadcast(keys)
 
     def try_version(messages: DataFrame) -> DataFrame:
         return _try_key(lookup_join(messages, keys, ["config_id", "_version"], "left", small), F.col("_key"))
 
-    dated = with_latest_change(sealed, versions, ["config_id"], "sealed_id")
-    current = try_version(dated.withColumn("_version", F.col("change"))).withColumn(
-        "status",
-        F.when(F.col("change").isNull(), "unknown_config")
+    dated = with_latest_change(sealed, versions, ["config_id"], "sealed_id").withColumnRenamed("change", "_version")
+    verdict = (
+        F.when(F.col("_version").isNull(), "unknown_config")
         .when(~_is_sealed(F.col("_key")), "plain")
-        .when(F.col("plaintext").isNotNull(), "current_key"),
-    )
-    settled = current.where(F.col("status").isNotNull()).withColumn(
-        "payload", F.when(F.col("status") == "plain", F.col("payload")).otherwise(F.col("plaintext"))
+        .when(F.col("plaintext").isNotNull(), "current_key")
     )
-    failed = cut_lineage(current.where(F.col("status").isNull()).select(*sealed.columns))
+    judged = cut_lineage(try_version(dated).select(*sealed.columns, "_version", verdict.alias("status")))
 
-    # At any time, each key used so far is represented by the newest version that has it.
-    uses = versions.dropna(subset="cipher_key").select(
-        "config_id", F.sha2(F.sha2("cipher_key", 512), 256).alias("key_id"), *CHANGE_ORDER
-    )
-    periods = cut_lineage(
-        validity_periods(uses, ["config_id", "key_id"]).select("config_id", _version(*CHANGE_ORDER), "valid_from", "valid_to")
-    )
-    attempts = try_version(interval_join(failed, periods, ["config_id"], time.event_micros()))
+    status = F.col("status")
+    untouched = judged.where(status != "current_key").withColumn("payload", F.when(status == "plain", F.col("payload")))
+    opened = try_version(judged.where(status == "current_key")).withColumn("payload", F.col("plaintext"))
+    failed = judged.where(status.isNull()).select(*sealed.columns)
+    attempts = try_version(interval_join(failed, _key_periods(versions), ["config_id"], time.event_micros()))
     successes = attempts.where(F.col("plaintext").isNotNull()).select(*sealed.columns, "_version", "plaintext")
     recovered = (
         failed.unionByName(successes, allowMissingColumns=True)
@@ -124,8 +118,15 @@ def decrypt_with_key_history(sealed: DataFrame, definitions: DataFrame, changes:
         .agg(F.max_by("plaintext", "_version").alias("payload"))
         .withColumn("status", F.when(F.col("payload").isNull(), "undecryptable").otherwise("earlier_key"))
     )
-    columns = [*sealed.columns, "status"]
-    return settled.select(*columns).unionByName(recovered.select(*columns))
+    return reduce(DataFrame.unionByName, (part.select(*sealed.columns, "status") for part in (untouched, opened, recovered)))
+
+
+def _key_periods(versions: DataFrame) -> DataFrame:
+    """At any time, each key that a definition has used so far is represented by its newest version."""
+    key_id = F.sha2(F.sha2("cipher_key", 512), 256)
+    uses = versions.dropna(subset="cipher_key").select("config_id", key_id.alias("key_id"), *CHANGE_ORDER)
+    periods = validity_periods(uses, ["config_id", "key_id"])
+    return cut_lineage(periods.select("config_id", _version(), "valid_from", "valid_to"))
 
 
 def decrypt_archive(
@@ -187,8 +188,8 @@ def _with_definition_key(sealed: DataFrame, definitions: DataFrame) -> DataFrame
     return lookup_join(sealed, keys, ["config_id"], "left")
 
 
-def _version(*columns: str) -> Column:
-    return F.struct(*columns).alias("_version")
+def _version() -> Column:
+    return F.struct(*CHANGE_ORDER).alias("_version")
 
 
 def _is_sealed(key: Column) -> Column:
@@ -198,8 +199,11 @@ def _is_sealed(key: Column) -> Column:
 def _try_key(messages: DataFrame, key: Column, cipher: Column | None = None) -> DataFrame:
     """Add ``plaintext``, which is null unless the key works."""
     cipher = F.col("cipher_mode") if cipher is None else cipher
-    plaintext = F.when(key.isNotNull(), crypto.unseal(F.col("payload"), key, cipher))
-    return messages.withColumn("plaintext", once(plaintext))
+    return (
+        messages.withColumn("_data", F.when(key.isNotNull(), crypto.from_base64(F.col("payload"))))
+        .withColumn("plaintext", once(crypto.decrypt(F.col("_data"), key, cipher)))
+        .drop("_data")
+    )
 
 
 def _outcome(key: Column) -> dict[str, Column]:

@@ -84,7 +84,8 @@ def outage_intervals(events: DataFrame) -> DataFrame:
 def missed_during_outages(messages: DataFrame, definitions: DataFrame, events: DataFrame) -> DataFrame:
     """The messages published on a definition's channels while it was down, led by the outage's ids."""
     outages = outage_intervals(events).select("config_id", "start_event_id", "started_at", "ended_at")
-    gaps = expand_channels(cut_lineage(lookup_join(outages, definitions.select("config_id", "channels"), ["config_id"])))
+    listed = lookup_join(outages, definitions.select("config_id", "channels"), ["config_id"], source=events)
+    gaps = expand_channels(cut_lineage(listed))
     missed = interval_join(messages, gaps, ["channel"], time.event_micros(), "started_at", "ended_at")
     return missed.select("config_id", "start_event_id", *messages.columns)
 
@@ -119,7 +120,7 @@ def reconnect_policy_audit(events: DataFrame, definitions: DataFrame, tolerance_
     due = F.when(policy == "linear", LINEAR_WAIT).when(policy == "exponential", backoff) * time.SECOND
     off_schedule = F.abs(time.micros_between("previous_at", "occurred_at") - due) > tolerance_seconds * time.SECOND
     return (
-        lookup_join(steps, policies, ["config_id"])
+        lookup_join(steps, policies, ["config_id"], source=events)
         .groupBy("start_event_id", "config_id", "policy", "n_allowed")
         .agg(F.count_if(is_attempt).alias("n_attempts"), F.count_if(is_attempt & off_schedule).alias("n_off_schedule"))
         .select(

@@ -21,20 +21,29 @@ _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", small: bool | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task gets all of a hot key.
 
     ``lookup`` is measured, and broadcast if it fits, so that ``rows`` aren't shuffled at all. Beyond
     that size both sides are shuffled, with hot keys salted. ``lookup`` is computed more than once:
     cut its lineage first if that is costly. A caller that has a bound on its size passes the
-    outcome of ``fits_broadcast`` as ``small``.
+    outcome of ``fits_broadcast`` as ``small``. If ``rows`` are costly, pass the ``source`` that their
+    keys come from, to look for hot keys there.
     """
     keys = list(keys)
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot_rows = HotKeys(F.lit(True), _STREAM_PIECES) if rows.isStreaming else find_hot_keys(rows, keys)
+    if rows.isStreaming:
+        hot_rows = HotKeys(F.lit(True), _STREAM_PIECES)
+    else:
+        hot_rows = find_hot_keys(rows if source is None else source, keys)
     hot_lookup = find_hot_keys(lookup, keys) if how == "inner" else None
     salts = []
     if hot_rows:

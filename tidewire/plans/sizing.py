@@ -6,7 +6,6 @@ Each runs one small Spark job. They choose between plans and never change a resu
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,6 +17,10 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 MIN_HOT_ROWS = "spark.tidewire.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 
+# The most that a table may take up in memory to be broadcast.
+MAX_BROADCAST_BYTES = "spark.tidewire.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+
 # Hot keys are looked for in a sample that holds about this many rows of the smallest one.
 _SAMPLED_HOT_ROWS = 1000
 
@@ -67,21 +70,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured as they would be held in memory, are within the broadcast limit.
+    """Whether the rows, measured as they would be held in memory, are within ``MAX_BROADCAST_BYTES``.
 
-    The limit is ``spark.sql.autoBroadcastJoinThreshold``. Spark compares it with compressed file
-    sizes, and doesn't see that a list of channels explodes into hundreds of rows.
+    Spark's own estimate comes from compressed file sizes, and doesn't see that a list of channels
+    explodes into hundreds of rows. Nothing fits in a session that has broadcast joins turned off.
     """
-    limit = _parse_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if limit <= 0:
+    settings = rows.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    limit = int(settings.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     size = F.lit(_ROW_OVERHEAD + _FIELD_OVERHEAD * len(rows.columns)).cast("bigint")
     for column in rows.schema:
         if isinstance(column.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
     return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
-
-
-def _parse_bytes(setting: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewire.jobs.deployment import Deployment
 from tidewire.operators import changes, definitions, routing
+from tidewire.options import OPTIONS
 from tidewire.queries import sql
 from tidewire.session import new_work_folder
 from tidewire.sources.logs import read_table, stream_table
@@ -84,22 +85,40 @@ def validate_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return definitions.validate_subscriptions(read_table(spark, data_dir, "subscription_configs"))
 
 
-VALIDATE_SUBSCRIPTIONS_SQL = f"""
-    SELECT config_id, property, rule FROM subscription_configs, LATERAL (VALUES
+_POLICY, _PROXY_TYPE = sql.ascii_lower("reconnection_policy"), sql.ascii_lower("proxy_type")
+
+# The rules that the options of the row to its left break.
+_BROKEN_RULES = f"""
+    LATERAL (SELECT property, rule FROM (VALUES
         ('referenceName', 'invalid_name', NOT regexp_full_match(coalesce(reference_name, ''), '[A-Za-z0-9_.-]+')),
-        ('reconnection-policy', 'unsupported_value',
-         {sql.ascii_lower("reconnection_policy")} NOT IN ('none', 'linear', 'exponential')),
-        ('proxy-type', 'proxy_type_none', use_proxy AND (proxy_type IS NULL OR {sql.ascii_lower("proxy_type")} = 'none')),
-        ('proxy-type', 'unsupported_value',
-         use_proxy AND {sql.ascii_lower("proxy_type")} NOT IN ('none', 'http', 'socks', 'direct')),
+        ('reconnection-policy', 'unsupported_value', {_POLICY} NOT IN ('none', 'linear', 'exponential')),
+        ('proxy-type', 'proxy_type_none', use_proxy AND (proxy_type IS NULL OR {_PROXY_TYPE} = 'none')),
+        ('proxy-type', 'unsupported_value', use_proxy AND {_PROXY_TYPE} NOT IN ('none', 'http', 'socks', 'direct')),
         ('proxy-hostname', 'missing', use_proxy AND proxy_hostname IS NULL),
         ('proxy-port', 'missing', use_proxy AND proxy_port IS NULL)
-    ) rules(property, rule, broken) WHERE broken
+    ) rules(property, rule, broken) WHERE broken)
 """
 
+VALIDATE_SUBSCRIPTIONS_SQL = f"SELECT config_id, property, rule FROM subscription_configs, {_BROKEN_RULES}"
+
 VALID_DEFINITIONS_SQL = f"SELECT * FROM subscription_configs ANTI JOIN ({VALIDATE_SUBSCRIPTIONS_SQL}) USING (config_id)"
 
 
+def validate_deploy_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reason to refuse a request as it was submitted: a property that can't be bound, or a broken rule."""
+    return definitions.validate_requests(read_table(spark, data_dir, "deploy_requests"))
+
+
+VALIDATE_DEPLOY_REQUESTS_SQL = f"""
+    WITH requests AS (SELECT *, string_split(bad_properties, ',') AS bad FROM ({BIND_OPTIONS_SQL}))
+    SELECT request_id, property,
+           if(property IN ('referenceName', 'channels', 'subscriber-key'), 'missing', 'unparsable') AS rule
+    FROM (SELECT request_id, unnest(bad) AS property FROM requests WHERE bad_properties <> '')
+    UNION ALL
+    SELECT request_id, property, rule FROM requests, {_BROKEN_RULES} WHERE NOT list_contains(bad, property)
+"""
+
+
 def validate_subscriptions_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every documented requirement that a definition breaks although deployment doesn't check it."""
     return definitions.strict_failures(read_table(spark, data_dir, "subscription_configs"))
@@ -180,6 +199,33 @@ MERGE_CONFIG_CHANGES_SQL = f"""
 """
 
 
+def definition_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each change did to its definition: the options it touched, and whether it left it valid."""
+    return changes.definition_change_report(
+        read_table(spark, data_dir, "subscription_configs"), read_table(spark, data_dir, "config_changes")
+    )
+
+
+_TOUCHED_OPTIONS = ", ".join(
+    f"if({option.column} IS DISTINCT FROM lag({option.column}) OVER versions, '{option.name}', NULL)"
+    for option in OPTIONS
+)
+
+DEFINITION_CHANGE_REPORT_SQL = f"""
+    WITH log AS (SELECT row_number() OVER () AS n, * FROM ({_DEFINITION_LOG})),
+    judged AS (SELECT *, if(deleted, NULL, n NOT IN (SELECT n FROM log, {_BROKEN_RULES})) AS is_valid FROM log),
+    compared AS (
+        SELECT *, concat_ws(',', {_TOUCHED_OPTIONS}) AS touched, lag(is_valid) OVER versions AS was_valid
+        FROM judged WINDOW versions AS (PARTITION BY config_id ORDER BY changed_at NULLS FIRST, change_id)
+    )
+    SELECT change_id, config_id, make_timestamp(epoch_us(changed_at)) AS changed_at,
+           CASE WHEN is_valid IS NULL THEN if(was_valid IS NULL, 'unchanged', 'deleted')
+                WHEN was_valid IS NULL THEN 'created' ELSE if(touched = '', 'unchanged', 'altered') END AS action,
+           if(action = 'altered', touched, NULL) AS changed_options, was_valid, is_valid
+    FROM compared WHERE change_id IS NOT NULL
+"""
+
+
 def channel_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each definition listed each channel."""
     return changes.channel_list_history(

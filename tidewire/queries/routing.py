@@ -72,6 +72,26 @@ ROUTE_AS_OF_SQL = f"""
 """
 
 
+def resolve_groups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery, once for every channel group that held its channel when it was published."""
+    return changes.resolve_groups_as_of(
+        read_table(spark, data_dir, "feed_messages").drop("received_at"),
+        read_table(spark, data_dir, "channel_groups"),
+        read_table(spark, data_dir, "group_changes"),
+    )
+
+
+RESOLVE_GROUPS_AS_OF_SQL = f"""
+    WITH log AS (SELECT *, true AS added FROM channel_groups UNION ALL BY NAME SELECT * FROM group_changes)
+    SELECT delivery_id, channel, timetoken, publisher, payload, group_name AS subscription
+    FROM feed_messages JOIN log USING (channel)
+    WHERE group_name IS NOT NULL AND (changed_at IS NULL OR epoch_us(changed_at) <= {sql.EVENT_US})
+    QUALIFY added AND 1 = row_number() OVER (
+        PARTITION BY delivery_id, group_name ORDER BY changed_at DESC NULLS LAST, change_id DESC
+    )
+"""
+
+
 def audit_group_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and channel, the deliveries that came through the group while the channel wasn't in it."""
     tables = (read_table(spark, data_dir, name) for name in ("feed_messages", "channel_groups", "group_changes"))

@@ -60,21 +60,26 @@ def rotate_cipher_key(spark: SparkSession, data_dir: str, new_cipher_key: str =
     return written.select("sealed_id", "channel", "timetoken", "status", "cipher_mode", "payload", n_bytes.alias("n_bytes"))
 
 
+def sign_messages(spark: SparkSession, data_dir: str, secret_key: str = DEMO_SIGNING_SECRET) -> DataFrame:
+    """Write a signed copy of the feed's log, and return it."""
+    feed = read_table(spark, data_dir, "feed_messages").drop("received_at")
+    return archives.write_signed_log(feed, secret_key, new_work_folder(spark, "signed-log"))
+
+
+_SIGNATURE = sql.hmac_sha256("concat(channel, chr(10), timetoken, chr(10), payload)", DEMO_SIGNING_SECRET)
+
+SIGN_MESSAGES_SQL = f"SELECT delivery_id, {sql.ENVELOPE}, {_SIGNATURE} AS signature FROM feed_messages"
+
+
 def verify_signatures(spark: SparkSession, data_dir: str, secret_key: str = DEMO_SIGNING_SECRET) -> DataFrame:
     """Say for each sealed message whether its signature is valid, invalid or absent."""
     verified = encryption.verify_signatures(read_table(spark, data_dir, "sealed_messages"), secret_key)
     return verified.select("sealed_id", "channel", "timetoken", "verdict")
 
 
-def _padded_secret(pad: int) -> str:
-    return f"from_hex('{bytes(byte ^ pad for byte in DEMO_SIGNING_SECRET.encode().ljust(64, bytes(1))).hex()}')"
-
-
 VERIFY_SIGNATURES_SQL = f"""
     SELECT sealed_id, channel, timetoken,
            CASE WHEN signature IS NULL THEN 'unsigned'
-                WHEN {sql.ascii_lower("signature")} = sha256({_padded_secret(0x5C)} || from_hex(sha256(
-                    {_padded_secret(0x36)} || encode(concat(channel, chr(10), timetoken, chr(10), payload))
-                ))) THEN 'valid' ELSE 'invalid' END AS verdict
+                WHEN {sql.ascii_lower("signature")} = {_SIGNATURE} THEN 'valid' ELSE 'invalid' END AS verdict
     FROM sealed_messages
 """

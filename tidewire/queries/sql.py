@@ -1,5 +1,7 @@
 """Pieces that the queries' DuckDB statements share."""
 
+from collections.abc import Iterable
+
 ENVELOPE = "channel, timetoken, publisher, payload, subscription"
 
 # The event time in microseconds, as a timestamp and as a date, and the date of receipt. All are UTC.
@@ -47,6 +49,12 @@ def json_number(document: str, member: str) -> str:
     )
 
 
-def quoted(names) -> str:
+def hmac_sha256(text: str, secret_key: str) -> str:
+    """The text's HMAC in hex, under a key of at most 64 bytes."""
+    inner, outer = (bytes(byte ^ pad for byte in secret_key.encode().ljust(64, b"\0")).hex() for pad in (0x36, 0x5C))
+    return f"sha256(from_hex('{outer}') || from_hex(sha256(from_hex('{inner}') || encode({text}))))"
+
+
+def quoted(names: Iterable[str]) -> str:
     """Names as a list of SQL strings."""
     return ", ".join("'" + name.replace("'", "''") + "'" for name in names)

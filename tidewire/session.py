@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import os
-import shutil
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewire.sinks.files import Folder
+
 # The library's results don't depend on these. They are the settings it runs best with.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -64,8 +66,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Spark's Python processes, where it may not be installed.
 
-    Executors get a copy. The process that plans a Python stream runs beside the application and
-    doesn't look at shipped files, so it is told where the package lies.
+    Executors get a copy through the shared folder. The process that plans a Python stream runs beside
+    the application and doesn't look at shipped files, so it is told where the package lies.
     """
     context = spark.sparkContext
     package = Path(__file__).resolve().parent
@@ -74,5 +76,10 @@ def ship_package(spark: SparkSession) -> None:
         return
     context.environment["PYTHONPATH"] = os.pathsep.join([*search_path, str(package.parent)])
     if package.is_dir():
-        target = Path(tempfile.mkdtemp(prefix="tidewire-package-"), package.name)
-        context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.write(module, module.relative_to(package.parent))
+        folder = Folder(spark, new_work_folder(spark, "package"))
+        folder.create("tidewire.zip", archive.getvalue())
+        context.addPyFile(f"{folder.path}/tidewire.zip")

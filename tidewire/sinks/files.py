@@ -36,19 +36,19 @@ class Folder:
         """The names of the folders directly inside ``name``."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._at(name)) if entry.isDirectory()]
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._system.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def create(self, name: str, content: bytes) -> bool:
         """Make a file appear whole. Return false, and change nothing, if it exists already."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.exists(name) and self._system.rename(draft, self._at(name)):

@@ -92,7 +92,7 @@ class Table:
             else:
                 step //= 2
         if version != self._manifest.version:
-            self._manifest = Manifest(**json.loads(self._folder.read_text(f"versions/{version}.json")))
+            self._manifest = Manifest(**json.loads(self._folder.read(f"versions/{version}.json")))
         return self._manifest
 
     def is_new(self) -> bool:
@@ -202,7 +202,7 @@ class Table:
             kept = {folder: level for folder, level in current.folders.items() if folder not in removed}
             manifest = Manifest(current.version + 1, kept | added, current.marks | (marks or {}))
             name = f"versions/{manifest.version}.json"
-            if self._folder.create_text(name, json.dumps(asdict(manifest), indent=1)):
+            if self._folder.create(name, json.dumps(asdict(manifest), indent=1).encode()):
                 self._manifest = manifest
                 self._superseded += sorted(removed)
                 return

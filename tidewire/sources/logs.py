@@ -7,9 +7,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.plans.sizing import shuffle_tasks
 from tidewire.schemas import MESSAGE_LOG_SCHEMA, TABLE_SCHEMAS
 from tidewire.sinks.files import is_file
 
+_BATCH_BYTES_PER_TASK = 256 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, be it one Parquet file or a folder of them."""
@@ -36,12 +39,15 @@ def stream_log(
 ) -> DataFrame:
     """A log of Parquet or JSON files as a stream, from its first file on.
 
-    The stream's position is the set of files it has read, so a late message is never skipped.
+    The stream's position is the set of files it has read, so a late message is never skipped. A
+    backlog is worked off in batches of ``files_per_batch``, or else of a size that suits the cluster.
     """
     # By default Spark passes over files that are a week older than the newest it has seen.
     reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", shuffle_tasks(spark) * _BATCH_BYTES_PER_TASK)
     if is_file(spark, path):
         # A file stream wants a folder or a pattern, so the one file is named by a pattern.
         name = path.rpartition("/")[2]
