@@ -71,10 +71,14 @@ def _messages(random: Random) -> list[dict]:
         channel, ticks = random.choice(CHANNELS), _tick(random)
         payload = _payload(random, earlier.setdefault(channel, []))
         earlier[channel].append(ticks)
-        messages.append({"channel": channel, "timetoken": ticks, "publisher": random.choice(PUBLISHERS), "payload": payload})
+        messages.append(
+            {"channel": channel, "timetoken": ticks, "publisher": random.choice(PUBLISHERS), "payload": payload}
+        )
     thread = [ANCHORS[3] + n * 7 * TICKS_PER_SECOND for n in range(40)]
     for parent, ticks in zip(thread, thread[1:]):
-        messages.append({"channel": "thread", "timetoken": ticks, "publisher": "bo", "payload": f'{{"reply_to":"{parent}"}}'})
+        messages.append(
+            {"channel": "thread", "timetoken": ticks, "publisher": "bo", "payload": f'{{"reply_to":"{parent}"}}'}
+        )
     messages += [{**random.choice(messages), "timetoken": ticks} for ticks in FAR_TIMETOKENS]
     messages += [dict(random.choice(messages[:30])) for _ in range(80)]
 
@@ -82,7 +86,11 @@ def _messages(random: Random) -> list[dict]:
     for delivery_id, message in zip(ids, messages):
         delay = random.choice([0, 0, 10, -50, 3600 * TICKS_PER_SECOND, 3600 * TICKS_PER_SECOND + 10, 10**12])
         origin = ANCHORS[0] if message["timetoken"] in FAR_TIMETOKENS else message["timetoken"]
-        message |= {"delivery_id": delivery_id, "received_at": _moment(origin + delay), "subscription": random.choice(GROUPS)}
+        message |= {
+            "delivery_id": delivery_id,
+            "received_at": _moment(origin + delay),
+            "subscription": random.choice(GROUPS),
+        }
     return messages
 
 
@@ -137,7 +145,9 @@ def _sealed(random: Random, sealed_id: int) -> dict:
 
 
 def _line(random: Random) -> str | None:
-    stamp = random.choice([17 * 10**15 + 1, "17000000000000001", "-5", "007", "+5", " 5", "", 5.0, 2**63, -(2**63), None, True])
+    stamp = random.choice(
+        [17 * 10**15 + 1, "17000000000000001", "-5", "007", "+5", " 5", "", 5.0, 2**63, -(2**63), None, True]
+    )
     members = {
         random.choice(["timestamp"] * 9 + ["Timestamp"]): stamp,
         "channel": random.choice(CHANNELS),
@@ -159,7 +169,9 @@ def _page(random: Random, page_id: int, messages: list[dict]) -> dict:
     on_channel = [message for message in messages if message["channel"] == channel]
     entries = [
         {name: message[name] for name in ("timetoken", "publisher", "payload")}
-        | random.choice([{}] * 5 + [{"payload": "edited"}, {"publisher": None}, {"timetoken": None}, {"timetoken": ANCHORS[2] + 5}])
+        | random.choice(
+            [{}] * 5 + [{"payload": "edited"}, {"publisher": None}, {"timetoken": None}, {"timetoken": ANCHORS[2] + 5}]
+        )
         for message in random.choices(on_channel, k=12)
     ]
     return {
@@ -196,18 +208,29 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "history_pages": [_page(random, page_id, messages) for page_id in range(30)],
         "subscription_configs": [{"config_id": n} | _definition(random) for n in range(40)],
         "config_changes": _with_copies(random, "change_id", config_changes),
-        "deploy_requests": [{"request_id": n, "submitted_at": EPOCH, "properties": _properties(random)} for n in range(80)],
-        "channel_groups": [{"group_name": random.choice(GROUPS), "channel": random.choice(CHANNELS)} for _ in range(40)],
+        "deploy_requests": [
+            {"request_id": n, "submitted_at": EPOCH, "properties": _properties(random)} for n in range(80)
+        ],
+        "channel_groups": [
+            {"group_name": random.choice(GROUPS), "channel": random.choice(CHANNELS)} for _ in range(40)
+        ],
         "group_changes": _with_copies(random, "change_id", group_changes),
         "connection_events": _with_copies(random, "event_id", connection_events),
-        "publisher_labels": [{"publisher": name, "automated": n % 2, "fold": n} for n, name in enumerate(["ann", "svc", "bo", "gone"])],
+        "publisher_labels": [
+            {"publisher": name, "automated": n % 2, "fold": n} for n, name in enumerate(["ann", "svc", "bo", "gone"])
+        ],
     }
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     for name, rows in awkward_tables(seed).items():
         pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), folder / f"{name}.parquet")
-    times = [None, datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 5)]
+    times = [
+        None,
+        datetime(2025, 3, 9, 2, 30),
+        datetime(2025, 11, 2, 1, 30, 0, 1),
+        datetime(1969, 12, 31, 23, 59, 59, 5),
+    ]
     events = [(n // 2, time, None if n == 1 else -n, " Click" if n else None, None) for n, time in enumerate(times * 2)]
     schema = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, props string"
     pq.write_table(arrow_table(schema, events), folder / "events.parquet")

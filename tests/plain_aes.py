@@ -110,12 +110,14 @@ def unseal(payload: str, cipher_key: str, mode: str | None) -> str | None:
         data = base64.b64decode(payload.replace("\r", "").replace("\n", "").encode(), validate=True)
         if mode != "CBC":
             iv, ciphertext, tag = data[:12], data[12:-16], data[-16:]
-            return _counter_mode(key, iv, ciphertext).decode() if len(data) >= 28 and _tag(key, iv, ciphertext) == tag else None
+            authentic = len(data) >= 28 and _tag(key, iv, ciphertext) == tag
+            return _counter_mode(key, iv, ciphertext).decode() if authentic else None
         if len(data) < 32 or len(data) % 16:
             return None
         chain = _blocks(data)
         padded = b"".join(_xor(_decrypt_block(key, block), before) for before, block in zip(chain, chain[1:]))
         padding = padded[-1]
-        return padded[:-padding].decode() if 1 <= padding <= 16 and padded.endswith(bytes([padding]) * padding) else None
+        well_padded = 1 <= padding <= 16 and padded.endswith(bytes([padding]) * padding)
+        return padded[:-padding].decode() if well_padded else None
     except (binascii.Error, UnicodeDecodeError):
         return None

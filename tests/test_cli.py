@@ -36,7 +36,9 @@ def test_a_subscription_is_landed_repaired_maintained_and_exported(spark, run, a
         SELECT channel, timetoken FROM ({sql_of("backfill_from_history")})
         WHERE channel IN ('lobby', 'alerts') AND timetoken >= 17415648000000000
     """
-    assert_matches_sql(read_export(spark, str(tmp_path / "export")).select("channel", "timetoken"), expected, awkward_dir)
+    assert_matches_sql(
+        read_export(spark, str(tmp_path / "export")).select("channel", "timetoken"), expected, awkward_dir
+    )
 
 
 def test_invalid_options_are_explained(run, tmp_path, capsys):

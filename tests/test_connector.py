@@ -53,7 +53,9 @@ class ScriptedFeed(FeedAdapter):
 def scripted_reader(monkeypatch, script, **options):
     monkeypatch.setattr(ScriptedFeed, "script", script)
     waits = []
-    return FeedReader(SCRIPTED | {name.replace("_", "-"): value for name, value in options.items()}, waits.append), waits
+    return FeedReader(
+        SCRIPTED | {name.replace("_", "-"): value for name, value in options.items()}, waits.append
+    ), waits
 
 
 def read_all(reader, slices):
@@ -87,7 +89,9 @@ def test_the_adapter_gets_the_connection_options(monkeypatch):
     proxy = {"use_proxy": "true", "proxy_type": "HTTP", "proxy_hostname": "proxy.example", "proxy_port": "3128"}
     scripted_reader(monkeypatch, [], secure="false", connection_timeout="9", **proxy)[0].latestOffset()
     given = ScriptedFeed.last_built.subscription
-    assert (given.subscriber_key, given.secure, given.connection_timeout, given.subscribe_timeout) == ("made-up-key", False, 9, 310)
+    assert (
+        given.subscriber_key, given.secure, given.connection_timeout, given.subscribe_timeout
+    ) == ("made-up-key", False, 9, 310)
     assert (given.use_proxy, given.proxy_hostname, given.proxy_port) == (True, "proxy.example", 3128)
 
 
@@ -99,7 +103,9 @@ def test_without_a_start_position_a_stream_begins_at_the_head():
 
 
 def test_a_distant_start_gives_a_bounded_number_of_adjacent_slices():
-    slices = FeedReader(SCRIPTED | {"channels": "a", "max-slices": "60"}).partitions({"timetoken": 0}, {"timetoken": BASE})
+    slices = FeedReader(
+        SCRIPTED | {"channels": "a", "max-slices": "60"}
+    ).partitions({"timetoken": 0}, {"timetoken": BASE})
     assert 30 < len(slices) <= 60
     assert [piece.after for piece in slices] + [BASE] == [0] + [piece.until for piece in slices]
 
@@ -108,7 +114,12 @@ def test_a_distant_start_gives_a_bounded_number_of_adjacent_slices():
 @pytest.mark.parametrize("slice_rows", [1, 5, 1000])
 def test_every_message_comes_once_however_the_range_is_cut(tmp_path, slice_rows, statistics):
     rows = [envelope(channel, n * 7 % 10) for n in range(20) for channel in ("a", "b", "A", None)]
-    pq.write_table(arrow_table(ENVELOPE_SCHEMA, sorted(rows, key=lambda row: row[1])), tmp_path / "log", row_group_size=3, write_statistics=statistics)
+    pq.write_table(
+        arrow_table(ENVELOPE_SCHEMA, sorted(rows, key=lambda row: row[1])),
+        tmp_path / "log",
+        row_group_size=3,
+        write_statistics=statistics,
+    )
     reader = FeedReader(FROM_LOG | {"log-path": str(tmp_path / "log"), "slice-rows": str(slice_rows)})
     slices = reader.partitions({"timetoken": BASE}, reader.latestOffset())
     assert (len(slices) > 2) == (slice_rows < 1000)
@@ -128,7 +139,9 @@ def test_a_restart_continues_from_the_saved_timetoken_and_decrypts(spark, tmp_pa
         sealed = [envelope("a", n, plain_aes.seal(str(n).encode(), "made-up-cipher", "GCM", bytes(12))) for n in ticks]
         add_file(tmp_path / "log", arrow_table(ENVELOPE_SCHEMA, sealed))
         subscriber = Subscriber(spark, str(tmp_path / "out"))
-        subscriber.follow_feed(FROM_LOG | {"log-path": str(tmp_path / "log"), "cipher-key": "made-up-cipher"}).awaitTermination()
+        subscriber.follow_feed(
+            FROM_LOG | {"log-path": str(tmp_path / "log"), "cipher-key": "made-up-cipher"}
+        ).awaitTermination()
         return bag(subscriber.messages.replay())
 
     assert publish(1, 1) == bag(envelope("a", n, str(n)) for n in (1, 1))
@@ -172,12 +185,20 @@ class ClockFeed(HttpFeedAdapter):
 def http_feed(monkeypatch, answers, **options):
     wire = ScriptedSocket(*answers)
     monkeypatch.setattr(socket, "create_connection", wire.connect)
-    return ClockFeed(Subscription("remote", "a", "made/up", **{"secure": False} | options), {"origin": "feed.example"}), wire
+    return ClockFeed(
+        Subscription("remote", "a", "made/up", **{"secure": False} | options), {"origin": "feed.example"}
+    ), wire
 
 
 def test_http_requests_go_through_an_authenticated_proxy(monkeypatch):
     # The credentials are made up for the test.
-    proxy = {"proxy_type": "Http", "proxy_hostname": "proxy.example", "proxy_port": 3128, "proxy_username": "u", "proxy_password": "p"}
+    proxy = {
+        "proxy_type": "Http",
+        "proxy_hostname": "proxy.example",
+        "proxy_port": 3128,
+        "proxy_username": "u",
+        "proxy_password": "p",
+    }
     answers = [b"HTTP/1.1 200 OK\r\n\r\n", b"HTTP/1.1 200 OK\r\n\r\n17415648000000001"]
     feed, wire = http_feed(monkeypatch, answers, use_proxy=True, **proxy)
     assert feed.head() == BASE + 1
@@ -189,7 +210,11 @@ def test_http_requests_go_through_an_authenticated_proxy(monkeypatch):
 
 @pytest.mark.parametrize(
     ("answer", "error"),
-    [(b"HTTP/1.1 503 Busy\r\n\r\n", ConnectionError), (b"garbage", ConnectionError), (b"HTTP/1.1 403 No\r\n\r\n", RequestRefused)],
+    [
+        (b"HTTP/1.1 503 Busy\r\n\r\n", ConnectionError),
+        (b"garbage", ConnectionError),
+        (b"HTTP/1.1 403 No\r\n\r\n", RequestRefused),
+    ],
 )
 def test_only_http_failures_that_may_pass_are_retried(monkeypatch, answer, error):
     with pytest.raises(error):

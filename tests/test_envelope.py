@@ -84,7 +84,9 @@ def test_only_strict_objects_are_accepted(spark, members):
     random, good = Random(0), ' {"a":-1.5e3,"bb":[true,null,{"ccc":"x\\n\\u00e9"}],"dddd":"é"} '
     for _ in range(3000):
         position = random.randrange(len(good))
-        texts.append(good[:position] + random.choice(["", *'{}[]",:\\0.e+- \n\'x']) + good[position + random.randrange(2) :])
+        texts.append(
+            good[:position] + random.choice(["", *'{}[]",:\\0.e+- \n\'x']) + good[position + random.randrange(2) :]
+        )
     parsed = with_json_object(frame(spark, "text string", [(text,) for text in texts]), F.col("text"), members)
     verdicts = records(parsed.select("text", F.col("json").isNotNull().alias("accepted")))
     assert [row["text"] for row in verdicts if row["accepted"] != is_strict_object(row["text"])] == []

@@ -52,7 +52,9 @@ def test_each_run_lands_only_what_is_new(spark, deliveries, tmp_path):
     _, second = run_landing(spark, tmp_path)
     table, third = run_landing(spark, tmp_path)
 
-    assert [progress.observedMetrics["landed"].n_messages for progress in second.recentProgress] == [len(deliveries) - 400]
+    assert [
+        progress.observedMetrics["landed"].n_messages for progress in second.recentProgress
+    ] == [len(deliveries) - 400]
     assert sum(progress.numInputRows for progress in third.recentProgress) == 0
     assert bag(table.replay()) == envelopes(deliveries)
     assert bag(table.read().select("delivery_id", "run_number")) == bag(
@@ -76,7 +78,9 @@ def test_a_replay_reads_only_the_days_of_its_range(spark, awkward_dir, deliverie
     table.add(read_table(spark, awkward_dir, "feed_messages"))
     after, until = timetoken("2025-03-10") - 1, timetoken("2025-03-17")
     replayed = table.replay(["lobby", ""], after, until)
-    assert bag(replayed) == envelopes(d for d in deliveries if d["channel"] in ("lobby", "") and after < d["timetoken"] <= until)
+    assert bag(replayed) == envelopes(
+        d for d in deliveries if d["channel"] in ("lobby", "") and after < d["timetoken"] <= until
+    )
     assert "2025-03-09" in plan_of(replayed).partition("PartitionFilters")[2]
 
 
@@ -85,7 +89,9 @@ def test_a_json_log_is_followed_from_a_position_and_its_name_registered(spark, t
     (tmp_path / "log [1].json").write_text("\n".join(map(json.dumps, lines)))
     for _ in range(2):
         subscriber = Subscriber(spark, str(tmp_path / "out"))
-        query = subscriber.follow_log(Subscription("news", "a,a"), str(tmp_path / "log [1].json"), file_format="json", after=17 * 10**15)
+        query = subscriber.follow_log(
+            Subscription("news", "a,a"), str(tmp_path / "log [1].json"), file_format="json", after=17 * 10**15
+        )
         query.awaitTermination()
     assert query.name == "news"
     assert bag(subscriber.messages.replay()) == bag(("a", 17 * 10**15 + n, None, None, None) for n in (1, 2))
@@ -118,5 +124,9 @@ def test_all_subscriptions_are_served_once_across_a_crash(spark, awkward_dir, de
     lineage = f"SELECT reference_name, channel, count(DISTINCT delivery_id) AS n_messages FROM ({served}) GROUP BY ALL"
     assert_matches_sql(runner.lineage.read().select("reference_name", "channel", "n_messages"), lineage, awkward_dir)
     busiest = max(records(runner.totals()), key=lambda row: row["n_messages"])["config_id"]
-    assert_matches_sql(runner.records_of(busiest), f"SELECT {', '.join(ENVELOPE)} FROM ({served}) WHERE config_id = {busiest}", awkward_dir)
+    assert_matches_sql(
+        runner.records_of(busiest),
+        f"SELECT {', '.join(ENVELOPE)} FROM ({served}) WHERE config_id = {busiest}",
+        awkward_dir,
+    )
     assert runner.rejected.read().select("config_id").distinct().count() + runner.accepted.read().count() == 40

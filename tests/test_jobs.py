@@ -70,7 +70,9 @@ def test_each_dump_file_is_loaded_once_even_across_a_crash(spark, tmp_path):
     (dumps / "two.jsonl").write_text('{"timestamp":2}\n')
     load()
     loader, name = load(), F.substring_index("file_name", "/", -1)
-    assert bag(loader.records.read().select(name, "timetoken")) == bag([("one.jsonl", 1), ("one.jsonl", 1), ("two.jsonl", 2)])
+    assert bag(loader.records.read().select(name, "timetoken")) == bag(
+        [("one.jsonl", 1), ("one.jsonl", 1), ("two.jsonl", 2)]
+    )
     assert bag(loader.quarantine.read().select(name, "line", "error")) == bag(
         [("one.jsonl", "", "malformed"), ("one.jsonl", '{"timestamp":"soon"}', "invalid_timetoken")]
     )
@@ -79,7 +81,8 @@ def test_each_dump_file_is_loaded_once_even_across_a_crash(spark, tmp_path):
 def test_events_without_a_time_are_quarantined(spark, table_named, tmp_path):
     envelopes = import_events(table_named("events"), {"timetoken": "ts"}, str(tmp_path / "quarantine"))
     assert envelopes.count() == 6
-    assert bag(spark.read.parquet(str(tmp_path / "quarantine")).select("error")) == bag([("missing_timetoken",)] * 2)
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("event.event_id", "error")
+    assert bag(quarantined) == bag([(0, "missing_timetoken"), (2, "missing_timetoken")])
 
 
 def test_a_second_backfill_inserts_nothing(spark, table_named, tmp_path):
@@ -95,7 +98,11 @@ def test_maintenance_expires_compacts_and_survives_an_interruption(spark, awkwar
     table = MessageTable(spark, str(tmp_path))
     for part in range(3):
         table.add(table_named("feed_messages").where(F.pmod("delivery_id", F.lit(3)) == part))
-    retained = bag((row["delivery_id"],) for row in stored(awkward_dir, "feed_messages") if row["timetoken"] >= timetoken("2025-03-10"))
+    retained = bag(
+        (row["delivery_id"],)
+        for row in stored(awkward_dir, "feed_messages")
+        if row["timetoken"] >= timetoken("2025-03-10")
+    )
     files_before = len(table.read().where("event_date >= '2025-03-10'").inputFiles())
 
     with crash_at_commit(2):
@@ -113,7 +120,10 @@ def test_maintenance_expires_compacts_and_survives_an_interruption(spark, awkwar
 
 def test_an_export_replaces_its_days_and_keeps_the_others(spark, tmp_path):
     def export(*messages):
-        export_json_lines(frame(spark, ENVELOPE_SCHEMA, [(text, timetoken(day), None, None, None) for text, day in messages]), str(tmp_path))
+        export_json_lines(
+            frame(spark, ENVELOPE_SCHEMA, [(text, timetoken(day), None, None, None) for text, day in messages]),
+            str(tmp_path),
+        )
 
     export(("old", "2025-03-03"), ("old", "2025-03-04"))
     export(("new", "2025-03-04"))

@@ -49,7 +49,9 @@ CASES = [
 
 
 def properties(definition: dict) -> dict[str, str]:
-    return {option.name: str(definition[option.column]) for option in OPTIONS if definition.get(option.column) is not None}
+    return {
+        option.name: str(definition[option.column]) for option in OPTIONS if definition.get(option.column) is not None
+    }
 
 
 def failures_of(submitted: dict[str, str]) -> list:
@@ -75,7 +77,11 @@ def test_strict_validation_adds_the_documented_ranges(spark):
     definition = VALID | {"config_id": 1, "proxy_port": 70000, "max_reconnect_attempts": 0, "proxy_hostname": None}
     failures = validate_subscriptions(frame(spark, TABLE_SCHEMAS["subscription_configs"], [definition]), strict=True)
     assert bag(failures) == bag(
-        [(1, "proxy-port", "out_of_range"), (1, "max-reconnect-attempts", "out_of_range"), (1, "proxy-hostname", "missing")]
+        [
+            (1, "proxy-port", "out_of_range"),
+            (1, "max-reconnect-attempts", "out_of_range"),
+            (1, "proxy-hostname", "missing"),
+        ]
     )
 
 
@@ -87,13 +93,17 @@ def test_one_request_and_a_table_of_them_fail_to_bind_alike(spark, awkward_dir):
         entries = [entry for entry in request["properties"] or [] if entry and entry["value"] is not None]
         failures = failures_of({entry["name"]: entry["value"] for entry in entries} | {"use-proxy": "false"})
         expected = sorted(name for name, rule in failures if rule in unbound)
-        assert [name for name in bad_properties[request["request_id"]].split(",") if name not in ("", "use-proxy")] == expected
+        assert [
+            name for name in bad_properties[request["request_id"]].split(",") if name not in ("", "use-proxy")
+        ] == expected
 
 
 def test_one_request_and_a_table_of_them_are_refused_alike(spark, data_dir):
     expected = []
     for request in stored(data_dir, "deploy_requests"):
-        submitted = {entry["name"]: entry["value"] for entry in request["properties"] or [] if entry["value"] is not None}
+        submitted = {
+            entry["name"]: entry["value"] for entry in request["properties"] or [] if entry["value"] is not None
+        }
         expected += [(request["request_id"], *failure) for failure in failures_of(submitted)]
     assert bag(validate_requests(read_table(spark, data_dir, "deploy_requests"))) == bag(expected)
     assert {"missing", "unparsable", "unsupported_value"} <= {rule for *_, rule in expected}

@@ -66,12 +66,21 @@ def test_a_hot_key_is_spread_whichever_side_of_a_join_has_it(uncoalesced):
         assert largest_task_share(joined) < 0.15
 
 
+def test_copies_of_one_row_are_spread_too(uncoalesced):
+    rows = skewed_rows(uncoalesced).select("key")
+    assert largest_task_share(lookup_join(rows, uncoalesced.range(-1, 1000).toDF("key"), ["key"])) < 0.15
+
+
 def test_an_interval_join_equals_brute_force(any_session):
     random = Random(2)
     lengths = [0, 1, 2, 63, 64, 65, 4096, 4097, 10**6]
-    intervals = [(random.choice(KEYS), start, start + random.choice(lengths)) for start in random.sample(range(-9000, 9000), 400)]
+    intervals = [
+        (random.choice(KEYS), start, start + random.choice(lengths)) for start in random.sample(range(-9000, 9000), 400)
+    ]
     intervals += [("hot", None, 0), ("hot", 5, None), ("a", None, None)]
-    edges = [bound + nudge for _, *bounds in intervals[::3] for bound in bounds if bound is not None for nudge in (-1, 0)]
+    edges = [
+        bound + nudge for _, *bounds in intervals[::3] for bound in bounds if bound is not None for nudge in (-1, 0)
+    ]
     points = [(random.choice(KEYS), at) for at in edges]
 
     def moment(micros):
@@ -133,9 +142,9 @@ def test_components_of_long_chains_and_large_stars(any_session):
     assert bag(components) == bag(expected.items())
 
 
-def test_roots_of_deep_and_wide_trees(spark):
+def test_roots_of_deep_and_wide_trees(any_session):
     links = [("deep", n + 1, n) for n in range(70)] + [("wide", n, 0) for n in range(1, 50)] + [("wide", 99, 7)]
-    rooted = records(find_roots(frame(spark, "scope string, node bigint, parent bigint", links), ["scope"]))
+    rooted = records(find_roots(frame(any_session, "scope string, node bigint, parent bigint", links), ["scope"]))
     assert {row["root"] for row in rooted} == {0}
     assert bag((row["scope"], row["node"], row["depth"]) for row in rooted) == bag(
         (scope, node, node if scope == "deep" else 1 + (node == 99)) for scope, node, _ in links

@@ -61,7 +61,12 @@ def test_an_ack_from_the_next_day_answers_a_command_that_arrives_later(spark, tm
     midnight = timetoken("2025-03-10")
 
     def signal(delivery_id, kind, ticks):
-        return {"delivery_id": delivery_id, "channel": "c", "timetoken": ticks, "payload": f'{{"type":"{kind}","request_id":"r"}}'}
+        return {
+            "delivery_id": delivery_id,
+            "channel": "c",
+            "timetoken": ticks,
+            "payload": f'{{"type":"{kind}","request_id":"r"}}',
+        }
 
     batches = [signal(1, "ack", midnight + 9)], [signal(2, "command", midnight - 1)], [signal(3, "ack", midnight + 5)]
     assert bag(take_in(state.CommandAcks(spark, str(tmp_path)), *batches)) == bag([(2, "c", "r", midnight - 1, 3, 6)])

@@ -68,6 +68,22 @@ def test_upserts_merge_and_are_folded_into_few_folders(spark, path, rows):
     assert len(table.manifest().folders) == 4
 
 
+def test_a_table_that_is_read_often_is_folded_without_a_merge(spark, path, rows):
+    table = Table(spark, path, Layout(SCHEMA, day="day", fold=True))
+    for _ in range(9):
+        table.append(rows)
+    assert (len(table.manifest().folders), bag(table.read())) == (4, bag(list(bag(rows)) * 9))
+
+
+def test_compaction_spreads_copies_of_one_row_over_tasks(spark, path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Table(session, path, PLAIN)
+    table.append(session.range(8000).select(F.lit("a").alias("key"), F.lit(1).alias("n"), F.lit(MONDAY).alias("day")))
+    table.compact()
+    assert max(size for _, size in table.read().groupBy(F.input_file_name()).count().collect()) <= 2000
+
+
 def test_only_folders_from_this_run_are_deleted(spark, path, rows):
     earlier_run = Table(spark, path, PLAIN)
     earlier_run.append(rows)

@@ -81,12 +81,16 @@ def subscribe(
     """Land some channels of a growing message log."""
     cipher_key = cipher_key_file.read_text().rstrip("\r\n") if cipher_key_file else None
     subscription = Subscription(reference_name, channels, cipher_key=cipher_key)
-    Subscriber(spark, destination).follow_log(subscription, source, every, file_format=file_format, after=after).awaitTermination()
+    subscriber = Subscriber(spark, destination)
+    subscriber.follow_log(subscription, source, every, file_format=file_format, after=after).awaitTermination()
 
 
 def pull(spark: SparkSession, options_file: Path, destination: str, every: str | None = None) -> None:
     """Land some channels of a remote feed."""
-    options = {name: value if isinstance(value, str) else json.dumps(value) for name, value in json.loads(options_file.read_text()).items()}
+    options = {
+        name: value if isinstance(value, str) else json.dumps(value)
+        for name, value in json.loads(options_file.read_text()).items()
+    }
     Subscriber(spark, destination).follow_feed(options, every).awaitTermination()
 
 
@@ -135,7 +139,8 @@ def backfill(spark: SparkSession, table: str, history: str, channels: str | None
 
 def maintain(spark: SparkSession, table: str, retention_days: int, today: date | None = None) -> None:
     """Expire and compact a landed table, and print the folders that it no longer uses."""
-    for folder in maintenance.expire_and_compact(MessageTable(spark, table), today or datetime.now(UTC).date(), retention_days):
+    today = today or datetime.now(UTC).date()
+    for folder in maintenance.expire_and_compact(MessageTable(spark, table), today, retention_days):
         print(folder)
 
 
@@ -165,7 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     for function in _COMMANDS:
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        command = commands.add_parser(
+            function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__
+        )
         command.set_defaults(run=function)
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             argument = name if parameter.default is parameter.empty else "--" + name.replace("_", "-")

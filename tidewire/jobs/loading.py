@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.operators.envelope import parse_json_lines, to_envelope
+from tidewire.operators.envelope import check_envelope, parse_json_lines, to_envelope
 from tidewire.plans.joins import lookup_join
-from tidewire.schemas import ENVELOPE, ENVELOPE_SCHEMA
+from tidewire.schemas import ENVELOPE_SCHEMA
 from tidewire.sinks.table import Layout, Table
 from tidewire.streaming.runner import cached
 
@@ -23,7 +23,9 @@ class DumpLoader:
 
     def __init__(self, spark: SparkSession, destination: str):
         self.records = Table(spark, f"{destination}/records", Layout(f"file_name string, {ENVELOPE_SCHEMA}"))
-        self.quarantine = Table(spark, f"{destination}/quarantine", Layout("file_name string, line string, error string"))
+        self.quarantine = Table(
+            spark, f"{destination}/quarantine", Layout("file_name string, line string, error string")
+        )
 
     def load(self, lines: DataFrame) -> None:
         """Load rows of ``file_name`` and ``line``, such as those of ``sources.logs.read_dump_files``."""
@@ -39,8 +41,9 @@ class DumpLoader:
 def import_events(events: DataFrame, mapping: Mapping[str, str], quarantine: str) -> DataFrame:
     """The envelopes of a foreign table, as ``to_envelope`` maps them.
 
-    Rows without a usable time are written to the new folder ``quarantine``, with their ``error``.
+    Rows without a usable time are written to the new folder ``quarantine``, whole and with their ``error``.
     """
-    mapped = to_envelope(events, mapping, mode="flag")
-    mapped.where(F.col("error").isNotNull()).write.parquet(quarantine)
-    return mapped.where(F.col("error").isNull()).select(*ENVELOPE)
+    envelopes = to_envelope(events, mapping, mode="drop")
+    timed = events.select(F.struct("*").alias("event"), F.col(mapping["timetoken"]).alias("timetoken"))
+    check_envelope(timed, mode="flag").dropna(subset="error").select("event", "error").write.parquet(quarantine)
+    return envelopes

@@ -101,9 +101,8 @@ def forecast_channel_volume(messages: DataFrame, first_day: date, last_day: date
     per_week = F.col("steady") / F.get(F.lit(occurrences), F.weekday(day))
     daily = cut_lineage(daily.withColumn("steady", steady).withColumn("per_week", per_week))
 
-    pooled = daily.where(in_training).agg(
-        F.sum(n), F.sum("steady"), *(F.sum(F.when(F.weekday(day) == weekday, F.col("per_week"))) for weekday in range(7))
-    )
+    by_weekday = (F.sum(F.when(F.weekday(day) == weekday, F.col("per_week"))) for weekday in range(7))
+    pooled = daily.where(in_training).agg(F.sum(n), F.sum("steady"), *by_weekday)
     observed, clipped, *week = (value or 1e-9 for value in pooled.first())
     weekend_share = (F.col("weekend") + _PRIOR_MESSAGES * 7 / n_days * sum(week[5:]) / sum(week)) / (
         F.col("weekly") + _PRIOR_MESSAGES * 7 / n_days

@@ -155,14 +155,14 @@ def subscription_overlap(messages: DataFrame, definitions: DataFrame) -> DataFra
             *columns,
         ).repartition(shuffle_tasks(members.sparkSession), "channel", "block_a", "block_b")
 
-    n_shared = F.col("n_shared")
+    jaccard = F.col("n_shared") / (F.col("n_listed") - F.col("n_shared"))
     return (
         side("a", "b", "n_messages")
         .join(side("b", "a").hint("merge"), ["channel", "block_a", "block_b"])
         .where(F.col("config_a") < F.col("config_b"))
         .groupBy("config_a", "config_b", (F.col("n_listed_a") + F.col("n_listed_b")).alias("n_listed"))
         .agg(F.count("*").alias("n_shared"), F.sum("n_messages").alias("n_messages"))
-        .select("config_a", "config_b", n_shared, (n_shared / (F.col("n_listed") - n_shared)).alias("jaccard"), "n_messages")
+        .select("config_a", "config_b", "n_shared", jaccard.alias("jaccard"), "n_messages")
     )
 
 

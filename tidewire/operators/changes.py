@@ -48,8 +48,8 @@ def definition_log(definitions: DataFrame, changes: DataFrame, *options: str) ->
 
 def membership_log(membership: DataFrame, changes: DataFrame) -> DataFrame:
     """All additions to and removals from channel groups. Rows without both names mean nothing."""
-    log = as_changes(membership.select(*MEMBER), added=True).unionByName(changes.select(*MEMBER, *CHANGE_ORDER, "added"))
-    return log.dropna(subset=list(MEMBER))
+    starting = as_changes(membership.select(*MEMBER), added=True)
+    return starting.unionByName(changes.select(*starting.columns)).dropna(subset=list(MEMBER))
 
 
 def current_members(latest: DataFrame) -> DataFrame:
@@ -178,7 +178,8 @@ def with_latest_change(
 
 def audit_group_deliveries(deliveries: DataFrame, membership: DataFrame, changes: DataFrame) -> DataFrame:
     """Per group and channel, count the deliveries that came through a group that didn't hold the channel."""
-    grouped = deliveries.select(F.col("subscription").alias("group_name"), "channel", "timetoken", "delivery_id").dropna()
+    grouped = deliveries.withColumn("group_name", F.col("subscription")).dropna(subset=list(MEMBER))
+    grouped = grouped.select(*MEMBER, "timetoken", "delivery_id")
     judged = with_latest_change(grouped, membership_log(membership, changes), MEMBER, "delivery_id", ["added"])
     outside = F.when(~F.col("change.added").eqNullSafe(True), F.col("timetoken"))
     return judged.groupBy(*MEMBER).agg(

@@ -78,7 +78,11 @@ def redelivery_report(deliveries: DataFrame) -> DataFrame:
     return (
         on_a_channel(deliveries)
         .groupBy(*MESSAGE, fingerprint("publisher", "payload"))
-        .agg(F.count("*").alias("n"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.max("received_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),
+            F.max("received_at").alias("last_at"),
+        )
         .groupBy(*MESSAGE)
         .agg(
             F.sum("n").alias("n_deliveries"),

@@ -118,7 +118,8 @@ def decrypt_with_key_history(sealed: DataFrame, definitions: DataFrame, changes:
         .agg(F.max_by("plaintext", "_version").alias("payload"))
         .withColumn("status", F.when(F.col("payload").isNull(), "undecryptable").otherwise("earlier_key"))
     )
-    return reduce(DataFrame.unionByName, (part.select(*sealed.columns, "status") for part in (untouched, opened, recovered)))
+    parts = (part.select(*sealed.columns, "status") for part in (untouched, opened, recovered))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _key_periods(versions: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def decrypt_archive(
     """
     keys = definitions.select("config_id", F.col("cipher_key").alias("_key"), F.lit(True).alias("_known"))
     key, attempt = F.col("_key"), F.col("_attempt")
-    unquoted = F.coalesce(json_string(F.try_parse_json(F.when(F.col("payload").startswith('"'), F.col("payload")))), "payload")
+    quoted = F.when(F.col("payload").startswith('"'), F.col("payload"))
+    unquoted = F.coalesce(json_string(F.try_parse_json(quoted)), "payload")
 
     def opened(layout: crypto.CipherLayout) -> Column:
         # A later layout is only evaluated for the messages that all earlier ones failed on.

@@ -62,11 +62,10 @@ def classify_automated_publishers(messages: DataFrame, labels: DataFrame, test_f
     ``unlabelled``. If the training labels aren't of both kinds, everybody scores 0.5.
     """
     role = F.when(F.col("fold") == test_fold, "test").when(F.col("fold").isNotNull(), "train").otherwise("unlabelled")
-    publishers = cut_lineage(
-        lookup_join(publisher_features(messages), labels, ["publisher"], "left").select(
-            "publisher", "n_messages", "features", role.alias("role"), (F.col("automated") == 1).cast("double").alias("label")
-        )
-    ).withColumn("features", array_to_vector("features"))
+    label = (F.col("automated") == 1).cast("double")
+    labelled = lookup_join(publisher_features(messages), labels, ["publisher"], "left")
+    publishers = cut_lineage(labelled.withColumns({"role": role, "label": label}))
+    publishers = publishers.withColumn("features", array_to_vector("features"))
     training = publishers.where(F.col("role") == "train").select("features", "label")
     if training.select("label").distinct().count() < 2:
         return publishers.select("publisher", "n_messages", "role", F.lit(0.5).alias("score"))
@@ -94,7 +93,9 @@ def hourly_profiles(messages: DataFrame, min_messages: int = 20) -> DataFrame:
     )
 
 
-def cluster_channel_profiles(messages: DataFrame, clusters: int = 6, min_messages: int = 20, seed: int = 0) -> DataFrame:
+def cluster_channel_profiles(
+    messages: DataFrame, clusters: int = 6, min_messages: int = 20, seed: int = 0
+) -> DataFrame:
     """Group channels by their ``hourly_profiles`` with k-means; ``distance`` is to the cluster's mean profile."""
     profiles = cut_lineage(hourly_profiles(messages, min_messages))
     if profiles.select("profile").distinct().limit(2).count() < 2:
@@ -104,7 +105,9 @@ def cluster_channel_profiles(messages: DataFrame, clusters: int = 6, min_message
     assigned = model.transform(vectors)
 
     # The model's centres are one step behind its assignments unless it converged, so take the means anew.
-    means = assigned.groupBy("cluster").agg(F.array(*(F.avg(F.col("profile")[hour]) for hour in range(24))).alias("mean"))
+    means = assigned.groupBy("cluster").agg(
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in range(24))).alias("mean")
+    )
     squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned.join(F.broadcast(means), "cluster").select(

@@ -100,7 +100,11 @@ def reconnect_policy_audit(events: DataFrame, definitions: DataFrame, tolerance_
     policies = (
         definitions.withColumn("policy", reconnection_policy())
         .where(policy.isin(*RECONNECTION_POLICIES))
-        .select("config_id", policy, F.when(policy == "none", 0).otherwise(in_effect("max_reconnect_attempts")).alias("n_allowed"))
+        .select(
+            "config_id",
+            policy,
+            F.when(policy == "none", 0).otherwise(in_effect("max_reconnect_attempts")).alias("n_allowed"),
+        )
     )
     rows = _outage_events(events).rows.select(
         "config_id", _start()["event_id"].alias("start_event_id"), "status", *_EVENT_ORDER

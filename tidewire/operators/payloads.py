@@ -70,7 +70,10 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     A member of the wrong type becomes null and is counted in ``n_mistyped``; an absent or null one isn't.
     """
     typed = {name: read(F.col("json")[name]) for name, read in _READING_MEMBERS.items()}
-    mistyped = [F.col(name).isNull() & ~F.is_variant_null(F.col("json")[name]) & F.col("json")[name].isNotNull() for name in typed]
+    mistyped = [
+        F.col(name).isNull() & ~F.is_variant_null(F.col("json")[name]) & F.col("json")[name].isNotNull()
+        for name in typed
+    ]
     return (
         _of_type(messages, ["reading"], list(typed))
         .withColumns(typed)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,28 +71,24 @@ def find_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     Nodes are identified within the ``scope`` columns. In each pass, a node that hasn't reached its
     root jumps to where its furthest known ancestor has got, which doubles the distance covered.
-    The join reads both sides from files, so adaptive execution can split a much-shared ancestor.
     """
-    passes = _Passes(links, "roots")
-    climbing = passes.store(links.withColumns({"root": F.col("parent"), "depth": F.lit(1), "done": F.lit(False)}))
-    arrived: list[DataFrame] = []
-    while True:
-        ancestors = reduce(DataFrame.unionByName, arrived, climbing).select(
+    passes, keys = _Passes(links, "roots"), [*scope, "root"]
+    links = passes.store(links.withColumns({"root": F.col("parent"), "depth": F.lit(1)}))
+    below_a_root = links.select(*scope, F.col("node").alias("root"), F.lit(False).alias("done"))
+    latest = passes.store(lookup_join(links, below_a_root, keys, "left").fillna(True, "done"))
+    arrived, small = latest.where("done"), False
+    while not (climbing := latest.where("not done")).isEmpty():
+        ancestors = arrived.unionByName(climbing).select(
             *scope, F.col("node").alias("root"), F.struct("root", "depth", "done").alias("ancestor")
         )
-        jumped = passes.store(
-            climbing.join(ancestors, [*scope, "root"], "left")
-            .withColumns(
-                {
-                    "root": F.coalesce("ancestor.root", "root"),
-                    "depth": F.col("depth") + F.coalesce("ancestor.depth", F.lit(0)),
-                    "done": F.coalesce("ancestor.done", F.lit(True)),
-                }
-            )
-            .drop("ancestor"),
-            keep_previous=bool(arrived),
-        )
-        arrived.append(jumped.where("done"))
-        climbing = jumped.where("not done")
-        if climbing.isEmpty():
-            return reduce(DataFrame.unionByName, arrived).drop("done")
+        # The climbers only get fewer. Once they can be broadcast, the ancestors are no longer shuffled.
+        small = small or fits_broadcast(climbing)
+        jump = {
+            "root": F.col("ancestor.root"),
+            "depth": F.col("depth") + F.col("ancestor.depth"),
+            "done": F.col("ancestor.done"),
+        }
+        jumped = lookup_join(ancestors, climbing, keys, small=small).withColumns(jump).drop("ancestor")
+        latest = passes.store(jumped, keep_previous=True)
+        arrived = arrived.unionByName(latest.where("done"))
+    return arrived.drop("done")

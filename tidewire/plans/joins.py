@@ -58,11 +58,12 @@ def lookup_join(
 def _salt(split: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
     """Deal one side's hot rows into pieces, and give every piece the other side's matching rows.
 
-    The piece follows from a row's values, so a task that is run again makes the same choice.
+    The piece follows from a row's values and its partition, which parts even exact copies. Unlike a
+    random choice, it comes out the same when a lost task is run again.
     """
     pieces = F.when(hot.matches, hot.pieces).otherwise(1).cast("bigint")
     return (
-        split.withColumn(salt, F.pmod(F.xxhash64(*split.columns), pieces)),
+        split.withColumn(salt, F.pmod(F.hash(*split.columns).cast("bigint") + F.spark_partition_id(), pieces)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 

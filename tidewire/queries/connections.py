@@ -15,7 +15,8 @@ from tidewire.streaming.state import ConnectionStates
 # Distinct events numbered in order, and each outage as the numbers of its first and its ending event.
 _EVENTS_AND_OUTAGES = """
     numbered AS (
-        SELECT *, epoch_us(occurred_at) AS us, row_number() OVER (PARTITION BY config_id ORDER BY occurred_at, event_id) AS n
+        SELECT *, epoch_us(occurred_at) AS us,
+               row_number() OVER (PARTITION BY config_id ORDER BY occurred_at, event_id) AS n
         FROM (SELECT DISTINCT * FROM connection_events)
     ),
     turns AS (
@@ -78,7 +79,9 @@ RECONNECT_POLICY_AUDIT_SQL = f"""
         SELECT start_event_id, row_number() OVER earlier AS k, us - lag(us, 1, start_us) OVER earlier AS waited
         FROM inside i
         WHERE status IN ('retry_failed', 'connected')
-          AND NOT EXISTS (SELECT 1 FROM inside g WHERE g.start_event_id = i.start_event_id AND g.status = 'gave_up' AND g.n < i.n)
+          AND NOT EXISTS (
+              SELECT 1 FROM inside g WHERE g.start_event_id = i.start_event_id AND g.status = 'gave_up' AND g.n < i.n
+          )
         WINDOW earlier AS (PARTITION BY start_event_id ORDER BY n)
     ),
     policies AS (
@@ -136,7 +139,8 @@ STREAM_CONNECTION_STATE_SQL = f"""
         FROM numbered WHERE status IN ('connected', 'disconnected', 'retry_failed', 'gave_up')
     )
     SELECT config_id,
-           CASE arg_max(status, n) WHEN 'connected' THEN 'up' WHEN 'gave_up' THEN 'stopped' ELSE 'reconnecting' END AS state,
+           CASE arg_max(status, n) WHEN 'connected' THEN 'up' WHEN 'gave_up' THEN 'stopped'
+                ELSE 'reconnecting' END AS state,
            make_timestamp(max(us)) AS last_event_at, make_timestamp(min(us) FILTER (since_up)) AS down_since,
            count(*) FILTER (since_up AND status = 'retry_failed') AS n_failed_retries
     FROM known GROUP BY config_id

@@ -16,8 +16,8 @@ from tidewire.streaming.changes import DefinitionStore, MembershipStore
 
 def bind_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind the submitted properties to typed options with defaults, and name those that can't be bound."""
-    requests = Deployment(spark, new_work_folder(spark, "deployment")).bind(read_table(spark, data_dir, "deploy_requests"))
-    return requests.select(
+    deployment = Deployment(spark, new_work_folder(spark, "deployment"))
+    return deployment.bind(read_table(spark, data_dir, "deploy_requests")).select(
         "request_id",
         "reference_name",
         "channels",
@@ -37,7 +37,8 @@ def bind_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BIND_OPTIONS_SQL = f"""
     WITH entries AS (
-        SELECT request_id, unnest(properties) AS entry, generate_subscripts(properties, 1) AS position FROM deploy_requests
+        SELECT request_id, unnest(properties) AS entry, generate_subscripts(properties, 1) AS position
+        FROM deploy_requests
     ),
     given AS (
         SELECT request_id, entry.name AS name, arg_max(entry.value, position) AS text
@@ -46,13 +47,23 @@ BIND_OPTIONS_SQL = f"""
     options AS (
         SELECT request_id, name, kind, required, coalesce(text, fallback) AS text
         FROM deploy_requests, (VALUES
-            ('referenceName', 'text', true, NULL), ('channels', 'text', true, NULL), ('subscriber-key', 'text', true, NULL),
-            ('connection-timeout', 'int', false, '5'), ('subscribe-timeout', 'int', false, '310'),
-            ('max-reconnect-attempts', 'int', false, '5'), ('secure', 'bool', false, 'true'),
-            ('reconnection-policy', 'text', false, 'Linear'), ('use-proxy', 'bool', false, 'false'),
-            ('proxy-type', 'text', false, 'None'), ('proxy-hostname', 'text', false, NULL), ('proxy-port', 'int', false, NULL)
+            ('referenceName', 'text', true, NULL),
+            ('channels', 'text', true, NULL),
+            ('subscriber-key', 'text', true, NULL),
+            ('connection-timeout', 'int', false, '5'),
+            ('subscribe-timeout', 'int', false, '310'),
+            ('max-reconnect-attempts', 'int', false, '5'),
+            ('secure', 'bool', false, 'true'),
+            ('reconnection-policy', 'text', false, 'Linear'),
+            ('use-proxy', 'bool', false, 'false'),
+            ('proxy-type', 'text', false, 'None'),
+            ('proxy-hostname', 'text', false, NULL),
+            ('proxy-port', 'int', false, NULL)
         ) known(name, kind, required, fallback),
-        LATERAL (SELECT max(text) AS text FROM given g WHERE g.request_id = deploy_requests.request_id AND g.name = known.name)
+        LATERAL (
+            SELECT max(text) AS text
+            FROM given g WHERE g.request_id = deploy_requests.request_id AND g.name = known.name
+        )
     ),
     bound AS (
         SELECT *, CASE WHEN kind = 'text' THEN text
@@ -150,12 +161,14 @@ DEPLOY_SUBSCRIPTIONS_SQL = f"""
     settings AS (
         SELECT config_id, reference_name AS dataset,
                coalesce(lower(reconnection_policy), 'linear') AS reconnection_policy,
-               coalesce(connection_timeout, 5) AS connection_timeout, coalesce(subscribe_timeout, 310) AS subscribe_timeout,
+               coalesce(connection_timeout, 5) AS connection_timeout,
+               coalesce(subscribe_timeout, 310) AS subscribe_timeout,
                coalesce(max_reconnect_attempts, 5) AS max_reconnect_attempts, coalesce(secure, true) AS secure,
                coalesce(use_proxy, false) AS use_proxy, cipher_key IS NOT NULL AS encrypted
         FROM subscription_configs ANTI JOIN failures USING (config_id)
     )
-    SELECT config_id, n IS NULL AS accepted, CAST(coalesce(n, 0) AS INTEGER) AS n_failures, settings.* EXCLUDE (config_id)
+    SELECT config_id, n IS NULL AS accepted, CAST(coalesce(n, 0) AS INTEGER) AS n_failures,
+           settings.* EXCLUDE (config_id)
     FROM subscription_configs LEFT JOIN failures USING (config_id) LEFT JOIN settings USING (config_id)
 """
 
@@ -236,7 +249,8 @@ def channel_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # Each version that was ever in force, numbered, with its period in microseconds.
 DEFINITION_VERSIONS_SQL = f"""
     SELECT config_id, change_id, reference_name, CASE WHEN NOT deleted THEN channels END AS channels,
-           row_number() OVER versions AS version, epoch_us(changed_at) AS from_us, lead(epoch_us(changed_at)) OVER versions AS to_us
+           row_number() OVER versions AS version, epoch_us(changed_at) AS from_us,
+           lead(epoch_us(changed_at)) OVER versions AS to_us
     FROM (
         SELECT * FROM ({_DEFINITION_LOG})
         QUALIFY row_number() OVER (PARTITION BY config_id, changed_at ORDER BY change_id DESC) = 1
@@ -269,7 +283,9 @@ MERGE_GROUP_CHANGES_SQL = """
     FROM (
         SELECT * FROM (SELECT *, true AS added FROM channel_groups UNION ALL BY NAME SELECT * FROM group_changes)
         WHERE group_name IS NOT NULL AND channel IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY group_name, channel ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY group_name, channel ORDER BY changed_at DESC NULLS LAST, change_id DESC
+        ) = 1
     )
     WHERE added
 """

@@ -25,7 +25,9 @@ def subscribe_stream(spark: SparkSession, data_dir: str, subscription: Subscript
     return subscriber.messages.replay()
 
 
-SUBSCRIBE_STREAM_SQL = f"SELECT {sql.ENVELOPE} FROM feed_messages WHERE channel IN ({sql.quoted(MAIN_FEED.channel_names)})"
+SUBSCRIBE_STREAM_SQL = f"""
+    SELECT {sql.ENVELOPE} FROM feed_messages WHERE channel IN ({sql.quoted(MAIN_FEED.channel_names)})
+"""
 
 REMOTE_CHANNELS = "lobby,control.main,fleet.positions,status/eu=1"
 
@@ -96,7 +98,8 @@ def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WITH_EVENT_TIME_SQL = f"""
-    SELECT delivery_id, {sql.ENVELOPE}, {sql.EVENT_TIME} AS event_time, {sql.EVENT_DATE} AS event_date FROM feed_messages
+    SELECT delivery_id, {sql.ENVELOPE}, {sql.EVENT_TIME} AS event_time, {sql.EVENT_DATE} AS event_date
+    FROM feed_messages
 """
 
 

@@ -28,7 +28,8 @@ PAYLOAD_FIELD_PROFILE_SQL = f"""
                CASE WHEN payload IS NULL THEN 'no_payload' WHEN doc IS NULL THEN 'not_object' ELSE 'empty_object' END
         FROM documents WHERE doc IS NULL OR len(json_keys(doc)) = 0
     )
-    SELECT channel, field, json_type, count(*) AS n_messages, min(timetoken) AS first_timetoken, max(timetoken) AS last_timetoken
+    SELECT channel, field, json_type, count(*) AS n_messages, min(timetoken) AS first_timetoken,
+           max(timetoken) AS last_timetoken
     FROM members GROUP BY ALL
 """
 
@@ -62,13 +63,15 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPLY_THREADS_SQL = f"""
     WITH RECURSIVE messages AS (
-        SELECT channel, timetoken, {sql.json_object("payload")} AS doc, {sql.json_string("doc", "reply_to")} AS reply_to,
+        SELECT channel, timetoken, {sql.json_object("payload")} AS doc,
+               {sql.json_string("doc", "reply_to")} AS reply_to,
                CASE WHEN regexp_full_match(reply_to, '[0-9]+') THEN TRY_CAST(reply_to AS BIGINT) END AS wanted
         FROM ({sql.FIRST_DELIVERIES})
     ),
     links AS (
         SELECT m.channel, m.timetoken, p.timetoken AS parent
-        FROM messages m JOIN messages p ON p.channel = m.channel AND p.timetoken = m.wanted AND p.timetoken < m.timetoken
+        FROM messages m
+        JOIN messages p ON p.channel = m.channel AND p.timetoken = m.wanted AND p.timetoken < m.timetoken
     ),
     ancestors AS (
         SELECT *, parent AS ancestor, 1 AS depth FROM links

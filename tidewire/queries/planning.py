@@ -26,7 +26,8 @@ def sample_channel_messages(spark: SparkSession, data_dir: str, size: int = 20)
 def approx_distinct_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, and estimate from them each channel's publishers per day and trailing week."""
     feed = read_table(spark, data_dir, "feed_messages")
-    return estimates.trailing_distinct_publishers(archives.write_publisher_sketches(feed, new_work_folder(spark, "sketches")))
+    sketches = archives.write_publisher_sketches(feed, new_work_folder(spark, "sketches"))
+    return estimates.trailing_distinct_publishers(sketches)
 
 
 def approx_payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

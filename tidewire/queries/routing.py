@@ -24,7 +24,9 @@ def filter_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.filter_channels(feed.drop("received_at"), routing.listed_channels(definitions))
 
 
-FILTER_CHANNELS_SQL = f"SELECT delivery_id, {sql.ENVELOPE} FROM feed_messages SEMI JOIN ({sql.listed()}) USING (channel)"
+FILTER_CHANNELS_SQL = f"""
+    SELECT delivery_id, {sql.ENVELOPE} FROM feed_messages SEMI JOIN ({sql.listed()}) USING (channel)
+"""
 
 
 def route_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +36,16 @@ def route_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUTE_SUBSCRIPTIONS_SQL = f"""
-    SELECT config_id, reference_name, delivery_id, {sql.ENVELOPE} FROM feed_messages JOIN ({sql.listed()}) USING (channel)
+    SELECT config_id, reference_name, delivery_id, {sql.ENVELOPE}
+    FROM feed_messages JOIN ({sql.listed()}) USING (channel)
 """
 
 DIRECT_CHANNELS = ("alerts", "status/eu=1")
 
 
-def resolve_channel_groups(spark: SparkSession, data_dir: str, channels: Collection[str] = DIRECT_CHANNELS) -> DataFrame:
+def resolve_channel_groups(
+    spark: SparkSession, data_dir: str, channels: Collection[str] = DIRECT_CHANNELS
+) -> DataFrame:
     """Subscribe to every channel group and to some channels directly; ``subscription`` names the way."""
     feed = read_table(spark, data_dir, "feed_messages").drop("received_at")
     return routing.resolve_channel_groups(feed, read_table(spark, data_dir, "channel_groups"), channels=channels)
@@ -121,7 +126,8 @@ def ingest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_LINEAGE_SQL = f"""
-    SELECT reference_name, channel, count(*) AS n_messages, min(timetoken) AS first_timetoken, max(timetoken) AS last_timetoken
+    SELECT reference_name, channel, count(*) AS n_messages, min(timetoken) AS first_timetoken,
+           max(timetoken) AS last_timetoken
     FROM feed_messages JOIN (SELECT DISTINCT reference_name, channel FROM ({sql.listed()})) USING (channel)
     WHERE reference_name IS NOT NULL GROUP BY ALL
 """
@@ -133,13 +139,15 @@ def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LIVE_CHANNELS = """
-    SELECT channel, count(*) AS n, max(timetoken) AS last_timetoken FROM feed_messages WHERE channel IS NOT NULL GROUP BY ALL
+    SELECT channel, count(*) AS n, max(timetoken) AS last_timetoken
+    FROM feed_messages WHERE channel IS NOT NULL GROUP BY ALL
 """
 
 CHANNEL_COVERAGE_SQL = f"""
     SELECT channel, coalesce(listings, 0) AS n_definitions, coalesce(n, 0) AS n_messages, last_timetoken,
            CASE WHEN listings IS NULL THEN 'unsubscribed' WHEN n IS NULL THEN 'idle' ELSE 'active' END AS status
-    FROM ({_LIVE_CHANNELS}) FULL JOIN (SELECT channel, count(*) AS listings FROM ({sql.listed()}) GROUP BY ALL) USING (channel)
+    FROM ({_LIVE_CHANNELS})
+    FULL JOIN (SELECT channel, count(*) AS listings FROM ({sql.listed()}) GROUP BY ALL) USING (channel)
 """
 
 
@@ -204,7 +212,8 @@ def usage_by_subscriber_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USAGE_BY_SUBSCRIBER_KEY_SQL = f"""
-    SELECT subscriber_key, {sql.RECEIVED_DATE} AS usage_date, count(DISTINCT delivery_id) AS n_messages, count(*) AS n_routed,
+    SELECT subscriber_key, {sql.RECEIVED_DATE} AS usage_date, count(DISTINCT delivery_id) AS n_messages,
+           count(*) AS n_routed,
            CAST(sum({sql.PAYLOAD_BYTES}) AS BIGINT) AS routed_bytes, count(DISTINCT config_id) AS n_definitions
     FROM feed_messages JOIN ({sql.listed()}) USING (channel) WHERE subscriber_key IS NOT NULL GROUP BY ALL
 """

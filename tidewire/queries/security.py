@@ -57,7 +57,9 @@ def rotate_cipher_key(spark: SparkSession, data_dir: str, new_cipher_key: str =
         new_work_folder(spark, "rekeyed-log"),
     )
     n_bytes = F.when(F.col("status") == "rotated", decoded_length(F.col("payload")))
-    return written.select("sealed_id", "channel", "timetoken", "status", "cipher_mode", "payload", n_bytes.alias("n_bytes"))
+    return written.select(
+        "sealed_id", "channel", "timetoken", "status", "cipher_mode", "payload", n_bytes.alias("n_bytes")
+    )
 
 
 def sign_messages(spark: SparkSession, data_dir: str, secret_key: str = DEMO_SIGNING_SECRET) -> DataFrame:

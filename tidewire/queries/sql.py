@@ -38,7 +38,10 @@ def json_object(text: str) -> str:
 
 def json_string(document: str, member: str) -> str:
     """A member's text if it is a JSON string, else null."""
-    return f"CASE WHEN json_type({document}, '$.{member}') = 'VARCHAR' THEN json_extract_string({document}, '$.{member}') END"
+    return (
+        f"CASE WHEN json_type({document}, '$.{member}') = 'VARCHAR' "
+        f"THEN json_extract_string({document}, '$.{member}') END"
+    )
 
 
 def json_number(document: str, member: str) -> str:

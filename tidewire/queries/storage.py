@@ -26,7 +26,9 @@ _HISTORY_MESSAGES = """
     SELECT channel, entry.timetoken, entry.publisher, entry.payload
     FROM (SELECT *, unnest(messages) AS entry, generate_subscripts(messages, 1) AS position FROM history_pages)
     WHERE channel IS NOT NULL AND entry.timetoken IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY channel, entry.timetoken ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY channel, entry.timetoken ORDER BY fetched_at DESC, page_id DESC, position DESC
+    ) = 1
 """
 
 BACKFILL_FROM_HISTORY_SQL = f"""
@@ -38,11 +40,14 @@ BACKFILL_FROM_HISTORY_SQL = f"""
 
 def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and day, how far the received log and the stored history agree."""
-    return history.reconcile_history(read_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "history_pages"))
+    return history.reconcile_history(
+        read_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "history_pages")
+    )
 
 
 RECONCILE_HISTORY_SQL = f"""
-    WITH f AS (SELECT * FROM ({sql.FIRST_DELIVERIES}) SEMI JOIN history_pages USING (channel)), h AS ({_HISTORY_MESSAGES}),
+    WITH f AS (SELECT * FROM ({sql.FIRST_DELIVERIES}) SEMI JOIN history_pages USING (channel)),
+    h AS ({_HISTORY_MESSAGES}),
     compared AS (
         SELECT channel, timetoken,
                CASE WHEN h.channel IS NULL THEN 'feed' WHEN f.channel IS NULL THEN 'history'

@@ -59,7 +59,9 @@ STREAM_PUBLISHER_SESSIONS_SQL = f"""
         SELECT *, us - lag(us) OVER (PARTITION BY publisher ORDER BY us) AS gap
         FROM (SELECT publisher, channel, {sql.EVENT_US} AS us FROM feed_messages WHERE publisher IS NOT NULL)
     ),
-    numbered AS (SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY publisher ORDER BY us) AS session FROM gaps)
+    numbered AS (
+        SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY publisher ORDER BY us) AS session FROM gaps
+    )
     SELECT publisher, make_timestamp(min(us)) AS started_at, make_timestamp(max(us)) AS ended_at,
            count(*) AS n_messages, count(DISTINCT channel) AS n_channels
     FROM numbered GROUP BY publisher, session
@@ -73,7 +75,9 @@ def stream_channel_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CHANNEL_SILENCES_SQL = f"""
     WITH times AS (SELECT DISTINCT channel, {sql.EVENT_US} AS us FROM feed_messages),
-    gaps AS (SELECT *, lead(us) OVER (PARTITION BY channel ORDER BY us) AS next_us, max(us) OVER () AS now_us FROM times)
+    gaps AS (
+        SELECT *, lead(us) OVER (PARTITION BY channel ORDER BY us) AS next_us, max(us) OVER () AS now_us FROM times
+    )
     SELECT channel, make_timestamp(us) AS silent_from, make_timestamp(next_us) AS resumed_at,
            coalesce(next_us, now_us) - us AS duration_us
     FROM gaps WHERE channel IS NOT NULL AND duration_us > 310000000
@@ -99,7 +103,8 @@ def stream_command_acks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DOCUMENTS = f"""
-    SELECT *, {sql.json_object("payload")} AS doc, {sql.json_string("doc", "type")} AS kind FROM feed_messages WHERE channel IS NOT NULL
+    SELECT *, {sql.json_object("payload")} AS doc, {sql.json_string("doc", "type")} AS kind
+    FROM feed_messages WHERE channel IS NOT NULL
 """
 
 STREAM_COMMAND_ACKS_SQL = f"""
@@ -108,7 +113,8 @@ STREAM_COMMAND_ACKS_SQL = f"""
            a.delivery_id AS ack_delivery_id, a.timetoken - c.timetoken AS latency_ticks
     FROM (SELECT * FROM signals WHERE kind = 'command' AND request_id IS NOT NULL) c
     LEFT JOIN (SELECT * FROM signals WHERE kind = 'ack') a
-      ON a.channel = c.channel AND a.request_id = c.request_id AND a.timetoken BETWEEN c.timetoken AND c.timetoken + 600000000
+      ON a.channel = c.channel AND a.request_id = c.request_id
+     AND a.timetoken BETWEEN c.timetoken AND c.timetoken + 600000000
     QUALIFY row_number() OVER (PARTITION BY c.delivery_id ORDER BY a.timetoken, a.delivery_id) = 1
 """
 

@@ -42,11 +42,15 @@ def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAFFIC_SPIKES_SQL = f"""
-    WITH hourly AS (SELECT channel, date_trunc('hour', {sql.EVENT_TIME}) AS hour_start, count(*) AS n FROM feed_messages GROUP BY ALL),
+    WITH hourly AS (
+        SELECT channel, date_trunc('hour', {sql.EVENT_TIME}) AS hour_start, count(*) AS n
+        FROM feed_messages GROUP BY ALL
+    ),
     baselines AS (
         SELECT h.channel, h.hour_start, h.n, h.hour_start - to_hours(back) AS earlier
         FROM hourly h, generate_series(1, 168) hours(back)
-        WHERE h.channel IS NOT NULL AND h.n >= 10 AND h.hour_start >= (SELECT min(hour_start) FROM hourly) + INTERVAL 168 HOUR
+        WHERE h.channel IS NOT NULL AND h.n >= 10
+          AND h.hour_start >= (SELECT min(hour_start) FROM hourly) + INTERVAL 168 HOUR
     )
     SELECT b.channel, b.hour_start, b.n AS n_messages,
            avg(coalesce(e.n, 0)) AS baseline_mean, stddev_pop(coalesce(e.n, 0)) AS baseline_sd
@@ -62,10 +66,14 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELIVERY_LAG_SQL = f"""
     SELECT channel, received_date, len(lags) AS n_messages, n_negative, lags[(50 * len(lags) + 99) // 100] AS p50_us,
-           lags[(95 * len(lags) + 99) // 100] AS p95_us, lags[(99 * len(lags) + 99) // 100] AS p99_us, lags[-1] AS max_us
+           lags[(95 * len(lags) + 99) // 100] AS p95_us, lags[(99 * len(lags) + 99) // 100] AS p99_us,
+           lags[-1] AS max_us
     FROM (
         SELECT channel, received_date, list(lag ORDER BY lag) AS lags, count(*) FILTER (lag < 0) AS n_negative
-        FROM (SELECT channel, {sql.RECEIVED_DATE} AS received_date, epoch_us(received_at) - {sql.EVENT_US} AS lag FROM feed_messages)
+        FROM (
+            SELECT channel, {sql.RECEIVED_DATE} AS received_date, epoch_us(received_at) - {sql.EVENT_US} AS lag
+            FROM feed_messages
+        )
         GROUP BY ALL
     )
 """

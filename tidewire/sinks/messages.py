@@ -29,7 +29,9 @@ class MessageTable(Table):
         """The number for a run that starts now. Only runs that wrote something are counted."""
         return self.manifest().marks.get("run", 0) + 1
 
-    def add(self, messages: DataFrame, batch: Batch | None = None, origin: str = "feed", run: int | None = None) -> None:
+    def add(
+        self, messages: DataFrame, batch: Batch | None = None, origin: str = "feed", run: int | None = None
+    ) -> None:
         """Append messages in one commit, without a shuffle."""
         run = run or self.next_run()
         rows = messages.select(

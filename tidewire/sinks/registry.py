@@ -19,10 +19,14 @@ REJECTIONS = Layout("config_id bigint, property string, rule string")
 FLOWS = Layout("reference_name string, source string, channel string, destination string", merge=DataFrame.distinct)
 
 _SOURCE_CHANNEL = ("reference_name", "channel")
-_LINEAGE_SCHEMA = "reference_name string, channel string, n_messages bigint, first_timetoken bigint, last_timetoken bigint"
+_LINEAGE_SCHEMA = (
+    "reference_name string, channel string, n_messages bigint, first_timetoken bigint, last_timetoken bigint"
+)
 
 # Totals per source and channel, to which a stream adds each batch's.
-RUNNING_LINEAGE = Layout(_LINEAGE_SCHEMA, merge=combine(_SOURCE_CHANNEL, n_messages=F.sum, first_timetoken=F.min, last_timetoken=F.max))
+RUNNING_LINEAGE = Layout(
+    _LINEAGE_SCHEMA, merge=combine(_SOURCE_CHANNEL, n_messages=F.sum, first_timetoken=F.min, last_timetoken=F.max)
+)
 
 # Totals per source and channel, which a batch job counts afresh: the highest revision replaces the others.
 RECOUNTED_LINEAGE = Layout(f"{_LINEAGE_SCHEMA}, revision bigint", merge=keep_greatest(_SOURCE_CHANNEL, "revision"))

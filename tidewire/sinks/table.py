@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tidewire.sinks.files import Folder
 from tidewire.sinks.merges import Merge
 
-# A merged table folds this many folders of like size into one, so a row is rewritten only a few times.
+# This many folders of like size are folded into one, so a row is rewritten only a few times.
 _FOLD_SIZE = 8
 
 
@@ -43,12 +43,15 @@ class Layout:
     ``day`` names a date column that gives each day its own folders, and files are sorted by
     ``sort_by``, so that reads of some days or keys skip the rest. ``merge`` reduces rows to one per
     key. It keeps the schema, and its outcome must not depend on how rows are ordered or grouped.
+    A table that merges, or sets ``fold``, keeps its number of folders small as it grows; any other is
+    rewritten only by ``compact``.
     """
 
     schema: str
     day: str | None = None
     sort_by: tuple[str, ...] = ()
     merge: Merge | None = None
+    fold: bool = False
 
 
 @dataclass
@@ -120,7 +123,7 @@ class Table:
         if batch:
             marks[batch.writer] = batch.number
         self._commit(dict.fromkeys(self._write(self._merge(rows)), 0), marks=marks)
-        if self.layout.merge:
+        if self.layout.merge or self.layout.fold:
             self._fold()
 
     def replace(self, rows: DataFrame) -> None:
@@ -170,7 +173,9 @@ class Table:
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
         order = [day, *self.layout.sort_by] if day else self.layout.sort_by
         if cluster and self.layout.sort_by:
-            rows = rows.repartitionByRange(*order)
+            # Rows that tie, such as the copies of a message, are parted by where they were read.
+            rows = rows.withColumn("_read_by", F.spark_partition_id())
+            rows = rows.repartitionByRange(*order, "_read_by").drop("_read_by")
         elif day and (cluster or self.layout.merge):
             rows = rows.hint("rebalance", day)
         commit = self._folder.write_parquet("data/commit=", rows.sortWithinPartitions(*order) if order else rows, day)
@@ -192,7 +197,9 @@ class Table:
         written = self._write(self._merge(self._scan(folders)), cluster=True)
         self._commit({folder: next_level[_day_of(folder)] for folder in written}, removed=folders)
 
-    def _commit(self, added: dict[str, int], removed: Collection[str] = (), marks: dict[str, int] | None = None) -> None:
+    def _commit(
+        self, added: dict[str, int], removed: Collection[str] = (), marks: dict[str, int] | None = None
+    ) -> None:
         """Publish the next version. If another job got there first, build on its version instead."""
         removed = set(removed)
         while True:

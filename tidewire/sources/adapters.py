@@ -92,7 +92,9 @@ class ParquetLogAdapter(FeedAdapter):
 
     def fetch(self, channel: str, after: int, until: int) -> Iterator[pa.RecordBatch]:
         timetoken = ds.field("timetoken")
-        return self._log.to_batches(filter=(ds.field("channel") == channel) & (timetoken > after) & (timetoken <= until))
+        return self._log.to_batches(
+            filter=(ds.field("channel") == channel) & (timetoken > after) & (timetoken <= until)
+        )
 
     def cuts(self, after: int, until: int) -> list[int]:
         """Cut after every ``slice-rows`` rows of the log, so that a burst gets as many slices as it needs."""

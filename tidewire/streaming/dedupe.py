@@ -22,6 +22,15 @@ from tidewire.streaming.view import StreamView
 # Two deliveries are the same message if they are equal in these.
 _IDENTITY = ("channel", "timetoken", "publisher", "payload")
 
+_HOURS = Layout(
+    "channel string, hour_start timestamp, n_readings bigint, min_temp double, max_temp double, sum_temp double, "
+    "event_date date",
+    day="event_date",
+    merge=combine(
+        ["channel", "hour_start", "event_date"], n_readings=F.sum, min_temp=F.min, max_temp=F.max, sum_temp=F.sum
+    ),
+)
+
 
 def _identified(messages: DataFrame) -> DataFrame:
     return messages.withColumns({"digest": fingerprint(*_IDENTITY), "event_date": time.event_date()})
@@ -44,7 +53,8 @@ class DistinctMessages(StreamView):
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
         schema = "channel string, timetoken bigint, publisher string, payload string, digest binary, event_date date"
-        self.messages = self.table("messages", Layout(schema, day="event_date", sort_by=("channel", "timetoken")))
+        layout = Layout(schema, day="event_date", sort_by=("channel", "timetoken"), fold=True)
+        self.messages = self.table("messages", layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _identified(stream.select(*_IDENTITY))
@@ -61,18 +71,8 @@ class ReadingRollup(StreamView):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.seen = self.table("seen", Layout("digest binary, event_date date", day="event_date"))
-        self.hours = self.table(
-            "hours",
-            Layout(
-                "channel string, hour_start timestamp, n_readings bigint, "
-                "min_temp double, max_temp double, sum_temp double, event_date date",
-                day="event_date",
-                merge=combine(
-                    ["channel", "hour_start", "event_date"], n_readings=F.sum, min_temp=F.min, max_temp=F.max, sum_temp=F.sum
-                ),
-            ),
-        )
+        self.seen = self.table("seen", Layout("digest binary, event_date date", day="event_date", fold=True))
+        self.hours = self.table("hours", _HOURS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = _identified(parse_readings(on_a_channel(stream)).dropna(subset="temp"))
@@ -81,11 +81,15 @@ class ReadingRollup(StreamView):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(_unseen(rows, self.seen)) as fresh:
             measures = dict.fromkeys(("min_temp", "max_temp", "sum_temp"), F.col("temp"))
-            hours = fresh.withColumns({"hour_start": time.event_period_start(time.HOUR), "n_readings": F.lit(1), **measures})
+            hours = fresh.withColumns(
+                {"hour_start": time.event_period_start(time.HOUR), "n_readings": F.lit(1), **measures}
+            )
             # Readings are marked as seen last, so that a replay after a crash in between still finds them fresh.
             self.hours.append(hours, batch)
             self.seen.append(fresh.hint("rebalance", "event_date"), batch)
 
     def result(self) -> DataFrame:
         mean = F.col("sum_temp") / F.col("n_readings")
-        return self.hours.read().select("channel", "hour_start", "n_readings", "min_temp", "max_temp", mean.alias("mean_temp"))
+        return self.hours.read().select(
+            "channel", "hour_start", "n_readings", "min_temp", "max_temp", mean.alias("mean_temp")
+        )

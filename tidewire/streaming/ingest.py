@@ -70,7 +70,9 @@ class Subscriber:
         self.lineage = Table(spark, f"{destination}/lineage", FLOWS)
         self._checkpoint = f"{destination}/checkpoint"
 
-    def follow_log(self, subscription: Subscription, source: str, every: str | None = None, **reading) -> StreamingQuery:
+    def follow_log(
+        self, subscription: Subscription, source: str, every: str | None = None, **reading
+    ) -> StreamingQuery:
         """Land the subscription's messages from a log. ``reading`` takes the options of ``subscribe``."""
         return self._start(subscribe(self.spark, subscription, source, **reading), subscription, source, every)
 
@@ -102,9 +104,8 @@ class SealedReceiver:
 
     def __init__(self, spark: SparkSession, destination: str):
         self.records = Table(spark, f"{destination}/records", Layout(self._COMMON))
-        self.quarantine = Table(
-            spark, f"{destination}/quarantine", Layout(f"{self._COMMON}, error string, ciphertext string, cipher_mode string")
-        )
+        with_cause = f"{self._COMMON}, error string, ciphertext string, cipher_mode string"
+        self.quarantine = Table(spark, f"{destination}/quarantine", Layout(with_cause))
         self._checkpoint = f"{destination}/checkpoint"
 
     def start(self, sealed: DataFrame, definitions: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -66,11 +66,10 @@ class CommandAcks(StreamView):
         super().__init__(spark, destination)
         self.timeout_seconds = timeout_seconds
         common = "delivery_id bigint, channel string, request_id string, timetoken bigint"
-        self.signals = self.table("signals", Layout(f"{common}, is_ack boolean, event_date date", day="event_date"))
-        self.matches = self.table(
-            "matches",
-            Layout(f"{common}, ack_delivery_id bigint, latency_ticks bigint, event_date date", "event_date", merge=_keep_first_ack),
-        )
+        signals = f"{common}, is_ack boolean, event_date date"
+        matches = f"{common}, ack_delivery_id bigint, latency_ticks bigint, event_date date"
+        self.signals = self.table("signals", Layout(signals, day="event_date", fold=True))
+        self.matches = self.table("matches", Layout(matches, day="event_date", merge=_keep_first_ack))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return command_signals(stream).withColumn("event_date", time.event_date())

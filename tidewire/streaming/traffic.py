@@ -70,7 +70,12 @@ class PublisherFloods(StreamView):
     """
 
     def __init__(
-        self, spark: SparkSession, destination: str, window_seconds: int = 60, slide_seconds: int = 15, threshold: int = 20
+        self,
+        spark: SparkSession,
+        destination: str,
+        window_seconds: int = 60,
+        slide_seconds: int = 15,
+        threshold: int = 20,
     ):
         if window_seconds % slide_seconds:
             raise ValueError("a window must be a whole number of slides")
