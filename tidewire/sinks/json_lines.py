@@ -11,12 +11,11 @@ from tidewire.schemas import ENVELOPE, ENVELOPE_SCHEMA
 def export_json_lines(messages: DataFrame, path: str) -> None:
     """Write one line per message into ``event_date=<UTC day>`` folders.
 
-    Each day that ``messages`` has rows for replaces its earlier export, and other days stay. Days are
-    rebalanced, so a large one is written by many tasks and a small one isn't scattered over many files.
+    Each day that ``messages`` has rows for replaces its earlier export, and other days stay.
+    Nothing is shuffled: a log or a landed table is in order of time already, so a task meets few days.
     """
     (
         messages.select(*ENVELOPE, time.event_date().alias("event_date"))
-        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

@@ -173,9 +173,9 @@ class Table:
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
         order = [day, *self.layout.sort_by] if day else self.layout.sort_by
         if cluster and self.layout.sort_by:
-            # Rows that tie, such as the copies of a message, are parted by where they were read.
-            rows = rows.withColumn("_read_by", F.spark_partition_id())
-            rows = rows.repartitionByRange(*order, "_read_by").drop("_read_by")
+            # Rows that tie, such as the copies of a message, are parted by their position in the files.
+            rows = rows.withColumn("_position", F.monotonically_increasing_id())
+            rows = rows.repartitionByRange(*order, "_position").drop("_position")
         elif day and (cluster or self.layout.merge):
             rows = rows.hint("rebalance", day)
         commit = self._folder.write_parquet("data/commit=", rows.sortWithinPartitions(*order) if order else rows, day)
