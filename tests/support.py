@@ -68,9 +68,11 @@ def stored(data_dir: str, table: str) -> list[dict]:
 
 
 def add_file(folder, table: pa.Table) -> None:
-    """Let a log grow by one file."""
+    """Let a log grow by one file, which appears whole."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, Path(folder, f"part-{len(list(Path(folder).iterdir()))}.parquet"))
+    name, hidden = f"part-{len(list(Path(folder).iterdir()))}.parquet", Path(folder, ".incomplete")
+    pq.write_table(table, hidden)
+    hidden.rename(Path(folder, name))
 
 
 def plan_of(rows) -> str:

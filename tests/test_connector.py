@@ -53,9 +53,8 @@ class ScriptedFeed(FeedAdapter):
 def scripted_reader(monkeypatch, script, **options):
     monkeypatch.setattr(ScriptedFeed, "script", script)
     waits = []
-    return FeedReader(
-        SCRIPTED | {name.replace("_", "-"): value for name, value in options.items()}, waits.append
-    ), waits
+    hyphenated = {name.replace("_", "-"): value for name, value in options.items()}
+    return FeedReader(SCRIPTED | hyphenated, waits.append), waits
 
 
 def read_all(reader, slices):
@@ -89,9 +88,8 @@ def test_the_adapter_gets_the_connection_options(monkeypatch):
     proxy = {"use_proxy": "true", "proxy_type": "HTTP", "proxy_hostname": "proxy.example", "proxy_port": "3128"}
     scripted_reader(monkeypatch, [], secure="false", connection_timeout="9", **proxy)[0].latestOffset()
     given = ScriptedFeed.last_built.subscription
-    assert (
-        given.subscriber_key, given.secure, given.connection_timeout, given.subscribe_timeout
-    ) == ("made-up-key", False, 9, 310)
+    assert (given.subscriber_key, given.secure) == ("made-up-key", False)
+    assert (given.connection_timeout, given.subscribe_timeout) == (9, 310)
     assert (given.use_proxy, given.proxy_hostname, given.proxy_port) == (True, "proxy.example", 3128)
 
 
@@ -103,9 +101,8 @@ def test_without_a_start_position_a_stream_begins_at_the_head():
 
 
 def test_a_distant_start_gives_a_bounded_number_of_adjacent_slices():
-    slices = FeedReader(
-        SCRIPTED | {"channels": "a", "max-slices": "60"}
-    ).partitions({"timetoken": 0}, {"timetoken": BASE})
+    reader = FeedReader(SCRIPTED | {"channels": "a", "max-slices": "60"})
+    slices = reader.partitions({"timetoken": 0}, {"timetoken": BASE})
     assert 30 < len(slices) <= 60
     assert [piece.after for piece in slices] + [BASE] == [0] + [piece.until for piece in slices]
 
@@ -129,9 +126,13 @@ def test_every_message_comes_once_however_the_range_is_cut(tmp_path, slice_rows,
 def test_invalid_options_are_all_reported_before_starting(spark):
     with pytest.raises(InvalidOptions) as caught:
         read_feed(spark, {"referenceName": "a b", "channels": "a", "use-proxy": "true", "start-timetoken": "soon"})
-    assert {failure.property for failure in caught.value.failures} == {
-        *("referenceName", "subscriber-key", "proxy-type", "proxy-hostname", "proxy-port", "adapter", "start-timetoken")
-    }
+    broken = ["referenceName", "subscriber-key", "proxy-type", "proxy-hostname", "proxy-port"]
+    assert {failure.property for failure in caught.value.failures} == {*broken, "adapter", "start-timetoken"}
+
+
+def test_every_session_can_register_the_source(spark, tmp_path):
+    for session in reversed([spark.newSession(), spark.newSession()]):
+        assert read_feed(session, FROM_LOG | {"log-path": str(tmp_path)}).isStreaming
 
 
 def test_a_restart_continues_from_the_saved_timetoken_and_decrypts(spark, tmp_path):
@@ -139,9 +140,8 @@ def test_a_restart_continues_from_the_saved_timetoken_and_decrypts(spark, tmp_pa
         sealed = [envelope("a", n, plain_aes.seal(str(n).encode(), "made-up-cipher", "GCM", bytes(12))) for n in ticks]
         add_file(tmp_path / "log", arrow_table(ENVELOPE_SCHEMA, sealed))
         subscriber = Subscriber(spark, str(tmp_path / "out"))
-        subscriber.follow_feed(
-            FROM_LOG | {"log-path": str(tmp_path / "log"), "cipher-key": "made-up-cipher"}
-        ).awaitTermination()
+        options = FROM_LOG | {"log-path": str(tmp_path / "log"), "cipher-key": "made-up-cipher"}
+        subscriber.follow_feed(options).awaitTermination()
         return bag(subscriber.messages.replay())
 
     assert publish(1, 1) == bag(envelope("a", n, str(n)) for n in (1, 1))
@@ -185,9 +185,8 @@ class ClockFeed(HttpFeedAdapter):
 def http_feed(monkeypatch, answers, **options):
     wire = ScriptedSocket(*answers)
     monkeypatch.setattr(socket, "create_connection", wire.connect)
-    return ClockFeed(
-        Subscription("remote", "a", "made/up", **{"secure": False} | options), {"origin": "feed.example"}
-    ), wire
+    subscription = Subscription("remote", "a", "made/up", **{"secure": False} | options)
+    return ClockFeed(subscription, {"origin": "feed.example"}), wire
 
 
 def test_http_requests_go_through_an_authenticated_proxy(monkeypatch):

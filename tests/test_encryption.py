@@ -52,9 +52,8 @@ def test_decrypting_undoes_encrypting(spark, cipher):
 
 def test_a_wrong_key_is_flagged_dropped_or_fatal_and_no_key_changes_nothing(spark):
     sealed = payloads(spark, plain_aes.seal(b"hello", KEY, "GCM", bytes(12)), None)
-    assert bag(
-        encryption.decrypt_payloads(sealed, "other", mode="flag")
-    ) == bag([(None, "undecryptable"), (None, None)])
+    flagged = encryption.decrypt_payloads(sealed, "other", mode="flag")
+    assert bag(flagged) == bag([(None, "undecryptable"), (None, None)])
     assert bag(encryption.decrypt_payloads(sealed, "other", mode="drop")) == bag([(None,)])
     with pytest.raises(Exception, match="undecryptable"):
         encryption.decrypt_payloads(sealed, "other").collect()
@@ -65,14 +64,12 @@ def test_the_encrypted_log_holds_every_payload_under_its_own_iv(spark, awkward_d
     original = {row["delivery_id"]: row["payload"] for row in stored(awkward_dir, "feed_messages")}
     log = records(security.encrypt_payloads(spark, awkward_dir))
     sealed = [row for row in log if row["payload"] is not None]
-    assert {
-        row["delivery_id"]: row["payload"] and plain_aes.unseal(row["payload"], security.DEMO_ARCHIVE_KEY, "GCM")
-        for row in log
-    } == original
-    assert all(
-        row["n_bytes"] == 28 + len(original[row["delivery_id"]].encode()) and "\n" not in row["payload"]
-        for row in sealed
-    )
+    assert len(log) == len(original) and len(sealed) == sum(payload is not None for payload in original.values())
+    for row in sealed:
+        plaintext = original[row["delivery_id"]]
+        assert plain_aes.unseal(row["payload"], security.DEMO_ARCHIVE_KEY, "GCM") == plaintext
+        assert row["n_bytes"] == 28 + len(plaintext.encode()) and "\n" not in row["payload"]
+    assert {row["delivery_id"] for row in log} == original.keys()
     assert len({row["payload"][:16] for row in sealed}) == len(sealed)
 
 
@@ -132,9 +129,8 @@ def test_key_history_falls_back_to_earlier_keys(setting):
 
 def test_rotation_keeps_every_message(setting):
     session, folder = setting
-    keys, rotated = keys_of(folder), by_id(
-        security.rotate_cipher_key(session, folder), "status", "cipher_mode", "payload", "n_bytes"
-    )
+    keys = keys_of(folder)
+    rotated = by_id(security.rotate_cipher_key(session, folder), "status", "cipher_mode", "payload", "n_bytes")
     for row in stored(folder, "sealed_messages"):
         key, (status, mode, payload, n_bytes) = keys.get(row["config_id"]), rotated.pop(row["sealed_id"])
         if key is None or row["payload"] is None:
@@ -186,9 +182,8 @@ def test_signatures_are_standard_hmacs(spark, secret):
     signed = encryption.sign_messages(messages, secret)
     assert signed.first().signature == hmac.new(secret.encode(), "\n-5\né\n".encode(), hashlib.sha256).hexdigest()
     altered = signed.unionByName(signed.withColumn("timetoken", F.lit(5)))
-    assert bag(
-        encryption.verify_signatures(altered, secret).select("timetoken", "verdict")
-    ) == bag([(-5, "valid"), (5, "invalid")])
+    verdicts = encryption.verify_signatures(altered, secret).select("timetoken", "verdict")
+    assert bag(verdicts) == bag([(-5, "valid"), (5, "invalid")])
 
 
 def test_plans_show_no_key(spark, data_dir):

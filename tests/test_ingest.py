@@ -21,6 +21,7 @@ from tidewire.queries.ingestion import RUN_SUBSCRIPTIONS_SQL
 from tidewire.queries.routing import ROUTE_SUBSCRIPTIONS_SQL
 from tidewire.schemas import ENVELOPE, MESSAGE_LOG_SCHEMA
 from tidewire.sinks.messages import MessageTable
+from tidewire.sources import logs
 from tidewire.sources.logs import read_table, stream_log
 from tidewire.streaming.fanout import SubscriptionRunner
 from tidewire.streaming.ingest import Subscriber, land
@@ -52,9 +53,8 @@ def test_each_run_lands_only_what_is_new(spark, deliveries, tmp_path):
     _, second = run_landing(spark, tmp_path)
     table, third = run_landing(spark, tmp_path)
 
-    assert [
-        progress.observedMetrics["landed"].n_messages for progress in second.recentProgress
-    ] == [len(deliveries) - 400]
+    landed = [progress.observedMetrics["landed"].n_messages for progress in second.recentProgress]
+    assert landed == [len(deliveries) - 400]
     assert sum(progress.numInputRows for progress in third.recentProgress) == 0
     assert bag(table.replay()) == envelopes(deliveries)
     assert bag(table.read().select("delivery_id", "run_number")) == bag(
@@ -62,6 +62,28 @@ def test_each_run_lands_only_what_is_new(spark, deliveries, tmp_path):
     )
 
 
+def test_a_running_stream_picks_up_files_as_they_appear(spark, deliveries, tmp_path):
+    (tmp_path / "log").mkdir()
+    table = MessageTable(spark, str(tmp_path / "table"))
+    query = land(stream_log(spark, str(tmp_path / "log")), table, str(tmp_path / "checkpoint"), every="1 second")
+    try:
+        for end in (10, 20):
+            add_file(tmp_path / "log", arrow_table(MESSAGE_LOG_SCHEMA, deliveries[end - 10 : end]))
+            query.processAllAvailable()
+            assert query.isActive and bag(table.replay()) == envelopes(deliveries[:end])
+    finally:
+        query.stop()
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, deliveries, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "_BATCH_BYTES_PER_TASK", 1)
+    for part in range(2):
+        add_file(tmp_path / "log", arrow_table(MESSAGE_LOG_SCHEMA, deliveries[part::2]))
+    table = MessageTable(spark, str(tmp_path / "table"))
+    land(stream_log(spark, str(tmp_path / "log")), table, str(tmp_path / "checkpoint")).awaitTermination()
+    assert table.manifest().version == 2 and bag(table.replay()) == envelopes(deliveries)
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_an_interrupted_batch_is_written_once(spark, deliveries, tmp_path, after_commit):
     for part in range(2):

@@ -93,9 +93,8 @@ def test_one_request_and_a_table_of_them_fail_to_bind_alike(spark, awkward_dir):
         entries = [entry for entry in request["properties"] or [] if entry and entry["value"] is not None]
         failures = failures_of({entry["name"]: entry["value"] for entry in entries} | {"use-proxy": "false"})
         expected = sorted(name for name, rule in failures if rule in unbound)
-        assert [
-            name for name in bad_properties[request["request_id"]].split(",") if name not in ("", "use-proxy")
-        ] == expected
+        reported = bad_properties[request["request_id"]].split(",")
+        assert [name for name in reported if name not in ("", "use-proxy")] == expected
 
 
 def test_one_request_and_a_table_of_them_are_refused_alike(spark, data_dir):

@@ -43,9 +43,8 @@ def test_channels_match_exactly(spark, channels, kept):
 def test_adjacent_ranges_neither_overlap_nor_leave_a_gap(spark):
     base = 17415648000000000
     messages = frame(spark, "channel string, timetoken bigint", [("a", base + n) for n in (0, 1, 1, 2, 3, 4)])
-    first, second = routing.replay_range(messages, "a", base, base + 1), routing.replay_range(
-        messages, "a", base + 1, base + 3
-    )
+    first = routing.replay_range(messages, "a", base, base + 1)
+    second = routing.replay_range(messages, "a", base + 1, base + 3)
     assert bag(first) == bag([("a", base + 1)] * 2)
     assert bag(first) + bag(second) == bag(routing.replay_range(messages, "a", base, base + 3))
 
@@ -61,9 +60,8 @@ def test_a_stream_gives_the_same_rows_as_a_table(any_session, awkward_dir, tmp_p
     deliveries = stored(awkward_dir, "feed_messages")
     for part in range(3):
         add_file(tmp_path / "log", arrow_table(MESSAGE_LOG_SCHEMA, deliveries[part::3]))
-    definitions, membership = (
-        read_table(any_session, awkward_dir, name) for name in ("subscription_configs", "channel_groups")
-    )
+    definitions = read_table(any_session, awkward_dir, "subscription_configs")
+    membership = read_table(any_session, awkward_dir, "channel_groups")
 
     def transform(messages):
         wanted = routing.filter_channels(messages, routing.listed_channels(definitions))

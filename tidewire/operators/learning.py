@@ -18,6 +18,9 @@ from tidewire.session import cut_lineage
 
 _PAYLOAD_TYPES = ("chat", "reading", "position", "alert", "command", "ack")
 
+# One start may spend its clusters on outliers, so the tightest of a few is kept.
+_KMEANS_STARTS = 3
+
 
 def _utc_hour() -> Column:
     return F.pmod(time.event_period(time.HOUR), F.lit(24))
@@ -101,8 +104,11 @@ def cluster_channel_profiles(
     if profiles.select("profile").distinct().limit(2).count() < 2:
         return profiles.drop("profile").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, maxIter=15, tol=1e-3, predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors)
+    models = (
+        KMeans(k=clusters, seed=seed + start, maxIter=15, tol=1e-3, predictionCol="cluster").fit(vectors)
+        for start in range(_KMEANS_STARTS)
+    )
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
     # The model's centres are one step behind its assignments unless it converged, so take the means anew.
     means = assigned.groupBy("cluster").agg(

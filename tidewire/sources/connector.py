@@ -26,6 +26,7 @@ from pyspark.sql.datasource import CaseInsensitiveDict, DataSource, DataSourceSt
 from pyspark.sql.types import StructType
 
 from tidewire.operators.encryption import decrypt_payloads
+from tidewire.operators.envelope import to_envelope
 from tidewire.options import Failure, InvalidOptions, Subscription
 from tidewire.schemas import ENVELOPE_SCHEMA
 from tidewire.session import ship_package
@@ -148,6 +149,8 @@ def check_options(options: Mapping[str, str]) -> Subscription:
 def register(spark: SparkSession) -> None:
     """Make ``spark.readStream.format("channel_feed")`` available."""
     ship_package(spark)
+    # Spark looks for a clash of names in the thread's active session, which may be another one.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(ChannelFeed)
 
 
@@ -157,5 +160,5 @@ def read_feed(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     cipher_key = options.pop("cipher-key", None)
     check_options(options)
     register(spark)
-    stream = spark.readStream.format(ChannelFeed.name()).options(**options).load()
+    stream = to_envelope(spark.readStream.format(ChannelFeed.name()).options(**options).load())
     return stream if cipher_key is None else decrypt_payloads(stream, cipher_key)

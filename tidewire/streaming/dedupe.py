@@ -6,6 +6,9 @@ table of seen messages. A batch is checked against the digests of its own days,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +39,17 @@ def _identified(messages: DataFrame) -> DataFrame:
     return messages.withColumns({"digest": fingerprint(*_IDENTITY), "event_date": time.event_date()})
 
 
-def _unseen(rows: DataFrame, seen: Table) -> DataFrame:
+@contextmanager
+def _unseen(rows: DataFrame, seen: Table) -> Iterator[DataFrame]:
     """One copy of each row whose digest isn't in ``seen``."""
-    rows = rows.distinct()
     if seen.is_new():
-        return rows
-    stored = seen.read(days_near(rows, time.event_micros())).select("digest")
-    # The days are usually far larger than the batch, so they are filtered by it and not shuffled.
-    repeats = lookup_join(stored, rows.select("digest"), ["digest"], "left_semi")
-    return rows.join(repeats, "digest", "left_anti")
+        yield rows.distinct()
+        return
+    with cached(rows.distinct()) as distinct:
+        stored = seen.read(days_near(distinct, time.event_micros())).select("digest")
+        # The days are usually far larger than the batch, so they are filtered by it and not shuffled.
+        repeats = lookup_join(stored, distinct.select("digest"), ["digest"], "left_semi")
+        yield distinct.join(repeats, "digest", "left_anti")
 
 
 class DistinctMessages(StreamView):
@@ -60,7 +65,8 @@ class DistinctMessages(StreamView):
         return _identified(stream.select(*_IDENTITY))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.messages.append(_unseen(rows, self.messages), batch)
+        with _unseen(rows, self.messages) as fresh:
+            self.messages.append(fresh, batch)
 
     def result(self) -> DataFrame:
         return self.messages.read().select(*_IDENTITY)
@@ -79,7 +85,7 @@ class ReadingRollup(StreamView):
         return readings.select("digest", "channel", "timetoken", "temp", "event_date")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(_unseen(rows, self.seen)) as fresh:
+        with _unseen(rows, self.seen) as fresh, cached(fresh):
             measures = dict.fromkeys(("min_temp", "max_temp", "sum_temp"), F.col("temp"))
             hours = fresh.withColumns(
                 {"hour_start": time.event_period_start(time.HOUR), "n_readings": F.lit(1), **measures}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +80,9 @@ class CommandAcks(StreamView):
         with cached(rows):
             is_first = self.signals.is_new()
             self.signals.append(rows, batch)
-            matches = match_acks(rows if is_first else self._signals_near(rows), self.timeout_seconds)
-            self.matches.append(matches.withColumn("event_date", time.event_date()), batch)
+            with nullcontext(rows) if is_first else cached(self._signals_near(rows)) as signals:
+                matches = match_acks(signals, self.timeout_seconds)
+                self.matches.append(matches.withColumn("event_date", time.event_date()), batch)
 
     def _signals_near(self, rows: DataFrame) -> DataFrame:
         days = days_near(rows, time.event_micros(), self.timeout_seconds * time.SECOND)
