@@ -2,10 +2,15 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag
 from tidewire import cli
+from tidewire.jobs.deployment import Deployment
 from tidewire.queries.index import QUERIES, sql_of
 from tidewire.sinks.json_lines import read_export
+from tidewire.sinks.messages import MessageTable
+from tidewire.sources.logs import read_table
+from tidewire.streaming.fanout import SubscriptionRunner
+from tidewire.streaming.ingest import SealedReceiver
 
 
 @pytest.fixture
@@ -41,6 +46,79 @@ def test_a_subscription_is_landed_repaired_maintained_and_exported(spark, run, a
     )
 
 
+def test_an_encrypted_and_signed_log_is_verified_and_subscribed_to(spark, run, awkward_dir, tmp_path):
+    # The keys are made up for the test.
+    for name in ("key", "other"):
+        (tmp_path / name).write_text(f"made-up-{name}\n")
+    run("encrypt", f"{awkward_dir}/feed_messages.parquet", tmp_path / "key", tmp_path / "encrypted")
+    run("sign", tmp_path / "encrypted", tmp_path / "other", tmp_path / "log")
+    feed = read_table(spark, awkward_dir, "feed_messages")
+    for name, n_suspect in (("other", 0), ("key", feed.count())):
+        run("verify", tmp_path / "log", tmp_path / name, "--output", tmp_path / f"suspect-{name}")
+        assert spark.read.parquet(str(tmp_path / f"suspect-{name}")).count() == n_suspect
+
+    def subscribed(key, *flags):
+        run(
+            "subscribe",
+            "news",
+            "lobby",
+            tmp_path / "log",
+            tmp_path / f"with-{key}",
+            "--cipher-key-file",
+            tmp_path / key,
+            *flags,
+        )
+        return bag(MessageTable(spark, str(tmp_path / f"with-{key}" / "messages")).replay().select("payload"))
+
+    lobby = feed.where("channel = 'lobby'").select("payload")
+    assert subscribed("key") == bag(lobby)
+    assert subscribed("other", "--undecryptable", "drop") == bag(lobby.where("payload IS NULL"))
+
+
+def test_a_rotated_log_loses_nothing_that_could_be_decrypted(spark, run, awkward_dir, tmp_path):
+    definitions, sealed = (f"{awkward_dir}/{name}.parquet" for name in ("subscription_configs", "sealed_messages"))
+    (tmp_path / "key").write_text("made-up-next-key")
+    run("rotate-key", definitions, sealed, tmp_path / "key", tmp_path / "rotated")
+    run("decrypt", definitions, sealed, tmp_path / "opened")
+    unreadable = SealedReceiver(spark, str(tmp_path / "opened")).quarantine.read().where("error = 'undecryptable'")
+    not_rotated = spark.read.parquet(str(tmp_path / "rotated")).where("status = 'undecryptable'")
+    assert bag(not_rotated.select("sealed_id")) == bag(unreadable.select("sealed_id")) != bag([])
+
+
+def test_definitions_are_bound_deployed_and_served(spark, run, awkward_dir, tmp_path):
+    definitions = f"{awkward_dir}/subscription_configs.parquet"
+    run("bind", f"{awkward_dir}/deploy_requests.parquet", tmp_path / "deployed")
+    run("deploy", definitions, tmp_path / "deployed", "--output", tmp_path / "report")
+    run("serve", definitions, f"{awkward_dir}/feed_messages.parquet", tmp_path / "served")
+    deployment = Deployment(spark, str(tmp_path / "deployed"))
+    assert deployment.bound.read().count() + deployment.quarantine.read().count() == 80
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "report")), sql_of("deploy_subscriptions"), awkward_dir)
+    totals = SubscriptionRunner(spark, str(tmp_path / "served")).totals()
+    assert_matches_sql(totals, sql_of("run_subscriptions"), awkward_dir)
+
+
+def test_changes_are_merged_and_no_secret_is_shown(spark, run, awkward_dir, tmp_path, capsys):
+    groups = (f"{awkward_dir}/{name}.parquet" for name in ("channel_groups", "group_changes"))
+    run("merge-changes", "groups", *groups, tmp_path / "groups", "--output", tmp_path / "members")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "members")), sql_of("merge_group_changes"), awkward_dir)
+    definitions = (f"{awkward_dir}/{name}.parquet" for name in ("subscription_configs", "config_changes"))
+    run("merge-changes", "definitions", *definitions, tmp_path / "definitions")
+    shown = capsys.readouterr().out
+    assert "last_change_id" in shown and "made-up-key" not in shown and "made-up-password" not in shown
+
+
+def test_an_analysis_of_a_stream_is_written(spark, run, awkward_dir, tmp_path):
+    run(
+        "watch",
+        "window-counts",
+        f"{awkward_dir}/feed_messages.parquet",
+        tmp_path / "view",
+        "--output",
+        tmp_path / "out",
+    )
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), sql_of("stream_window_counts"), awkward_dir)
+
+
 def test_invalid_options_are_explained(run, tmp_path, capsys):
     assert run("subscribe", "not a name", "lobby", tmp_path, tmp_path) == 2
     assert "referenceName (invalid_name)" in capsys.readouterr().err

@@ -12,10 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.jobs import maintenance
+from tidewire.jobs import archives, maintenance
 from tidewire.jobs.deployment import Deployment
 from tidewire.jobs.loading import DumpLoader
-from tidewire.options import InvalidOptions, Subscription
+from tidewire.operators.encryption import verify_signatures
+from tidewire.options import OPTIONS, InvalidOptions, Subscription
 from tidewire.queries.index import QUERIES
 from tidewire.schemas import ENVELOPE_SCHEMA, TABLE_SCHEMAS
 from tidewire.session import build_session
@@ -23,8 +24,9 @@ from tidewire.sinks.json_lines import export_json_lines
 from tidewire.sinks.messages import MessageTable
 from tidewire.sources.logs import read_dump_files, stream_log
 from tidewire.streaming import dedupe, state, traffic
+from tidewire.streaming.changes import DefinitionStore, MembershipStore
 from tidewire.streaming.fanout import SubscriptionRunner
-from tidewire.streaming.ingest import Subscriber
+from tidewire.streaming.ingest import SealedReceiver, Subscriber
 
 _VIEWS = {
     "distinct-messages": (dedupe.DistinctMessages, "feed_messages"),
@@ -38,15 +40,26 @@ _VIEWS = {
     "connection-states": (state.ConnectionStates, "connection_events"),
 }
 
+# Each store, and the tables that hold its starting rows and its changes.
+_STORES = {
+    "definitions": (DefinitionStore, "subscription_configs", "config_changes"),
+    "groups": (MembershipStore, "channel_groups", "group_changes"),
+}
+
 _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of the names that 'list' prints"},
     "view": {"choices": _VIEWS},
+    "store": {"choices": _STORES},
     "data_dir": {"help": "the folder that holds NAME.parquet for each table"},
     "reference_name": {"help": "the name under which lineage is recorded"},
     "channels": {"help": "a comma list of channels"},
     "source": {"help": "the file or folder to read"},
-    "destination": {"help": "the folder for the job's tables and checkpoint"},
+    "destination": {"help": "the folder that the job writes to"},
     "definitions": {"help": "a table of subscription definitions"},
+    "requests": {"help": "a table of submitted name/value properties"},
+    "starting_rows": {"help": "the table as it stood before any change"},
+    "changes": {"help": "a growing log of changes"},
+    "key_file": {"type": Path, "help": "a file that holds the secret, so that no process list shows it"},
     "options_file": {"type": Path, "help": "a JSON object of source options, kept in a file as some are secret"},
     "table": {"help": "a landed table, such as DESTINATION/messages of 'subscribe'"},
     "history": {"help": "a table of history pages"},
@@ -54,6 +67,7 @@ _ARGUMENTS = {
     "--today": {"type": date.fromisoformat, "help": "the UTC date to count back from (default: today)"},
     "--file-format": {"choices": ("parquet", "json"), "default": "parquet"},
     "--cipher-key-file": {"type": Path, "help": "decrypt payloads under the key in this file"},
+    "--undecryptable": {"choices": ("fail", "drop"), "default": "fail", "help": "what to do with such a message"},
     "--channels": {"help": "a comma list of channels (default: all)"},
     "--after": {"type": int, "help": "only timetokens greater than this"},
     "--until": {"type": int, "help": "only timetokens up to this"},
@@ -75,23 +89,31 @@ def subscribe(
     destination: str,
     file_format: str = "parquet",
     cipher_key_file: Path | None = None,
+    undecryptable: str = "fail",
     after: int | None = None,
     every: str | None = None,
 ) -> None:
     """Land some channels of a growing message log."""
-    cipher_key = cipher_key_file.read_text().rstrip("\r\n") if cipher_key_file else None
-    subscription = Subscription(reference_name, channels, cipher_key=cipher_key)
-    subscriber = Subscriber(spark, destination)
-    subscriber.follow_log(subscription, source, every, file_format=file_format, after=after).awaitTermination()
+    subscription = Subscription(reference_name, channels, cipher_key=cipher_key_file and _secret(cipher_key_file))
+    reading = {"file_format": file_format, "after": after, "undecryptable": undecryptable}
+    Subscriber(spark, destination).follow_log(subscription, source, every, **reading).awaitTermination()
 
 
-def pull(spark: SparkSession, options_file: Path, destination: str, every: str | None = None) -> None:
+def pull(
+    spark: SparkSession, options_file: Path, destination: str, undecryptable: str = "fail", every: str | None = None
+) -> None:
     """Land some channels of a remote feed."""
     options = {
         name: value if isinstance(value, str) else json.dumps(value)
         for name, value in json.loads(options_file.read_text()).items()
+        if value is not None
     }
-    Subscriber(spark, destination).follow_feed(options, every).awaitTermination()
+    Subscriber(spark, destination).follow_feed(options, every, undecryptable).awaitTermination()
+
+
+def bind(spark: SparkSession, requests: str, destination: str) -> None:
+    """Turn submitted properties into typed options, and quarantine the requests that can't be bound."""
+    Deployment(spark, destination).bind(_read(spark, requests, "deploy_requests"))
 
 
 def deploy(spark: SparkSession, definitions: str, destination: str, output: str | None = None) -> None:
@@ -105,6 +127,53 @@ def serve(spark: SparkSession, definitions: str, source: str, destination: str,
     SubscriptionRunner(spark, destination).start(served, feed, every).awaitTermination()
 
 
+def merge_changes(
+    spark: SparkSession,
+    store: str,
+    starting_rows: str,
+    changes: str,
+    destination: str,
+    every: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Keep the stored definitions or channel groups current from their log of changes."""
+    kind, starting_table, change_table = _STORES[store]
+    stored = kind(spark, destination)
+    if stored.is_new():
+        stored.seed(_read(spark, starting_rows, starting_table))
+    stored.follow(stream_log(spark, changes, TABLE_SCHEMAS[change_table]), every).awaitTermination()
+    _emit(stored.current().drop(*(option.column for option in OPTIONS if option.secret)), output)
+
+
+def decrypt(spark: SparkSession, definitions: str, source: str, destination: str, every: str | None = None) -> None:
+    """Decrypt a growing log of sealed messages under their definitions' keys, and quarantine the unreadable."""
+    sealed = stream_log(spark, source, TABLE_SCHEMAS["sealed_messages"])
+    keys = _read(spark, definitions, "subscription_configs")
+    SealedReceiver(spark, destination).start(sealed, keys, every).awaitTermination()
+
+
+def encrypt(spark: SparkSession, source: str, key_file: Path, destination: str) -> None:
+    """Write a copy of a message log with its payloads encrypted."""
+    archives.write_encrypted_log(spark.read.parquet(source), _secret(key_file), destination)
+
+
+def sign(spark: SparkSession, source: str, key_file: Path, destination: str) -> None:
+    """Write a copy of a message log with a signature on every message."""
+    archives.write_signed_log(spark.read.parquet(source), _secret(key_file), destination)
+
+
+def verify(spark: SparkSession, source: str, key_file: Path, output: str | None = None) -> None:
+    """List the messages of a log whose signature is wrong or absent."""
+    verified = verify_signatures(spark.read.parquet(source), _secret(key_file))
+    _emit(verified.where(verified.verdict != "valid"), output)
+
+
+def rotate_key(spark: SparkSession, definitions: str, source: str, key_file: Path, destination: str) -> None:
+    """Write a copy of a sealed log, re-encrypted from its definitions' keys to a new one."""
+    sealed, keys = _read(spark, source, "sealed_messages"), _read(spark, definitions, "subscription_configs")
+    archives.write_rekeyed_log(sealed, keys, _secret(key_file), destination)
+
+
 def watch(
     spark: SparkSession, view: str, source: str, destination: str, every: str | None = None, output: str | None = None
 ) -> None:
@@ -149,7 +218,30 @@ def export(spark: SparkSession, table: str, destination: str) -> None:
     export_json_lines(MessageTable(spark, table).read(), destination)
 
 
-_COMMANDS = (query, subscribe, pull, deploy, serve, watch, load_dumps, replay, backfill, maintain, export)
+_COMMANDS = (
+    query,
+    subscribe,
+    pull,
+    bind,
+    deploy,
+    serve,
+    merge_changes,
+    decrypt,
+    encrypt,
+    sign,
+    verify,
+    rotate_key,
+    watch,
+    load_dumps,
+    replay,
+    backfill,
+    maintain,
+    export,
+)
+
+
+def _secret(path: Path) -> str:
+    return path.read_text(encoding="utf-8").rstrip("\r\n")
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:

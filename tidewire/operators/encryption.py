@@ -18,7 +18,7 @@ from tidewire.functions.text import ascii_lower
 from tidewire.operators.changes import CHANGE_ORDER, definition_log, validity_periods, with_latest_change
 from tidewire.operators.envelope import handle_errors
 from tidewire.plans.joins import interval_join, lookup_join
-from tidewire.plans.sizing import fits_broadcast
+from tidewire.plans.sizing import fits_broadcast, shuffle_tasks
 from tidewire.session import cut_lineage
 
 
@@ -110,7 +110,9 @@ def decrypt_with_key_history(sealed: DataFrame, definitions: DataFrame, changes:
     untouched = judged.where(status != "current_key").withColumn("payload", F.when(status == "plain", F.col("payload")))
     opened = try_version(judged.where(status == "current_key")).withColumn("payload", F.col("plaintext"))
     failed = judged.where(status.isNull()).select(*sealed.columns)
-    attempts = try_version(interval_join(failed, _key_periods(versions), ["config_id"], time.event_micros()))
+    # The attempts of a definition with many keys would otherwise all fall to the task that judged it.
+    dealt = failed.repartition(shuffle_tasks(sealed.sparkSession), "sealed_id")
+    attempts = try_version(interval_join(dealt, _key_periods(versions), ["config_id"], time.event_micros()))
     successes = attempts.where(F.col("plaintext").isNotNull()).select(*sealed.columns, "_version", "plaintext")
     recovered = (
         failed.unionByName(successes, allowMissingColumns=True)

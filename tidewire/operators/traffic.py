@@ -78,17 +78,25 @@ def traffic_spikes(
         messages.groupBy("channel", time.event_period(time.HOUR).alias("hour")).agg(F.count("*").alias("n_messages"))
     )
     first_hour = hourly.agg(F.min("hour")).first()[0] or 0
-    baseline = Window.partitionBy("channel").orderBy("hour").rangeBetween(-baseline_hours, -1)
+    by_hour = Window.partitionBy("channel").orderBy("hour")
     n, total, spread = F.col("n_messages"), F.col("total"), F.col("spread")
 
     def square(value: Column) -> Column:
         return value.cast("decimal(17, 0)") * value.cast("decimal(17, 0)")
 
+    def baseline_sum(value: Column) -> Column:
+        """The difference of two running sums. A sliding frame would be added up afresh for every row."""
+        until_now, until_baseline = (
+            F.coalesce(F.sum(value).over(by_hour.rangeBetween(Window.unboundedPreceding, -1 - back)), F.lit(0))
+            for back in (0, baseline_hours)
+        )
+        return until_now - until_baseline
+
     excess = n * baseline_hours - total
     return (
         on_a_channel(hourly)
-        .withColumn("total", F.coalesce(F.sum(n).over(baseline), F.lit(0)))
-        .withColumn("spread", F.coalesce(F.sum(square(n)).over(baseline), F.lit(0)) * baseline_hours - square(total))
+        .withColumns({"total": baseline_sum(n), "squares": baseline_sum(square(n))})
+        .withColumn("spread", F.col("squares") * baseline_hours - square(total))
         .where((F.col("hour") >= first_hour + baseline_hours) & (n >= min_messages))
         .where((excess > 0) & (square(excess) > spread * deviations**2))
         .select(

@@ -19,28 +19,29 @@ ARRIVAL_ORDER = ("received_at", "delivery_id")
 MESSAGE_LOG_SCHEMA = f"delivery_id bigint, {ENVELOPE_SCHEMA}, received_at timestamp"
 
 TABLE_SCHEMAS = {
+    # The feed's log, with one row per delivery. A message may be delivered late, and more than once.
     "feed_messages": MESSAGE_LOG_SCHEMA,
+    # The lines of JSON-lines dumps, not yet parsed.
     "feed_lines": "line_id bigint, file_name string, line string",
-    "sealed_messages": (
-        f"sealed_id bigint, config_id bigint, {ENVELOPE_SCHEMA}, cipher_mode string, signature string"
-    ),
+    # Messages received under definitions that may set a cipher key.
+    "sealed_messages": f"sealed_id bigint, config_id bigint, {ENVELOPE_SCHEMA}, cipher_mode string, signature string",
+    # The service's stored history of some channels, in pages that may overlap.
     "history_pages": (
         "page_id bigint, channel string, fetched_at timestamp, "
         "messages array<struct<timetoken: bigint, publisher: string, payload: string>>"
     ),
+    # Subscription definitions before any change, not yet validated, and the changes that replace or delete them.
     "subscription_configs": f"config_id bigint, {OPTIONS_SCHEMA}",
-    "config_changes": (
-        f"change_id bigint, config_id bigint, changed_at timestamp, deleted boolean, {OPTIONS_SCHEMA}"
-    ),
+    "config_changes": f"change_id bigint, config_id bigint, changed_at timestamp, deleted boolean, {OPTIONS_SCHEMA}",
+    # Definitions as they were submitted, with all values still text.
     "deploy_requests": (
         "request_id bigint, submitted_at timestamp, properties array<struct<name: string, value: string>>"
     ),
+    # The members of channel groups before any change, and the additions and removals since.
     "channel_groups": "group_name string, channel string",
-    "group_changes": (
-        "change_id bigint, group_name string, channel string, added boolean, changed_at timestamp"
-    ),
-    "connection_events": (
-        "event_id bigint, config_id bigint, occurred_at timestamp, status string, reason string"
-    ),
+    "group_changes": "change_id bigint, group_name string, channel string, added boolean, changed_at timestamp",
+    # The status log of the definitions' receivers.
+    "connection_events": "event_id bigint, config_id bigint, occurred_at timestamp, status string, reason string",
+    # Reviewed publishers: 1 for a device or program and 0 for a person, in folds for training and testing.
     "publisher_labels": "publisher string, automated int, fold int",
 }

@@ -154,11 +154,14 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ChannelFeed)
 
 
-def read_feed(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """A stream of envelopes from a remote feed, with payloads decrypted if ``cipher-key`` is set."""
+def read_feed(spark: SparkSession, options: Mapping[str, str], undecryptable: str = "fail") -> DataFrame:
+    """A stream of envelopes from a remote feed, with payloads decrypted if ``cipher-key`` is set.
+
+    ``undecryptable`` is the mode of ``handle_errors`` for the payloads that can't be.
+    """
     options = CaseInsensitiveDict(options)
     cipher_key = options.pop("cipher-key", None)
     check_options(options)
     register(spark)
     stream = to_envelope(spark.readStream.format(ChannelFeed.name()).options(**options).load())
-    return stream if cipher_key is None else decrypt_payloads(stream, cipher_key)
+    return stream if cipher_key is None else decrypt_payloads(stream, cipher_key, mode=undecryptable)

@@ -50,15 +50,19 @@ def subscribe(
     file_format: str = "parquet",
     after: int | None = None,
     files_per_batch: int | None = None,
+    undecryptable: str = "fail",
 ) -> DataFrame:
     """A stream of the envelopes on a subscription's channels, from the growing log at ``source``.
 
-    The options are validated first. Payloads are decrypted if the subscription has a cipher key.
+    The options are validated first. Payloads are decrypted if the subscription has a cipher key, and
+    ``undecryptable`` is the mode of ``handle_errors`` for those that can't be.
     """
     subscription.validate()
     log = stream_log(spark, source, ENVELOPE_SCHEMA, file_format, files_per_batch)
     envelopes = to_envelope(replay_range(log, subscription.channel_names, after))
-    return envelopes if subscription.cipher_key is None else decrypt_payloads(envelopes, subscription.cipher_key)
+    if subscription.cipher_key is None:
+        return envelopes
+    return decrypt_payloads(envelopes, subscription.cipher_key, mode=undecryptable)
 
 
 class Subscriber:
@@ -76,9 +80,11 @@ class Subscriber:
         """Land the subscription's messages from a log. ``reading`` takes the options of ``subscribe``."""
         return self._start(subscribe(self.spark, subscription, source, **reading), subscription, source, every)
 
-    def follow_feed(self, options: Mapping[str, str], every: str | None = None) -> StreamingQuery:
+    def follow_feed(
+        self, options: Mapping[str, str], every: str | None = None, undecryptable: str = "fail"
+    ) -> StreamingQuery:
         """Land messages from a remote feed, given the options of the ``channel_feed`` source."""
-        stream = read_feed(self.spark, options)
+        stream = read_feed(self.spark, options, undecryptable)
         return self._start(stream, Subscription.from_properties(options), options["adapter"], every)
 
     def _start(self, stream: DataFrame, subscription: Subscription, source: str, every: str | None) -> StreamingQuery:
@@ -105,7 +111,7 @@ class SealedReceiver:
     def __init__(self, spark: SparkSession, destination: str):
         self.records = Table(spark, f"{destination}/records", Layout(self._COMMON))
         with_cause = f"{self._COMMON}, error string, ciphertext string, cipher_mode string"
-        self.quarantine = Table(spark, f"{destination}/quarantine", Layout(with_cause))
+        self.quarantine = Table(spark, f"{destination}/quarantine", Layout(with_cause, fold=True))
         self._checkpoint = f"{destination}/checkpoint"
 
     def start(self, sealed: DataFrame, definitions: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -48,7 +48,7 @@ class WindowCounts(StreamView):
         super().__init__(spark, destination)
         self.window_seconds, self.lateness_seconds = window_seconds, lateness_seconds
         self.counts = self.table("counts", _volume_layout("channel"))
-        self.too_late = self.table("too_late", Layout(MESSAGE_LOG_SCHEMA))
+        self.too_late = self.table("too_late", Layout(MESSAGE_LOG_SCHEMA, fold=True))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lag = F.unix_micros("received_at") - time.event_micros()
