@@ -5,7 +5,7 @@ from collections.abc import Iterable
 ENVELOPE = "channel, timetoken, publisher, payload, subscription"
 
 # The event time in microseconds, as a timestamp and as a date, and the date of receipt. All are UTC.
-EVENT_US = "((timetoken - (timetoken % 10 + 10) % 10) // 10)"
+EVENT_US = "(timetoken // 10 - CAST(timetoken % 10 < 0 AS BIGINT))"
 EVENT_TIME = f"make_timestamp({EVENT_US})"
 EVENT_DATE = f"CAST({EVENT_TIME} AS DATE)"
 RECEIVED_DATE = "CAST(make_timestamp(epoch_us(received_at)) AS DATE)"
