@@ -54,20 +54,22 @@ def test_recounting_lineage_replaces_the_counts(spark, table_named, tmp_path):
     assert bag(recounted) == bag(Deployment(spark, str(tmp_path / "fresh")).recount_lineage(feed, definitions))
 
 
-def test_each_dump_file_is_loaded_once_even_across_a_crash(spark, tmp_path):
+@pytest.mark.parametrize("commit", [1, 2])
+def test_each_dump_file_is_loaded_once_even_across_a_crash(spark, tmp_path, commit):
     dumps = tmp_path / "dumps" / "2025-03-03"
     dumps.mkdir(parents=True)
     # The bad lines are made up for the test.
     (dumps / "one.jsonl").write_text('{"timestamp":1}\n{"timestamp":1}\n\n{"timestamp":"soon"}\n')
 
-    def load():
+    def load(path=dumps.parent):
         loader = DumpLoader(spark, str(tmp_path / "out"))
-        loader.load(read_dump_files(spark, str(dumps.parent)))
+        loader.load(read_dump_files(spark, str(path)))
         return loader
 
-    with crash_at_commit(2):
+    with crash_at_commit(commit):
         load()
     (dumps / "two.jsonl").write_text('{"timestamp":2}\n')
+    load(dumps / "two.jsonl")
     load()
     loader, name = load(), F.substring_index("file_name", "/", -1)
     assert bag(loader.records.read().select(name, "timetoken")) == bag(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import catalog, definitions
 from tidewire.options import OPTIONS, OPTIONS_SCHEMA
+from tidewire.session import cached
 from tidewire.sinks.registry import DATASETS, RECOUNTED_LINEAGE, REJECTIONS, register_datasets
 from tidewire.sinks.table import Layout, Table
-from tidewire.streaming.runner import cached
 
 _REQUEST = "request_id bigint, submitted_at timestamp"
 _OPEN_OPTIONS = ", ".join(f"{option.column} {option.type}" for option in OPTIONS if not option.secret)

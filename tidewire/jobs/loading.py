@@ -10,32 +10,37 @@ from pyspark.sql import functions as F
 from tidewire.operators.envelope import check_envelope, parse_json_lines, to_envelope
 from tidewire.plans.joins import lookup_join
 from tidewire.schemas import ENVELOPE_SCHEMA
+from tidewire.session import cached
 from tidewire.sinks.table import Layout, Table
-from tidewire.streaming.runner import cached
+
+_BAD_LINES = Layout("file_name string, line string, error string", fold=True)
 
 
 class DumpLoader:
     """Loads dump files into ``records``, and their bad lines into ``quarantine`` with the reason.
 
-    A file is loaded whole and once. Each table passes over the files it has rows from, so a load that
-    was interrupted between the two is completed by running it again.
+    A file is loaded whole and once. Its records are committed last, so a file that has any is done and
+    isn't parsed again, and a load that was interrupted is completed by running it again.
     """
 
     def __init__(self, spark: SparkSession, destination: str):
         self.records = Table(spark, f"{destination}/records", Layout(f"file_name string, {ENVELOPE_SCHEMA}"))
-        self.quarantine = Table(
-            spark, f"{destination}/quarantine", Layout("file_name string, line string, error string")
-        )
+        self.quarantine = Table(spark, f"{destination}/quarantine", _BAD_LINES)
 
     def load(self, lines: DataFrame) -> None:
         """Load rows of ``file_name`` and ``line``, such as those of ``sources.logs.read_dump_files``."""
         is_bad = F.col("error").isNotNull()
-        parsed = parse_json_lines(lines.select("file_name", "line")).withColumn("line", F.when(is_bad, F.col("line")))
-        with cached(parsed):
-            for table, rows in ((self.records, parsed.where(~is_bad)), (self.quarantine, parsed.where(is_bad))):
-                if not table.is_new():
-                    rows = lookup_join(rows, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
-                table.append(rows)
+        parsed = parse_json_lines(_from_other_files(lines.select("file_name", "line"), self.records))
+        with cached(parsed.withColumn("line", F.when(is_bad, F.col("line")))) as fresh:
+            self.quarantine.append(_from_other_files(fresh.where(is_bad), self.quarantine))
+            self.records.append(fresh.where(~is_bad))
+
+
+def _from_other_files(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows of the files that the table has none from."""
+    if table.is_new():
+        return rows
+    return lookup_join(rows, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
 
 
 def import_events(events: DataFrame, mapping: Mapping[str, str], quarantine: str) -> DataFrame:

@@ -10,19 +10,23 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.operators.history import missing_messages
+from tidewire.functions import time
+from tidewire.operators.history import history_entries, missing_messages
 from tidewire.operators.routing import Channels, filter_channels
 from tidewire.sinks.messages import MessageTable
+from tidewire.sinks.table import days_near
 
 
 def backfill_from_history(table: MessageTable, pages: DataFrame, channels: Channels | None = None) -> None:
     """Insert the messages that the history has and the table lacks, with the origin ``history``.
 
-    If the table holds only some ``channels``, name them, or it gets the history of all others too.
+    Only the days that the pages cover are read. If the table holds only some ``channels``, name them, or
+    it gets the history of all others too.
     """
     if channels is not None:
         pages = filter_channels(pages, channels)
-    missing = missing_messages(table.read(), pages).withColumn("subscription", F.lit(None))
+    landed = table.read(days_near(history_entries(pages), time.event_micros()))
+    missing = missing_messages(landed, pages).withColumn("subscription", F.lit(None))
     table.add(missing.hint("rebalance"), origin="history")
 
 

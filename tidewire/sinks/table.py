@@ -18,10 +18,11 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewire.functions import time
 from tidewire.sinks.files import Folder
 from tidewire.sinks.merges import Merge
 
@@ -217,6 +218,13 @@ class Table:
                 raise OSError(f"could not create {self.path}/{name}")
 
 
+def days_near(rows: DataFrame, micros: Column, reach: int = 0) -> set[str]:
+    """The UTC dates within ``reach`` microseconds of the rows' times, for ``Table.read``."""
+    days = F.sequence(time.floor_div(micros - reach, time.DAY), time.floor_div(micros + reach, time.DAY))
+    distinct = rows.select(F.explode(days).alias("day")).distinct()
+    return {row[0] for row in distinct.select(time.date_of_day(F.col("day")).cast("string")).collect()}
+
+
 def _day_of(folder: str) -> str:
     """The date in ``data/commit=<id>/<column>=<date>``, or the empty string in a table without days."""
     return folder.split("/")[2].partition("=")[2] if folder.count("/") == 2 else ""

@@ -17,9 +17,9 @@ from tidewire.functions.text import fingerprint
 from tidewire.operators.delivery import on_a_channel
 from tidewire.operators.payloads import parse_readings
 from tidewire.plans.joins import lookup_join
+from tidewire.session import cached
 from tidewire.sinks.merges import combine
-from tidewire.sinks.table import Batch, Layout, Table
-from tidewire.streaming.runner import cached, days_near
+from tidewire.sinks.table import Batch, Layout, Table, days_near
 from tidewire.streaming.view import StreamView
 
 # Two deliveries are the same message if they are equal in these.

@@ -12,9 +12,10 @@ from tidewire.operators.catalog import ingest_lineage
 from tidewire.operators.definitions import valid_definitions, validate_subscriptions
 from tidewire.operators.routing import route_subscriptions
 from tidewire.schemas import ENVELOPE, ENVELOPE_SCHEMA
+from tidewire.session import cached
 from tidewire.sinks.registry import REJECTIONS, RUNNING_LINEAGE
 from tidewire.sinks.table import Batch, Layout, Table
-from tidewire.streaming.runner import cached, for_each_batch
+from tidewire.streaming.runner import for_each_batch
 
 _RECORDS = Layout(
     f"config_id bigint, {ENVELOPE_SCHEMA}, event_date date", day="event_date", sort_by=("config_id", "timetoken")

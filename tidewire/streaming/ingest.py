@@ -18,12 +18,13 @@ from tidewire.operators.envelope import to_envelope
 from tidewire.operators.routing import replay_range
 from tidewire.options import Subscription
 from tidewire.schemas import ENVELOPE_SCHEMA
+from tidewire.session import cached
 from tidewire.sinks.messages import MessageTable
 from tidewire.sinks.registry import FLOWS
 from tidewire.sinks.table import Batch, Layout, Table
 from tidewire.sources.connector import read_feed
 from tidewire.sources.logs import stream_log
-from tidewire.streaming.runner import cached, for_each_batch
+from tidewire.streaming.runner import for_each_batch
 
 
 def land(

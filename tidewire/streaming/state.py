@@ -11,9 +11,9 @@ from tidewire.functions import time
 from tidewire.operators import outages
 from tidewire.operators.payloads import command_signals, match_acks
 from tidewire.plans.joins import lookup_join
+from tidewire.session import cached
 from tidewire.sinks.merges import keep_greatest
-from tidewire.sinks.table import Batch, Layout
-from tidewire.streaming.runner import cached, days_near
+from tidewire.sinks.table import Batch, Layout, days_near
 from tidewire.streaming.view import StreamView
 
 

@@ -12,8 +12,7 @@ from tidewire.options import DEFAULTS
 from tidewire.plans.joins import lookup_join
 from tidewire.schemas import MESSAGE_LOG_SCHEMA
 from tidewire.sinks.merges import combine
-from tidewire.sinks.table import Batch, Layout
-from tidewire.streaming.runner import days_near
+from tidewire.sinks.table import Batch, Layout, days_near
 from tidewire.streaming.view import StreamView
 
 
