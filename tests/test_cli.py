@@ -1,5 +1,7 @@
 """The command line drives the jobs from end to end."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_matches_sql, bag
@@ -25,6 +27,11 @@ def test_every_query_is_listed_with_what_it_does(run, capsys):
     assert [line.split()[0] for line in lines] == list(QUERIES) and all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 def test_a_query_writes_its_result(spark, run, awkward_dir, tmp_path):
     assert run("query", "channel_summary", awkward_dir, "--output", tmp_path / "out") == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), sql_of("channel_summary"), awkward_dir)

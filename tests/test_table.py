@@ -111,6 +111,19 @@ def test_a_commit_builds_on_one_that_got_in_first(spark, path, rows, monkeypatch
     assert bag(theirs.read()) == bag(rows) + bag(rows)
 
 
+def test_two_attempts_at_one_batch_add_it_once(spark, path, rows, monkeypatch):
+    ours, theirs, batch = Table(spark, path, PLAIN), Table(spark, path, PLAIN), Batch("writer", 0)
+    write_parquet = ours._folder.write_parquet
+
+    def overtaken(*arguments):
+        theirs.append(rows, batch)
+        return write_parquet(*arguments)
+
+    monkeypatch.setattr(ours._folder, "write_parquet", overtaken)
+    ours.append(rows, batch)
+    assert bag(ours.read()) == bag(rows)
+
+
 def test_two_compactions_at_once_do_not_double_rows(spark, path, rows, monkeypatch):
     ours, theirs = Table(spark, path, PLAIN), Table(spark, path, PLAIN)
     ours.append(rows)

@@ -33,7 +33,9 @@ def balance_receivers(messages: DataFrame, receivers: int = 16) -> DataFrame:
     """
     if receivers < 1:
         raise ValueError("there must be at least one receiver")
-    sizes = cut_lineage(on_a_channel(messages).groupBy("channel").agg(F.count("*").alias("n_messages")))
+    counted = on_a_channel(messages).groupBy("channel").agg(F.count("*").alias("n_messages"))
+    # All channels stand in one line, which ``OrderedGroups`` cuts into slices when it is long.
+    sizes = cut_lineage(counted.withColumns({"line": F.lit(0), "smallness": -F.col("n_messages")}))
     total = sizes.agg(F.sum("n_messages")).first()[0] or 0
     largest = sizes.select("n_messages").orderBy(F.desc("n_messages")).take(receivers * _PLACED_PER_RECEIVER)
 
@@ -44,9 +46,9 @@ def balance_receivers(messages: DataFrame, receivers: int = 16) -> DataFrame:
         placed.append(receiver)
     filling, switches = _pour(sorted(loads), total)
 
-    lined_up = OrderedGroups.of(
-        sizes.withColumns({"line": F.lit(0), "smallness": -F.col("n_messages")}), ["line"], ["smallness", "channel"]
-    ).add(n_before=before(F.sum, F.lit(1)), volume_before=before(F.sum, F.col("n_messages")))
+    lined_up = OrderedGroups.of(sizes, ["line"], ["smallness", "channel"]).add(
+        n_before=before(F.sum, F.lit(1)), volume_before=before(F.sum, F.col("n_messages"))
+    )
     place = F.coalesce("n_before", F.lit(0))
     passed = F.size(F.filter(F.lit(switches).cast("array<double>"), lambda at: at <= F.col("volume_before")))
     receiver = F.when(place < len(placed), F.get(F.lit(placed).cast("array<int>"), place.cast("int"))).otherwise(

@@ -36,7 +36,7 @@ def missing_messages(landed: DataFrame, pages: DataFrame) -> DataFrame:
     entries = history_entries(pages).select(
         *MESSAGE, F.struct(*_ENTRY_ORDER, "publisher", "payload").alias("entry"), F.lit(False).alias("landed")
     )
-    present = filter_channels(landed, pages).select(*MESSAGE, F.lit(True).alias("landed"))
+    present = filter_channels(landed.select(*MESSAGE), pages).withColumn("landed", F.lit(True))
     return (
         entries.unionByName(present, allowMissingColumns=True)
         .groupBy(*MESSAGE)
@@ -52,7 +52,7 @@ def reconcile_history(deliveries: DataFrame, pages: DataFrame) -> DataFrame:
     The log's version of a message is its first delivery. Versions are shuffled as digests.
     """
     content = fingerprint("publisher", "payload").alias("content")
-    received = filter_channels(deliveries, pages).select(*MESSAGE, F.struct(*ARRIVAL_ORDER, content).alias("feed"))
+    received = filter_channels(deliveries.select(*MESSAGE, F.struct(*ARRIVAL_ORDER, content).alias("feed")), pages)
     stored = history_entries(pages).select(*MESSAGE, F.struct(*_ENTRY_ORDER, content).alias("history"))
     feed, history = F.col("feed"), F.col("history")
     return (

@@ -63,6 +63,9 @@ class Manifest:
     folders: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    def has_applied(self, batch: Batch | None) -> bool:
+        return batch is not None and self.marks.get(batch.writer, -1) >= batch.number
+
 
 class Table:
     """A table at ``path``. One that was never written to is empty.
@@ -89,23 +92,21 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The latest version. Versions have no gaps, so it is found without listing them."""
-        version, step = self._manifest.version, 1
+        latest = self._manifest
+        version, step = latest.version, 1
         while step:
             if self._folder.exists(f"versions/{version + step}.json"):
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        if version != self._manifest.version:
-            self._manifest = Manifest(**json.loads(self._folder.read(f"versions/{version}.json")))
-        return self._manifest
+        if version != latest.version:
+            latest = self._manifest = Manifest(**json.loads(self._folder.read(f"versions/{version}.json")))
+        return latest
 
     def is_new(self) -> bool:
         """Whether nothing was ever committed."""
         return self.manifest().version == 0
 
-    def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and self.manifest().marks.get(batch.writer, -1) >= batch.number
-
     def days(self) -> set[str]:
         """The days that have rows, as ISO dates."""
         return {_day_of(folder) for folder in self.manifest().folders}
@@ -118,12 +119,13 @@ class Table:
         return rows if merged_already else self._merge(rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **marks: int) -> None:
-        """Add rows, or upsert them if the table merges. A batch that was applied before is ignored."""
-        if self.has_applied(batch):
+        """Add rows, or upsert them if the table merges. A batch that was applied before is ignored.
+
+        ``marks`` are counters of the caller's own, which are committed together with the rows.
+        """
+        if self.manifest().has_applied(batch):
             return
-        if batch:
-            marks[batch.writer] = batch.number
-        self._commit(dict.fromkeys(self._write(self._merge(rows)), 0), marks=marks)
+        self._commit(dict.fromkeys(self._write(self._merge(rows)), 0), batch=batch, **marks)
         if self.layout.merge or self.layout.fold:
             self._fold()
 
@@ -199,16 +201,17 @@ class Table:
         self._commit({folder: next_level[_day_of(folder)] for folder in written}, removed=folders)
 
     def _commit(
-        self, added: dict[str, int], removed: Collection[str] = (), marks: dict[str, int] | None = None
+        self, added: dict[str, int], removed: Collection[str] = (), batch: Batch | None = None, **marks: int
     ) -> None:
         """Publish the next version. If another job got there first, build on its version instead."""
         removed = set(removed)
-        while True:
-            current = self.manifest()
+        if batch:
+            marks[batch.writer] = batch.number
+        while not (current := self.manifest()).has_applied(batch):
             if not removed <= current.folders.keys():
                 raise RuntimeError(f"another job rewrote {self.path} meanwhile; nothing was changed")
             kept = {folder: level for folder, level in current.folders.items() if folder not in removed}
-            manifest = Manifest(current.version + 1, kept | added, current.marks | (marks or {}))
+            manifest = Manifest(current.version + 1, kept | added, current.marks | marks)
             name = f"versions/{manifest.version}.json"
             if self._folder.create(name, json.dumps(asdict(manifest), indent=1).encode()):
                 self._manifest = manifest
