@@ -81,6 +81,13 @@ def test_a_flood_across_midnight_and_batches_is_found(spark, tmp_path):
     )
 
 
+def test_a_flood_spread_evenly_over_its_window_is_found(spark, tmp_path):
+    start = timetoken("2025-03-10T12:00:45")
+    steady = [{"publisher": "p", "timetoken": start + step * 15 * 10**7} for step in range(4)] * 5
+    floods = take_in(traffic.PublisherFloods(spark, str(tmp_path)), steady[:-1], steady[-1:])
+    assert bag(floods.select(F.unix_seconds("window_start"), "n_messages")) == bag([(start // 10**7, 20)])
+
+
 def test_definitions_do_not_depend_on_the_order_of_changes_or_on_repeats(spark, awkward_dir, tmp_path):
     store = DefinitionStore(spark, str(tmp_path / "store"))
     store.follow(shuffled_stream(spark, awkward_dir, "config_changes", tmp_path / "log")).awaitTermination()

@@ -179,7 +179,7 @@ class Table:
             # Rows that tie, such as the copies of a message, are parted by their position in the files.
             rows = rows.withColumn("_position", F.monotonically_increasing_id())
             rows = rows.repartitionByRange(*order, "_position").drop("_position")
-        elif day and (cluster or self.layout.merge):
+        elif day and cluster:
             rows = rows.hint("rebalance", day)
         commit = self._folder.write_parquet("data/commit=", rows.sortWithinPartitions(*order) if order else rows, day)
         return [f"{commit}/{name}" for name in self._folder.subfolders(commit)] if day else [commit]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tidewire.operators import traffic
 from tidewire.options import DEFAULTS
 from tidewire.plans.joins import lookup_join
 from tidewire.schemas import MESSAGE_LOG_SCHEMA
+from tidewire.session import cached
 from tidewire.sinks.merges import combine
 from tidewire.sinks.table import Batch, Layout, days_near
 from tidewire.streaming.view import StreamView
@@ -90,23 +93,29 @@ class PublisherFloods(StreamView):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         is_first = self.steps.is_new()
         self.steps.append(rows, batch)
-        self.floods.append(self._floods(self.steps.read() if is_first else self._steps_near(rows)), batch)
+        with nullcontext(self.steps.read()) if is_first else cached(self._touched_by(rows)) as steps:
+            self.floods.append(self._floods(steps), batch)
+
+    def _touched_by(self, rows: DataFrame) -> DataFrame:
+        days = days_near(rows, F.unix_micros("window_start"), self.window_seconds * time.SECOND)
+        return self._around(rows, self.steps.read(days))
 
-    def _steps_near(self, rows: DataFrame) -> DataFrame:
-        """The stored steps of every window that the batch touched.
+    def _around(self, chosen: DataFrame, steps: DataFrame) -> DataFrame:
+        """The steps of every window that holds a chosen one.
 
-        Parts of neighbouring windows come along. Their totals fall short of those stored, so they do no harm.
+        Parts of neighbouring windows come along. Their totals fall short of the true ones, so they do no harm.
         """
-        length = self.window_seconds * time.SECOND
-        period = time.floor_div(F.unix_micros("window_start"), length)
-        near = rows.select("publisher", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
-        stored = self.steps.read(days_near(rows, F.unix_micros("window_start"), length))
-        return lookup_join(stored.withColumn("period", period), near, ["publisher", "period"], "left_semi")
+        period = time.floor_div(F.unix_micros("window_start"), self.window_seconds * time.SECOND)
+        near = chosen.select("publisher", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
+        return lookup_join(steps.withColumn("period", period), near, ["publisher", "period"], "left_semi")
 
     def _floods(self, steps: DataFrame) -> DataFrame:
+        # Every flood has a step with at least its share of the threshold, which rules out nearly all windows.
+        busy = steps.where(F.col("n_messages") * self.window_seconds >= self.threshold * self.slide_seconds)
         window = F.window("window_start", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
         return (
-            steps.groupBy("publisher", window)
+            self._around(busy, steps)
+            .groupBy("publisher", window)
             .agg(F.sum("n_messages").alias("n_messages"), F.sum("payload_bytes").alias("payload_bytes"))
             .where(F.col("n_messages") >= self.threshold)
             .withColumns({"window_start": F.col("window.start"), "event_date": time.utc_date("window.start")})
