@@ -57,7 +57,8 @@ def test_odd_rows_and_ties(spark):
     rows = identify_languages(docs, train_language_models(docs)).collect()
     assert len(rows) == len(odd_rows()) + 1
     assert all((row.lang_pred == "und") == (row.score == 0) == (not row.text or row.doc_id in (2, 8)) for row in rows)
-    assert {row.lang_pred for row in identify_languages(docs, train_language_models(docs.limit(0))).collect()} == {"und"}
+    untrained = train_language_models(docs.limit(0))
+    assert {row.lang_pred for row in identify_languages(docs, untrained).collect()} == {"und"}
     twins = train_language_models(documents(spark, [(0, "same", "b"), (1, "same", "a")]))
     assert identify_languages(documents(spark, ["some"]), twins).select("lang_pred", "score").first() == ("a", 0.5)
     assert identify_languages(docs.limit(0), twins).count() == 0

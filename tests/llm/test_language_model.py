@@ -81,7 +81,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = score_documents(docs, F.col("doc_id") > 3, order=2).collect()
     assert Counter((row.doc_id, row.n_tokens) for row in rows) == Counter((r[0], len(tokens(r[1]))) for r in odd_rows())
     assert all(row.held_out == (row.doc_id is None or row.doc_id <= 3) and -1e9 < row.score < 0 for row in rows)
-    assert {(row.score, row.base_score, row.n_known) for row in score_documents(docs, F.lit(False)).collect()} == {(0, 0, 0)}
+    untrained = score_documents(docs, F.lit(False)).collect()
+    assert {(row.score, row.base_score, row.n_known) for row in untrained} == {(0, 0, 0)}
     assert score_documents(docs.limit(0)).count() == 0
 
 

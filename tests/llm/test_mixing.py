@@ -51,7 +51,7 @@ def test_sources_reach_their_targets_and_small_ones_pass_on_the_excess(any_sessi
 
 def test_a_budget_and_weights_can_be_given(spark):
     docs = documents(spark, [(index, prose(10, index), "en", "xyz"[index % 3]) for index in range(90)])
-    weights = spark.createDataFrame([("x", 1.0), ("x", 3.0), ("y", 1.0), ("unused", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame([("x", 1), ("x", 3), ("y", 1), ("unused", 9)], "source string, weight int")
     mixed = plan_mix(docs, weights, budget=400).documents().collect()
     assert Counter(row.source for row in mixed) == {"x": 30, "y": 10}
 

@@ -15,7 +15,7 @@ from tidewire.llm.weak_labels import estimate_reliabilities, fit_classifier
 
 
 def luhn(digits):
-    return sum(int(d) if place % 2 == 0 else sum(divmod(2 * int(d), 10)) for place, d in enumerate(digits[::-1])) % 10 == 0
+    return sum(sum(divmod(2 * int(d), 10)) if place % 2 else int(d) for place, d in enumerate(digits[::-1])) % 10 == 0
 
 
 def base_spans(text):
@@ -35,7 +35,7 @@ def base_spans(text):
 
 def test_base_spans_match_the_plain_patterns(spark, data_dir, tmp_path):
     draw = random.Random(0)
-    parts = ["a", "@", ".", "b.c", "_", "-", " ", "+", "1", "0255", "256", "1.2.3.4", "(", "😀", "4111 1111 1111 1111"]
+    parts = [*"a@._- +1(😀", "b.c", "0255", "256", "1.2.3.4", "4111 1111 1111 1111"]
     texts = ["".join(draw.choices(parts, k=25)) for _ in range(1500)] + ["a@b.c_d@e.f", None]
     texts += [row.text for row in queries.read_table(spark, data_dir).collect()]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -38,7 +38,8 @@ def tangled_rows():
     draw, passage = random.Random(0), invented_words(70, 0)
     texts = [
         draw.choice([" ", "\n", " \t "]).join(
-            invented_words(draw.randrange(30), seed, 4) + passage[draw.randrange(40) : draw.randrange(30, 70)] * (seed % 3)
+            invented_words(draw.randrange(30), seed, 4)
+            + passage[draw.randrange(40) : draw.randrange(30, 70)] * (seed % 3)
         )
         for seed in range(150)
     ]

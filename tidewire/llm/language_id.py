@@ -59,7 +59,9 @@ class ContextTree:
             grams, inverse = np.unique(_last_bytes(longest, length + 1), return_inverse=True)
             counts = np.bincount(inverse, occurrences)
             starts, escapes = arrays.runs(arrays.changes(grams >> 8))
-            shorter = levels[-1].counts[np.searchsorted(levels[-1].grams, _last_bytes(grams, length))] if levels else counts
+            shorter = counts
+            if levels:
+                shorter = levels[-1].counts[np.searchsorted(levels[-1].grams, _last_bytes(grams, length))]
             totals, excluded = (np.add.reduceat(values, starts) for values in (counts, shorter))
             levels.append(_Level(grams, counts, grams[starts] >> 8, totals, escapes, excluded))
         return cls(levels)
@@ -100,9 +102,8 @@ def train_language_models(docs: DataFrame, order: int = 4, max_grams: int = 1_00
         raise ValueError("order must be from 0 to 6")
     workspace = Workspace(docs.sparkSession, "languages")
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang is not null")
-    counts = workspace.store(
-        map_batches(labelled, partial(_count_grams, order=order), _COUNTS).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    )
+    partial_counts = map_batches(labelled, partial(_count_grams, order=order), _COUNTS)
+    counts = workspace.store(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     n_languages = counts.select("lang").distinct().count()
     if n_languages * 256 > max_grams:
         raise ValueError(f"{n_languages} languages are too many for max_grams={max_grams}")

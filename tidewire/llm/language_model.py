@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -106,9 +106,7 @@ def score_documents(
         answers = questions.groupBy("bucket").applyInArrow(_answer, from_arrow_schema(_ANSWERS))
         by_order.append(workspace.store(answers).withColumn("length", F.lit(length)))
     corpus = _Corpus(train_tokens, train_docs, by_order[0].agg(F.sum("distinct")).first()[0] or 0, order)
-    answers = by_order[0]
-    for more in by_order[1:]:
-        answers = answers.union(more)
+    answers = reduce(DataFrame.union, by_order)
 
     def for_each_chunk(function: Callable[[_Chunk, pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
         paired = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
@@ -182,7 +180,8 @@ def _encode(batches: Iterator[pa.RecordBatch], chunk_tokens: int) -> Iterator[pa
         ids, lengths, training, tokens = zip(*held)
         lengths, training = np.concatenate(lengths), np.concatenate(training)
         coded = pc.dictionary_encode(pa.array(np.concatenate(tokens)))
-        packed = (lengths, training.astype(np.int64), coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64))
+        numbers = coded.indices.to_numpy().astype(np.int64)
+        packed = (lengths, training.astype(np.int64), coded.dictionary.to_numpy(), numbers)
         totals = (lengths.sum(), lengths[training].sum(), training.sum())
         row = [pa.concat_arrays(ids).to_pylist(), *map(arrays.pack, packed), *totals]
         return pa.record_batch([[value] for value in row], schema=_CHUNKS)
@@ -209,7 +208,7 @@ def _ask(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterat
         bucket = (grams // np.uint64(2**64 // buckets + 1)).astype(np.int64)
         starts, sizes = arrays.runs(arrays.changes(bucket))
         packed = ([arrays.pack(part) for part in np.split(values, starts[1:])] for values in (grams, counts))
-        yield pa.record_batch([bucket[starts], np.full(len(sizes), row["chunk"][0].as_py()), *packed], schema=_QUESTIONS)
+        yield pa.record_batch([bucket[starts], pa.repeat(row["chunk"][0], len(sizes)), *packed], schema=_QUESTIONS)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -257,5 +256,5 @@ def _score(chunk: _Chunk, answers: pa.Table, corpus: _Corpus, weights: np.ndarra
     known, base_score, score = (
         arrays.segment_sums(values, chunk.offsets) for values in (estimates[0] > 0, np.log10(add_one), np.log10(mixed))
     )
-    train_tokens = np.full(len(known), corpus.tokens)
-    return pa.table([chunk.doc_ids, ~chunk.training, chunk.lengths, known, train_tokens, base_score, score], schema=_SCORES)
+    counts = (chunk.lengths, known, np.full(len(known), corpus.tokens))
+    return pa.table([chunk.doc_ids, ~chunk.training, *counts, base_score, score], schema=_SCORES)

@@ -76,7 +76,8 @@ class ShingleSets:
 
     def fingerprints(self) -> list[np.ndarray]:
         """Two longs for each text, which are equal where the sets are."""
-        return [arrays.segment_sums(part, self.offsets).view(np.int64) for part in (self.hashes, arrays.mix(self.hashes))]
+        halves = (self.hashes, arrays.mix(self.hashes))
+        return [arrays.segment_sums(half, self.offsets).view(np.int64) for half in halves]
 
     def signatures(self, coordinates: int) -> np.ndarray:
         """A row for each text. Each entry is a *token*, a hash of a coordinate and of the least value there."""
@@ -116,8 +117,8 @@ def link_block(texts: pa.Array, labels: np.ndarray, similarity: Similarity) -> n
         prefix, skipped = np.split(np.argsort(lengths), [prefix_length])
         merged = np.bincount(postings[arrays.ranges(list_starts[own[prefix]], lengths[prefix])])
         others = np.flatnonzero(merged)
-        others = others[similarity.holds(np.minimum(sizes[others], sizes[text]), np.maximum(sizes[others], sizes[text]))]
-        others = others[labels[others] != labels[text]]
+        smaller, larger = np.minimum(sizes[others], sizes[text]), np.maximum(sizes[others], sizes[text])
+        others = others[similarity.holds(smaller, larger) & (labels[others] != labels[text])]
         collisions = merged[others] + (tokens[others] == own)[:, skipped].sum(1)
         others = others[np.argsort(-collisions)[: np.count_nonzero(collisions >= similarity.min_collisions)]]
 

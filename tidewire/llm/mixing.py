@@ -94,6 +94,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max
     finish = (F.col("queued") - F.col("head")) / F.col("weight")
     timed = lookup_join(queued, heads, ["queue"]).withColumn("finish", finish)
     merged = with_running_total(timed, ["finish", "queued", "epoch", shuffled], "words", "served", workspace)
+    workspace.discard(heads)
     schedule = merged.where(F.col("served") <= budget).withColumn("mix_position", F.col("served") - F.col("words"))
     return Mix(docs, entries, sources, schedule)
 

@@ -53,10 +53,9 @@ def find_near_duplicates(
     sketches = workspace.store(map_batches(texts, partial(_sketch, similarity=similarity), _SKETCHES))
     sizes = workspace.store(sketches.drop("tokens"))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    same_for_all = (F.any_value("n_shingles").alias("size"), F.any_value("tokens").alias("tokens"))
     distinct = workspace.store(
-        sketches.where(linkable)
-        .groupBy(*_FINGERPRINT)
-        .agg(F.min("doc_id").alias("first"), F.any_value("n_shingles").alias("size"), F.any_value("tokens").alias("tokens"))
+        sketches.where(linkable).groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("first"), *same_for_all)
     )
     workspace.discard(sketches)
     copies = sizes.where(linkable).join(distinct.drop("tokens"), list(_FINGERPRINT)).where("doc_id != first")
@@ -94,7 +93,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         yield pa.record_batch([piece["doc_id"], sets.sizes, *sets.fingerprints(), tokens], schema=_SKETCHES)
 
 
-def _neighbourhoods(distinct: DataFrame, similarity: Similarity, block_shingles: int, workspace: Workspace) -> DataFrame:
+def _neighbourhoods(
+    distinct: DataFrame, similarity: Similarity, block_shingles: int, workspace: Workspace
+) -> DataFrame:
     """``(pivot, doc_id, weight, blocks)`` for the members of each neighbourhood, which its least document names.
 
     Aggregates are stored before they are joined back, so that Spark can split a hot token's partition.
@@ -115,15 +116,11 @@ def _neighbourhoods(distinct: DataFrame, similarity: Similarity, block_shingles:
         prefixes.groupBy("token").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("count")).where("count > 1")
     )
     members = workspace.store(prefixes.join(pivots, "token").select("pivot", "doc_id", "weight").distinct())
-    blocks = workspace.store(members.groupBy("pivot").agg(_blocks(F.col("weight"), block_shingles).alias("blocks")))
+    blocks = workspace.store(members.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks")))
     workspace.discard(shared, prefixes, pivots)
     return members.join(blocks, "pivot")
 
 
-def _blocks(weight: Column, block_shingles: int) -> Column:
-    return F.ceil(F.coalesce(F.sum(weight), F.lit(0)) / block_shingles)
-
-
 def _block_of(blocks: str, deal: Column | int = 0) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id", F.lit(deal)), blocks)
 

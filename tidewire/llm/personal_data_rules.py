@@ -67,7 +67,9 @@ _NAME = r"[A-ZÀ-Þ][a-zß-ÿ]{1,30}"
 RULES = {
     "email": Rule(
         hint=r"[\[(](at|dot)[\])]| dot ",
-        loose=re.compile(rf"(?<![\w.+-])[\w.+-]++(?:{_AT}[\w-]++(?:{_DOT}[\w-]++)++| ?[\[(]at[\])] ?[\w-]++(?:\.\w++)++)"),
+        loose=re.compile(
+            rf"(?<![\w.+-])[\w.+-]++(?:{_AT}[\w-]++(?:{_DOT}[\w-]++)++| ?[\[(]at[\])] ?[\w-]++(?:\.\w++)++)"
+        ),
         cue=_cue("contact correo courriel email mail reach write"),
         strict=r"[\[(]at[\])]|\W(?:com|de|edu|es|fr|net|org|uk)\z",
         listed=rf"(?i)\W{_any_of(_MAIL_PROVIDERS)}\W",
@@ -92,7 +94,9 @@ RULES = {
     ),
     "phone": Rule(
         hint="[0-9]",
-        loose=re.compile(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?![\w-])"),
+        loose=re.compile(
+            r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?![\w-])"
+        ),
         cue=_cue("call cell fax handy mobile phone tel telefon telephone teléfono téléphone"),
         strict=r"^(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}\z|^0\d(?:[ .]\d\d){4}\z",
         malformed=r"^(?:\D*\d){0,6}\z|^\d{3}-\d\d-\d{4}\z|^\d{4}-\d\d-\d\d\z|^\d\d[./-]\d\d[./-]\d{4}\z",
@@ -111,7 +115,7 @@ RULES = {
     "name": Rule(
         hint="[A-ZÀ-Þ][a-zß-ÿ]+ [A-ZÀ-Þ][a-zß-ÿ]",
         loose=re.compile(rf"(?<!\w)(?=({_NAME} {_NAME})(?!\w))"),
-        cue=r"(?iU)\b(?:dear|dr|frau|herr|madame|monsieur|mr|mrs|ms|name is|name|prof|señor|señora|signed)\b[.:,]? \z",
+        cue=r"(?iU)\b(?:dear|dr|frau|herr|madame|monsieur|mr|mrs|ms|name(?: is)?|prof|señora?|signed)\b[.:,]? \z",
         malformed=r"^(\S+) \1\z",
         listed=rf"^{_any_of(_GIVEN_NAMES)} | {_any_of(_SURNAMES)}\z",
         listed_against=rf"\b{_any_of(_NOT_NAMES)}\b",

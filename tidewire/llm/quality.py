@@ -7,7 +7,7 @@ Both histograms are compared with a language reference by Jensen-Shannon distanc
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -143,7 +143,9 @@ def judge_quality(
     return with_fields(docs, verdict)
 
 
-def keep_quality(docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()) -> DataFrame:
+def keep_quality(
+    docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their own columns unchanged."""
     held = docs.select(F.struct("*").alias("row"), "text", "lang")
     return judge_quality(held, references, limits).where("kept").select("row.*")
@@ -184,7 +186,7 @@ def _repeat_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))))
 
 
-def _with_equal_neighbour(entries: Column, key) -> Column:
+def _with_equal_neighbour(entries: Column, key: Callable[[Column], Column]) -> Column:
     return let(
         entries,
         lambda held: F.filter(

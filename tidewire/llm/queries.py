@@ -91,9 +91,8 @@ def _span_digest(found: DataFrame, spans: Column, base: Column, kinds: Sequence[
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return found.select(
-        "doc_id", *map(count, kinds), F.sha2(list_spans(base), 256).alias("base_sha256"), list_spans(spans).alias("spans")
-    )
+    digest = F.sha2(list_spans(base), 256)
+    return found.select("doc_id", *map(count, kinds), digest.alias("base_sha256"), list_spans(spans).alias("spans"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,9 +130,9 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     measured = read_table(spark, folder).select(
         "doc_id", text_size().alias("size"), checksum.alias("text_crc32"), text_key().alias("key")
     )
-    return assign_shards(measured, SHARDS, F.col("key"), F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot"
-    ).withColumn("grown_shard", F.lit(None).cast("int"))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    sharded = assign_shards(measured, SHARDS, F.col("key"), F.col("size"))
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,9 @@ KINDS = (*BASE_KINDS, "rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_ke
 # Every text with a finding matches this.
 _HINT = r"(?i:password|passwd|secret|token|api_?key|basic )|AKIA|-----BEGIN|[A-Za-z0-9+/_-]{32}|e[wy][\w-]{13,}\."
 
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----((?:[A-Za-z0-9+/=\s]|\\[rn])++)(?:-----END [A-Z0-9 ]{1,40}-----)?")
+_ARMOURED = re.compile(
+    r"-----BEGIN [A-Z0-9 ]{1,40}-----((?:[A-Za-z0-9+/=\s]|\\[rn])++)(?:-----END [A-Z0-9 ]{1,40}-----)?", re.A
+)
 _BASE64 = re.compile(r"[\w+/-]{60,}+(?:(?:\r?\n|\\n)[\w+/-]{60,}+)*+(?:(?:\r?\n|\\n)[\w+/-]++)?={0,2}", re.A)
 _HEX = re.compile(r"[0-9a-fA-F]{64,}")
 _SIGNED_TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{13,}+)\.([\w-]*+)\.([\w-]{32,}+)", re.A)

@@ -31,7 +31,8 @@ def sort_spans(spans: Column, kinds: Sequence[str], kind_first: bool = False) ->
 
 def list_spans(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(listed, ",")
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -45,6 +46,7 @@ def redact(text: Column, spans: Column) -> Column:
             F.greatest(done["end"], span["end"]).alias("end"),
         )
 
-    ordered = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in ("start", "end", "kind")))))
+    fields = ("start", "end", "kind")
+    ordered = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in fields))))
     covered = F.aggregate(ordered, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), cover)
     return let(covered, lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text))))
