@@ -81,8 +81,11 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, unchanged. Of rows that repeat both id and text, one stays."""
-    dropped = find_near_duplicates(docs, similarity).where("not kept").select("doc_id")
-    return attach(docs.dropDuplicates(["doc_id", "text"]), dropped, {"doc_id": F.col("doc_id")}, "left_anti")
+    found = find_near_duplicates(docs, similarity)
+    # Ids are usually unique, and the texts then need no shuffle to tell repeated rows apart.
+    if not found.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "text"])
+    return attach(docs, found.where("not kept").select("doc_id"), {"doc_id": F.col("doc_id")}, "left_anti")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
