@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, crash_at_commit, frame
+from tests.support import bag, crash_at_commit, frame, timetoken
+from tidewire.schemas import ENVELOPE_SCHEMA
 from tidewire.sinks.merges import combine
-from tidewire.sinks.table import Batch, Layout, Table
+from tidewire.sinks.messages import MessageTable
+from tidewire.sinks.table import KEEP_SUPERSEDED_SECONDS, Batch, Layout, Table
 
 SCHEMA = "key string, n bigint, day date"
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -75,6 +77,30 @@ def test_a_table_that_is_read_often_is_folded_without_a_merge(spark, path, rows)
     assert (len(table.manifest().folders), bag(table.read())) == (4, bag(list(bag(rows)) * 9))
 
 
+def test_a_landed_table_stays_in_few_folders_and_its_readers_survive(spark, path):
+    table, start = MessageTable(spark, path), timetoken("2025-03-03")
+    message = frame(spark, ENVELOPE_SCHEMA, [("a", start, None, None, None)])
+    table.add(message)
+    earlier = table.read()
+    for _ in range(49):
+        table.add(message)
+    assert (earlier.count(), table.read().count(), len(table.manifest().folders)) == (1, 50, 8)
+    assert table.replay(until=start - 1).inputFiles() == []
+
+
+def test_a_small_batch_reads_only_the_state_near_it(spark, path):
+    schema, start, second = "timetoken bigint, day date", timetoken("2025-03-03"), 10**7
+    table = Table(spark, path, Layout(schema, day="day", sort_by=("timetoken",)))
+    table.append(spark.range(start, start + 86_400 * second, second).toDF("timetoken").withColumn("day", F.lit(MONDAY)))
+    batch = frame(spark, "timetoken bigint", [(start + 630 * second,), (start + 80_010 * second,)])
+    near = table.read_near(batch, "timetoken", reach=10_000_000)
+    assert bag(near.select("timetoken")) == bag(
+        (start + offset * second,) for first in (590, 79_970) for offset in range(first, first + 81)
+    )
+    assert "PushedFilters: [Or(" in near._jdf.queryExecution().executedPlan().toString()
+    assert table.read_near(batch.limit(0), "timetoken").isEmpty()
+
+
 def test_compaction_spreads_copies_of_one_row_over_tasks(spark, path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -88,7 +114,9 @@ def test_only_folders_from_this_run_are_deleted(spark, path, rows):
     earlier_run = Table(spark, path, PLAIN)
     earlier_run.append(rows)
     inherited = [f"{earlier_run.path}/{folder}" for folder in sorted(earlier_run.manifest().folders)]
-    table = Table(spark, path, PLAIN)
+    impatient = spark.newSession()
+    impatient.conf.set(KEEP_SUPERSEDED_SECONDS, "0")
+    table = Table(impatient, path, PLAIN)
     table.append(rows)
     table.compact()
     table.purge()

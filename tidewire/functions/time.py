@@ -6,6 +6,8 @@ integer arithmetic, which also keeps results independent of the session's time z
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,14 @@ def date_of_day(day: Column) -> Column:
     return F.date_from_unix_date(day.cast("int"))
 
 
+def day_number(iso_date: str) -> int | None:
+    """The days from 1970-01-01 to a date, or none if it isn't in the years 1 to 9999."""
+    try:
+        return (date.fromisoformat(iso_date) - date(1970, 1, 1)).days
+    except ValueError:
+        return None
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from one timestamp to another."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -33,8 +33,8 @@ def backfill_from_history(table: MessageTable, pages: DataFrame, channels: Chann
 def expire_and_compact(table: MessageTable, today: date, retention_days: int) -> list[str]:
     """Drop the days before ``today - retention_days``, by event time, and compact those that remain.
 
-    Expired and superseded folders that were written through ``table`` are deleted. Those of earlier
-    runs are only taken out of the table, and their paths are returned; see ``Table.unused_folders``.
+    The library deletes no folder that another run wrote. Expired and superseded folders are taken out
+    of the table, and their paths are returned for the storage system's clean-up; see ``Table.unused_folders``.
     """
     oldest_kept = (today - timedelta(retention_days)).isoformat()
     # ISO dates sort as text, except that years past 9999 are written with a plus sign.

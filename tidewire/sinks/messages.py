@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ LANDED = Layout(
     f"delivery_id bigint, {ENVELOPE_SCHEMA}, origin string, run_number int, event_date date",
     day="event_date",
     sort_by=("channel", "timetoken"),
+    fold=True,
 )
 
 
@@ -45,10 +48,8 @@ class MessageTable(Table):
 
     def replay(self, channels: Channels | None = None, after: int | None = None, until: int | None = None) -> DataFrame:
         """The envelopes of ``replay_range``, read from only the days that the range touches."""
-        rows = self.read()
         ticks_per_day = time.DAY * time.TICKS_PER_MICROSECOND
-        if after is not None:
-            rows = rows.where(F.col("event_date") >= time.date_of_day(F.lit(after // ticks_per_day)))
-        if until is not None:
-            rows = rows.where(F.col("event_date") <= time.date_of_day(F.lit(until // ticks_per_day)))
+        first = -math.inf if after is None else after // ticks_per_day
+        last = math.inf if until is None else until // ticks_per_day
+        rows = self.read(self.days_where(lambda day: first <= day <= last))
         return replay_range(rows, channels, after, until).select(*ENVELOPE)

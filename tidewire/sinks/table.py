@@ -13,9 +13,14 @@ whatever the table's size, and readers see the merged rows.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Iterable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+from time import monotonic
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +34,17 @@ from tidewire.sinks.merges import Merge
 # This many folders of like size are folded into one, so a row is rewritten only a few times.
 _FOLD_SIZE = 8
 
+# Folders that a fold has replaced stay this long, so a read must finish within that time.
+KEEP_SUPERSEDED_SECONDS = "spark.tidewire.keepSupersededSeconds"
+_DEFAULT_KEEP_SUPERSEDED_SECONDS = 6 * 3600
+
+# A scan is given at most this many ranges of time. Beyond that, the narrowest gaps are read too.
+_MAX_RANGES = 64
+
+
+class Conflict(RuntimeError):
+    """Another job rewrote the same folders first."""
+
 
 class Batch(NamedTuple):
     """Identifies a write, so that a table can ignore it when it is replayed."""
@@ -80,7 +96,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(layout.schema)
         self._manifest = Manifest()
-        self._superseded: list[str] = []
+        self._superseded: deque[tuple[float, str]] = deque()
 
     @property
     def path(self) -> str:
@@ -112,12 +128,51 @@ class Table:
         return {_day_of(folder) for folder in self.manifest().folders}
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of the latest version, or of some days of it. Later commits don't change them."""
+        """The rows of the latest version, or of some days of it.
+
+        Later commits don't change them, and their files stay for ``KEEP_SUPERSEDED_SECONDS`` at least.
+        """
         folders = [folder for folder in self.manifest().folders if days is None or _day_of(folder) in days]
         rows = self._scan(folders)
         merged_already = len(folders) == len({_day_of(folder) for folder in folders})
         return rows if merged_already else self._merge(rows)
 
+    def read_near(self, rows: DataFrame, column: str, reach: int = 0) -> DataFrame:
+        """The stored rows whose time lies in the minutes within ``reach`` microseconds of some of ``rows``.
+
+        ``column`` is a timetoken or a timestamp on both sides. It reaches the scan as ranges, so a table
+        that is sorted by it skips the rest of each day. A few more rows may come along.
+        """
+        is_timestamp = self._schema[column].dataType.simpleString() == "timestamp"
+        micros = F.unix_micros(column) if is_timestamp else time.event_micros(column)
+        touched = rows.select(time.floor_div(micros, time.MINUTE)).distinct().dropna()
+        minutes = sorted(minute for (minute,) in touched.collect())
+        if not minutes:
+            return self.read(())
+        gaps = sorted((pair for pair in pairwise(minutes) if pair[1] - pair[0] > 1), key=lambda pair: pair[0] - pair[1])
+        edges = [minutes[0], *(minute for gap in sorted(gaps[: _MAX_RANGES - 1]) for minute in gap), minutes[-1]]
+
+        def bound(instant: int) -> Column:
+            if is_timestamp:
+                return F.timestamp_micros(F.lit(instant))
+            return F.lit(max(-(2**63), min(instant * time.TICKS_PER_MICROSECOND, 2**63 - 1)))
+
+        ranges = (
+            F.col(column).between(bound(first * time.MINUTE - reach), bound((last + 1) * time.MINUTE + reach))
+            for first, last in zip(edges[::2], edges[1::2])
+        )
+        days = {
+            day
+            for minute in minutes
+            for day in range((minute * time.MINUTE - reach) // time.DAY, (minute * time.MINUTE + reach) // time.DAY + 1)
+        }
+        # Rows from before a table had the column have no time, and may be near.
+        return self.read(self.days_where(days.__contains__)).where(reduce(or_, ranges, F.isnull(column)))
+
+    def days_where(self, wanted: Callable[[int], bool]) -> set[str]:
+        """The days that have rows, and whose number since 1970 is wanted. Any outside the years 1 to 9999 are too."""
+        return {day for day in self.days() if (number := time.day_number(day)) is None or wanted(number)}
+
     def append(self, rows: DataFrame, batch: Batch | None = None, **marks: int) -> None:
         """Add rows, or upsert them if the table merges. A batch that was applied before is ignored.
 
@@ -146,9 +201,10 @@ class Table:
         self._rewrite([folder for folders in untidy for folder in folders])
 
     def purge(self) -> None:
-        """Delete the folders that this object both wrote and took out of the table again."""
-        while self._superseded:
-            self._folder.remove_own(self._superseded.pop())
+        """Delete the folders that this object wrote, and took out of the table long enough ago for readers to end."""
+        keep = float(self.spark.conf.get(KEEP_SUPERSEDED_SECONDS, str(_DEFAULT_KEEP_SUPERSEDED_SECONDS)))
+        while self._superseded and self._superseded[0][0] + keep <= monotonic():
+            self._folder.remove_own(self._superseded.popleft()[1])
 
     def unused_folders(self) -> list[str]:
         """The paths that hold rows but aren't part of the table: superseded, or never committed.
@@ -188,9 +244,10 @@ class Table:
         levels = self.manifest().folders
         groups = _group(levels, lambda folder: (_day_of(folder), levels[folder]))
         if full := [folders for folders in groups if len(folders) >= _FOLD_SIZE]:
-            # What the previous fold superseded has had a whole cycle for its readers to finish.
-            self.purge()
-            self._rewrite([folder for folders in full for folder in folders])
+            # If another job got there first, the folders are folded all the same.
+            with suppress(Conflict):
+                self._rewrite([folder for folders in full for folder in folders])
+        self.purge()
 
     def _rewrite(self, folders: list[str]) -> None:
         if not folders:
@@ -209,13 +266,13 @@ class Table:
             marks[batch.writer] = batch.number
         while not (current := self.manifest()).has_applied(batch):
             if not removed <= current.folders.keys():
-                raise RuntimeError(f"another job rewrote {self.path} meanwhile; nothing was changed")
+                raise Conflict(f"another job rewrote {self.path} meanwhile; nothing was changed")
             kept = {folder: level for folder, level in current.folders.items() if folder not in removed}
             manifest = Manifest(current.version + 1, kept | added, current.marks | marks)
             name = f"versions/{manifest.version}.json"
             if self._folder.create(name, json.dumps(asdict(manifest), indent=1).encode()):
                 self._manifest = manifest
-                self._superseded += sorted(removed)
+                self._superseded += ((monotonic(), folder) for folder in sorted(removed))
                 return
             if not self._folder.exists(name):
                 raise OSError(f"could not create {self.path}/{name}")

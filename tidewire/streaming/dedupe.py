@@ -1,7 +1,7 @@
 """Dropping repeated messages from a stream, however long after the first they arrive.
 
-A repeat has the timetoken of its original, so the original can only be in that one day of the
-table of seen messages. A batch is checked against the digests of its own days, and no others.
+A repeat has the timetoken of its original, and the table of seen messages is sorted by that. So a
+batch is checked against the digests of its own minutes, and no others.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tidewire.operators.payloads import parse_readings
 from tidewire.plans.joins import lookup_join
 from tidewire.session import cached
 from tidewire.sinks.merges import combine
-from tidewire.sinks.table import Batch, Layout, Table, days_near
+from tidewire.sinks.table import Batch, Layout, Table
 from tidewire.streaming.view import StreamView
 
 # Two deliveries are the same message if they are equal in these.
@@ -46,8 +46,8 @@ def _unseen(rows: DataFrame, seen: Table) -> Iterator[DataFrame]:
         yield rows.distinct()
         return
     with cached(rows.distinct()) as distinct:
-        stored = seen.read(days_near(distinct, time.event_micros())).select("digest")
-        # The days are usually far larger than the batch, so they are filtered by it and not shuffled.
+        stored = seen.read_near(distinct, "timetoken").select("digest")
+        # The stored minutes may hold far more than the batch, so they are filtered by it and not shuffled.
         repeats = lookup_join(stored, distinct.select("digest"), ["digest"], "left_semi")
         yield distinct.join(repeats, "digest", "left_anti")
 
@@ -58,7 +58,7 @@ class DistinctMessages(StreamView):
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
         schema = "channel string, timetoken bigint, publisher string, payload string, digest binary, event_date date"
-        layout = Layout(schema, day="event_date", sort_by=("channel", "timetoken"), fold=True)
+        layout = Layout(schema, day="event_date", sort_by=("timetoken",), fold=True)
         self.messages = self.table("messages", layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ class ReadingRollup(StreamView):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.seen = self.table("seen", Layout("digest binary, event_date date", day="event_date", fold=True))
+        seen = "digest binary, timetoken bigint, event_date date"
+        self.seen = self.table("seen", Layout(seen, day="event_date", sort_by=("timetoken",), fold=True))
         self.hours = self.table("hours", _HOURS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

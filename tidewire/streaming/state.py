@@ -13,7 +13,7 @@ from tidewire.operators.payloads import command_signals, match_acks
 from tidewire.plans.joins import lookup_join
 from tidewire.session import cached
 from tidewire.sinks.merges import keep_greatest
-from tidewire.sinks.table import Batch, Layout, days_near
+from tidewire.sinks.table import Batch, Layout
 from tidewire.streaming.view import StreamView
 
 
@@ -61,7 +61,7 @@ class CommandAcks(StreamView):
     """Every command with the first acknowledgement that answered it in time, or nulls while none has.
 
     Either may arrive first, and days later. So both are stored, and each batch matches again just
-    the requests that it mentions, on the days around its own.
+    the requests that it mentions, in the minutes around its own.
     """
 
     def __init__(self, spark: SparkSession, destination: str, timeout_seconds: int = 60):
@@ -70,7 +70,7 @@ class CommandAcks(StreamView):
         common = "delivery_id bigint, channel string, request_id string, timetoken bigint"
         signals = f"{common}, is_ack boolean, event_date date"
         matches = f"{common}, ack_delivery_id bigint, latency_ticks bigint, event_date date"
-        self.signals = self.table("signals", Layout(signals, day="event_date", fold=True))
+        self.signals = self.table("signals", Layout(signals, day="event_date", sort_by=("timetoken",), fold=True))
         self.matches = self.table("matches", Layout(matches, day="event_date", merge=_keep_first_ack))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -85,9 +85,9 @@ class CommandAcks(StreamView):
                 self.matches.append(matches.withColumn("event_date", time.event_date()), batch)
 
     def _signals_near(self, rows: DataFrame) -> DataFrame:
-        days = days_near(rows, time.event_micros(), self.timeout_seconds * time.SECOND)
+        nearby = self.signals.read_near(rows, "timetoken", self.timeout_seconds * time.SECOND)
         request = ["channel", "request_id"]
-        return lookup_join(self.signals.read(days), rows.select(*request).distinct(), request, "left_semi")
+        return lookup_join(nearby, rows.select(*request).distinct(), request, "left_semi")
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("event_date")

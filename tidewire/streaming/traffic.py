@@ -15,7 +15,7 @@ from tidewire.plans.joins import lookup_join
 from tidewire.schemas import MESSAGE_LOG_SCHEMA
 from tidewire.session import cached
 from tidewire.sinks.merges import combine
-from tidewire.sinks.table import Batch, Layout, days_near
+from tidewire.sinks.table import Batch, Layout
 from tidewire.streaming.view import StreamView
 
 
@@ -23,6 +23,7 @@ def _volume_layout(key: str, merge_with=F.sum) -> Layout:
     return Layout(
         f"{key} string, window_start timestamp, n_messages bigint, payload_bytes bigint, event_date date",
         day="event_date",
+        sort_by=("window_start",),
         merge=combine([key, "window_start", "event_date"], n_messages=merge_with, payload_bytes=merge_with),
     )
 
@@ -97,8 +98,7 @@ class PublisherFloods(StreamView):
             self.floods.append(self._floods(steps), batch)
 
     def _touched_by(self, rows: DataFrame) -> DataFrame:
-        days = days_near(rows, F.unix_micros("window_start"), self.window_seconds * time.SECOND)
-        return self._around(rows, self.steps.read(days))
+        return self._around(rows, self.steps.read_near(rows, "window_start", self.window_seconds * time.SECOND))
 
     def _around(self, chosen: DataFrame, steps: DataFrame) -> DataFrame:
         """The steps of every window that holds a chosen one.
