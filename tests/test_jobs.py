@@ -54,7 +54,18 @@ def test_recounting_lineage_replaces_the_counts(spark, table_named, tmp_path):
     assert bag(recounted) == bag(Deployment(spark, str(tmp_path / "fresh")).recount_lineage(feed, definitions))
 
 
-@pytest.mark.parametrize("commit", [1, 2])
+def test_a_dump_file_that_has_grown_adds_its_new_lines(spark, tmp_path):
+    dump, loader = tmp_path / "dump.jsonl", DumpLoader(spark, str(tmp_path / "out"))
+    # The bad lines are made up for the test.
+    lines = ['{"timestamp":1}', "bad", '{"timestamp":1}', "bad", '{"timestamp":2}']
+    for count in (2, 5, 5):
+        dump.write_text("\n".join(lines[:count]))
+        loader.load(read_dump_files(spark, str(dump)))
+    assert bag(loader.records.read().select("timetoken")) == bag([(1,), (1,), (2,)])
+    assert (loader.quarantine.read().count(), loader.files.manifest().version) == (2, 2)
+
+
+@pytest.mark.parametrize("commit", [1, 2, 3])
 def test_each_dump_file_is_loaded_once_even_across_a_crash(spark, tmp_path, commit):
     dumps = tmp_path / "dumps" / "2025-03-03"
     dumps.mkdir(parents=True)
@@ -107,17 +118,20 @@ def test_maintenance_expires_compacts_and_survives_an_interruption(spark, awkwar
     )
     files_before = len(table.read().where("event_date >= '2025-03-10'").inputFiles())
 
+    table = MessageTable(spark, str(tmp_path))
     with crash_at_commit(2):
         maintenance.expire_and_compact(table, date(2025, 3, 31), 21)
     assert bag(MessageTable(spark, str(tmp_path)).read().select("delivery_id")) == retained
 
     maintenance.expire_and_compact(table, date(2025, 3, 31), 21)
     version = table.manifest().version
-    maintenance.expire_and_compact(table, date(2025, 3, 31), 21)
+    unused = maintenance.expire_and_compact(table, date(2025, 3, 31), 21)
     assert table.manifest().version == version
     assert bag(table.read().select("delivery_id")) == retained
     assert len(table.read().inputFiles()) == len(table.days()) < files_before
-    assert not list(Path(tmp_path).glob("data/*/event_date=2025-03-0*"))
+    expired = {f"file:{folder}" for folder in Path(tmp_path).glob("data/*/event_date=2025-03-0*")}
+    assert expired and expired <= set(unused)
+    assert not any(file.replace("///", "/").startswith(tuple(unused)) for file in table.read().inputFiles())
 
 
 def test_an_export_replaces_its_days_and_keeps_the_others(spark, tmp_path):

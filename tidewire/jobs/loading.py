@@ -10,37 +10,54 @@ from pyspark.sql import functions as F
 from tidewire.operators.envelope import check_envelope, parse_json_lines, to_envelope
 from tidewire.plans.joins import lookup_join
 from tidewire.schemas import ENVELOPE_SCHEMA
-from tidewire.session import cached
+from tidewire.session import cached, cut_lineage
 from tidewire.sinks.table import Layout, Table
 
+_RECORDS = Layout(f"file_name string, {ENVELOPE_SCHEMA}", fold=True)
 _BAD_LINES = Layout("file_name string, line string, error string", fold=True)
+_FILES = Layout("file_name string, n_lines bigint, checksum decimal(38, 0)", fold=True)
 
 
 class DumpLoader:
     """Loads dump files into ``records``, and their bad lines into ``quarantine`` with the reason.
 
-    A file is loaded whole and once. Its records are committed last, so a file that has any is done and
-    isn't parsed again, and a load that was interrupted is completed by running it again.
+    ``files`` has the number of lines and a checksum of every state in which a file was loaded, so an
+    unchanged file isn't parsed again. One that has grown adds the rows that the tables don't hold yet.
+    ``files`` is committed last, so a load that was interrupted is completed by running it again.
     """
 
     def __init__(self, spark: SparkSession, destination: str):
-        self.records = Table(spark, f"{destination}/records", Layout(f"file_name string, {ENVELOPE_SCHEMA}"))
+        self.records = Table(spark, f"{destination}/records", _RECORDS)
         self.quarantine = Table(spark, f"{destination}/quarantine", _BAD_LINES)
+        self.files = Table(spark, f"{destination}/files", _FILES)
 
     def load(self, lines: DataFrame) -> None:
-        """Load rows of ``file_name`` and ``line``, such as those of ``sources.logs.read_dump_files``."""
+        """Load whole files, as rows of ``file_name`` and ``line`` like those of ``sources.logs.read_dump_files``."""
+        checksum = F.sum(F.xxhash64("line").cast("decimal(28, 0)"))
+        states = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), checksum.alias("checksum"))
+        changed = cut_lineage(states.join(self.files.read(), self.files.columns, "left_anti"))
+        if changed.isEmpty():
+            return
         is_bad = F.col("error").isNotNull()
-        parsed = parse_json_lines(_from_other_files(lines.select("file_name", "line"), self.records))
+        parsed = parse_json_lines(_of_files(lines.select("file_name", "line"), changed))
         with cached(parsed.withColumn("line", F.when(is_bad, F.col("line")))) as fresh:
-            self.quarantine.append(_from_other_files(fresh.where(is_bad), self.quarantine))
-            self.records.append(fresh.where(~is_bad))
+            _append_missing(self.quarantine, fresh.where(is_bad), changed)
+            _append_missing(self.records, fresh.where(~is_bad), changed)
+        self.files.append(changed)
 
 
-def _from_other_files(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows of the files that the table has none from."""
-    if table.is_new():
-        return rows
-    return lookup_join(rows, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
+def _of_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    return lookup_join(rows, files.select("file_name"), ["file_name"], how)
+
+
+def _append_missing(table: Table, rows: DataFrame, files: DataFrame) -> None:
+    """Append the rows of some files, less those that the table has. Only files that it has seen are shuffled."""
+    rows = rows.select(*table.columns)
+    if not table.is_new():
+        stored = _of_files(table.read(), files)
+        seen = cut_lineage(stored.select("file_name").distinct())
+        rows = _of_files(rows, seen, "left_anti").unionByName(_of_files(rows, seen).exceptAll(stored))
+    table.append(rows)
 
 
 def import_events(events: DataFrame, mapping: Mapping[str, str], quarantine: str) -> DataFrame:

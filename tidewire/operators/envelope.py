@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from tidewire.functions import time
+from tidewire.functions.raw_json import exact_members
 from tidewire.functions.strict_json import with_json_object
 from tidewire.functions.text import fully_matches
 from tidewire.schemas import ENVELOPE
@@ -80,13 +81,15 @@ def parse_json_lines(lines: DataFrame, mode: str = "flag") -> DataFrame:
     """Add the envelope columns that the JSON text in ``line`` holds.
 
     A line that isn't exactly one strict JSON object has the error ``malformed``; any other is checked
-    as in ``check_envelope``. Members that aren't strings are kept as JSON text.
+    as in ``check_envelope``. Members that aren't strings are kept as JSON text, digit for digit.
     """
     members = {name: _LINE_TIMETOKEN if name == "timetoken" else name for name in ENVELOPE}
     parsed = with_json_object(lines, F.col("line"), dict.fromkeys(members.values(), "string"))
-    checked = check_envelope(
-        parsed.withColumns({name: F.col("json")[member] for name, member in members.items()}), "flag"
-    )
+    texts = [name for name in ENVELOPE if name != "timetoken"]
+    exact = exact_members(lines.sparkSession, F.when(F.col("json").isNotNull(), F.col("line")), texts)
+    columns = {name: F.coalesce(exact[name], F.col("json")[name]) for name in texts}
+    columns["timetoken"] = F.col("json")[_LINE_TIMETOKEN]
+    checked = check_envelope(parsed.withColumns({name: columns[name] for name in ENVELOPE}), "flag")
     error = F.when(F.col("json").isNull(), "malformed").otherwise(F.col("error"))
     return handle_errors(checked.withColumn("error", error).drop("json"), mode)
 
