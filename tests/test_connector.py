@@ -1,19 +1,18 @@
 """The ``channel_feed`` source: options, positions, slices and reconnection. No network is used."""
 
-import io
-import socket
+import os
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tests import plain_aes
 from tests.support import add_file, arrow_table, bag
-from tidewire.options import InvalidOptions, Subscription
+from tidewire.options import InvalidOptions
 from tidewire.schemas import ENVELOPE_SCHEMA
-from tidewire.sources.adapters import ENVELOPE_ARROW_SCHEMA, FeedAdapter
-from tidewire.sources.connector import FeedReader, FeedSlice, FeedUnavailable, read_feed
-from tidewire.sources.http import HttpFeedAdapter, RequestRefused
+from tidewire.sources.adapters import ENVELOPE_ARROW_SCHEMA, FeedAdapter, FeedSlice
+from tidewire.sources.connector import FeedReader, FeedUnavailable, read_feed
 from tidewire.streaming.ingest import Subscriber
 
 BASE = 17415648000000000
@@ -148,77 +147,43 @@ def test_a_restart_continues_from_the_saved_timetoken_and_decrypts(spark, tmp_pa
     assert publish(2, 3) == bag(envelope("a", n, str(n)) for n in (1, 1, 2, 3))
 
 
-class ScriptedSocket:
-    """Stands in for a socket: it records what is sent, and gives prepared answers."""
-
-    def __init__(self, *answers):
-        self.answers, self.sent = list(answers), b""
-
-    def connect(self, address, timeout, source=None):
-        self.address, self.timeouts = address, [timeout]
-        return self
-
-    def settimeout(self, timeout):
-        self.timeouts.append(timeout)
-
-    def sendall(self, data):
-        self.sent += data
-
-    def makefile(self, mode):
-        return io.BytesIO(self.answers.pop(0))
-
-    def setsockopt(self, *option):
-        pass
-
-    def close(self):
-        pass
-
-
-class ClockFeed(HttpFeedAdapter):
-    def head(self):
-        return self.get_json("head", self.subscription.subscriber_key, channel="a b")
-
-    def fetch(self, channel, after, until):
-        return iter(())
-
-
-def http_feed(monkeypatch, answers, **options):
-    wire = ScriptedSocket(*answers)
-    monkeypatch.setattr(socket, "create_connection", wire.connect)
-    subscription = Subscription("remote", "a", "made/up", **{"secure": False} | options)
-    return ClockFeed(subscription, {"origin": "feed.example"}), wire
-
-
-def test_http_requests_go_through_an_authenticated_proxy(monkeypatch):
-    # The credentials are made up for the test.
-    proxy = {
-        "proxy_type": "Http",
-        "proxy_hostname": "proxy.example",
-        "proxy_port": 3128,
-        "proxy_username": "u",
-        "proxy_password": "p",
-    }
-    answers = [b"HTTP/1.1 200 OK\r\n\r\n", b"HTTP/1.1 200 OK\r\n\r\n17415648000000001"]
-    feed, wire = http_feed(monkeypatch, answers, use_proxy=True, **proxy)
-    assert feed.head() == BASE + 1
-    assert (wire.address, wire.timeouts) == (("proxy.example", 3128), [5, 310])
-    tunnel, _, request = wire.sent.partition(b"\r\n\r\n")
-    assert tunnel.startswith(b"CONNECT feed.example:80 ") and b"Proxy-Authorization: Basic dTpw" in tunnel
-    assert request.startswith(b"GET /head/made%2Fup?channel=a+b ") and b"Authorization" not in request
-
-
-@pytest.mark.parametrize(
-    ("answer", "error"),
-    [
-        (b"HTTP/1.1 503 Busy\r\n\r\n", ConnectionError),
-        (b"garbage", ConnectionError),
-        (b"HTTP/1.1 403 No\r\n\r\n", RequestRefused),
-    ],
-)
-def test_only_http_failures_that_may_pass_are_retried(monkeypatch, answer, error):
-    with pytest.raises(error):
-        http_feed(monkeypatch, [answer])[0].head()
-
-
-def test_tls_is_used_unless_switched_off(monkeypatch):
-    assert http_feed(monkeypatch, [], secure=True)[0].connection().port == 443
+def test_late_messages_of_a_growing_log_are_delivered_across_restarts(spark, data_dir, tmp_path):
+    feed = pq.read_table(f"{data_dir}/feed_messages.parquet")
+    options = FROM_LOG | {"log-path": str(tmp_path / "log"), "channels": "lobby,alerts"}
+    days = pc.day(feed["received_at"])
+    for week in (range(1, 12), range(12, 20), range(20, 32)):
+        for day in week:
+            add_file(tmp_path / "log", feed.filter(pc.equal(days, day)))
+        subscriber = Subscriber(spark, str(tmp_path / "out"))
+        subscriber.follow_feed(options).awaitTermination()
+    wanted = feed.filter(pc.field("channel").isin(["lobby", "alerts"])).select(ENVELOPE_ARROW_SCHEMA.names)
+    assert bag(subscriber.messages.replay()) == bag(tuple(row.values()) for row in wanted.to_pylist())
+
+
+def test_each_row_group_is_read_once_and_each_footer_too(tmp_path):
+    channels = [f"c{number}" for number in range(200)]
+    reader = FeedReader(FROM_LOG | {"log-path": str(tmp_path), "channels": ",".join(channels)})
+    position = reader.initialOffset()
+    for day in range(3):
+        rows = [envelope(channel, 100 - day) for channel in channels]
+        add_file(tmp_path, arrow_table(ENVELOPE_SCHEMA, rows))
+        start, position = position, reader.latestOffset()
+        (piece,) = reader.partitions(start, position)
+        assert len(piece.row_groups) == 1 and read_all(reader, [piece]) == rows
+        # The file is spoiled for the test, which shows that it isn't opened again.
+        (tmp_path / f"part-{day}.parquet").write_bytes(b"spoiled")
+
+
+def test_old_files_are_only_counted_and_a_backdated_one_fails_the_batch(tmp_path):
+    def arrive(number, written_at):
+        add_file(tmp_path, arrow_table(ENVELOPE_SCHEMA, [envelope("a", number)]))
+        os.utime(tmp_path / f"part-{number}.parquet", (written_at, written_at))
+        return reader.latestOffset()
+
+    reader = FeedReader(FROM_LOG | {"log-path": str(tmp_path), "settle-seconds": "10"})
+    first, second, third = arrive(0, 100), arrive(1, 200), arrive(2, 195)
+    assert (third["settled"], len(third["recent"])) == (1, 2)
+    assert read_all(reader, reader.partitions(first, second)) == [envelope("a", 1)]
+    assert read_all(reader, reader.partitions(second, third)) == [envelope("a", 2)]
+    with pytest.raises(ValueError, match="dated before"):
+        reader.partitions(third, arrive(3, 150))

@@ -12,11 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewire.functions.crypto import CBC, GCM
 from tidewire.jobs import archives, maintenance
 from tidewire.jobs.deployment import Deployment
 from tidewire.jobs.loading import DumpLoader
 from tidewire.operators.encryption import verify_signatures
-from tidewire.options import OPTIONS, InvalidOptions, Subscription
+from tidewire.options import OPTIONS, InvalidOptions, Subscription, split_channels
 from tidewire.queries.index import QUERIES
 from tidewire.schemas import ENVELOPE_SCHEMA, TABLE_SCHEMAS
 from tidewire.session import build_session
@@ -27,6 +28,7 @@ from tidewire.streaming import dedupe, state, traffic
 from tidewire.streaming.changes import DefinitionStore, MembershipStore
 from tidewire.streaming.fanout import SubscriptionRunner
 from tidewire.streaming.ingest import SealedReceiver, Subscriber
+from tidewire.streaming.typed import TypedTables
 
 _VIEWS = {
     "distinct-messages": (dedupe.DistinctMessages, "feed_messages"),
@@ -67,7 +69,11 @@ _ARGUMENTS = {
     "--today": {"type": date.fromisoformat, "help": "the UTC date to count back from (default: today)"},
     "--file-format": {"choices": ("parquet", "json"), "default": "parquet"},
     "--cipher-key-file": {"type": Path, "help": "decrypt payloads under the key in this file"},
-    "--undecryptable": {"choices": ("fail", "drop"), "default": "fail", "help": "what to do with such a message"},
+    "--undecryptable": {"choices": ("fail", "drop", "quarantine"), "default": "fail"},
+    "--cipher": {"choices": (GCM, CBC), "default": GCM, "help": "the mode in which payloads were encrypted"},
+    "--decrypt": {"action": "store_true", "help": "give each definition plaintext, under its own cipher key"},
+    "--groups": {"help": "a comma list of channel groups (default: all)"},
+    "schemas_file": {"type": Path, "help": "a JSON object with the members of each type, such as 'text string'"},
     "--channels": {"help": "a comma list of channels (default: all)"},
     "--after": {"type": int, "help": "only timetokens greater than this"},
     "--until": {"type": int, "help": "only timetokens up to this"},
@@ -89,18 +95,43 @@ def subscribe(
     destination: str,
     file_format: str = "parquet",
     cipher_key_file: Path | None = None,
+    cipher: str = GCM,
     undecryptable: str = "fail",
     after: int | None = None,
     every: str | None = None,
 ) -> None:
     """Land some channels of a growing message log."""
     subscription = Subscription(reference_name, channels, cipher_key=cipher_key_file and _secret(cipher_key_file))
-    reading = {"file_format": file_format, "after": after, "undecryptable": undecryptable}
+    reading = {"file_format": file_format, "after": after, "undecryptable": undecryptable, "cipher": cipher}
     Subscriber(spark, destination).follow_log(subscription, source, every, **reading).awaitTermination()
 
 
+def subscribe_groups(
+    spark: SparkSession,
+    reference_name: str,
+    source: str,
+    starting_rows: str,
+    changes: str,
+    destination: str,
+    groups: str | None = None,
+    channels: str | None = None,
+    every: str | None = None,
+) -> None:
+    """Land the channels of some channel groups, and any single --channels, while the groups change."""
+    # A list of nothing but a comma names no channel, whereas an empty list names the empty one.
+    subscription = Subscription(reference_name, "," if channels is None else channels)
+    names = None if groups is None else split_channels(groups)
+    subscriber = Subscriber(spark, destination)
+    subscriber.follow_groups(subscription, source, starting_rows, changes, names, every).awaitTermination()
+
+
 def pull(
-    spark: SparkSession, options_file: Path, destination: str, undecryptable: str = "fail", every: str | None = None
+    spark: SparkSession,
+    options_file: Path,
+    destination: str,
+    cipher: str = GCM,
+    undecryptable: str = "fail",
+    every: str | None = None,
 ) -> None:
     """Land some channels of a remote feed."""
     options = {
@@ -108,7 +139,7 @@ def pull(
         for name, value in json.loads(options_file.read_text()).items()
         if value is not None
     }
-    Subscriber(spark, destination).follow_feed(options, every, undecryptable).awaitTermination()
+    Subscriber(spark, destination).follow_feed(options, every, undecryptable, cipher).awaitTermination()
 
 
 def bind(spark: SparkSession, requests: str, destination: str) -> None:
@@ -121,10 +152,26 @@ def deploy(spark: SparkSession, definitions: str, destination: str, output: str
     _emit(Deployment(spark, destination).deploy(_read(spark, definitions, "subscription_configs")), output)
 
 
-def serve(spark: SparkSession, definitions: str, source: str, destination: str, every: str | None = None) -> None:
+def serve(
+    spark: SparkSession,
+    definitions: str,
+    source: str,
+    destination: str,
+    decrypt: bool = False,
+    every: str | None = None,
+) -> None:
     """Deliver a message log to all valid definitions in one pass."""
-    served, feed = _read(spark, definitions, "subscription_configs"), stream_log(spark, source, ENVELOPE_SCHEMA)
-    SubscriptionRunner(spark, destination).start(served, feed, every).awaitTermination()
+    served = _read(spark, definitions, "subscription_configs")
+    feed = stream_log(spark, source, f"delivery_id bigint, {ENVELOPE_SCHEMA}, cipher_mode string")
+    SubscriptionRunner(spark, destination).start(served, feed, every, decrypt).awaitTermination()
+
+
+def split_types(
+    spark: SparkSession, schemas_file: Path, source: str, destination: str, every: str | None = None
+) -> None:
+    """Write each message of a growing log to the typed table of its kind, or else to quarantine."""
+    tables = TypedTables(spark, destination, json.loads(schemas_file.read_text()))
+    tables.start(stream_log(spark, source), every).awaitTermination()
 
 
 def merge_changes(
@@ -221,10 +268,12 @@ def export(spark: SparkSession, table: str, destination: str) -> None:
 _COMMANDS = (
     query,
     subscribe,
+    subscribe_groups,
     pull,
     bind,
     deploy,
     serve,
+    split_types,
     merge_changes,
     decrypt,
     encrypt,

@@ -77,6 +77,11 @@ def json_number(value: Column) -> Column:
     return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
+def json_boolean(value: Column) -> Column:
+    """A variant's value if it is true or false, else null."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
 def json_int(value: Column) -> Column:
     """A variant's value if it is written without fraction or exponent and fits 32 bits, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))

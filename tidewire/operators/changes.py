@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions import time
@@ -143,9 +143,18 @@ def route_as_of(messages: DataFrame, definitions: DataFrame, changes: DataFrame)
 
 def resolve_groups_as_of(messages: DataFrame, membership: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per message and group that held its channel when it was published, named in ``subscription``."""
+    return route_by_periods(messages, cut_lineage(group_periods(membership, changes)), time.event_micros())
+
+
+def group_periods(membership: DataFrame, changes: DataFrame) -> DataFrame:
+    """The periods in which each ``channel`` was in a group, which is named in ``subscription``."""
     periods = validity_periods(membership_log(membership, changes), MEMBER).where("added")
-    routes = periods.select("channel", F.col("group_name").alias("subscription"), "valid_from", "valid_to")
-    resolved = interval_join(messages.drop("subscription"), cut_lineage(routes), ["channel"], time.event_micros())
+    return periods.select("channel", F.col("group_name").alias("subscription"), "valid_from", "valid_to")
+
+
+def route_by_periods(messages: DataFrame, periods: DataFrame, at: Column) -> DataFrame:
+    """One row per message and period of its channel that holds ``at``, with that period's ``subscription``."""
+    resolved = interval_join(messages.drop("subscription"), periods, ["channel"], at)
     return resolved.select(*dict.fromkeys([*messages.columns, "subscription"]))
 
 

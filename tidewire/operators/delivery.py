@@ -97,13 +97,11 @@ def redelivery_report(deliveries: DataFrame) -> DataFrame:
 def channel_tail(deliveries: DataFrame, length: int = 100) -> DataFrame:
     """Each channel's newest messages, numbered by ``recency``, for subscribers that need to catch up.
 
-    Spark applies a limit on ``row_number`` before the shuffle too, so a busy channel sends at most
-    ``length`` rows from each task.
+    The newest timetokens are chosen before their deliveries are compared. Up to Spark's threshold for
+    group limits, 1,000 by default, that choice is also made before the shuffle, so a busy channel sends
+    only ``length`` messages from each task.
     """
-    newest_first = Window.partitionBy("channel").orderBy(F.desc("timetoken"))
-    return (
-        first_deliveries(deliveries, ["delivery_id", "publisher", "payload", "subscription"])
-        .withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") <= length)
-        .select("channel", "recency", "delivery_id", "timetoken", "publisher", "payload", "subscription")
-    )
+    recency = F.dense_rank().over(Window.partitionBy("channel").orderBy(F.desc("timetoken")))
+    newest = on_a_channel(deliveries).withColumn("recency", recency).where(F.col("recency") <= length)
+    first = first_deliveries(newest, ["recency", "delivery_id", "publisher", "payload", "subscription"])
+    return first.select("channel", "recency", "delivery_id", "timetoken", "publisher", "payload", "subscription")

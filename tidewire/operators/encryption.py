@@ -17,6 +17,7 @@ from tidewire.functions.strict_json import json_string
 from tidewire.functions.text import ascii_lower
 from tidewire.operators.changes import CHANGE_ORDER, definition_log, validity_periods, with_latest_change
 from tidewire.operators.envelope import handle_errors
+from tidewire.options import Failure, InvalidOptions
 from tidewire.plans.joins import interval_join, lookup_join
 from tidewire.plans.sizing import fits_broadcast, shuffle_tasks
 from tidewire.session import cut_lineage
@@ -33,24 +34,30 @@ def decrypt_payloads(
 ) -> DataFrame:
     """Decrypt every payload under one cipher key, or change nothing if there is none.
 
-    A payload that can't be read has the error ``undecryptable``; see ``handle_errors`` for ``mode``.
+    A payload that can't be read has the error ``undecryptable``. ``mode`` is one of ``handle_errors``,
+    or ``quarantine``, which flags such a payload and keeps what it arrived as in ``ciphertext``.
     """
+    if cipher not in (crypto.GCM, crypto.CBC):
+        raise InvalidOptions([Failure("cipher-mode", "unsupported_value")])
     key = F.lit(None).cast("binary") if cipher_key is None else crypto.aes_key(messages.sparkSession, cipher_key)
-    tried = _try_key(messages, key, F.lit(cipher))
-    return handle_errors(tried.withColumns(_outcome(key)).drop("plaintext"), mode)
+    tried, outcome = _try_key(messages, key, F.lit(cipher)), _outcome(key)
+    if mode == "quarantine":
+        mode, outcome["ciphertext"] = "flag", F.when(outcome["error"].isNotNull(), F.col("payload"))
+    return handle_errors(tried.withColumns(outcome).drop("plaintext"), mode)
 
 
-def decrypt_by_definition(sealed: DataFrame, definitions: DataFrame) -> DataFrame:
+def decrypt_by_definition(sealed: DataFrame, definitions: DataFrame, small: bool | None = None) -> DataFrame:
     """Decrypt each message under the cipher key of its ``config_id``, in its own ``cipher_mode``.
 
     Adds ``error``: ``unknown_config``, ``undecryptable`` or null. A message with an error has a null
-    ``payload``, and keeps what it arrived with in ``ciphertext``.
+    ``payload``, and keeps what it arrived with in ``ciphertext``. A caller that decrypts many batches
+    passes the outcome of ``keys_fit_broadcast`` as ``small``.
     """
     outcome = _outcome(F.col("_key"))
     known = F.col("_known").isNotNull()
     error = F.when(known, outcome["error"]).otherwise("unknown_config")
     return (
-        _try_key(_with_definition_key(sealed, definitions), F.col("_key"))
+        _try_key(_with_definition_key(sealed, definitions, small), F.col("_key"))
         .withColumns(
             {
                 "payload": F.when(known, outcome["payload"]),
@@ -62,6 +69,11 @@ def decrypt_by_definition(sealed: DataFrame, definitions: DataFrame) -> DataFram
     )
 
 
+def keys_fit_broadcast(definitions: DataFrame) -> bool:
+    """Whether the definitions' keys are few enough to be sent to every task."""
+    return fits_broadcast(_definition_keys(definitions))
+
+
 def rotate_cipher_key(sealed: DataFrame, definitions: DataFrame, new_cipher_key: str) -> DataFrame:
     """Re-encrypt messages from their definitions' keys to one new key, in GCM.
 
@@ -187,9 +199,12 @@ def _expected_signature(messages: DataFrame, secret_key: str) -> Column:
     return crypto.hmac_sha256(messages.sparkSession, F.concat_ws("\n", *lines), secret_key)
 
 
-def _with_definition_key(sealed: DataFrame, definitions: DataFrame) -> DataFrame:
-    keys = definitions.select("config_id", crypto.aes_key_of("cipher_key").alias("_key"), F.lit(True).alias("_known"))
-    return lookup_join(sealed, keys, ["config_id"], "left")
+def _definition_keys(definitions: DataFrame) -> DataFrame:
+    return definitions.select("config_id", crypto.aes_key_of("cipher_key").alias("_key"), F.lit(True).alias("_known"))
+
+
+def _with_definition_key(sealed: DataFrame, definitions: DataFrame, small: bool | None = None) -> DataFrame:
+    return lookup_join(sealed, _definition_keys(definitions), ["config_id"], "left", small)
 
 
 def _version() -> Column:

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.plans.sizing import HotKeys, find_hot_keys, fits_broadcast
+from tidewire.plans.sizing import HotKeys, find_hot_keys, fits_broadcast, shuffle_tasks
 from tidewire.session import cut_lineage
 
-# A stream can't be measured in advance, so each of its keys is spread over this many tasks.
-_STREAM_PIECES = 16
-
 # Cell widths of an interval join are powers of 2**_CELL_BITS microseconds.
 _CELL_BITS = 6
 _WHOLE_TIMELINE = 63
@@ -41,7 +39,9 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
 
     if rows.isStreaming:
-        hot_rows = HotKeys(F.lit(True), _STREAM_PIECES)
+        # A stream can't be measured in advance, so every key is split. The square root of the number of
+        # tasks weighs a hot key's share against the copies of the lookup that this takes.
+        hot_rows = HotKeys(F.lit(True), math.isqrt(shuffle_tasks(rows.sparkSession)) + 1)
     else:
         hot_rows = find_hot_keys(rows if source is None else source, keys)
     hot_lookup = find_hot_keys(lookup, keys) if how == "inner" else None

@@ -29,6 +29,30 @@ SUBSCRIBE_STREAM_SQL = f"""
     SELECT {sql.ENVELOPE} FROM feed_messages WHERE channel IN ({sql.quoted(MAIN_FEED.channel_names)})
 """
 
+GROUP_FEED = Subscription("group_feed", "alerts,status/eu=1")
+
+
+def subscribe_groups_stream(spark: SparkSession, data_dir: str, subscription: Subscription = GROUP_FEED) -> DataFrame:
+    """Follow the feed's log for every channel group and some single channels, while the groups change."""
+    subscriber = Subscriber(spark, new_work_folder(spark, "group-subscriber"))
+    paths = (table_path(data_dir, name) for name in ("feed_messages", "channel_groups", "group_changes"))
+    subscriber.follow_groups(subscription, *paths).awaitTermination()
+    return subscriber.messages.read().select("delivery_id", *ENVELOPE)
+
+
+SUBSCRIBE_GROUPS_STREAM_SQL = f"""
+    WITH log AS (SELECT *, true AS added FROM channel_groups UNION ALL BY NAME SELECT * FROM group_changes)
+    SELECT delivery_id, channel, timetoken, publisher, payload, group_name AS subscription
+    FROM feed_messages JOIN log USING (channel)
+    WHERE group_name IS NOT NULL AND (changed_at IS NULL OR changed_at <= received_at)
+    QUALIFY added AND 1 = row_number() OVER (
+        PARTITION BY delivery_id, group_name ORDER BY changed_at DESC NULLS LAST, change_id DESC
+    )
+    UNION ALL
+    SELECT delivery_id, channel, timetoken, publisher, payload, NULL
+    FROM feed_messages WHERE channel IN ({sql.quoted(GROUP_FEED.channel_names)})
+"""
+
 REMOTE_CHANNELS = "lobby,control.main,fleet.positions,status/eu=1"
 
 

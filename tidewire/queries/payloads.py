@@ -8,7 +8,8 @@ from tidewire.jobs import archives
 from tidewire.operators import payloads
 from tidewire.queries import sql
 from tidewire.session import new_work_folder
-from tidewire.sources.logs import read_table
+from tidewire.sources.logs import read_table, stream_table
+from tidewire.streaming.typed import TypedTables
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,22 @@ PAYLOAD_FIELD_PROFILE_SQL = f"""
 """
 
 
+MESSAGE_TYPES = {
+    "chat": "text string, reply_to string",
+    "reading": "temp double, battery double, firmware string",
+    "command": "request_id string, action string",
+    "ack": "request_id string, ok boolean",
+    "position": "lat double, lon double, speed double",
+    "alert": "level string, detail struct<code: double, note: string>",
+}
+
+
+def split_feed_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each delivery to the typed table of its kind, or to quarantine, and return the tables together."""
+    tables = TypedTables(spark, new_work_folder(spark, "typed"), MESSAGE_TYPES)
+    return tables.catch_up(stream_table(spark, data_dir, "feed_messages"))
+
+
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sensor readings to a typed table, and return it."""
     return archives.write_readings(read_table(spark, data_dir, "feed_messages"), new_work_folder(spark, "readings"))

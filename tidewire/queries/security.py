@@ -11,6 +11,7 @@ from tidewire.operators import encryption
 from tidewire.queries import sql
 from tidewire.session import new_work_folder
 from tidewire.sources.logs import read_table, stream_table
+from tidewire.streaming.fanout import SubscriptionRunner
 from tidewire.streaming.ingest import SealedReceiver
 
 DEMO_ARCHIVE_KEY = "demo-archive-key"
@@ -26,6 +27,14 @@ def encrypted_subscribe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return receiver.outcomes()
 
 
+def run_keyed_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all valid definitions from one pass over the sealed messages, each under its own cipher key."""
+    runner = SubscriptionRunner(spark, new_work_folder(spark, "keyed-subscriptions"))
+    feed = stream_table(spark, data_dir, "sealed_messages").withColumnRenamed("sealed_id", "delivery_id")
+    runner.start(read_table(spark, data_dir, "subscription_configs"), feed, decrypt=True).awaitTermination()
+    return runner.outcomes().withColumnRenamed("delivery_id", "sealed_id")
+
+
 def encrypt_payloads(spark: SparkSession, data_dir: str, cipher_key: str = DEMO_ARCHIVE_KEY) -> DataFrame:
     """Write an encrypted copy of the feed's log, and return it with each payload's size in bytes."""
     feed = read_table(spark, data_dir, "feed_messages").drop("received_at")

@@ -25,6 +25,8 @@ TABLE_SCHEMAS = {
     "feed_lines": "line_id bigint, file_name string, line string",
     # Messages received under definitions that may set a cipher key.
     "sealed_messages": f"sealed_id bigint, config_id bigint, {ENVELOPE_SCHEMA}, cipher_mode string, signature string",
+    # The log of a feed whose publishers share one cipher key.
+    "encrypted_log": f"entry_id bigint, {ENVELOPE_SCHEMA}, cipher_mode string, received_at timestamp",
     # The service's stored history of some channels, in pages that may overlap.
     "history_pages": (
         "page_id bigint, channel string, fetched_at timestamp, "

@@ -6,12 +6,15 @@ The source owns positions, partitioning and reconnection; an adapter owns the tr
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from functools import cached_property
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
+from pyarrow.fs import FileInfo, FileSystem
+from pyspark.sql.datasource import InputPartition
 
 from tidewire.options import Subscription
 
@@ -28,6 +31,15 @@ ENVELOPE_ARROW_SCHEMA = pa.schema(
 _TICKS_PER_SECOND = 10_000_000
 
 
+@dataclass
+class FeedSlice(InputPartition):
+    """One channel's messages with ``after < timetoken <= until``."""
+
+    channel: str
+    after: int
+    until: int
+
+
 class FeedAdapter(ABC):
     """A feed that can be read again by timetoken range. One is built in every process that needs it.
 
@@ -35,6 +47,10 @@ class FeedAdapter(ABC):
     ``options`` holds all source options, the adapter's own among them. An adapter signals a lost
     connection with ``OSError``, which includes ``ConnectionError`` and ``TimeoutError``. That is retried
     under the reconnection policy, and any other exception fails at once.
+
+    By default a stream's position is the head, so a message that turns up behind it would be missed. An
+    adapter for a feed with late messages must override ``position``, ``plan`` and ``read``, and follow
+    the order of arrival, as ``ParquetLogAdapter`` does.
     """
 
     def __init__(self, subscription: Subscription, options: Mapping[str, str]):
@@ -43,7 +59,7 @@ class FeedAdapter(ABC):
 
     @abstractmethod
     def head(self) -> int:
-        """The greatest timetoken so far. It never falls, and no message may later appear at or below it."""
+        """The greatest timetoken so far. It never falls."""
 
     @abstractmethod
     def fetch(self, channel: str, after: int, until: int) -> Iterator[pa.RecordBatch]:
@@ -68,41 +84,115 @@ class FeedAdapter(ABC):
             position -= length
         return cuts
 
+    def position(self) -> dict:
+        """How far the feed has got, as JSON values. It always holds the head as ``timetoken``."""
+        return {"timetoken": self.head()}
+
+    def plan(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        """The tasks that fetch what arrived between two positions. A given start holds only its ``timetoken``."""
+        after, until = start["timetoken"], end["timetoken"]
+        if until <= after:
+            return []
+        cuts = {cut for cut in self.cuts(after, until) if after < cut < until}
+        ranges = list(pairwise([after, *sorted(cuts), until]))
+        return [FeedSlice(channel, *bounds) for channel in self.subscription.channel_names for bounds in ranges]
+
+    def read(self, piece: InputPartition) -> Iterator[pa.RecordBatch]:
+        """The rows of one planned task, always the same and in the same order."""
+        return self.fetch(piece.channel, piece.after, piece.until)
+
+
+@dataclass
+class LogSlice(InputPartition):
+    """Some row groups of a log, by file and number, of which only timetokens above ``after`` are wanted."""
+
+    system: FileSystem
+    row_groups: list[tuple[str, int]]
+    after: int | None
+
 
 class ParquetLogAdapter(FeedAdapter):
-    """Serves the Parquet message log at the option ``log-path``, from any file system Arrow supports."""
+    """Serves the growing Parquet log at the option ``log-path``, from any file system Arrow supports.
 
-    @cached_property
-    def _log(self) -> ds.Dataset:
-        return ds.dataset(self.options["log-path"], format="parquet", schema=ENVELOPE_ARROW_SCHEMA)
+    Its position says which files were read, so the late messages of a new file are delivered. Files
+    must appear whole and never change. Those written within ``settle-seconds`` of the newest are
+    remembered by name, and older ones only counted. If one turns up that is older still, the batch fails
+    until that file is given a current time. A task reads ``slice-rows`` rows, for all channels at once.
+    """
 
-    def _row_groups(self) -> Iterator[tuple[int, int]]:
-        """The greatest timetoken and number of rows of each row group, from the footers where they tell."""
-        for file in self._log.get_fragments():
-            for group in file.row_groups:
-                if group.num_rows:
-                    newest = group.statistics.get("timetoken", {}).get("max")
-                    if newest is None:
-                        column = file.subset(row_group_ids=[group.id]).to_table(columns=["timetoken"])["timetoken"]
-                        newest = pc.max(column).as_py() or 0
-                    yield newest, group.num_rows
+    def __init__(self, subscription: Subscription, options: Mapping[str, str]):
+        super().__init__(subscription, options)
+        self._footers: dict[str, list[tuple[int, int, int]]] = {}
 
     def head(self) -> int:
-        return max((newest for newest, _ in self._row_groups()), default=0)
+        return self.position()["timetoken"]
 
     def fetch(self, channel: str, after: int, until: int) -> Iterator[pa.RecordBatch]:
         timetoken = ds.field("timetoken")
-        return self._log.to_batches(
-            filter=(ds.field("channel") == channel) & (timetoken > after) & (timetoken <= until)
-        )
+        wanted = (ds.field("channel") == channel) & (timetoken > after) & (timetoken <= until)
+        return self._log().to_batches(filter=wanted)
+
+    def position(self) -> dict:
+        system, files = self._list()
+        window = int(self.options.get("settle-seconds", 3600)) * 10**9
+        settled_at = max((file.mtime_ns for file in files), default=0) - window
+        newest = (timetoken for file in files for _, timetoken, _ in self._row_groups(system, file.path))
+        return {
+            "timetoken": max(newest, default=0),
+            "settled_at": settled_at,
+            "settled": sum(file.mtime_ns <= settled_at for file in files),
+            "recent": [file.path for file in files if file.mtime_ns > settled_at],
+        }
+
+    def plan(self, start: dict, end: dict) -> Sequence[LogSlice]:
+        system, files = self._list()
+        if "settled" not in start:
+            read, after = set(), start["timetoken"]
+        else:
+            if sum(file.mtime_ns <= start["settled_at"] for file in files) > start["settled"]:
+                raise ValueError("the log got a file that is dated before those already read; give it a current time")
+            given = self.options.get("start-timetoken")
+            read, after = _files_at(start, files), given and int(given)
+        slices, rows = [], 0
+        for path in sorted(_files_at(end, files) - read):
+            for number, newest, n_rows in self._row_groups(system, path):
+                if after is None or newest > after:
+                    if not slices or rows >= int(self.options.get("slice-rows", 1_000_000)):
+                        slices.append(LogSlice(system, [], after))
+                        rows = 0
+                    slices[-1].row_groups.append((path, number))
+                    rows += n_rows
+        return slices
+
+    def read(self, piece: LogSlice) -> Iterator[pa.RecordBatch]:
+        wanted = ds.field("channel").isin(pa.array(self.subscription.channel_names, pa.string()))
+        if piece.after is not None:
+            wanted &= ds.field("timetoken") > piece.after
+        for path, number in piece.row_groups:
+            group = ds.ParquetFileFormat().make_fragment(path, piece.system, row_groups=[number])
+            yield from group.to_batches(ENVELOPE_ARROW_SCHEMA, filter=wanted)
 
-    def cuts(self, after: int, until: int) -> list[int]:
-        """Cut after every ``slice-rows`` rows of the log, so that a burst gets as many slices as it needs."""
-        slice_rows = int(self.options.get("slice-rows", 1_000_000))
-        cuts, pending = [], 0
-        for newest, n_rows in sorted(group for group in self._row_groups() if after < group[0] < until):
-            pending += n_rows
-            if pending >= slice_rows:
-                cuts.append(newest)
-                pending = 0
-        return cuts
+    def _log(self) -> ds.Dataset:
+        return ds.dataset(self.options["log-path"], format="parquet", schema=ENVELOPE_ARROW_SCHEMA)
+
+    def _list(self) -> tuple[FileSystem, list[FileInfo]]:
+        log = self._log()
+        self._footers = {path: self._footers[path] for path in log.files if path in self._footers}
+        return log.filesystem, log.filesystem.get_file_info(sorted(log.files))
+
+    def _row_groups(self, system: FileSystem, path: str) -> list[tuple[int, int, int]]:
+        """The number, greatest timetoken and size of each row group. A file's footer is read only once."""
+        if path not in self._footers:
+            file, groups = ds.ParquetFileFormat().make_fragment(path, system), []
+            for group in filter(lambda group: group.num_rows, file.row_groups):
+                newest = group.statistics.get("timetoken", {}).get("max")
+                if newest is None:
+                    column = file.subset(row_group_ids=[group.id]).to_table(columns=["timetoken"])["timetoken"]
+                    newest = pc.max(column).as_py() or 0
+                groups.append((group.id, newest, group.num_rows))
+            self._footers[path] = groups
+        return self._footers[path]
+
+
+def _files_at(position: dict, files: Sequence[FileInfo]) -> set[str]:
+    return {file.path for file in files if file.mtime_ns <= position["settled_at"]} | set(position["recent"])

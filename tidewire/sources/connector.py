@@ -7,8 +7,8 @@ It takes the subscription options of ``tidewire.options``, and these:
 ``start-timetoken``
     Deliver the messages after this one. Without it a new stream starts at the feed's head.
 
-The position is a timetoken, which Spark saves in the checkpoint. Each batch is a range of timetokens,
-fetched on the executors as one task per channel and slice of the range.
+The position is a timetoken, with whatever the adapter adds to tell what has arrived, and Spark saves it
+in the checkpoint. The adapter cuts each batch into tasks, which fetch on the executors.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from __future__ import annotations
 import pkgutil
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import CaseInsensitiveDict, DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+from tidewire.functions.crypto import GCM
 from tidewire.operators.encryption import decrypt_payloads
 from tidewire.operators.envelope import to_envelope
 from tidewire.options import Failure, InvalidOptions, Subscription
@@ -39,17 +38,8 @@ class FeedUnavailable(ConnectionError):
     """The feed couldn't be reached within the attempts that the reconnection policy allows."""
 
 
-@dataclass
-class FeedSlice(InputPartition):
-    """One channel's messages with ``after < timetoken <= until``."""
-
-    channel: str
-    after: int
-    until: int
-
-
 class FeedReader(DataSourceStreamReader):
-    """Plans timetoken ranges and fetches their slices, reconnecting as the subscription's policy says."""
+    """Follows an adapter's positions and fetches its slices, reconnecting as the subscription's policy says."""
 
     def __init__(self, options: Mapping[str, str], sleep: Callable[[float], None] = time.sleep):
         self._options = CaseInsensitiveDict(options)
@@ -57,30 +47,26 @@ class FeedReader(DataSourceStreamReader):
         self._sleep = sleep
         start = self._options.get("start-timetoken")
         self._start = None if start is None else int(start)
+        self._feed: FeedAdapter | None = None
 
     def initialOffset(self) -> dict:
-        return {"timetoken": self._head() if self._start is None else self._start}
+        return self.latestOffset() if self._start is None else {"timetoken": self._start}
 
     def latestOffset(self) -> dict:
-        head = self._head()
-        return {"timetoken": head if self._start is None else max(head, self._start)}
-
-    def partitions(self, start: dict, end: dict) -> Sequence[FeedSlice]:
-        after, until = start["timetoken"], end["timetoken"]
-        if until <= after:
-            return []
-        cuts = {cut for cut in self._call(lambda feed: feed.cuts(after, until)) if after < cut < until}
-        ranges = list(pairwise([after, *sorted(cuts), until]))
-        return [FeedSlice(channel, *bounds) for channel in self._subscription.channel_names for bounds in ranges]
-
-    def read(self, partition: FeedSlice) -> Iterator[pa.RecordBatch]:
+        position = self._call(lambda feed: feed.position())
+        return position if self._start is None else position | {"timetoken": max(position["timetoken"], self._start)}
+
+    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        return [] if start == end else self._call(lambda feed: feed.plan(start, end))
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         """Stream a slice. After a reconnection, skip the rows that were handed on before."""
         delivered = 0
         waits = self._subscription.reconnection_waits()
         while True:
             try:
                 seen = 0
-                for batch in self._connect().fetch(partition.channel, partition.after, partition.until):
+                for batch in self._connect().read(partition):
                     fresh = batch.slice(min(max(delivered - seen, 0), batch.num_rows))
                     seen += batch.num_rows
                     if fresh.num_rows:
@@ -92,10 +78,10 @@ class FeedReader(DataSourceStreamReader):
                 self._wait_or_give_up(waits, error)
 
     def _connect(self) -> FeedAdapter:
-        return pkgutil.resolve_name(self._options["adapter"])(self._subscription, self._options)
-
-    def _head(self) -> int:
-        return self._call(lambda feed: feed.head())
+        """The adapter, which is kept until it loses its connection."""
+        if self._feed is None:
+            self._feed = pkgutil.resolve_name(self._options["adapter"])(self._subscription, self._options)
+        return self._feed
 
     def _call(self, request: Callable[[FeedAdapter], T]) -> T:
         waits = self._subscription.reconnection_waits()
@@ -106,7 +92,7 @@ class FeedReader(DataSourceStreamReader):
                 self._wait_or_give_up(waits, error)
 
     def _wait_or_give_up(self, waits: Iterator[int], error: OSError) -> None:
-        wait = next(waits, None)
+        self._feed, wait = None, next(waits, None)
         if wait is None:
             raise FeedUnavailable(f"gave up on the feed of {self._subscription.reference_name}") from error
         self._sleep(wait)
@@ -154,14 +140,16 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ChannelFeed)
 
 
-def read_feed(spark: SparkSession, options: Mapping[str, str], undecryptable: str = "fail") -> DataFrame:
+def read_feed(
+    spark: SparkSession, options: Mapping[str, str], undecryptable: str = "fail", cipher: str = GCM
+) -> DataFrame:
     """A stream of envelopes from a remote feed, with payloads decrypted if ``cipher-key`` is set.
 
-    ``undecryptable`` is the mode of ``handle_errors`` for the payloads that can't be.
+    ``cipher`` and ``undecryptable`` are the cipher and the mode of ``decrypt_payloads``.
     """
     options = CaseInsensitiveDict(options)
     cipher_key = options.pop("cipher-key", None)
     check_options(options)
     register(spark)
     stream = to_envelope(spark.readStream.format(ChannelFeed.name()).options(**options).load())
-    return stream if cipher_key is None else decrypt_payloads(stream, cipher_key, mode=undecryptable)
+    return stream if cipher_key is None else decrypt_payloads(stream, cipher_key, cipher, undecryptable)

@@ -8,17 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.functions import time
 from tidewire.functions.text import payload_bytes
-from tidewire.operators.catalog import ingest_lineage
+from tidewire.operators.catalog import channel_totals
 from tidewire.operators.definitions import valid_definitions, validate_subscriptions
-from tidewire.operators.routing import route_subscriptions
+from tidewire.operators.encryption import decrypt_by_definition, keys_fit_broadcast
+from tidewire.operators.routing import listed_channels
+from tidewire.plans.joins import lookup_join
+from tidewire.plans.sizing import fits_broadcast
 from tidewire.schemas import ENVELOPE, ENVELOPE_SCHEMA
-from tidewire.session import cached
+from tidewire.session import cached, cut_lineage
 from tidewire.sinks.registry import REJECTIONS, RUNNING_LINEAGE
 from tidewire.sinks.table import Batch, Layout, Table
+from tidewire.streaming.ingest import split_unreadable
 from tidewire.streaming.runner import for_each_batch
 
-_RECORDS = Layout(
-    f"config_id bigint, {ENVELOPE_SCHEMA}, event_date date", day="event_date", sort_by=("config_id", "timetoken")
+_DELIVERED = f"config_id bigint, delivery_id bigint, {ENVELOPE_SCHEMA}"
+_RECORDS = Layout(f"{_DELIVERED}, event_date date", day="event_date", sort_by=("config_id", "timetoken"), fold=True)
+_UNREADABLE = Layout(
+    f"{_DELIVERED}, error string, ciphertext string, cipher_mode string", sort_by=("config_id",), fold=True
 )
 _ACCEPTED = Layout("config_id bigint, reference_name string, channels string")
 
@@ -30,6 +36,8 @@ class SubscriptionRunner:
         The definitions being served, and the rules that the others broke.
     ``records``
         Each definition's envelopes, sorted by ``config_id`` so that reading one skips the rest.
+    ``quarantine``
+        What a definition's key couldn't decrypt, as it arrived.
     ``lineage``
         What each reference name has received on each channel.
     """
@@ -38,22 +46,46 @@ class SubscriptionRunner:
         self.accepted = Table(spark, f"{destination}/accepted", _ACCEPTED)
         self.rejected = Table(spark, f"{destination}/rejected", REJECTIONS)
         self.records = Table(spark, f"{destination}/records", _RECORDS)
+        self.quarantine = Table(spark, f"{destination}/quarantine", _UNREADABLE)
         self.lineage = Table(spark, f"{destination}/lineage", RUNNING_LINEAGE)
         self._checkpoint = f"{destination}/checkpoint"
 
-    def start(self, definitions: DataFrame, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Serve the definitions as they stand now. A bad one is recorded, and doesn't stop the others."""
+    def start(
+        self, definitions: DataFrame, feed: DataFrame, every: str | None = None, decrypt: bool = False
+    ) -> StreamingQuery:
+        """Serve the definitions as they stand now. A bad one is recorded, and doesn't stop the others.
+
+        With ``decrypt``, a definition that has a cipher key gets plaintext. The feed's ``cipher_mode``
+        says how each message was sealed, and its ``delivery_id`` is kept; it needn't have either.
+        """
         self.rejected.replace(validate_subscriptions(definitions))
         self.accepted.replace(valid_definitions(definitions))
-        served = self.accepted.read()
+        # The routes are expanded and measured once. They hold no key, and there are no more sources than routes.
+        listed = cut_lineage(listed_channels(self.accepted.read(), "config_id", "reference_name"))
+        routes, sources = listed.drop("reference_name"), listed.drop("config_id").distinct()
+        small, few_keys = fits_broadcast(listed), decrypt and keys_fit_broadcast(definitions)
 
         def deliver(rows: DataFrame, batch: Batch) -> None:
             with cached(rows):
-                routed = route_subscriptions(rows, served).withColumn("event_date", time.event_date())
-                self.records.append(routed, batch)
-                self.lineage.append(ingest_lineage(rows, served), batch)
+                routed = lookup_join(rows, routes, ["channel"], small=small).withColumn("event_date", time.event_date())
+                if decrypt:
+                    opened = decrypt_by_definition(routed, definitions, few_keys)
+                    split_unreadable(opened, batch, self.records.append, self.quarantine)
+                else:
+                    self.records.append(routed, batch)
+                self.lineage.append(lookup_join(channel_totals(rows), sources, ["channel"], small=small), batch)
+
+        optional = {"delivery_id": "bigint", "cipher_mode": "string"}
+        absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in feed.columns}
+        return for_each_batch(feed.withColumns(absent).select(*ENVELOPE, *optional), deliver, self._checkpoint, every)
 
-        return for_each_batch(feed.select(*ENVELOPE), deliver, self._checkpoint, every)
+    def outcomes(self) -> DataFrame:
+        """Every delivery to a definition being served, with a null ``error`` if it could be read."""
+        delivered = ("delivery_id", *ENVELOPE)
+        failed = self.quarantine.read().select("config_id", *delivered, "error")
+        received = self.records.read().unionByName(failed, allowMissingColumns=True)
+        names = self.accepted.read().select("config_id", "reference_name")
+        return lookup_join(received, names, ["config_id"]).select(*names.columns, *delivered, "error")
 
     def records_of(self, config_id: int) -> DataFrame:
         """The envelopes delivered to one definition."""

@@ -6,19 +6,21 @@ starting it again continues where it stopped. ``every`` is as in ``runner.for_ea
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Collection, Mapping
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewire.operators.encryption import decrypt_by_definition, decrypt_payloads
+from tidewire.functions.crypto import GCM
+from tidewire.operators.changes import group_periods, route_by_periods
+from tidewire.operators.encryption import decrypt_by_definition, decrypt_payloads, keys_fit_broadcast
 from tidewire.operators.envelope import to_envelope
 from tidewire.operators.routing import replay_range
 from tidewire.options import Subscription
-from tidewire.schemas import ENVELOPE_SCHEMA
-from tidewire.session import cached
+from tidewire.schemas import ENVELOPE, ENVELOPE_SCHEMA, MESSAGE_LOG_SCHEMA, TABLE_SCHEMAS
+from tidewire.session import cached, cut_lineage
 from tidewire.sinks.messages import MessageTable
 from tidewire.sinks.registry import FLOWS
 from tidewire.sinks.table import Batch, Layout, Table
@@ -26,6 +28,8 @@ from tidewire.sources.connector import read_feed
 from tidewire.sources.logs import stream_log
 from tidewire.streaming.runner import for_each_batch
 
+_UNREADABLE = Layout(f"{ENVELOPE_SCHEMA}, error string, ciphertext string", fold=True)
+
 
 def land(
     stream: DataFrame, table: MessageTable, checkpoint: str, every: str | None = None, name: str | None = None
@@ -34,14 +38,20 @@ def land(
 
     Each batch's count and range of timetokens appear in the query's progress, as the metrics ``landed``.
     """
-    run = table.next_run()
     observed = stream.select(*(column for column in stream.columns if column in table.columns)).observe(
         "landed",
         F.count("*").alias("n_messages"),
         F.min("timetoken").alias("first_timetoken"),
         F.max("timetoken").alias("last_timetoken"),
     )
-    return for_each_batch(observed, partial(table.add, run=run), checkpoint, every, name)
+    return for_each_batch(observed, partial(table.add, run=table.next_run()), checkpoint, every, name)
+
+
+def split_unreadable(opened: DataFrame, batch: Batch, keep: Callable[[DataFrame, Batch], None], rest: Table) -> None:
+    """Hand the rows without an ``error`` to ``keep``, and append the others to ``rest``."""
+    with cached(opened):
+        keep(opened.where(F.col("error").isNull()), batch)
+        rest.append(opened.where(F.col("error").isNotNull()), batch)
 
 
 def subscribe(
@@ -52,26 +62,31 @@ def subscribe(
     after: int | None = None,
     files_per_batch: int | None = None,
     undecryptable: str = "fail",
+    cipher: str = GCM,
 ) -> DataFrame:
     """A stream of the envelopes on a subscription's channels, from the growing log at ``source``.
 
-    The options are validated first. Payloads are decrypted if the subscription has a cipher key, and
-    ``undecryptable`` is the mode of ``handle_errors`` for those that can't be.
+    The options are validated first. Payloads are decrypted if the subscription has a cipher key;
+    ``cipher`` and ``undecryptable`` are the cipher and the mode of ``decrypt_payloads``.
     """
     subscription.validate()
     log = stream_log(spark, source, ENVELOPE_SCHEMA, file_format, files_per_batch)
     envelopes = to_envelope(replay_range(log, subscription.channel_names, after))
     if subscription.cipher_key is None:
         return envelopes
-    return decrypt_payloads(envelopes, subscription.cipher_key, mode=undecryptable)
+    return decrypt_payloads(envelopes, subscription.cipher_key, cipher, undecryptable)
 
 
 class Subscriber:
-    """One subscription's home: the ``messages`` it landed, the ``lineage`` of its name, and its position."""
+    """One subscription's home: the ``messages`` it landed, the ``lineage`` of its name, and its position.
+
+    With ``undecryptable="quarantine"``, what can't be decrypted goes to ``quarantine`` with its ciphertext.
+    """
 
     def __init__(self, spark: SparkSession, destination: str):
         self.spark = spark
         self.messages = MessageTable(spark, f"{destination}/messages")
+        self.quarantine = Table(spark, f"{destination}/quarantine", _UNREADABLE)
         self.lineage = Table(spark, f"{destination}/lineage", FLOWS)
         self._checkpoint = f"{destination}/checkpoint"
 
@@ -82,22 +97,81 @@ class Subscriber:
         return self._start(subscribe(self.spark, subscription, source, **reading), subscription, source, every)
 
     def follow_feed(
-        self, options: Mapping[str, str], every: str | None = None, undecryptable: str = "fail"
+        self, options: Mapping[str, str], every: str | None = None, undecryptable: str = "fail", cipher: str = GCM
     ) -> StreamingQuery:
         """Land messages from a remote feed, given the options of the ``channel_feed`` source."""
-        stream = read_feed(self.spark, options, undecryptable)
+        stream = read_feed(self.spark, options, undecryptable, cipher)
         return self._start(stream, Subscription.from_properties(options), options["adapter"], every)
 
+    def follow_groups(
+        self,
+        subscription: Subscription,
+        source: str,
+        membership: str,
+        changes: str,
+        groups: Collection[str] | None = None,
+        every: str | None = None,
+    ) -> StreamingQuery:
+        """Land the deliveries of channel groups, all by default, and of the subscription's own channels.
+
+        A delivery gives a row for each group that held its channel when it was received, and one with
+        a null ``subscription`` if the channel is listed. ``membership`` and ``changes`` are the paths
+        of the starting table and of its growing log, which is looked at again before every batch. A
+        change must be logged before the deliveries that it applies to. With a cipher key, payloads are
+        decrypted in GCM, and the unreadable are quarantined.
+        """
+        subscription.validate()
+        listed = F.explode(F.lit(subscription.channel_names).cast("array<string>"))
+        direct = self.spark.range(1, numPartitions=1).select(listed.alias("channel"))
+        add = partial(self.messages.add, run=self.messages.next_run())
+
+        def read(table: str, *paths: str) -> DataFrame:
+            return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(*paths)
+
+        @lru_cache(maxsize=1)
+        def periods_after(change_files: frozenset[str]) -> DataFrame:
+            periods = group_periods(read("channel_groups", membership), read("group_changes", changes))
+            if groups is not None:
+                periods = periods.where(F.col("subscription").isin(list(groups)))
+            return cut_lineage(periods.unionByName(direct, allowMissingColumns=True))
+
+        def deliver(rows: DataFrame, batch: Batch) -> None:
+            periods = periods_after(frozenset(read("group_changes", changes).inputFiles()))
+            routed = route_by_periods(rows, periods, F.unix_micros("received_at"))
+            if subscription.cipher_key is None:
+                add(routed, batch)
+            else:
+                opened = decrypt_payloads(routed, subscription.cipher_key, mode="quarantine")
+                split_unreadable(opened, batch, add, self.quarantine)
+
+        self._register(subscription, source, any_channel=True)
+        log = stream_log(self.spark, source, MESSAGE_LOG_SCHEMA).drop("subscription")
+        return for_each_batch(log, deliver, self._checkpoint, every, subscription.reference_name)
+
+    def outcomes(self) -> DataFrame:
+        """Every envelope received so far, with a null ``error`` if it could be read."""
+        failed = self.quarantine.read().select(*ENVELOPE, "error")
+        return self.messages.replay().unionByName(failed, allowMissingColumns=True)
+
     def _start(self, stream: DataFrame, subscription: Subscription, source: str, every: str | None) -> StreamingQuery:
+        self._register(subscription, source)
+        if "ciphertext" not in stream.columns:
+            return land(stream, self.messages, self._checkpoint, every, subscription.reference_name)
+        add = partial(self.messages.add, run=self.messages.next_run())
+        handle = partial(split_unreadable, keep=add, rest=self.quarantine)
+        return for_each_batch(stream, handle, self._checkpoint, every, subscription.reference_name)
+
+    def _register(self, subscription: Subscription, source: str, any_channel: bool = False) -> None:
+        """Record where the name's records come from. A null channel stands for those of its groups."""
+        channels = subscription.channel_names + [None] * any_channel
         self.lineage.append(
             self.spark.range(1, numPartitions=1).select(
                 F.lit(subscription.reference_name).alias("reference_name"),
                 F.lit(source).alias("source"),
-                F.explode(F.lit(subscription.channel_names).cast("array<string>")).alias("channel"),
+                F.explode(F.lit(channels).cast("array<string>")).alias("channel"),
                 F.lit(self.messages.path).alias("destination"),
             )
         )
-        return land(stream, self.messages, self._checkpoint, every, subscription.reference_name)
 
 
 class SealedReceiver:
@@ -110,16 +184,17 @@ class SealedReceiver:
     _COMMON = f"sealed_id bigint, config_id bigint, {ENVELOPE_SCHEMA}"
 
     def __init__(self, spark: SparkSession, destination: str):
-        self.records = Table(spark, f"{destination}/records", Layout(self._COMMON))
+        self.records = Table(spark, f"{destination}/records", Layout(self._COMMON, fold=True))
         with_cause = f"{self._COMMON}, error string, ciphertext string, cipher_mode string"
         self.quarantine = Table(spark, f"{destination}/quarantine", Layout(with_cause, fold=True))
         self._checkpoint = f"{destination}/checkpoint"
 
     def start(self, sealed: DataFrame, definitions: DataFrame, every: str | None = None) -> StreamingQuery:
+        small = keys_fit_broadcast(definitions)
+
         def handle(rows: DataFrame, batch: Batch) -> None:
-            with cached(decrypt_by_definition(rows, definitions)) as opened:
-                self.records.append(opened.where(F.col("error").isNull()), batch)
-                self.quarantine.append(opened.where(F.col("error").isNotNull()), batch)
+            opened = decrypt_by_definition(rows, definitions, small)
+            split_unreadable(opened, batch, self.records.append, self.quarantine)
 
         return for_each_batch(sealed.select(*self.records.columns, "cipher_mode"), handle, self._checkpoint, every)
 
