@@ -88,6 +88,28 @@ def test_a_flood_spread_evenly_over_its_window_is_found(spark, tmp_path):
     assert bag(floods.select(F.unix_seconds("window_start"), "n_messages")) == bag([(start // 10**7, 20)])
 
 
+def test_a_late_message_joins_two_sessions_and_splits_a_silence(spark, tmp_path):
+    start = timetoken("2025-03-09T23:30:00")
+
+    def at(*minutes):
+        return [{"publisher": "p", "channel": "c", "timetoken": start + minute * 60 * 10**7} for minute in minutes]
+
+    def minutes(rows, *columns):
+        return rows.withColumns({name: (F.unix_seconds(name) - start // 10**7) / 60 for name in columns})
+
+    batches = at(-9000, 0), at(50, 4000), at(25)
+    view = traffic.PublisherSessions(spark, str(tmp_path / "sessions"))
+    assert bag(minutes(take_in(view, *batches), "started_at", "ended_at")) == bag(
+        [("p", -9000, -9000, 1, 1), ("p", 0, 50, 3, 1), ("p", 4000, 4000, 1, 1)]
+    )
+    # The first session is out of the later batches' reach, so it was written once.
+    assert sum(folder.endswith("2025-03-03") for folder in view.runs.manifest().folders) == 1
+    silences = take_in(traffic.ChannelSilences(spark, str(tmp_path / "silences")), *batches)
+    assert bag(minutes(silences, "silent_from", "resumed_at").drop("duration_us")) == bag(
+        [("c", -9000, 0), ("c", 0, 25), ("c", 25, 50), ("c", 50, 4000)]
+    )
+
+
 def test_definitions_do_not_depend_on_the_order_of_changes_or_on_repeats(spark, awkward_dir, tmp_path):
     store = DefinitionStore(spark, str(tmp_path / "store"))
     store.follow(shuffled_stream(spark, awkward_dir, "config_changes", tmp_path / "log")).awaitTermination()

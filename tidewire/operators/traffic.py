@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.functions import time
 from tidewire.functions.text import payload_bytes
 from tidewire.operators.delivery import on_a_channel
-from tidewire.plans.ordered import OrderedGroups, before
+from tidewire.plans.ordered import OrderedGroups, after, before, overall
 from tidewire.session import cut_lineage
 
 # The grains of a rollup, at the index that ``grouping_id`` gives them.
@@ -115,50 +115,55 @@ def activity_spans(messages: DataFrame, gap_seconds: int, *keys: str) -> DataFra
     A slot is as long as the gap, so no longer gap can hide inside one. Sessions and silences follow
     exactly from the spans, whose number per key is bounded by time however busy the key is.
     """
-    return messages.select(
-        *keys,
-        time.event_date().alias("event_date"),
-        time.event_period(gap_seconds * time.SECOND).alias("slot"),
-        time.event_micros().alias("first_us"),
-        time.event_micros().alias("last_us"),
-        F.lit(1).cast("bigint").alias("n_messages"),
-    ).transform(merge_spans)
-
-
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Combine the spans of the same key and slot."""
-    measures = {"first_us": F.min, "last_us": F.max, "n_messages": F.sum}
-    keys = [name for name in spans.columns if name not in measures]
-    return spans.groupBy(*keys).agg(*(function(name).alias(name) for name, function in measures.items()))
-
-
-def publisher_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sessions of activity, from ``activity_spans`` per publisher and channel. A longer gap ends one."""
-    first = F.col("first_us")
-    opens = F.coalesce(first - F.col("reached_us") > gap_seconds * time.SECOND, F.lit(True))
-    marked = (
-        OrderedGroups.of(spans, ["publisher"], ["first_us", "channel"])
-        .add(reached_us=before(F.max, F.col("last_us")))
-        .add(opened_us=before(F.max, F.when(opens, first)))
+    at = time.event_micros()
+    return (
+        messages.groupBy(*keys, time.event_period(gap_seconds * time.SECOND).alias("slot"))
+        .agg(F.min(at).alias("first_us"), F.max(at).alias("last_us"), F.count("*").alias("n_messages"))
+        .drop("slot")
     )
-    started_at = F.timestamp_micros(F.when(opens, first).otherwise(F.col("opened_us")))
-    return marked.rows.groupBy("publisher", started_at.alias("started_at")).agg(
-        F.timestamp_micros(F.max("last_us")).alias("ended_at"),
-        F.sum("n_messages").alias("n_messages"),
-        F.count_distinct("channel").alias("n_channels"),
+
+
+def activity_runs(spans: DataFrame, gap_seconds: int, key: str, *parts: str) -> DataFrame:
+    """Join the spans of each key into runs, which a longer gap ends. Runs can be joined again like spans.
+
+    A run has a row for each value of ``parts``, with that part's ``n_messages`` and the whole run's
+    ``first_us`` and ``last_us``. ``resumed_us`` is where the key's next run starts, if it has one.
+    """
+    first, reached = F.col("first_us"), F.col("reached_us")
+    opens = F.coalesce(first - reached > gap_seconds * time.SECOND, F.lit(True))
+    untied = spans.groupBy(key, *parts, first).agg(F.max("last_us").alias("last_us"), F.sum("n_messages").alias("n"))
+    marked = (
+        OrderedGroups.of(untied, [key], ["first_us", *parts], source=spans)
+        .add(reached_us=before(F.max, F.col("last_us")), newest_us=overall(F.max, F.col("last_us")))
+        .add(
+            opened_us=before(F.max, F.when(opens, first)),
+            closed_us=after(F.min, F.when(opens, reached)),
+            resumed_us=after(F.min, F.when(opens, first)),
+        )
     )
+    bounds = {
+        "first_us": F.when(opens, first).otherwise(F.col("opened_us")),
+        "last_us": F.coalesce("closed_us", "newest_us"),
+    }
+    runs = marked.rows.withColumns(bounds).groupBy(key, *parts, *bounds, "resumed_us")
+    return runs.agg(F.sum("n").alias("n_messages"))
+
+
+def publisher_sessions(runs: DataFrame) -> DataFrame:
+    """Sessions of activity, from the ``activity_runs`` of publishers, in parts by channel."""
+    return runs.groupBy(
+        "publisher", F.timestamp_micros("first_us").alias("started_at"), F.timestamp_micros("last_us").alias("ended_at")
+    ).agg(F.sum("n_messages").alias("n_messages"), F.count("channel").alias("n_channels"))
 
 
-def channel_silences(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """The gaps longer than ``gap_seconds`` in each channel, from ``activity_spans`` per channel.
+def channel_silences(runs: DataFrame, gap_seconds: int) -> DataFrame:
+    """The gaps longer than ``gap_seconds`` in each channel, from the ``activity_runs`` of channels.
 
     A channel that is silent at the feed's newest event time has a last gap with a null ``resumed_at``.
     """
-    now_us = spans.agg(F.max("last_us")).first()[0]
-    resumed_us = F.lead("first_us").over(Window.partitionBy("channel").orderBy("first_us"))
+    now_us = runs.where(F.col("resumed_us").isNull()).agg(F.max("last_us")).first()[0]
     return (
-        on_a_channel(spans)
-        .withColumn("resumed_us", resumed_us)
+        on_a_channel(runs)
         .select(
             "channel",
             F.timestamp_micros("last_us").alias("silent_from"),

@@ -27,3 +27,13 @@ def keep_greatest(keys: Sequence[str], version: str) -> Merge:
         return rows.groupBy(*keys).agg(F.max_by(row, version).alias("row")).select(*keys, "row.*")
 
     return merge
+
+
+def net(sign: str) -> Merge:
+    """Add up the ``sign`` of rows that are otherwise equal, so that a row with -1 takes back one with 1."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = (name for name in rows.columns if name != sign)
+        return rows.groupBy(*values).agg(F.sum(sign).alias(sign)).where(F.col(sign) != 0)
+
+    return merge

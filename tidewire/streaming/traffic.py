@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions import time
@@ -14,7 +14,7 @@ from tidewire.options import DEFAULTS
 from tidewire.plans.joins import lookup_join
 from tidewire.schemas import MESSAGE_LOG_SCHEMA
 from tidewire.session import cached
-from tidewire.sinks.merges import combine
+from tidewire.sinks.merges import combine, net
 from tidewire.sinks.table import Batch, Layout
 from tidewire.streaming.view import StreamView
 
@@ -125,41 +125,64 @@ class PublisherFloods(StreamView):
         return self.floods.read().drop("event_date")
 
 
-class _ActivitySpans(StreamView):
-    """Keeps the ``traffic.activity_spans`` of some keys. A late message just widens or adds a span."""
+class _ActivityRuns(StreamView):
+    """Keeps the ``traffic.activity_runs`` of a key as a table, however late its messages come.
 
-    def __init__(self, spark: SparkSession, destination: str, gap_seconds: int, keys: tuple[str, ...]):
+    Each run is stored with ``until_us``, the latest event time that can still change it, and under that
+    day. A batch reads only the runs that its own times reach, joins them with its messages, and in one
+    commit takes back the old rows and adds the new ones.
+    """
+
+    def __init__(self, spark: SparkSession, destination: str, gap_seconds: int, keys: tuple[str, ...], until: Column):
         super().__init__(spark, destination)
-        self.gap_seconds, self._keys = gap_seconds, keys
+        self.gap_seconds, self._keys, self._until = gap_seconds, keys, until
         columns = "".join(f"{key} string, " for key in keys)
-        schema = f"{columns}slot bigint, first_us bigint, last_us bigint, n_messages bigint, event_date date"
-        self.spans = self.table("spans", Layout(schema, day="event_date", merge=traffic.merge_spans))
+        schema = f"{columns}first_us bigint, last_us bigint, until_us bigint, n_messages bigint, sign int, day date"
+        self.runs = self.table("runs", Layout(schema, day="day", sort_by=("until_us",), merge=net("sign")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._keys, "timetoken")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.spans.append(traffic.activity_spans(rows, self.gap_seconds, *self._keys), batch)
-
-
-class PublisherSessions(_ActivitySpans):
+        with cached(traffic.activity_spans(rows, self.gap_seconds, *self._keys)) as spans:
+            with cached(self._reached_by(spans)) as old:
+                both = spans.unionByName(old.select(*spans.columns))
+                new = traffic.activity_runs(both, self.gap_seconds, *self._keys).withColumn("until_us", self._until)
+                day = time.date_of_day(time.floor_div(F.col("until_us"), time.DAY))
+                added = new.withColumns({"sign": F.lit(1), "day": day}).select(*self.runs.columns)
+                self.runs.append(added.unionByName(old.withColumn("sign", F.lit(-1))), batch)
+
+    def _reached_by(self, spans: DataFrame) -> DataFrame:
+        since = None if self.runs.is_new() else spans.agg(F.min("first_us")).first()[0]
+        if since is None:
+            return self.runs.read(())
+        until, key = F.col("until_us"), F.xxhash64(self._keys[0])
+        recent = self.runs.read(self.runs.days_where(lambda day: day >= since // time.DAY))
+        # A hash stands for the key, so that null matches too. A collision only has more runs worked out again.
+        earliest = spans.groupBy(key.alias("key")).agg(F.min("first_us").alias("since"))
+        touched = lookup_join(recent.where(until.isNull() | (until >= since)).withColumn("key", key), earliest, ["key"])
+        return touched.where(until.isNull() | (until >= F.col("since"))).select(*self.runs.columns)
+
+
+class PublisherSessions(_ActivityRuns):
     """Each publisher's sessions of activity, which a gap of more than ``gap_seconds`` separates."""
 
     def __init__(self, spark: SparkSession, destination: str, gap_seconds: int = 1800):
-        super().__init__(spark, destination, gap_seconds, ("publisher", "channel"))
+        until = F.col("last_us") + gap_seconds * time.SECOND
+        super().__init__(spark, destination, gap_seconds, ("publisher", "channel"), until)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream.dropna(subset="publisher"))
 
     def result(self) -> DataFrame:
-        return traffic.publisher_sessions(self.spans.read(), self.gap_seconds)
+        return traffic.publisher_sessions(self.runs.read())
 
 
-class ChannelSilences(_ActivitySpans):
+class ChannelSilences(_ActivityRuns):
     """The periods in which a channel was silent for so long that a subscribe request would time out."""
 
     def __init__(self, spark: SparkSession, destination: str, gap_seconds: int = DEFAULTS["subscribe_timeout"]):
-        super().__init__(spark, destination, gap_seconds, ("channel",))
+        super().__init__(spark, destination, gap_seconds, ("channel",), F.col("resumed_us"))
 
     def result(self) -> DataFrame:
-        return traffic.channel_silences(self.spans.read(), self.gap_seconds)
+        return traffic.channel_silences(self.runs.read().withColumnRenamed("until_us", "resumed_us"), self.gap_seconds)
