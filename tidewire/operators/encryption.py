@@ -6,7 +6,6 @@ No key is ever a literal in a plan or a column of a result, and no checkpoint ho
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tidewire.functions import crypto, time
 from tidewire.functions.evaluation import once
 from tidewire.functions.strict_json import json_string
 from tidewire.functions.text import ascii_lower
-from tidewire.operators.changes import CHANGE_ORDER, definition_log, validity_periods, with_latest_change
+from tidewire.operators.changes import CHANGE_ORDER, definition_log, validity_periods
 from tidewire.operators.envelope import handle_errors
 from tidewire.options import Failure, InvalidOptions
 from tidewire.plans.joins import interval_join, lookup_join
@@ -110,18 +109,18 @@ def decrypt_with_key_history(sealed: DataFrame, definitions: DataFrame, changes:
     def try_version(messages: DataFrame) -> DataFrame:
         return _try_key(lookup_join(messages, keys, ["config_id", "_version"], "left", small), F.col("_key"))
 
-    dated = with_latest_change(sealed, versions, ["config_id"], "sealed_id").withColumnRenamed("change", "_version")
     verdict = (
         F.when(F.col("_version").isNull(), "unknown_config")
         .when(~_is_sealed(F.col("_key")), "plain")
         .when(F.col("plaintext").isNotNull(), "current_key")
     )
-    judged = cut_lineage(try_version(dated).select(*sealed.columns, "_version", verdict.alias("status")))
-
     status = F.col("status")
-    untouched = judged.where(status != "current_key").withColumn("payload", F.when(status == "plain", F.col("payload")))
-    opened = try_version(judged.where(status == "current_key")).withColumn("payload", F.col("plaintext"))
-    failed = judged.where(status.isNull()).select(*sealed.columns)
+    judged = try_version(_with_version(sealed, versions)).withColumn("status", verdict)
+    # The archive is neither shuffled nor stored. It is read twice, as the failures are set aside first.
+    failed = cut_lineage(judged.where(status.isNull()).select(*sealed.columns))
+    settled = judged.where(status.isNotNull()).withColumn(
+        "payload", F.when(status == "plain", F.col("payload")).otherwise(F.col("plaintext"))
+    )
     # The attempts of a definition with many keys would otherwise all fall to the task that judged it.
     dealt = failed.repartition(shuffle_tasks(sealed.sparkSession), "sealed_id")
     attempts = try_version(interval_join(dealt, _key_periods(versions), ["config_id"], time.event_micros()))
@@ -132,8 +131,24 @@ def decrypt_with_key_history(sealed: DataFrame, definitions: DataFrame, changes:
         .agg(F.max_by("plaintext", "_version").alias("payload"))
         .withColumn("status", F.when(F.col("payload").isNull(), "undecryptable").otherwise("earlier_key"))
     )
-    parts = (part.select(*sealed.columns, "status") for part in (untouched, opened, recovered))
-    return reduce(DataFrame.unionByName, parts)
+    return settled.select(*sealed.columns, "status").unionByName(recovered)
+
+
+def _with_version(sealed: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the ``_version`` that was in force at publishing time, or null if there was none."""
+    periods = validity_periods(versions.select("config_id", *CHANGE_ORDER), ["config_id"])
+    periods = cut_lineage(periods.select("config_id", _version(), "valid_from", "valid_to"))
+    since = F.min(F.coalesce(F.unix_micros("valid_from"), F.lit(-(2**63))))
+    dated = lookup_join(sealed, periods.groupBy("config_id").agg(since.alias("_since")), ["config_id"], "left")
+
+    def owner(config_id: Column) -> Column:
+        return F.coalesce(config_id.cast("string"), F.lit(""))
+
+    # Messages without a version all fall into one more period, which has no owner and no bounds.
+    spans = periods.unionByName(sealed.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    spans = spans.withColumn("_owner", owner(F.col("config_id"))).drop("config_id")
+    owned = dated.withColumn("_owner", owner(F.when(F.col("_since") <= time.event_micros(), F.col("config_id"))))
+    return interval_join(owned, spans, ["_owner"], time.event_micros()).select(*sealed.columns, "_version")
 
 
 def _key_periods(versions: DataFrame) -> DataFrame:
