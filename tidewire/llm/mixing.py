@@ -59,7 +59,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max
     """Choose whole documents, so that each ``source`` gives words in proportion to its ``weight``.
 
     ``budget`` is in words, and by default as many as the documents have. No document is taken more
-    than ``max_epochs`` times. A source's words come within about one document of its target.
+    than ``max_epochs`` times. A source's words come within one of its own documents of its target.
 
     A null source is a source like any other. One without a positive weight gives nothing, and of
     several weights the greatest holds. Null and empty texts have size 0. Rows that are equal in id,
@@ -90,9 +90,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max
     shuffled = F.xxhash64(F.lit(seed), "epoch", "doc_id", "content")
     queued = with_running_total(turns, ["queue", "epoch", shuffled, "content"], "words", "queued", workspace)
     heads = queued.groupBy("queue").agg(F.min(F.col("queued") - F.col("words")).alias("head"))
-    heads = workspace.store(heads.join(sources.where("weight > 0").select("queue", "weight"), "queue"))
-    finish = (F.col("queued") - F.col("head")) / F.col("weight")
-    timed = lookup_join(queued, heads, ["queue"]).withColumn("finish", finish)
+    heads = workspace.store(heads.join(sources.where("weight > 0").drop("source_size"), "queue"))
+    given = F.col("queued") - F.col("head")
+    # A source that has reached its target stops, so that it doesn't make up for another's long document.
+    due = lookup_join(queued, heads, ["queue"]).where(given - F.col("words") < F.col("target"))
+    timed = due.withColumn("finish", given / F.col("weight"))
     merged = with_running_total(timed, ["finish", "queued", "epoch", shuffled], "words", "served", workspace)
     workspace.discard(heads)
     schedule = merged.where(F.col("served") <= budget).withColumn("mix_position", F.col("served") - F.col("words"))
