@@ -55,6 +55,7 @@ def test_matches_a_plain_search(spark, width):
 @pytest.mark.parametrize("crowded_share", [0, 2])
 def test_small_limits_and_crowded_minimisers_change_nothing(monkeypatch, crowded_share):
     monkeypatch.setattr(substrings, "_GATHER_BYTES", 3000)
+    monkeypatch.setattr(substrings, "_SORT_BYTES", 3000)
     rows = tangled_rows()
     ids, texts = zip(*rows)
     batch = pa.record_batch({"id": ids, "variant": [0] * len(rows), "text": texts})

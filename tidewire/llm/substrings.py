@@ -30,8 +30,9 @@ from tidewire.plans.sizing import shuffle_tasks
 _MINIMISER_WORDS = 4
 
 # The text that a bucket stands for, and the fragments that a task gathers before it packs or sorts them.
-_BUCKET_BYTES = 2 * 2**20
+_BUCKET_BYTES = 2**20
 _GATHER_BYTES = 16 * 2**20
+_SORT_BYTES = 5 * 2**20
 
 # Crowded minimisers are looked for in a sample. They choose a window's bucket, and never change a result.
 _SAMPLE_FRACTION = 0.02
@@ -176,7 +177,7 @@ def _send(batches: Iterator[pa.RecordBatch], width: int, crowded: np.ndarray, bu
 def _receive(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The places of repeated windows. A bucket that outgrows the limit sheds the fragments that hold only repeats."""
     for bucket in arrays.groups(batches, "bucket"):
-        places, words, known, size, limit = [], [], [], 0, _GATHER_BYTES
+        places, words, known, size, limit = [], [], [], 0, _SORT_BYTES
         for parcels in bucket:
             for packed_places, packed_words in zip(parcels["places"].to_pylist(), parcels["words"].to_pylist()):
                 unpacked = arrays.unpack(packed_places).reshape(len(_PLACE), -1)
