@@ -52,4 +52,9 @@ class MessageTable(Table):
         first = -math.inf if after is None else after // ticks_per_day
         last = math.inf if until is None else until // ticks_per_day
         rows = self.read(self.days_where(lambda day: first <= day <= last))
+        # Days outside the years 1 to 9999 are always listed, and are left to Spark to prune.
+        if after is not None:
+            rows = rows.where(F.col("event_date") >= time.date_of_day(F.lit(first)))
+        if until is not None:
+            rows = rows.where(F.col("event_date") <= time.date_of_day(F.lit(last)))
         return replay_range(rows, channels, after, until).select(*ENVELOPE)
