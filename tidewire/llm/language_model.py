@@ -104,7 +104,7 @@ def score_documents(
     for length in range(1, order + 1):
         questions = map_batches(chunks, partial(_ask, length=length, buckets=buckets), _QUESTIONS)
         answers = questions.groupBy("bucket").applyInArrow(_answer, from_arrow_schema(_ANSWERS))
-        by_order.append(workspace.store(answers).withColumn("length", F.lit(length)))
+        by_order.append(workspace.store(answers.withColumn("length", F.lit(length))))
     corpus = _Corpus(train_tokens, train_docs, by_order[0].agg(F.sum("distinct")).first()[0] or 0, order)
     answers = reduce(DataFrame.union, by_order)
 
@@ -116,7 +116,8 @@ def score_documents(
         cells = for_each_chunk(partial(_deleted_cells, corpus=corpus), _CELLS)
         cells = cells.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
     weights = _fit_weights(cells["cell"].to_numpy(), cells["tokens"].to_numpy(), corpus)
-    scores = for_each_chunk(partial(_score, corpus=corpus, weights=weights), _SCORES)
+    scores = workspace.store(for_each_chunk(partial(_score, corpus=corpus, weights=weights), _SCORES))
+    workspace.discard(chunks, *by_order)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
