@@ -67,7 +67,8 @@ def test_a_repeated_member_does_not_spoil_a_line(spark):
 
 
 def test_members_that_are_not_strings_keep_every_digit(spark):
-    payloads = ['{"amt":12345678901234567.89,"p":1.10}', "0.1234567890123456789012", "1e400", '["a ]\\" ",-0.0]', "true"]
+    payloads = ['{"amt":12345678901234567.89,"p":1.10}', "0.1234567890123456789012", "1e400", "true"]
+    payloads.append('["a ]\\" ",-0.0]')
     lines = [(f'{{ "x": "}}", "timestamp": 1, "payload" : {payload} }}',) for payload in payloads]
     lines += [('{"timestamp":1,"p\\u0061yload":[1.50, 2]}',), ('{"timestamp":1,"channel":1.0,"payload":"1.0"}',)]
     parsed = parse_json_lines(frame(spark, "line string", lines))
