@@ -100,6 +100,10 @@ def test_the_quarantine_keeps_the_ciphertext_and_no_file_holds_a_key(spark, awkw
     assert b"made-up-key" not in written and hashlib.sha256(b"made-up-key-1").digest() not in written
 
 
+def key_history_tables(session, folder):
+    return [read_table(session, folder, name) for name in ("sealed_messages", "subscription_configs", "config_changes")]
+
+
 def test_key_history_falls_back_to_earlier_keys(setting):
     session, folder = setting
     changes = defaultdict(list)
@@ -125,6 +129,36 @@ def test_key_history_falls_back_to_earlier_keys(setting):
     result = security.decrypt_with_key_history(session, folder)
     assert by_id(result, "status", "payload") == expected and result.count() == len(expected)
     assert len({status for status, _ in expected.values()}) == 5
+    by_period = encryption.decrypt_with_key_history(*key_history_tables(session, folder), ring_versions=1)
+    assert by_id(by_period, "status", "payload") == expected and by_period.count() == len(expected)
+
+
+def test_short_key_histories_take_one_pass_over_the_archive(spark, data_dir):
+    opened = encryption.decrypt_with_key_history(*key_history_tables(spark, data_dir), ring_versions=10**6)
+    plan = opened._jdf.queryExecution().optimizedPlan().toString()
+    # One decryption is under the current key. The other is the loop over earlier keys, for the failures.
+    assert plan.count("Relation [sealed_id") == 1 and plan.count("aesDecrypt") == 2
+
+
+@pytest.mark.parametrize("ring_versions", [0, 64])
+def test_a_message_without_a_timetoken_gets_the_starting_key(spark, ring_versions):
+    sealed = frame(
+        spark,
+        "sealed_id bigint, config_id bigint, timetoken bigint, payload string, cipher_mode string",
+        [(1, 7, None, OPENSSL_PAYLOAD, CBC), (2, 7, 10**16, OPENSSL_PAYLOAD, CBC), (3, None, None, "text", None)],
+    )
+    definitions = frame(spark, "config_id bigint, cipher_key string", [(7, KEY)])
+    changes = frame(
+        spark,
+        "config_id bigint, cipher_key string, changed_at timestamp, change_id bigint, deleted boolean",
+        [(7, "next-key", EPOCH + timedelta(days=1), 1, False)],
+    )
+    opened = encryption.decrypt_with_key_history(sealed, definitions, changes, ring_versions)
+    assert by_id(opened, "status", "payload") == {
+        1: ("current_key", OPENSSL_PLAINTEXT),
+        2: ("earlier_key", OPENSSL_PLAINTEXT),
+        3: ("unknown_config", None),
+    }
 
 
 def test_rotation_keeps_every_message(setting):

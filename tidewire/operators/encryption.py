@@ -21,6 +21,10 @@ from tidewire.plans.joins import interval_join, lookup_join
 from tidewire.plans.sizing import fits_broadcast, shuffle_tasks
 from tidewire.session import cut_lineage
 
+# A definition with at most this many versions hands all their keys to each of its messages.
+_RING_VERSIONS = 64
+_BEGINNING = -(2**63)
+
 
 def encrypt_payloads(messages: DataFrame, cipher_key: str, cipher: str = crypto.GCM) -> DataFrame:
     """Replace each payload with its sealed form. Equal payloads give different texts."""
@@ -95,13 +99,60 @@ def rotate_cipher_key(sealed: DataFrame, definitions: DataFrame, new_cipher_key:
     )
 
 
-def decrypt_with_key_history(sealed: DataFrame, definitions: DataFrame, changes: DataFrame) -> DataFrame:
+def decrypt_with_key_history(
+    sealed: DataFrame, definitions: DataFrame, changes: DataFrame, ring_versions: int = _RING_VERSIONS
+) -> DataFrame:
     """Decrypt under the key in force at publishing time, falling back to the definition's earlier keys.
 
     Adds ``status``: ``current_key``, ``earlier_key``, ``plain``, ``unknown_config`` or ``undecryptable``.
     Only messages that the current key fails on meet earlier keys, and they try each distinct key once.
+    A message without a timetoken counts as published before every change.
+
+    ``ring_versions`` chooses a plan and never a result. A definition with more versions than that has
+    its keys joined by period, so that no task gathers a long history.
     """
-    versions = definition_log(definitions, changes, "cipher_key").where(~F.col("deleted"))
+    versions = definition_log(definitions, changes, "cipher_key").where(~F.col("deleted")).dropna(subset="config_id")
+    busy = cut_lineage(versions.groupBy("config_id").count().where(F.col("count") > ring_versions).drop("count"))
+    if busy.isEmpty():
+        return _decrypt_with_rings(sealed, versions)
+    small = fits_broadcast(busy)
+
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, busy, ["config_id"], how, small).select(*rows.columns)
+
+    ordinary = _decrypt_with_rings(part(sealed, "left_anti"), part(versions, "left_anti"))
+    return ordinary.unionByName(_decrypt_by_period(cut_lineage(part(sealed, "left_semi")), part(versions, "left_semi")))
+
+
+def _decrypt_with_rings(sealed: DataFrame, versions: DataFrame) -> DataFrame:
+    """One pass, in which a message meets its definition's *ring*: all of its keys, newest first."""
+    since = F.coalesce(F.unix_micros("changed_at"), F.lit(_BEGINNING))
+    version = F.struct(_version(), since.alias("since"), crypto.aes_key_of("cipher_key").alias("key"))
+    rings = versions.groupBy("config_id").agg(F.sort_array(F.collect_list(version), asc=False).alias("_ring"))
+    keys, current = F.col("_keys"), F.get("_keys", 0)
+
+    def try_next(found: Column, key: Column) -> Column:
+        return F.coalesce(found, crypto.decrypt(crypto.from_base64(F.col("payload")), key, F.col("cipher_mode")))
+
+    earlier = F.aggregate(F.array_except(F.array_compact(keys), F.array(current)), F.lit(None).cast("string"), try_next)
+    ringed = lookup_join(sealed, rings, ["config_id"], "left").select(
+        *sealed.columns, F.filter("_ring", lambda held: held["since"] <= _published())["key"].alias("_keys")
+    )
+    tried = _try_key(ringed, current).withColumn("status", _first_verdict(F.size(keys) > 0, current))
+    return (
+        tried.withColumn("_earlier", once(F.when(F.col("status").isNull(), earlier)))
+        .withColumns(
+            {
+                "payload": F.coalesce(_settled_payload(), "_earlier"),
+                "status": F.coalesce("status", _last_verdict(F.col("_earlier"))),
+            }
+        )
+        .select(*sealed.columns, "status")
+    )
+
+
+def _decrypt_by_period(sealed: DataFrame, versions: DataFrame) -> DataFrame:
+    """Two passes, for histories of any length. The first sets aside the messages that need an earlier key."""
     # The steps that are checkpointed name a version; its key is joined just before it is used.
     keys = versions.select("config_id", _version(), crypto.aes_key_of("cipher_key").alias("_key")).distinct()
     small = fits_broadcast(keys)
@@ -109,36 +160,50 @@ def decrypt_with_key_history(sealed: DataFrame, definitions: DataFrame, changes:
     def try_version(messages: DataFrame) -> DataFrame:
         return _try_key(lookup_join(messages, keys, ["config_id", "_version"], "left", small), F.col("_key"))
 
-    verdict = (
-        F.when(F.col("_version").isNull(), "unknown_config")
-        .when(~_is_sealed(F.col("_key")), "plain")
-        .when(F.col("plaintext").isNotNull(), "current_key")
-    )
-    status = F.col("status")
+    status, verdict = F.col("status"), _first_verdict(F.col("_version").isNotNull(), F.col("_key"))
     judged = try_version(_with_version(sealed, versions)).withColumn("status", verdict)
-    # The archive is neither shuffled nor stored. It is read twice, as the failures are set aside first.
-    failed = cut_lineage(judged.where(status.isNull()).select(*sealed.columns))
-    settled = judged.where(status.isNotNull()).withColumn(
-        "payload", F.when(status == "plain", F.col("payload")).otherwise(F.col("plaintext"))
-    )
+    failed = cut_lineage(judged.where(status.isNull()).select(*sealed.columns, F.col("_version").alias("_tried")))
+    settled = judged.where(status.isNotNull()).withColumn("payload", _settled_payload())
     # The attempts of a definition with many keys would otherwise all fall to the task that judged it.
     dealt = failed.repartition(shuffle_tasks(sealed.sparkSession), "sealed_id")
-    attempts = try_version(interval_join(dealt, _key_periods(versions), ["config_id"], time.event_micros()))
+    known_keys = interval_join(dealt, _key_periods(versions), ["config_id"], _published())
+    attempts = try_version(known_keys.where(F.col("_version") != F.col("_tried")))
     successes = attempts.where(F.col("plaintext").isNotNull()).select(*sealed.columns, "_version", "plaintext")
     recovered = (
         failed.unionByName(successes, allowMissingColumns=True)
         .groupBy(*(name for name in sealed.columns if name != "payload"))
         .agg(F.max_by("plaintext", "_version").alias("payload"))
-        .withColumn("status", F.when(F.col("payload").isNull(), "undecryptable").otherwise("earlier_key"))
+        .withColumn("status", _last_verdict(F.col("payload")))
     )
     return settled.select(*sealed.columns, "status").unionByName(recovered)
 
 
+def _published() -> Column:
+    return F.coalesce(time.event_micros(), F.lit(_BEGINNING))
+
+
+def _first_verdict(has_version: Column, key: Column) -> Column:
+    """The status after the current key, or null if earlier keys have to be tried."""
+    return (
+        F.when(~has_version.eqNullSafe(True), "unknown_config")
+        .when(~_is_sealed(key), "plain")
+        .when(F.col("plaintext").isNotNull(), "current_key")
+    )
+
+
+def _last_verdict(recovered: Column) -> Column:
+    return F.when(recovered.isNull(), "undecryptable").otherwise("earlier_key")
+
+
+def _settled_payload() -> Column:
+    return F.when(F.col("status") == "plain", F.col("payload")).otherwise(F.col("plaintext"))
+
+
 def _with_version(sealed: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the ``_version`` that was in force at publishing time, or null if there was none."""
     periods = validity_periods(versions.select("config_id", *CHANGE_ORDER), ["config_id"])
     periods = cut_lineage(periods.select("config_id", _version(), "valid_from", "valid_to"))
-    since = F.min(F.coalesce(F.unix_micros("valid_from"), F.lit(-(2**63))))
+    since = F.min(F.coalesce(F.unix_micros("valid_from"), F.lit(_BEGINNING)))
     dated = lookup_join(sealed, periods.groupBy("config_id").agg(since.alias("_since")), ["config_id"], "left")
 
     def owner(config_id: Column) -> Column:
@@ -147,8 +212,8 @@ def _with_version(sealed: DataFrame, versions: DataFrame) -> DataFrame:
     # Messages without a version all fall into one more period, which has no owner and no bounds.
     spans = periods.unionByName(sealed.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
     spans = spans.withColumn("_owner", owner(F.col("config_id"))).drop("config_id")
-    owned = dated.withColumn("_owner", owner(F.when(F.col("_since") <= time.event_micros(), F.col("config_id"))))
-    return interval_join(owned, spans, ["_owner"], time.event_micros()).select(*sealed.columns, "_version")
+    owned = dated.withColumn("_owner", owner(F.when(F.col("_since") <= _published(), F.col("config_id"))))
+    return interval_join(owned, spans, ["_owner"], _published()).select(*sealed.columns, "_version")
 
 
 def _key_periods(versions: DataFrame) -> DataFrame:
