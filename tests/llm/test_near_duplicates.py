@@ -5,7 +5,8 @@ import pytest
 
 from tests.llm.support import assert_matches_sql, by_id, documents, invented_words, odd_rows, prose
 from tests.llm.support import with_clashing_columns, words
-from tidewire.llm import queries
+from tidewire.llm import near_duplicates, queries
+from tidewire.llm.jobs import map_batches
 from tidewire.llm.minhash import Similarity
 from tidewire.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 
@@ -67,3 +68,20 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_query_matches_sql(spark, data_dir):
     assert_matches_sql(queries.near_duplicate_groups(spark, data_dir), queries.JACCARD_COMPONENTS_SQL, data_dir)
+
+
+def test_a_repeated_row_reaches_its_block_once(spark, monkeypatch):
+    arrived = spark.sparkContext.accumulator(0)
+
+    def counting(rows, function, schema):
+        def counted(batches):
+            for batch in batches:
+                arrived.add(len(batch) if "cell" in batch.schema.names else 0)
+                yield batch
+
+        return map_batches(rows, lambda batches: function(counted(batches)), schema)
+
+    monkeypatch.setattr(near_duplicates, "map_batches", counting)
+    found = find_near_duplicates(documents(spark, [(1, prose(80, 1))] * 2000 + [(2, prose(82, 1))]))
+    assert {(row.doc_id, row.component_id) for row in found.collect()} == {(1, 1), (2, 1)}
+    assert arrived.value == 2

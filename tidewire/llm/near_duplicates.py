@@ -60,9 +60,12 @@ def find_near_duplicates(
     workspace.discard(sketches)
     copies = sizes.where(linkable).join(distinct.drop("tokens"), list(_FINGERPRINT)).where("doc_id != first")
     members = _neighbourhoods(distinct, similarity, block_shingles, workspace)
+    repeated_ids = _has_repeated_ids(sizes.where(linkable))
 
     def links_in(cells: DataFrame) -> DataFrame:
-        placed = cells.join(texts, "doc_id").repartition("cell").sortWithinPartitions("cell")
+        placed = cells.join(texts, "doc_id")
+        # A block was weighed with one row for each document, however often the table repeats that row.
+        placed = (placed.distinct() if repeated_ids else placed).repartition("cell").sortWithinPartitions("cell")
         return map_batches(placed, partial(_link_cells, similarity=similarity), _LINKS)
 
     links = workspace.store(links_in(_own_blocks(members)).union(copies.select("doc_id", "first")))
@@ -82,12 +85,16 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, unchanged. Of rows that repeat both id and text, one stays."""
     found = find_near_duplicates(docs, similarity)
-    # Ids are usually unique, and the texts then need no shuffle to tell repeated rows apart.
-    if not found.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if _has_repeated_ids(found):
         docs = docs.dropDuplicates(["doc_id", "text"])
     return attach(docs, found.where("not kept").select("doc_id"), {"doc_id": F.col("doc_id")}, "left_anti")
 
 
+def _has_repeated_ids(rows: DataFrame) -> bool:
+    """Ids are usually unique, and the texts then need no shuffle to tell repeated rows apart."""
+    return not rows.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for piece in arrays.pieces(batches):
         sets = ShingleSets.of(piece["text"], similarity.shingle_words)
