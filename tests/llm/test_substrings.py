@@ -90,3 +90,22 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_query_matches_sql(spark, data_dir):
     assert_matches_sql(queries.repeated_passages(spark, data_dir), queries.KEPT_WORDS_SQL, data_dir)
+
+
+def test_texts_without_ids_are_told_apart_when_their_checksums_collide(spark):
+    texts = [f"{word} {prose(30, 1)}" for word in ("plumless", "buckeroo")]
+    assert len({zlib.crc32(text.encode()) for text in texts}) == 1
+    cut = remove_repeated_passages(documents(spark, [(None, text) for text in texts]))
+    assert sorted(row.n_removed for row in cut.collect()) == [0, 30]
+
+
+def test_a_repeated_row_is_held_once_by_its_sender_and_its_bucket():
+    def gathered(copies):
+        rows = pa.record_batch({"id": [7] * copies, "variant": [0] * copies, "text": [prose(60, 1)] * copies})
+        return pa.concat_tables(substrings._gathered_fragments([rows], 20, np.empty(0, np.int64)))
+
+    once = gathered(1)
+    assert gathered(500) == once
+    places, spaced = substrings._places(once), b"".join(once["words"].to_pylist())
+    repeats, (kept,), (kept_words,) = substrings._shed(np.tile(places, 50), spaced * 50, 20)
+    assert repeats.size == 0 and np.array_equal(kept, places) and kept_words == spaced

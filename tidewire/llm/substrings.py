@@ -74,15 +74,18 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, bucket_bytes: int
     )
     span = F.struct("start", (F.col("start") + F.col("windows") + (width - 1)).alias("end"))
     found = unused_name(docs, "repeats")
-    spans = Workspace(spark, "passages").store(repeats.groupBy(*identity).agg(F.collect_list(span).alias(found)))
+    spans = Workspace(spark, "passages").store(repeats.groupBy(*identity).agg(F.collect_set(span).alias(found)))
     cut = text_function(spark, _cut, _RESULT)
     return with_fields(attach(docs, spans, identity), cut(F.col("text"), F.col(found))).drop(found)
 
 
 def _identity() -> dict[str, Column]:
+    doc_id, text = F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary")
+    # So many texts may lack an id that a checksum alone would confuse some of them.
+    wide = F.shiftleft(F.crc32(text), 31) + F.xxhash64(text).bitwiseAND(2**31 - 1)
     return {
-        "id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)),
-        "variant": F.crc32(F.coalesce("text", F.lit("")).cast("binary")),
+        "id": F.coalesce(doc_id, F.lit(2**63 - 1)),
+        "variant": F.when(doc_id.isNull(), wide).otherwise(F.crc32(text)),
     }
 
 
@@ -132,10 +135,11 @@ def _fragments(piece: pa.RecordBatch, width: int, crowded: np.ndarray) -> pa.Tab
 
 
 def _gathered_fragments(batches: Iterable[pa.RecordBatch], width: int, crowded: np.ndarray) -> Iterator[pa.Table]:
-    """The fragments of many texts at a time, earliest first."""
+    """The fragments of many texts at a time, earliest first. Those of a repeated row come once."""
 
     def in_order(tables: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(tables).sort_by([(name, "ascending") for name in _PLACE[:3]]).combine_chunks()
+        fragments = pa.concat_tables(tables)
+        return fragments.take(_distinct_places(_places(fragments))).combine_chunks()
 
     held, size = [], 0
     for piece in arrays.pieces(batches):
@@ -151,9 +155,7 @@ def _gathered_fragments(batches: Iterable[pa.RecordBatch], width: int, crowded:
 def _is_first_copy(fragments: pa.Table) -> np.ndarray:
     """Whether no fragment at an earlier place has the same words."""
     codes = pc.dictionary_encode(fragments["words"].combine_chunks()).indices.to_numpy()
-    first = np.unique(codes, return_index=True)[1][codes]
-    places = _places(fragments)
-    return (places == places[:, first]).all(0)
+    return np.unique(codes, return_index=True)[1][codes] == np.arange(len(codes))
 
 
 def _send(batches: Iterator[pa.RecordBatch], width: int, crowded: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -226,9 +228,10 @@ def _sort_windows(places: np.ndarray, spaced: bytes, width: int) -> tuple[np.nda
 
 
 def _shed(places: np.ndarray, spaced: bytes, width: int) -> tuple[np.ndarray, list[np.ndarray], list[bytes]]:
-    """The repeats so far, and the fragments that still hold the first of some window."""
+    """The repeats so far, and once each the fragments that still hold the first of some window."""
     repeats, fragment = _sort_windows(places, spaced, width)
-    needed = np.bincount(fragment, minlength=places.shape[1]) < places[3]
+    distinct, needed = _distinct_places(places), np.zeros(places.shape[1], bool)
+    needed[distinct] = (np.bincount(fragment, minlength=len(needed)) < places[3])[distinct]
     words = Words.of(pa.array([spaced], pa.large_binary()))
     return repeats, [places[:, needed]], [words.spaced(np.repeat(needed, places[3] + width - 1))[0]]
 
@@ -271,6 +274,12 @@ def _places(fragments: pa.Table) -> np.ndarray:
     return np.stack([fragments[name].to_numpy() for name in _PLACE])
 
 
+def _distinct_places(places: np.ndarray) -> np.ndarray:
+    """Where each different place is found, earliest place first."""
+    order = np.lexsort(places[::-1])
+    return order[arrays.changes(*places[:, order])]
+
+
 def _window_sums(hashes: np.ndarray, first_word: np.ndarray, width: int) -> np.ndarray:
     totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
     return totals[first_word + width] - totals[first_word]
