@@ -3,10 +3,15 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given. Null and empty texts go in the first
 stage, repeated rows in the second, and an empty table passes through all of them.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES DESTINATION``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from tidewire.llm.mixing import cycled_weights, plan_mix
 from tidewire.llm.near_duplicates import drop_near_duplicates
 from tidewire.llm.quality import keep_quality
 from tidewire.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table
-from tidewire.llm.sharding import assign_shards
+from tidewire.llm.sharding import assign_shards, write_shards
+from tidewire.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, workspace.store(stage(spark, docs, sf_dir))
         workspace.discard(previous)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="a new folder, which gets a subfolder for each shard")
+    given = parser.parse_args(arguments)
+    write_shards(run(build_session(), given.tables), given.destination)
+
+
+if __name__ == "__main__":
+    main()

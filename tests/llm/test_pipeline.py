@@ -37,3 +37,11 @@ def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "text", "lang", "source", "shard", "slot"] and result.count() == 0
+
+
+def test_the_command_writes_a_folder_for_each_shard(spark, tmp_path):
+    write_benchmark(spark, tmp_path)
+    documents(spark, [prose(90, 100 + seed) for seed in range(24)]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "shards")])
+    assert {path.name for path in (tmp_path / "shards").glob("shard=*")} == {f"shard={n}" for n in range(8)}
+    assert sorted(row.doc_id for row in spark.read.parquet(str(tmp_path / "shards")).collect()) == list(range(24))
