@@ -85,3 +85,21 @@ def test_a_repeated_row_reaches_its_block_once(spark, monkeypatch):
     found = find_near_duplicates(documents(spark, [(1, prose(80, 1))] * 2000 + [(2, prose(82, 1))]))
     assert {(row.doc_id, row.component_id) for row in found.collect()} == {(1, 1), (2, 1)}
     assert arrived.value == 2
+
+
+def test_the_texts_of_one_id_are_dealt_over_blocks_and_keep_their_links(spark, monkeypatch):
+    largest, count = [], 150
+
+    def measuring(rows, function, schema):
+        if "cell" in rows.columns:
+            largest.extend(row["count"] for row in rows.groupBy("cell").count().collect())
+        return map_batches(rows, function, schema)
+
+    monkeypatch.setattr(near_duplicates, "map_batches", measuring)
+    originals = [invented_words(80, seed) for seed in range(count)]
+    rows = [(0, " ".join(original)) for original in originals]
+    rows += [(index + 1, " ".join(original[:78 if index % 2 else 30])) for index, original in enumerate(originals)]
+    found = find_near_duplicates(documents(spark, rows), block_shingles=6_000).collect()
+    assert len(found) == len(rows)
+    assert {row.doc_id for row in found if row.component_id == 0} == set(range(0, count + 1, 2))
+    assert max(largest) < count / 4

@@ -30,9 +30,11 @@ from tidewire.plans.graphs import connected_components
 _BLOCK_SHINGLES = 2_000_000
 _DOCUMENT_SHINGLES = 500
 
+# What names a text. The variant tells apart the texts of one id, and is 0 in a table whose ids are unique.
+_TEXT = ("doc_id", "variant")
 _FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 _SKETCHES = pa.schema(
-    [*((name, pa.int64()) for name in ("doc_id", "n_shingles", *_FINGERPRINT)), ("tokens", pa.list_(pa.int64()))]
+    [*((name, pa.int64()) for name in (*_TEXT, "n_shingles", *_FINGERPRINT)), ("tokens", pa.list_(pa.int64()))]
 )
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -49,23 +51,25 @@ def find_near_duplicates(
     kept. Rows that share an id are one document, which has the links of all its texts. No rows give none.
     """
     workspace = Workspace(docs.sparkSession, "near-duplicates")
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    repeated_ids = _has_repeated_ids(docs.where(F.col("doc_id").isNotNull()))
+    variant = F.xxhash64("text") if repeated_ids else F.lit(0).cast("bigint")
+    texts = docs.select(F.col("doc_id").cast("bigint"), variant.alias("variant"), "text")
     sketches = workspace.store(map_batches(texts, partial(_sketch, similarity=similarity), _SKETCHES))
     sizes = workspace.store(sketches.drop("tokens"))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     same_for_all = (F.any_value("n_shingles").alias("size"), F.any_value("tokens").alias("tokens"))
     distinct = workspace.store(
-        sketches.where(linkable).groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("first"), *same_for_all)
+        sketches.where(linkable).groupBy(*_FINGERPRINT).agg(F.min(F.struct(*_TEXT)).alias("first"), *same_for_all)
     )
     workspace.discard(sketches)
-    copies = sizes.where(linkable).join(distinct.drop("tokens"), list(_FINGERPRINT)).where("doc_id != first")
+    firsts = distinct.select(*_FINGERPRINT, F.col("first.doc_id").alias("first"))
+    copies = sizes.where(linkable).join(firsts, list(_FINGERPRINT)).where("doc_id != first")
     members = _neighbourhoods(distinct, similarity, block_shingles, workspace)
-    repeated_ids = _has_repeated_ids(sizes.where(linkable))
 
     def links_in(cells: DataFrame) -> DataFrame:
-        placed = cells.join(texts, "doc_id")
-        # A block was weighed with one row for each document, however often the table repeats that row.
-        placed = (placed.distinct() if repeated_ids else placed).repartition("cell").sortWithinPartitions("cell")
+        # A block was weighed with one row for each text, however often the table repeats that row.
+        placed = cells.join(texts.distinct() if repeated_ids else texts, list(_TEXT))
+        placed = placed.select("cell", "label", "text").repartition("cell").sortWithinPartitions("cell")
         return map_batches(placed, partial(_link_cells, similarity=similarity), _LINKS)
 
     links = workspace.store(links_in(_own_blocks(members)).union(copies.select("doc_id", "first")))
@@ -100,46 +104,46 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         sets = ShingleSets.of(piece["text"], similarity.shingle_words)
         offsets = np.arange(len(piece) + 1, dtype=np.int32) * similarity.coordinates
         tokens = pa.ListArray.from_arrays(offsets, sets.signatures(similarity.coordinates).ravel())
-        yield pa.record_batch([piece["doc_id"], sets.sizes, *sets.fingerprints(), tokens], schema=_SKETCHES)
+        names = (piece[name] for name in _TEXT)
+        yield pa.record_batch([*names, sets.sizes, *sets.fingerprints(), tokens], schema=_SKETCHES)
 
 
 def _neighbourhoods(
     distinct: DataFrame, similarity: Similarity, block_shingles: int, workspace: Workspace
 ) -> DataFrame:
-    """``(pivot, doc_id, weight, blocks)`` for the members of each neighbourhood, which its least document names.
+    """``(pivot, doc_id, variant, weight, blocks)`` for the members of each neighbourhood, which its least text names.
 
     Aggregates are stored before they are joined back, so that Spark can split a hot token's partition.
     """
     weight = (F.col("size") + _DOCUMENT_SHINGLES).alias("weight")
-    postings = distinct.select(F.col("first").alias("doc_id"), weight, F.explode("tokens").alias("token"))
+    postings = distinct.select("first.*", weight, F.explode("tokens").alias("token"))
     shared = workspace.store(postings.groupBy("token").count().where("count > 1"))
     # A token that no other document has is the rarest of all: it takes up a place in the prefix, and finds nothing.
     places_left = F.size("rarest") - (similarity.min_collisions - 1)
     prefixes = workspace.store(
         postings.join(shared, "token")
-        .groupBy("doc_id", "weight")
+        .groupBy(*_TEXT, "weight")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("rarest"))
         .where(places_left > 0)
-        .select("doc_id", "weight", F.explode(F.slice(F.col("rarest.token"), 1, places_left)).alias("token"))
+        .select(*_TEXT, "weight", F.explode(F.slice(F.col("rarest.token"), 1, places_left)).alias("token"))
     )
-    pivots = workspace.store(
-        prefixes.groupBy("token").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("count")).where("count > 1")
-    )
-    members = workspace.store(prefixes.join(pivots, "token").select("pivot", "doc_id", "weight").distinct())
+    pivot = F.min(F.col("doc_id").bitwiseXOR(F.col("variant"))).alias("pivot")
+    pivots = workspace.store(prefixes.groupBy("token").agg(pivot, F.count("*").alias("count")).where("count > 1"))
+    members = workspace.store(prefixes.join(pivots, "token").select("pivot", *_TEXT, "weight").distinct())
     blocks = workspace.store(members.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks")))
     workspace.discard(shared, prefixes, pivots)
     return members.join(blocks, "pivot")
 
 
 def _block_of(blocks: str, deal: Column | int = 0) -> Column:
-    return F.pmod(F.xxhash64("pivot", "doc_id", F.lit(deal)), blocks)
+    return F.pmod(F.xxhash64("pivot", *_TEXT, F.lit(deal)), blocks)
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """A cell for each block. A divided neighbourhood is dealt twice, in different ways, so that its blocks overlap."""
     deal = F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int")))
     cell = F.xxhash64("pivot", "deal", _block_of("blocks", F.col("deal")))
-    return members.withColumn("deal", deal).select(cell.alias("cell"), "doc_id", F.col("doc_id").alias("label"))
+    return members.withColumn("deal", deal).select(cell.alias("cell"), *_TEXT, F.col("doc_id").alias("label"))
 
 
 def _other_blocks(divided: DataFrame, components: DataFrame, block_shingles: int, workspace: Workspace) -> DataFrame:
@@ -150,7 +154,7 @@ def _other_blocks(divided: DataFrame, components: DataFrame, block_shingles: int
     """
     labelled = workspace.store(
         divided.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "pivot", "doc_id", "weight", F.coalesce("component", "doc_id").alias("label")
+            "pivot", *_TEXT, "weight", F.coalesce("component", "doc_id").alias("label")
         )
     )
     weight, heaviest = F.col("weight"), F.max(F.struct("weight", "label"))
@@ -170,11 +174,11 @@ def _other_blocks(divided: DataFrame, components: DataFrame, block_shingles: int
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + F.col("inner")) - 1)
     return (
         labelled.join(layout, "pivot")
-        .select("pivot", "doc_id", "label", block.alias("block"), F.explode(partners).alias("partner"))
+        .select("pivot", *_TEXT, "label", block.alias("block"), F.explode(partners).alias("partner"))
         .where("block != partner")
         .select(
             F.xxhash64("pivot", F.least("block", "partner"), F.greatest("block", "partner")).alias("cell"),
-            "doc_id",
+            *_TEXT,
             "label",
         )
     )
