@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_rows, with_clashing_columns
-from tidewire.llm import queries, sharding
+from tidewire.llm import ordering, queries, sharding
 from tidewire.llm.sharding import assign_shards, write_shards
 
 
@@ -71,3 +71,24 @@ def test_query_balances_bytes(spark, data_dir):
     assert max(loads.values()) < 1.1 * min(loads.values())
     assert len({(row.text_crc32, row.shard) for row in rows}) == len({row.text_crc32 for row in rows})
     assert_gapless(rows)
+
+
+def test_repeats_of_one_row_are_sorted_by_several_tasks(spark, monkeypatch):
+    repeats_by_task, in_ranges = [], ordering._in_ranges
+
+    def in_eight_ranges(rows, order):
+        ranged = rows.repartitionByRange(8, *order).where("doc_id = 7")
+        repeats_by_task.extend(row["count"] for row in ranged.groupBy(F.spark_partition_id()).count().collect())
+        return in_ranges(rows, order)
+
+    monkeypatch.setattr(sharding, "_CROWDED_ROWS", 100)
+    monkeypatch.setattr(ordering, "_in_ranges", in_eight_ranges)
+    given = [(7, "again")] * 900 + [(index, f"text {index}") for index in range(100, 400)]
+    docs = with_clashing_columns(documents(spark, given))
+    sharded = assign_shards(docs, 3)
+    rows = sharded.collect()
+    assert set(sharded.columns) == {*docs.columns, "shard", "slot"}
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(given)
+    assert len({row.shard for row in rows if row.doc_id == 7}) == 1
+    assert max(repeats_by_task) < 450
+    assert_gapless(rows)

@@ -26,6 +26,8 @@ from tidewire.llm.ordering import with_row_number
 
 # Each pass fetches at most this many ranges, or two for each range that it splits.
 _RANGES_PER_PASS = 4096
+# A range is crowded if it has more rows than this, and several times as many as the keys' hashes would give it.
+_CROWDED_ROWS = 100_000
 
 
 class _Range(NamedTuple):
@@ -71,7 +73,10 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, size:
     rows_before = [0, *accumulate(part.rows for part in outline)]
     first_rows = [rows_before[cut] for cut in _even_cuts(outline, shards, capacity)]
     number = unused_name(docs, "row_number")
-    numbered = with_row_number(docs, [key, "doc_id"], number, workspace)
+    if max((part.rows for part in outline), default=0) > max(_CROWDED_ROWS, 4 * rows_before[-1] // _RANGES_PER_PASS):
+        numbered = _number_parting_ties(docs, key, number, workspace)
+    else:
+        numbered = with_row_number(docs, [key, "doc_id"], number, workspace)
     return with_fields(numbered, _place(F.col(number) - 1, first_rows, 0, shards)).drop(number)
 
 
@@ -84,6 +89,19 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     )
 
 
+def _number_parting_ties(docs: DataFrame, key: Column, number: str, workspace: Workspace) -> DataFrame:
+    """Number the rows by key and id, with rows that are equal in both spread over the tasks of the sort.
+
+    They are told apart by their position in a stored copy, which is the same when a lost task runs again.
+    """
+    group, position = unused_name(docs, "group"), unused_name(docs, "position")
+    stored = workspace.store(docs.withColumn(group, key))
+    placed = stored.withColumn(position, F.monotonically_increasing_id())
+    numbered = with_row_number(placed, [group, "doc_id", position], number, workspace)
+    workspace.discard(stored)
+    return numbered.drop(group, position)
+
+
 def _smallest_capacity(sizes: DataFrame, shards: int) -> tuple[list[_Range], int]:
     """The capacity, and an outline that is fine enough to be cut at that capacity."""
     outline = _split(sizes, {64: []}, _RANGES_PER_PASS.bit_length() - 1)
