@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,25 @@ def test_a_late_message_joins_two_sessions_and_splits_a_silence(spark, tmp_path)
     )
 
 
+@pytest.mark.parametrize("name", ["stream_publisher_sessions", "stream_channel_silences"])
+def test_a_late_message_rewrites_only_its_neighbours(spark, tmp_path, name):
+    def at(*minutes):
+        times = (timetoken("2025-03-10") + minute * 60 * 10**7 for minute in minutes)
+        return [{"publisher": "p", "channel": "c", "timetoken": ticks} for ticks in times]
+
+    # After 240 hourly runs: before them all, between two, just ahead of one, and in two gaps far apart.
+    batches = [at(*range(0, 240 * 60, 60)), at(-500), at(90), at(178), at(1000, 9000)]
+    view, written = VIEWS[name][0](spark, str(tmp_path / "view")), set()
+    for number, rows in enumerate(batches):
+        view.apply(view.prepare(frame(spark, MESSAGE_LOG_SCHEMA, rows)), Batch("test", number))
+        new = set((tmp_path / "view").rglob("*.parquet")) - written
+        written |= new
+        # Each of at most two neighbours is taken back and written again, beside the new run.
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in new) <= 5 * len(rows)
+    pq.write_table(arrow_table(MESSAGE_LOG_SCHEMA, sum(batches, [])), tmp_path / "feed_messages.parquet")
+    assert_matches_sql(view.result(), sql_of(name), str(tmp_path))
+
+
 def test_definitions_do_not_depend_on_the_order_of_changes_or_on_repeats(spark, awkward_dir, tmp_path):
     store = DefinitionStore(spark, str(tmp_path / "store"))
     store.follow(shuffled_stream(spark, awkward_dir, "config_changes", tmp_path / "log")).awaitTermination()

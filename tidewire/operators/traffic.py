@@ -127,7 +127,8 @@ def activity_runs(spans: DataFrame, gap_seconds: int, key: str, *parts: str) ->
     """Join the spans of each key into runs, which a longer gap ends. Runs can be joined again like spans.
 
     A run has a row for each value of ``parts``, with that part's ``n_messages`` and the whole run's
-    ``first_us`` and ``last_us``. ``resumed_us`` is where the key's next run starts, if it has one.
+    ``first_us`` and ``last_us``. ``paused_us`` is where the key's previous run ends, and ``resumed_us``
+    where its next one starts, if it has them.
     """
     first, reached = F.col("first_us"), F.col("reached_us")
     opens = F.coalesce(first - reached > gap_seconds * time.SECOND, F.lit(True))
@@ -137,6 +138,7 @@ def activity_runs(spans: DataFrame, gap_seconds: int, key: str, *parts: str) ->
         .add(reached_us=before(F.max, F.col("last_us")), newest_us=overall(F.max, F.col("last_us")))
         .add(
             opened_us=before(F.max, F.when(opens, first)),
+            paused_us=before(F.max, F.when(opens, reached)),
             closed_us=after(F.min, F.when(opens, reached)),
             resumed_us=after(F.min, F.when(opens, first)),
         )
@@ -144,6 +146,7 @@ def activity_runs(spans: DataFrame, gap_seconds: int, key: str, *parts: str) ->
     bounds = {
         "first_us": F.when(opens, first).otherwise(F.col("opened_us")),
         "last_us": F.coalesce("closed_us", "newest_us"),
+        "paused_us": F.when(opens, reached).otherwise(F.col("paused_us")),
     }
     runs = marked.rows.withColumns(bounds).groupBy(key, *parts, *bounds, "resumed_us")
     return runs.agg(F.sum("n").alias("n_messages"))

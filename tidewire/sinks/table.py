@@ -61,7 +61,7 @@ class Layout:
     ``sort_by``, so that reads of some days or keys skip the rest. ``merge`` reduces rows to one per
     key. It keeps the schema, and its outcome must not depend on how rows are ordered or grouped.
     A table that merges, or sets ``fold``, keeps its number of folders small as it grows; any other is
-    rewritten only by ``compact``.
+    rewritten only by ``compact``. Rows that are written may lack the ``optional`` columns, which are then null.
     """
 
     schema: str
@@ -69,6 +69,7 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     merge: Merge | None = None
     fold: bool = False
+    optional: tuple[str, ...] = ()
 
 
 @dataclass
@@ -145,22 +146,16 @@ class Table:
         """
         is_timestamp = self._schema[column].dataType.simpleString() == "timestamp"
         micros = F.unix_micros(column) if is_timestamp else time.event_micros(column)
-        touched = rows.select(time.floor_div(micros, time.MINUTE)).distinct().dropna()
-        minutes = sorted(minute for (minute,) in touched.collect())
+        minutes = minutes_of(rows, micros)
         if not minutes:
             return self.read(())
-        gaps = sorted((pair for pair in pairwise(minutes) if pair[1] - pair[0] > 1), key=lambda pair: pair[0] - pair[1])
-        edges = [minutes[0], *(minute for gap in sorted(gaps[: _MAX_RANGES - 1]) for minute in gap), minutes[-1]]
 
         def bound(instant: int) -> Column:
             if is_timestamp:
                 return F.timestamp_micros(F.lit(instant))
             return F.lit(max(-(2**63), min(instant * time.TICKS_PER_MICROSECOND, 2**63 - 1)))
 
-        ranges = (
-            F.col(column).between(bound(first * time.MINUTE - reach), bound((last + 1) * time.MINUTE + reach))
-            for first, last in zip(edges[::2], edges[1::2])
-        )
+        ranges = (F.col(column).between(bound(start - reach), bound(end + reach)) for start, end in covering(minutes))
         days = {
             day
             for minute in minutes
@@ -184,10 +179,17 @@ class Table:
         if self.layout.merge or self.layout.fold:
             self._fold()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content."""
         current = list(self.manifest().folders)
-        self._commit(dict.fromkeys(self._write(self._merge(rows)), 0), removed=current)
+        self._commit(dict.fromkeys(self._write(self._merge(rows)), 0), current, batch)
+
+    def remove(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Take out one equal row for each of ``rows``, by writing the others again. A replayed batch is ignored."""
+        current = self.manifest()
+        if not current.has_applied(batch):
+            kept = self._merge(self._scan(list(current.folders))).exceptAll(rows.select(*self.columns))
+            self._commit(dict.fromkeys(self._write(kept), 0), current.folders, batch)
 
     def drop_days(self, days: Collection[str]) -> None:
         """Take whole days out of the table, without reading or writing a row."""
@@ -229,6 +231,8 @@ class Table:
 
     def _write(self, rows: DataFrame, cluster: bool = False) -> list[str]:
         day = self.layout.day
+        if absent := [name for name in self.layout.optional if name not in rows.columns]:
+            rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
         order = [day, *self.layout.sort_by] if day else self.layout.sort_by
         if cluster and self.layout.sort_by:
@@ -278,6 +282,18 @@ class Table:
                 raise OSError(f"could not create {self.path}/{name}")
 
 
+def minutes_of(rows: DataFrame, micros: Column) -> list[int]:
+    """The distinct minutes since 1970 of the rows' times, in order."""
+    return sorted(minute for (minute,) in rows.select(time.floor_div(micros, time.MINUTE)).distinct().dropna().collect())
+
+
+def covering(minutes: list[int]) -> list[tuple[int, int]]:
+    """Ranges of microseconds that cover one minute or more, and are few enough for a scan's filter."""
+    gaps = sorted((pair for pair in pairwise(minutes) if pair[1] - pair[0] > 1), key=lambda pair: pair[0] - pair[1])
+    edges = [minutes[0], *(minute for gap in sorted(gaps[: _MAX_RANGES - 1]) for minute in gap), minutes[-1]]
+    return [(first * time.MINUTE, (last + 1) * time.MINUTE) for first, last in zip(edges[::2], edges[1::2])]
+
+
 def days_near(rows: DataFrame, micros: Column, reach: int = 0) -> set[str]:
     """The UTC dates within ``reach`` microseconds of the rows' times, for ``Table.read``."""
     days = F.sequence(time.floor_div(micros - reach, time.DAY), time.floor_div(micros + reach, time.DAY))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from contextlib import nullcontext
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,11 @@ from tidewire.functions import time
 from tidewire.functions.text import payload_bytes
 from tidewire.operators import traffic
 from tidewire.options import DEFAULTS
-from tidewire.plans.joins import lookup_join
+from tidewire.plans.joins import interval_join, lookup_join
 from tidewire.schemas import MESSAGE_LOG_SCHEMA
-from tidewire.session import cached
+from tidewire.session import cached, cut_lineage
 from tidewire.sinks.merges import combine, net
-from tidewire.sinks.table import Batch, Layout
+from tidewire.sinks.table import Batch, Layout, covering, minutes_of
 from tidewire.streaming.view import StreamView
 
 
@@ -128,16 +130,19 @@ class PublisherFloods(StreamView):
 class _ActivityRuns(StreamView):
     """Keeps the ``traffic.activity_runs`` of a key as a table, however late its messages come.
 
-    Each run is stored with ``until_us``, the latest event time that can still change it, and under that
-    day. A batch reads only the runs that its own times reach, joins them with its messages, and in one
-    commit takes back the old rows and adds the new ones.
+    Each run is stored with its *reach*, the event times from ``since_us`` to ``until_us`` that can change
+    it, and under the last day of that. A batch looks up only the runs whose reach holds one of its own
+    times, joins them with its messages, and in one commit takes back the old rows and adds the new ones.
     """
 
-    def __init__(self, spark: SparkSession, destination: str, gap_seconds: int, keys: tuple[str, ...], until: Column):
+    def __init__(
+        self, spark: SparkSession, destination: str, gap_seconds: int, keys: tuple[str, ...], reach: dict[str, Column]
+    ):
         super().__init__(spark, destination)
-        self.gap_seconds, self._keys, self._until = gap_seconds, keys, until
+        self.gap_seconds, self._keys, self._reach = gap_seconds, keys, reach
         columns = "".join(f"{key} string, " for key in keys)
-        schema = f"{columns}first_us bigint, last_us bigint, until_us bigint, n_messages bigint, sign int, day date"
+        times = "first_us bigint, last_us bigint, since_us bigint, until_us bigint"
+        schema = f"{columns}{times}, n_messages bigint, sign int, day date"
         self.runs = self.table("runs", Layout(schema, day="day", sort_by=("until_us",), merge=net("sign")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -145,31 +150,47 @@ class _ActivityRuns(StreamView):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(traffic.activity_spans(rows, self.gap_seconds, *self._keys)) as spans:
-            with cached(self._reached_by(spans)) as old:
-                both = spans.unionByName(old.select(*spans.columns))
-                new = traffic.activity_runs(both, self.gap_seconds, *self._keys).withColumn("until_us", self._until)
-                day = time.date_of_day(time.floor_div(F.col("until_us"), time.DAY))
-                added = new.withColumns({"sign": F.lit(1), "day": day}).select(*self.runs.columns)
-                self.runs.append(added.unionByName(old.withColumn("sign", F.lit(-1))), batch)
-
-    def _reached_by(self, spans: DataFrame) -> DataFrame:
-        since = None if self.runs.is_new() else spans.agg(F.min("first_us")).first()[0]
-        if since is None:
+            old = self.reached_by(spans)
+            both = spans.unionByName(self._as_spans(old).select(*spans.columns))
+            new = traffic.activity_runs(both, self.gap_seconds, *self._keys).where("n_messages > 0")
+            day = time.date_of_day(time.floor_div(F.col("until_us"), time.DAY))
+            added = new.withColumns(self._reach).withColumns({"sign": F.lit(1), "day": day}).select(*self.runs.columns)
+            self.runs.append(added.unionByName(old.withColumn("sign", F.lit(-1))), batch)
+
+    def reached_by(self, spans: DataFrame) -> DataFrame:
+        """The stored runs that some ``traffic.activity_spans`` can change.
+
+        No span is as long as a reach, so the two overlap only if one of the span's ends lies in the reach.
+        """
+        # A hash stands for the key, so that null matches too.
+        key, since, until = F.xxhash64(self._keys[0]), F.col("since_us"), F.col("until_us")
+        ends = (
+            spans.groupBy(key.alias("key"), time.floor_div(F.col("first_us"), self.gap_seconds * time.SECOND))
+            .agg(F.array_distinct(F.array(F.min("first_us"), F.max("last_us"))).alias("ends"))
+            .select("key", F.explode("ends").alias("at"))
+        )
+        if self.runs.is_new() or not (minutes := minutes_of(ends, F.col("at"))):
             return self.runs.read(())
-        until, key = F.col("until_us"), F.xxhash64(self._keys[0])
-        recent = self.runs.read(self.runs.days_where(lambda day: day >= since // time.DAY))
-        # A hash stands for the key, so that null matches too. A collision only has more runs worked out again.
-        earliest = spans.groupBy(key.alias("key")).agg(F.min("first_us").alias("since"))
-        touched = lookup_join(recent.where(until.isNull() | (until >= since)).withColumn("key", key), earliest, ["key"])
-        return touched.where(until.isNull() | (until >= F.col("since"))).select(*self.runs.columns)
+        # These ranges reach the scan, which skips the row groups of other times.
+        near = ((until.isNull() | (until >= low)) & (since.isNull() | (since <= high)) for low, high in covering(minutes))
+        stored = self.runs.read(self.runs.days_where(lambda day: day >= minutes[0] * time.MINUTE // time.DAY))
+        reaches = stored.where(reduce(or_, near)).withColumns(
+            {"key": key, "valid_from": F.timestamp_micros(since), "valid_to": F.timestamp_micros(until + 1)}
+        )
+        with cached(lookup_join(reaches, ends.select("key").distinct(), ["key"], "left_semi")) as own:
+            return cut_lineage(interval_join(ends, own, ["key"], F.col("at")).select(*self.runs.columns).distinct())
+
+    def _as_spans(self, runs: DataFrame) -> DataFrame:
+        return runs
 
 
 class PublisherSessions(_ActivityRuns):
     """Each publisher's sessions of activity, which a gap of more than ``gap_seconds`` separates."""
 
     def __init__(self, spark: SparkSession, destination: str, gap_seconds: int = 1800):
-        until = F.col("last_us") + gap_seconds * time.SECOND
-        super().__init__(spark, destination, gap_seconds, ("publisher", "channel"), until)
+        gap = gap_seconds * time.SECOND
+        reach = {"since_us": F.col("first_us") - gap, "until_us": F.col("last_us") + gap}
+        super().__init__(spark, destination, gap_seconds, ("publisher", "channel"), reach)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream.dropna(subset="publisher"))
@@ -182,7 +203,14 @@ class ChannelSilences(_ActivityRuns):
     """The periods in which a channel was silent for so long that a subscribe request would time out."""
 
     def __init__(self, spark: SparkSession, destination: str, gap_seconds: int = DEFAULTS["subscribe_timeout"]):
-        super().__init__(spark, destination, gap_seconds, ("channel",), F.col("resumed_us"))
+        reach = {"since_us": F.col("paused_us"), "until_us": F.col("resumed_us")}
+        super().__init__(spark, destination, gap_seconds, ("channel",), reach)
 
     def result(self) -> DataFrame:
         return traffic.channel_silences(self.runs.read().withColumnRenamed("until_us", "resumed_us"), self.gap_seconds)
+
+    def _as_spans(self, runs: DataFrame) -> DataFrame:
+        """A run reaches to its neighbours. Spans without messages stand in for those, which needn't be read."""
+        edges = runs.select("channel", F.explode(F.array_compact(F.array("since_us", "until_us"))).alias("first_us"))
+        stand_ins = edges.withColumns({"last_us": F.col("first_us"), "n_messages": F.lit(0)})
+        return runs.select(*stand_ins.columns).unionByName(stand_ins)
