@@ -1,5 +1,6 @@
 """The ``channel_feed`` source: options, positions, slices and reconnection. No network is used."""
 
+import json
 import os
 
 import pyarrow as pa
@@ -8,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import plain_aes
-from tests.support import add_file, arrow_table, bag
+from tests.support import add_file, arrow_table, bag, crash_at_commit
 from tidewire.options import InvalidOptions
 from tidewire.schemas import ENVELOPE_SCHEMA
-from tidewire.sources.adapters import ENVELOPE_ARROW_SCHEMA, FeedAdapter, FeedSlice
+from tidewire.sources.adapters import ENVELOPE_ARROW_SCHEMA, FeedAdapter, FeedSlice, ParquetLogAdapter
 from tidewire.sources.connector import FeedReader, FeedUnavailable, read_feed
+from tidewire.sources.ledger import FileLedger, Place, RowGroup
 from tidewire.streaming.ingest import Subscriber
 
 BASE = 17415648000000000
@@ -56,6 +58,18 @@ def scripted_reader(monkeypatch, script, **options):
     return FeedReader(SCRIPTED | hyphenated, waits.append), waits
 
 
+def log_options(folder, **options):
+    paths = {"log-path": str(folder / "log"), "ledger-path": str(folder / "ledger")}
+    return FROM_LOG | paths | {name.replace("_", "-"): str(value) for name, value in options.items()}
+
+
+def restarted(options, position):
+    """A new reader that has been told its saved position, as Spark tells it."""
+    reader = FeedReader(options)
+    reader.partitions(position, position)
+    return reader
+
+
 def read_all(reader, slices):
     table = pa.Table.from_batches([batch for piece in slices for batch in reader.read(piece)], ENVELOPE_ARROW_SCHEMA)
     return [tuple(row.values()) for row in table.to_pylist()]
@@ -116,7 +130,7 @@ def test_every_message_comes_once_however_the_range_is_cut(tmp_path, slice_rows,
         row_group_size=3,
         write_statistics=statistics,
     )
-    reader = FeedReader(FROM_LOG | {"log-path": str(tmp_path / "log"), "slice-rows": str(slice_rows)})
+    reader = FeedReader(log_options(tmp_path, slice_rows=slice_rows))
     slices = reader.partitions({"timetoken": BASE}, reader.latestOffset())
     assert (len(slices) > 2) == (slice_rows < 1000)
     assert bag(read_all(reader, slices)) == bag(row for row in rows if row[0] in ("a", "b") and row[1] > BASE)
@@ -127,11 +141,16 @@ def test_invalid_options_are_all_reported_before_starting(spark):
         read_feed(spark, {"referenceName": "a b", "channels": "a", "use-proxy": "true", "start-timetoken": "soon"})
     broken = ["referenceName", "subscriber-key", "proxy-type", "proxy-hostname", "proxy-port"]
     assert {failure.property for failure in caught.value.failures} == {*broken, "adapter", "start-timetoken"}
+    with pytest.raises(InvalidOptions) as caught:
+        read_feed(spark, FROM_LOG | {"max-batch-rows": "0"})
+    assert {failure.property for failure in caught.value.failures} == {"log-path", "ledger-path", "max-batch-rows"}
+    with pytest.raises(InvalidOptions, match="adapter .not_found"):
+        read_feed(spark, OPTIONS | {"adapter": "nowhere:Nothing"})
 
 
 def test_every_session_can_register_the_source(spark, tmp_path):
     for session in reversed([spark.newSession(), spark.newSession()]):
-        assert read_feed(session, FROM_LOG | {"log-path": str(tmp_path)}).isStreaming
+        assert read_feed(session, log_options(tmp_path)).isStreaming
 
 
 def test_a_restart_continues_from_the_saved_timetoken_and_decrypts(spark, tmp_path):
@@ -162,28 +181,106 @@ def test_late_messages_of_a_growing_log_are_delivered_across_restarts(spark, dat
 
 def test_each_row_group_is_read_once_and_each_footer_too(tmp_path):
     channels = [f"c{number}" for number in range(200)]
-    reader = FeedReader(FROM_LOG | {"log-path": str(tmp_path), "channels": ",".join(channels)})
+    reader = FeedReader(log_options(tmp_path, channels=",".join(channels)))
     position = reader.initialOffset()
     for day in range(3):
         rows = [envelope(channel, 100 - day) for channel in channels]
-        add_file(tmp_path, arrow_table(ENVELOPE_SCHEMA, rows))
+        add_file(tmp_path / "log", arrow_table(ENVELOPE_SCHEMA, rows))
         start, position = position, reader.latestOffset()
         (piece,) = reader.partitions(start, position)
         assert len(piece.row_groups) == 1 and read_all(reader, [piece]) == rows
         # The file is spoiled for the test, which shows that it isn't opened again.
-        (tmp_path / f"part-{day}.parquet").write_bytes(b"spoiled")
-
-
-def test_old_files_are_only_counted_and_a_backdated_one_fails_the_batch(tmp_path):
-    def arrive(number, written_at):
-        add_file(tmp_path, arrow_table(ENVELOPE_SCHEMA, [envelope("a", number)]))
-        os.utime(tmp_path / f"part-{number}.parquet", (written_at, written_at))
-        return reader.latestOffset()
-
-    reader = FeedReader(FROM_LOG | {"log-path": str(tmp_path), "settle-seconds": "10"})
-    first, second, third = arrive(0, 100), arrive(1, 200), arrive(2, 195)
-    assert (third["settled"], len(third["recent"])) == (1, 2)
-    assert read_all(reader, reader.partitions(first, second)) == [envelope("a", 1)]
-    assert read_all(reader, reader.partitions(second, third)) == [envelope("a", 2)]
-    with pytest.raises(ValueError, match="dated before"):
-        reader.partitions(third, arrive(3, 150))
+        read = tmp_path / "log" / f"part-{day}.parquet"
+        read.write_bytes(bytes(read.stat().st_size))
+        reader = restarted(log_options(tmp_path, channels=",".join(channels)), position)
+
+
+def arrive(folder, name, ticks, written_at=None):
+    """Put a file of two-row groups into the log."""
+    path = folder / "log" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(ENVELOPE_SCHEMA, [envelope("a", tick) for tick in ticks]), path, row_group_size=2)
+    os.utime(path, written_at and (written_at, written_at))
+    return path
+
+
+def test_a_backlog_comes_in_batches_and_a_backdated_file_comes_once(spark, tmp_path):
+    options = FROM_LOG | {"log-path": str(tmp_path / "log"), "max-batch-rows": "4"}
+    expiring = arrive(tmp_path, "b.parquet", range(1, 7), written_at=1000)
+    arrive(tmp_path, "day=2/c.parquet", range(7, 13))
+    arrive(tmp_path, "_temporary/d.parquet", [99])
+    # The first commit is the lineage's, so this is the second batch.
+    with crash_at_commit(3, after_it=True):
+        Subscriber(spark, str(tmp_path / "out")).follow_feed(options)
+    subscriber = Subscriber(spark, str(tmp_path / "out"))
+    assert subscriber.messages.read().count() == 8
+
+    arrive(tmp_path, "a.parquet", [3], written_at=500)
+    subscriber.follow_feed(options)
+    expiring.unlink()
+    arrive(tmp_path, "b.parquet", [4, 5], written_at=1000)
+    assert not subscriber.follow_feed(options).isActive
+    assert bag(subscriber.messages.replay()) == bag(envelope("a", tick) for tick in [*range(1, 13), 3, 4, 5])
+    assert subscriber.messages.manifest().version == 5
+
+
+def test_positions_stay_small_and_a_backlog_is_listed_once(tmp_path, monkeypatch):
+    listings, list_log = [], ParquetLogAdapter._list
+    monkeypatch.setattr(ParquetLogAdapter, "_list", lambda adapter: listings.append(1) or list_log(adapter))
+    monkeypatch.setattr("tidewire.sources.adapters._FILES_PER_PAGE", 7)
+    for number in range(60):
+        arrive(tmp_path, f"{number}.parquet", [number] * (number % 4))
+    reader = FeedReader(log_options(tmp_path, max_batch_rows=10, catch_up=True))
+    position, batches = reader.initialOffset(), []
+    while (end := reader.latestOffset()) != position:
+        batches.append(read_all(reader, reader.partitions(position, end)))
+        position = end
+        arrive(tmp_path, f"later-{len(batches)}.parquet", [0])
+        assert len(json.dumps(position)) < 120
+    assert len(listings) == 1 and all(9 <= len(batch) <= 10 for batch in batches[:-1])
+    assert bag(sum(batches, [])) == bag(envelope("a", number) for number in range(60) for _ in range(number % 4))
+    reader = restarted(log_options(tmp_path), position)
+    assert read_all(reader, reader.partitions(position, reader.latestOffset())) == [envelope("a", 0)] * len(batches)
+
+
+def test_a_feed_that_only_knows_timetokens_is_batched_by_its_slices():
+    start = BASE + 6 - 10 * 600 * 10**7
+    reader = FeedReader(SCRIPTED | {"start-timetoken": str(start), "slice-rows": "10", "max-batch-rows": "80"})
+    assert [(reader.latestOffset()["timetoken"] - start) // (600 * 10**7) for _ in range(4)] == [4, 8, 10, 10]
+
+
+def test_without_a_start_position_only_later_files_come(tmp_path):
+    options = {name: value for name, value in log_options(tmp_path, max_batch_rows=9).items() if value != "0"}
+    arrive(tmp_path, "old.parquet", [5])
+    reader = FeedReader(options)
+    position = reader.latestOffset()
+    arrive(tmp_path, "new.parquet", [1])
+    assert reader.initialOffset() == position
+    assert read_all(reader, reader.partitions(position, reader.latestOffset())) == [envelope("a", 1)]
+
+
+def test_a_lost_ledger_or_an_unread_file_that_is_gone_fails_the_stream(tmp_path):
+    gone, _ = arrive(tmp_path, "a.parquet", [1]), arrive(tmp_path, "b.parquet", [2])
+    reader = FeedReader(log_options(tmp_path, reconnection_policy="none"))
+    position = reader.latestOffset()
+    slices = reader.partitions(reader.initialOffset(), position)
+    gone.unlink()
+    with pytest.raises(FeedUnavailable):
+        read_all(reader, slices)
+    assert read_all(FeedReader(log_options(tmp_path, skip_missing_files=True)), slices) == [envelope("a", 2)]
+    reader = restarted(log_options(tmp_path, ledger_path=tmp_path / "another"), position)
+    with pytest.raises(ValueError, match="isn't in this ledger"):
+        reader.partitions(position, reader.latestOffset())
+
+
+def test_a_long_ledger_is_opened_from_a_few_pages(tmp_path, monkeypatch):
+    ledger, rival = FileLedger(str(tmp_path)), FileLedger(str(tmp_path))
+    for number in range(100):
+        ledger.record([str(number)], [RowGroup(str(number), 0, 1, number % 70)])
+    with pytest.raises(RuntimeError, match="another stream"):
+        rival.record(["other"], [])
+    pages, read = set(), FileLedger._read
+    monkeypatch.setattr(FileLedger, "_read", lambda opened, page: pages.add(page) or read(opened, page))
+    reopened = FileLedger(f"file:{tmp_path}")
+    assert pages == {64, 96, 100} and (reopened.head, reopened.end) == (69, Place(100, 1))
+    assert reopened.knows([str(number) for number in range(102)]) == [True] * 100 + [False] * 2

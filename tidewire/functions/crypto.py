@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 GCM = "GCM"
 CBC = "CBC"
+# In place of a mode: each message names its own in ``cipher_mode``.
+PER_MESSAGE = "per-message"
+CIPHERS = (GCM, CBC, PER_MESSAGE)
 
 # Sizes in bytes. GCM adds a 12-byte IV and a 16-byte tag; CBC has an IV block and at least one more.
 GCM_OVERHEAD = 28

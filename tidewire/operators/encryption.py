@@ -32,6 +32,12 @@ def encrypt_payloads(messages: DataFrame, cipher_key: str, cipher: str = crypto.
     return messages.withColumn("payload", crypto.seal(F.col("payload"), key, cipher))
 
 
+def check_cipher(cipher: str) -> None:
+    """Raise ``InvalidOptions`` unless this is one of ``crypto.CIPHERS``."""
+    if cipher not in crypto.CIPHERS:
+        raise InvalidOptions([Failure("cipher-mode", "unsupported_value")])
+
+
 def decrypt_payloads(
     messages: DataFrame, cipher_key: str | None, cipher: str = crypto.GCM, mode: str = "fail"
 ) -> DataFrame:
@@ -40,10 +46,9 @@ def decrypt_payloads(
     A payload that can't be read has the error ``undecryptable``. ``mode`` is one of ``handle_errors``,
     or ``quarantine``, which flags such a payload and keeps what it arrived as in ``ciphertext``.
     """
-    if cipher not in (crypto.GCM, crypto.CBC):
-        raise InvalidOptions([Failure("cipher-mode", "unsupported_value")])
+    check_cipher(cipher)
     key = F.lit(None).cast("binary") if cipher_key is None else crypto.aes_key(messages.sparkSession, cipher_key)
-    tried, outcome = _try_key(messages, key, F.lit(cipher)), _outcome(key)
+    tried, outcome = _try_key(messages, key, None if cipher == crypto.PER_MESSAGE else F.lit(cipher)), _outcome(key)
     if mode == "quarantine":
         mode, outcome["ciphertext"] = "flag", F.when(outcome["error"].isNotNull(), F.col("payload"))
     return handle_errors(tried.withColumns(outcome).drop("plaintext"), mode)

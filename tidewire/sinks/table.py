@@ -284,7 +284,8 @@ class Table:
 
 def minutes_of(rows: DataFrame, micros: Column) -> list[int]:
     """The distinct minutes since 1970 of the rows' times, in order."""
-    return sorted(minute for (minute,) in rows.select(time.floor_div(micros, time.MINUTE)).distinct().dropna().collect())
+    minutes = rows.select(time.floor_div(micros, time.MINUTE)).distinct().dropna()
+    return sorted(minute for (minute,) in minutes.collect())
 
 
 def covering(minutes: list[int]) -> list[tuple[int, int]]:

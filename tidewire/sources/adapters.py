@@ -5,18 +5,23 @@ The source owns positions, partitioning and reconnection; an adapter owns the tr
 
 from __future__ import annotations
 
+import json
+import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
-from pyarrow.fs import FileInfo, FileSystem
+from pyarrow.fs import FileSelector
 from pyspark.sql.datasource import InputPartition
 
 from tidewire.options import Subscription
+from tidewire.sources.ledger import FileLedger, Place, RowGroup, locate
 
 ENVELOPE_ARROW_SCHEMA = pa.schema(
     [
@@ -28,7 +33,19 @@ ENVELOPE_ARROW_SCHEMA = pa.schema(
     ]
 )
 
+# What a feed may know of a delivery beside its envelope. An adapter leaves out what it doesn't have.
+DELIVERY_ARROW_SCHEMA = pa.schema(
+    [
+        *ENVELOPE_ARROW_SCHEMA,
+        ("delivery_id", pa.int64()),
+        ("received_at", pa.timestamp("us", "UTC")),
+        ("cipher_mode", pa.string()),
+    ]
+)
+
 _TICKS_PER_SECOND = 10_000_000
+_FILES_PER_PAGE = 1024
+_FOOTER_THREADS = 16
 
 
 @dataclass
@@ -44,18 +61,23 @@ class FeedAdapter(ABC):
     """A feed that can be read again by timetoken range. One is built in every process that needs it.
 
     ``subscription`` holds the subscriber key and the TLS, timeout and proxy options to connect with;
-    ``options`` holds all source options, the adapter's own among them. An adapter signals a lost
-    connection with ``OSError``, which includes ``ConnectionError`` and ``TimeoutError``. That is retried
-    under the reconnection policy, and any other exception fails at once.
+    ``options`` holds all source options, the adapter's own among them, and a stream doesn't start
+    without those named in ``required_options``. An adapter signals a lost connection with ``OSError``,
+    which includes ``ConnectionError`` and ``TimeoutError``. That is retried under the reconnection
+    policy, and any other exception fails at once.
 
     By default a stream's position is the head, so a message that turns up behind it would be missed. An
-    adapter for a feed with late messages must override ``position``, ``plan`` and ``read``, and follow
-    the order of arrival, as ``ParquetLogAdapter`` does.
+    adapter for a feed with late messages must override ``position``, ``advance``, ``plan`` and ``read``,
+    and follow the order of arrival, as ``ParquetLogAdapter`` does.
     """
 
+    required_options: tuple[str, ...] = ()
+    default_slice_rows = 50_000
+
     def __init__(self, subscription: Subscription, options: Mapping[str, str]):
         self.subscription = subscription
         self.options = options
+        self.slice_rows = int(options.get("slice-rows", self.default_slice_rows))
 
     @abstractmethod
     def head(self) -> int:
@@ -63,11 +85,24 @@ class FeedAdapter(ABC):
 
     @abstractmethod
     def fetch(self, channel: str, after: int, until: int) -> Iterator[pa.RecordBatch]:
-        """The channel's messages with ``after < timetoken <= until``, as batches of envelope columns.
+        """The channel's messages with ``after < timetoken <= until``, as batches of delivery columns.
 
         The same range must always give the same rows in the same order.
         """
 
+    def channels(self) -> list[str]:
+        """The channels to fetch: the subscription's own, and every one that has been in any of its groups so far.
+
+        Spark decides which groups held a channel at the time of each message.
+        """
+        names, groups = set(self.subscription.channel_names), json.loads(self.options.get("channel-groups", "null"))
+        wanted = None if groups is None else ds.field("group_name").isin(pa.array(groups, pa.string()))
+        members = pa.schema([("group_name", pa.string()), ("channel", pa.string())])
+        for system, path in map(locate, json.loads(self.options.get("membership-paths", "[]"))):
+            for batch in ds.dataset(path, members, "parquet", system).to_batches(columns=["channel"], filter=wanted):
+                names.update(pc.unique(batch["channel"]).drop_null().to_pylist())
+        return sorted(names)
+
     def cuts(self, after: int, until: int) -> list[int]:
         """Timetokens at which to cut a range, so that several tasks can share a busy channel.
 
@@ -88,41 +123,58 @@ class FeedAdapter(ABC):
         """How far the feed has got, as JSON values. It always holds the head as ``timetoken``."""
         return {"timetoken": self.head()}
 
+    def advance(self, start: dict, end: dict, max_rows: int) -> dict:
+        """A position past ``start``, and not past ``end``, up to which about ``max_rows`` rows arrived.
+
+        By default a slice is taken to hold ``slice-rows`` rows, and a position that is more than a
+        timetoken is reached in one step.
+        """
+        if end.keys() != {"timetoken"}:
+            return end
+        bounds = self._bounds(start, end)
+        steps = max(max_rows // (self.slice_rows * max(len(self.channels()), 1)), 1)
+        return {"timetoken": bounds[steps]} if steps < len(bounds) else end
+
     def plan(self, start: dict, end: dict) -> Sequence[InputPartition]:
         """The tasks that fetch what arrived between two positions. A given start holds only its ``timetoken``."""
-        after, until = start["timetoken"], end["timetoken"]
-        if until <= after:
-            return []
-        cuts = {cut for cut in self.cuts(after, until) if after < cut < until}
-        ranges = list(pairwise([after, *sorted(cuts), until]))
-        return [FeedSlice(channel, *bounds) for channel in self.subscription.channel_names for bounds in ranges]
+        ranges = list(pairwise(self._bounds(start, end)))
+        return [FeedSlice(channel, *bounds) for channel in self.channels() for bounds in ranges]
 
     def read(self, piece: InputPartition) -> Iterator[pa.RecordBatch]:
         """The rows of one planned task, always the same and in the same order."""
         return self.fetch(piece.channel, piece.after, piece.until)
 
+    def _bounds(self, start: dict, end: dict) -> list[int]:
+        after, until = start["timetoken"], end["timetoken"]
+        return sorted({bound for bound in (after, until, *self.cuts(after, until)) if after <= bound <= until})
+
 
 @dataclass
 class LogSlice(InputPartition):
-    """Some row groups of a log, by file and number, of which only timetokens above ``after`` are wanted."""
+    """Some row groups of a log, of which only timetokens above ``after`` are wanted."""
 
-    system: FileSystem
-    row_groups: list[tuple[str, int]]
+    row_groups: list[RowGroup]
     after: int | None
 
 
 class ParquetLogAdapter(FeedAdapter):
     """Serves the growing Parquet log at the option ``log-path``, from any file system Arrow supports.
 
-    Its position says which files were read, so the late messages of a new file are delivered. Files
-    must appear whole and never change. Those written within ``settle-seconds`` of the newest are
-    remembered by name, and older ones only counted. If one turns up that is older still, the batch fails
-    until that file is given a current time. A task reads ``slice-rows`` rows, for all channels at once.
+    Its position is a place in the ``FileLedger`` at ``ledger-path``, which belongs with the stream's
+    checkpoint. Every file is therefore delivered once, with its late messages, whatever its name and
+    date and whichever others have gone. Files must appear whole and never change; one that has a known
+    name but another size is a new file. A task reads about ``slice-rows`` rows, for all channels at once.
+
+    A file that is removed between being listed and being read fails the stream, unless
+    ``skip-missing-files`` is ``true``.
     """
 
+    required_options = ("log-path", "ledger-path")
+    default_slice_rows = 1_000_000
+
     def __init__(self, subscription: Subscription, options: Mapping[str, str]):
         super().__init__(subscription, options)
-        self._footers: dict[str, list[tuple[int, int, int]]] = {}
+        self._system, self._root = locate(options["log-path"])
 
     def head(self) -> int:
         return self.position()["timetoken"]
@@ -130,69 +182,100 @@ class ParquetLogAdapter(FeedAdapter):
     def fetch(self, channel: str, after: int, until: int) -> Iterator[pa.RecordBatch]:
         timetoken = ds.field("timetoken")
         wanted = (ds.field("channel") == channel) & (timetoken > after) & (timetoken <= until)
-        return self._log().to_batches(filter=wanted)
+        return ds.dataset(self._root, DELIVERY_ARROW_SCHEMA, "parquet", self._system).to_batches(filter=wanted)
 
     def position(self) -> dict:
-        system, files = self._list()
-        window = int(self.options.get("settle-seconds", 3600)) * 10**9
-        settled_at = max((file.mtime_ns for file in files), default=0) - window
-        newest = (timetoken for file in files for _, timetoken, _ in self._row_groups(system, file.path))
-        return {
-            "timetoken": max(newest, default=0),
-            "settled_at": settled_at,
-            "settled": sum(file.mtime_ns <= settled_at for file in files),
-            "recent": [file.path for file in files if file.mtime_ns > settled_at],
-        }
+        """List the log once, and record the files that are new. Only their footers are read."""
+        files = self._list()
+        new = [key for key, known in zip(files, self._ledger.knows(list(files))) if not known]
+        with ThreadPoolExecutor(_FOOTER_THREADS) as threads:
+            for first in range(0, len(new), _FILES_PER_PAGE):
+                keys = new[first : first + _FILES_PER_PAGE]
+                footers = threads.map(self._row_groups, map(files.get, keys))
+                self._ledger.record(keys, [group for footer in footers for group in footer])
+        return self._position_at(self._ledger.end, self._ledger.head)
+
+    def advance(self, start: dict, end: dict, max_rows: int) -> dict:
+        """Take whole row groups, one at least, and count their rows on all channels."""
+        after, newest, rows, reached = self._after(start), start["timetoken"], 0, None
+        for group, place in self._ledger.between(self._place_of(start), self._place_of(end)):
+            if after is None or group.newest > after:
+                if rows and rows + group.n_rows > max_rows:
+                    return self._position_at(reached, newest)
+                rows += group.n_rows
+            newest, reached = max(newest, group.newest), place
+        return end
 
     def plan(self, start: dict, end: dict) -> Sequence[LogSlice]:
-        system, files = self._list()
-        if "settled" not in start:
-            read, after = set(), start["timetoken"]
-        else:
-            if sum(file.mtime_ns <= start["settled_at"] for file in files) > start["settled"]:
-                raise ValueError("the log got a file that is dated before those already read; give it a current time")
-            given = self.options.get("start-timetoken")
-            read, after = _files_at(start, files), given and int(given)
-        slices, rows = [], 0
-        for path in sorted(_files_at(end, files) - read):
-            for number, newest, n_rows in self._row_groups(system, path):
-                if after is None or newest > after:
-                    if not slices or rows >= int(self.options.get("slice-rows", 1_000_000)):
-                        slices.append(LogSlice(system, [], after))
-                        rows = 0
-                    slices[-1].row_groups.append((path, number))
-                    rows += n_rows
+        after, slices, rows = self._after(start), [], 0
+        for group, _ in self._ledger.between(self._place_of(start), self._place_of(end)):
+            if after is None or group.newest > after:
+                if not slices or rows >= self.slice_rows:
+                    slices.append(LogSlice([], after))
+                    rows = 0
+                slices[-1].row_groups.append(group)
+                rows += group.n_rows
         return slices
 
     def read(self, piece: LogSlice) -> Iterator[pa.RecordBatch]:
-        wanted = ds.field("channel").isin(pa.array(self.subscription.channel_names, pa.string()))
+        # A group may have any number of channels, so Spark's join picks those.
+        channel, own = ds.field("channel"), pa.array(self.subscription.channel_names, pa.string())
+        wanted = channel.is_valid() if "membership-paths" in self.options else channel.isin(own)
         if piece.after is not None:
             wanted &= ds.field("timetoken") > piece.after
-        for path, number in piece.row_groups:
-            group = ds.ParquetFileFormat().make_fragment(path, piece.system, row_groups=[number])
-            yield from group.to_batches(ENVELOPE_ARROW_SCHEMA, filter=wanted)
-
-    def _log(self) -> ds.Dataset:
-        return ds.dataset(self.options["log-path"], format="parquet", schema=ENVELOPE_ARROW_SCHEMA)
-
-    def _list(self) -> tuple[FileSystem, list[FileInfo]]:
-        log = self._log()
-        self._footers = {path: self._footers[path] for path in log.files if path in self._footers}
-        return log.filesystem, log.filesystem.get_file_info(sorted(log.files))
-
-    def _row_groups(self, system: FileSystem, path: str) -> list[tuple[int, int, int]]:
-        """The number, greatest timetoken and size of each row group. A file's footer is read only once."""
-        if path not in self._footers:
-            file, groups = ds.ParquetFileFormat().make_fragment(path, system), []
-            for group in filter(lambda group: group.num_rows, file.row_groups):
-                newest = group.statistics.get("timetoken", {}).get("max")
-                if newest is None:
-                    column = file.subset(row_group_ids=[group.id]).to_table(columns=["timetoken"])["timetoken"]
-                    newest = pc.max(column).as_py() or 0
-                groups.append((group.id, newest, group.num_rows))
-            self._footers[path] = groups
-        return self._footers[path]
-
-
-def _files_at(position: dict, files: Sequence[FileInfo]) -> set[str]:
-    return {file.path for file in files if file.mtime_ns <= position["settled_at"]} | set(position["recent"])
+        for group in piece.row_groups:
+            try:
+                fragment = self._fragment(group.file, [group.number])
+                yield from fragment.to_batches(columns_of(self.options), filter=wanted)
+            except FileNotFoundError:
+                if not is_set(self.options, "skip-missing-files"):
+                    raise
+
+    @cached_property
+    def _ledger(self) -> FileLedger:
+        return FileLedger(self.options["ledger-path"])
+
+    def _position_at(self, place: Place, timetoken: int) -> dict:
+        return {"timetoken": timetoken, "ledger": self._ledger.identity, **place._asdict()}
+
+    def _place_of(self, position: dict) -> Place:
+        if position.keys() == {"timetoken"}:
+            return Place()
+        if position.get("ledger") != self._ledger.identity or position["page"] > self._ledger.end.page:
+            raise ValueError("the saved position isn't in this ledger; restore the ledger, or start a new checkpoint")
+        return Place(position["page"], position["entry"])
+
+    def _after(self, start: dict) -> int | None:
+        given = self.options.get("start-timetoken") if "ledger" in start else start["timetoken"]
+        return None if given is None else int(given)
+
+    def _list(self) -> dict[str, str]:
+        """The name within the log of each visible file, oldest first, under a key that adds its size."""
+        root = self._system.get_file_info(self._root)
+        found = [root] if root.is_file else self._system.get_file_info(FileSelector(self._root, recursive=True))
+        files = sorted((file for file in found if file.is_file), key=lambda file: (file.mtime_ns, file.path))
+        names = ((file.path[len(self._root) :].lstrip("/"), file.size) for file in files)
+        return {f"{size} {name}": name for name, size in names if "/." not in f"/{name}" and "/_" not in f"/{name}"}
+
+    def _fragment(self, name: str, row_groups: list[int] | None = None) -> ds.ParquetFileFragment:
+        path = posixpath.join(self._root, name) if name else self._root
+        return ds.ParquetFileFormat().make_fragment(path, self._system, row_groups=row_groups)
+
+    def _row_groups(self, name: str) -> list[RowGroup]:
+        file, groups = self._fragment(name), []
+        for group in filter(lambda group: group.num_rows, file.row_groups):
+            newest = group.statistics.get("timetoken", {}).get("max")
+            if newest is None:
+                column = file.subset(row_group_ids=[group.id]).to_table(columns=["timetoken"])["timetoken"]
+                newest = pc.max(column).as_py() or 0
+            groups.append(RowGroup(name, group.id, group.num_rows, newest))
+        return groups
+
+
+def is_set(options: Mapping[str, str], flag: str) -> bool:
+    return options.get(flag, "false").lower() == "true"
+
+
+def columns_of(options: Mapping[str, str]) -> pa.Schema:
+    """The columns that a source with these options returns."""
+    return DELIVERY_ARROW_SCHEMA if is_set(options, "delivery-details") else ENVELOPE_ARROW_SCHEMA

@@ -6,6 +6,15 @@ It takes the subscription options of ``tidewire.options``, and these:
     The ``FeedAdapter`` class, as ``module:Class``. It must be importable on the executors.
 ``start-timetoken``
     Deliver the messages after this one. Without it a new stream starts at the feed's head.
+``max-batch-rows``
+    Work off a backlog in batches of about this many rows. Spark's ``availableNow`` trigger gives a Python
+    source only one batch, so to take a whole backlog use ``catch-up`` and ``streaming.runner.drain``.
+``catch-up``
+    If ``true``, deliver only what had arrived when this run started.
+``delivery-details``
+    If ``true``, add ``delivery_id``, ``received_at`` and ``cipher_mode``, which are null where a feed lacks them.
+``membership-paths`` and ``channel-groups``
+    Also fetch the channels of some groups; see ``streaming.groups.ChannelGroups``.
 
 The position is a timetoken, with whatever the adapter adds to tell what has arrived, and Spark saves it
 in the checkpoint. The adapter cuts each batch into tasks, which fetch on the executors.
@@ -14,6 +23,7 @@ in the checkpoint. The adapter cuts each batch into tasks, which fetch on the ex
 from __future__ import annotations
 
 import pkgutil
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import TypeVar
@@ -21,18 +31,26 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import CaseInsensitiveDict, DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidewire.functions.crypto import GCM
-from tidewire.operators.encryption import decrypt_payloads
-from tidewire.operators.envelope import to_envelope
+from tidewire.functions.crypto import GCM, PER_MESSAGE
+from tidewire.operators.encryption import check_cipher, decrypt_payloads
+from tidewire.operators.envelope import check_envelope
 from tidewire.options import Failure, InvalidOptions, Subscription
-from tidewire.schemas import ENVELOPE_SCHEMA
 from tidewire.session import ship_package
-from tidewire.sources.adapters import ENVELOPE_ARROW_SCHEMA, FeedAdapter
+from tidewire.sources.adapters import ENVELOPE_ARROW_SCHEMA, FeedAdapter, columns_of, is_set
 
 T = TypeVar("T")
 
+_SOURCE_OPTION_PATTERNS = {
+    "start-timetoken": "-?[0-9]+",
+    "max-batch-rows": "[1-9][0-9]*",
+    "slice-rows": "[1-9][0-9]*",
+    "catch-up": "(?i)true|false",
+    "delivery-details": "(?i)true|false",
+}
+
 
 class FeedUnavailable(ConnectionError):
     """The feed couldn't be reached within the attempts that the reconnection policy allows."""
@@ -48,15 +66,30 @@ class FeedReader(DataSourceStreamReader):
         start = self._options.get("start-timetoken")
         self._start = None if start is None else int(start)
         self._feed: FeedAdapter | None = None
+        self._initial = None if start is None else {"timetoken": self._start}
+        # The end of the latest batch, and the feed's position that batches are heading for.
+        self._reached: dict | None = None
+        self._goal: dict | None = None
 
     def initialOffset(self) -> dict:
-        return self.latestOffset() if self._start is None else {"timetoken": self._start}
+        if self._initial is None:
+            self._initial = self._goal = self._position()
+        return self._initial
 
     def latestOffset(self) -> dict:
-        position = self._call(lambda feed: feed.position())
-        return position if self._start is None else position | {"timetoken": max(position["timetoken"], self._start)}
+        """The end of the next batch. The feed is asked how far it has got only once a backlog is worked off."""
+        reached, limit = self._reached or self.initialOffset(), self._options.get("max-batch-rows")
+        if self._goal is None or (self._reached == self._goal and not is_set(self._options, "catch-up")):
+            self._goal = self._position()
+        if limit is None or reached == self._goal:
+            self._reached = self._goal
+        else:
+            self._reached = self._call(lambda feed: feed.advance(reached, self._goal, int(limit)))
+        return self._reached
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        # On a restart, Spark first asks for the empty range at the saved position.
+        self._reached = self._reached or end
         return [] if start == end else self._call(lambda feed: feed.plan(start, end))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
@@ -72,11 +105,15 @@ class FeedReader(DataSourceStreamReader):
                     if fresh.num_rows:
                         delivered += fresh.num_rows
                         waits = self._subscription.reconnection_waits()
-                        yield fresh.select(ENVELOPE_ARROW_SCHEMA.names).cast(ENVELOPE_ARROW_SCHEMA)
+                        yield _conform(fresh, columns_of(self._options))
                 return
             except OSError as error:
                 self._wait_or_give_up(waits, error)
 
+    def _position(self) -> dict:
+        position = self._call(lambda feed: feed.position())
+        return position if self._start is None else position | {"timetoken": max(position["timetoken"], self._start)}
+
     def _connect(self) -> FeedAdapter:
         """The adapter, which is kept until it loses its connection."""
         if self._feed is None:
@@ -98,6 +135,14 @@ class FeedReader(DataSourceStreamReader):
         self._sleep(wait)
 
 
+def _conform(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """The wanted columns of an adapter's batch. Only those of the envelope must be there."""
+    for field in schema:
+        if field.name not in (*batch.schema.names, *ENVELOPE_ARROW_SCHEMA.names):
+            batch = batch.append_column(field, pa.nulls(batch.num_rows, field.type))
+    return batch.select(schema.names).cast(schema)
+
+
 class ChannelFeed(DataSource):
     """The source itself. Register it with ``register``, or let ``read_feed`` do so."""
 
@@ -105,9 +150,9 @@ class ChannelFeed(DataSource):
     def name(cls) -> str:
         return "channel_feed"
 
-    def schema(self) -> str:
+    def schema(self) -> StructType:
         check_options(self.options)
-        return ENVELOPE_SCHEMA
+        return from_arrow_schema(columns_of(self.options))
 
     def streamReader(self, schema: StructType) -> FeedReader:
         return FeedReader(self.options)
@@ -115,11 +160,10 @@ class ChannelFeed(DataSource):
 
 def check_options(options: Mapping[str, str]) -> Subscription:
     """The subscription that source options describe. Raise ``InvalidOptions`` with all that is wrong."""
-    failures = []
-    if not options.get("adapter"):
-        failures.append(Failure("adapter", "missing"))
-    if not options.get("start-timetoken", "0").removeprefix("-").isdecimal():
-        failures.append(Failure("start-timetoken", "unparsable"))
+    failures = _adapter_failures(options)
+    for name, pattern in _SOURCE_OPTION_PATTERNS.items():
+        if name in options and not re.fullmatch(pattern, options[name]):
+            failures.append(Failure(name, "unparsable"))
     if options.get("cipher-key") is not None:
         # Spark may print source options, so ``read_feed`` keeps the key to itself.
         failures.append(Failure("cipher-key", "not_a_source_option"))
@@ -132,6 +176,16 @@ def check_options(options: Mapping[str, str]) -> Subscription:
     return subscription
 
 
+def _adapter_failures(options: Mapping[str, str]) -> list[Failure]:
+    if not options.get("adapter"):
+        return [Failure("adapter", "missing")]
+    try:
+        required = pkgutil.resolve_name(options["adapter"]).required_options
+    except (ImportError, AttributeError, ValueError):
+        return [Failure("adapter", "not_found")]
+    return [Failure(name, "missing") for name in required if not options.get(name)]
+
+
 def register(spark: SparkSession) -> None:
     """Make ``spark.readStream.format("channel_feed")`` available."""
     ship_package(spark)
@@ -145,11 +199,15 @@ def read_feed(
 ) -> DataFrame:
     """A stream of envelopes from a remote feed, with payloads decrypted if ``cipher-key`` is set.
 
-    ``cipher`` and ``undecryptable`` are the cipher and the mode of ``decrypt_payloads``.
+    ``cipher`` and ``undecryptable`` are the cipher and the mode of ``decrypt_payloads``. If each message
+    names its own cipher, the delivery details come too.
     """
     options = CaseInsensitiveDict(options)
     cipher_key = options.pop("cipher-key", None)
     check_options(options)
+    check_cipher(cipher)
+    if cipher == PER_MESSAGE:
+        options["delivery-details"] = "true"
     register(spark)
-    stream = to_envelope(spark.readStream.format(ChannelFeed.name()).options(**options).load())
+    stream = check_envelope(spark.readStream.format(ChannelFeed.name()).options(**options).load())
     return stream if cipher_key is None else decrypt_payloads(stream, cipher_key, cipher, undecryptable)

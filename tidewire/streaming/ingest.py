@@ -7,28 +7,38 @@ starting it again continues where it stopped. ``every`` is as in ``runner.for_ea
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from functools import lru_cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import CaseInsensitiveDict
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewire.functions.crypto import GCM
-from tidewire.operators.changes import group_periods, route_by_periods
-from tidewire.operators.encryption import decrypt_by_definition, decrypt_payloads, keys_fit_broadcast
-from tidewire.operators.envelope import to_envelope
+from tidewire.functions.crypto import GCM, PER_MESSAGE
+from tidewire.operators.encryption import check_cipher, decrypt_by_definition, decrypt_payloads, keys_fit_broadcast
+from tidewire.operators.envelope import check_envelope
 from tidewire.operators.routing import replay_range
 from tidewire.options import Subscription
-from tidewire.schemas import ENVELOPE, ENVELOPE_SCHEMA, MESSAGE_LOG_SCHEMA, TABLE_SCHEMAS
-from tidewire.session import cached, cut_lineage
+from tidewire.plans.sizing import shuffle_tasks
+from tidewire.schemas import ENVELOPE, ENVELOPE_SCHEMA, MESSAGE_LOG_SCHEMA
+from tidewire.session import cached
+from tidewire.sinks.files import Folder
 from tidewire.sinks.messages import MessageTable
 from tidewire.sinks.registry import FLOWS
 from tidewire.sinks.table import Batch, Layout, Table
 from tidewire.sources.connector import read_feed
 from tidewire.sources.logs import stream_log
-from tidewire.streaming.runner import for_each_batch
+from tidewire.streaming.groups import ChannelGroups
+from tidewire.streaming.runner import drain, for_each_batch
 
-_UNREADABLE = Layout(f"{ENVELOPE_SCHEMA}, error string, ciphertext string", fold=True)
+_UNREADABLE = Layout(
+    f"delivery_id bigint, {ENVELOPE_SCHEMA}, error string, ciphertext string, cipher_mode string",
+    fold=True,
+    optional=("delivery_id",),
+)
+
+_BATCH_ROWS_PER_TASK = 1_000_000
+_WITHOUT_PAUSE = "0 seconds"
 
 
 def land(
@@ -70,17 +80,23 @@ def subscribe(
     ``cipher`` and ``undecryptable`` are the cipher and the mode of ``decrypt_payloads``.
     """
     subscription.validate()
-    log = stream_log(spark, source, ENVELOPE_SCHEMA, file_format, files_per_batch)
-    envelopes = to_envelope(replay_range(log, subscription.channel_names, after))
+    log = stream_log(spark, source, _with_mode(ENVELOPE_SCHEMA, cipher), file_format, files_per_batch)
+    envelopes = check_envelope(replay_range(log, subscription.channel_names, after))
     if subscription.cipher_key is None:
         return envelopes
     return decrypt_payloads(envelopes, subscription.cipher_key, cipher, undecryptable)
 
 
+def _with_mode(schema: str, cipher: str) -> str:
+    check_cipher(cipher)
+    return f"{schema}, cipher_mode string" if cipher == PER_MESSAGE else schema
+
+
 class Subscriber:
     """One subscription's home: the ``messages`` it landed, the ``lineage`` of its name, and its position.
 
-    With ``undecryptable="quarantine"``, what can't be decrypted goes to ``quarantine`` with its ciphertext.
+    With ``undecryptable="quarantine"``, what can't be decrypted goes to ``quarantine`` with its ciphertext,
+    from where ``jobs.redrive.Redrive`` can recover it.
     """
 
     def __init__(self, spark: SparkSession, destination: str):
@@ -91,17 +107,24 @@ class Subscriber:
         self._checkpoint = f"{destination}/checkpoint"
 
     def follow_log(
-        self, subscription: Subscription, source: str, every: str | None = None, **reading
+        self, subscription: Subscription, source: str, every: str | None = None, cipher: str = GCM, **reading
     ) -> StreamingQuery:
         """Land the subscription's messages from a log. ``reading`` takes the options of ``subscribe``."""
-        return self._start(subscribe(self.spark, subscription, source, **reading), subscription, source, every)
+        stream = subscribe(self.spark, subscription, source, cipher=cipher, **reading)
+        return self._start(stream, subscription, source, cipher, every)
 
     def follow_feed(
         self, options: Mapping[str, str], every: str | None = None, undecryptable: str = "fail", cipher: str = GCM
     ) -> StreamingQuery:
-        """Land messages from a remote feed, given the options of the ``channel_feed`` source."""
-        stream = read_feed(self.spark, options, undecryptable, cipher)
-        return self._start(stream, Subscription.from_properties(options), options["adapter"], every)
+        """Land messages from a remote feed, given the options of the ``channel_feed`` source.
+
+        A backlog comes in batches that suit the cluster, unless ``max-batch-rows`` is set. Without
+        ``every``, this returns only when it has caught up and stopped.
+        """
+        stream = read_feed(self.spark, self._source_options(options, every), undecryptable, cipher)
+        subscription = Subscription.from_properties(options)
+        query = self._start(stream, subscription, options["adapter"], cipher, every or _WITHOUT_PAUSE)
+        return query if every else drain(query)
 
     def follow_groups(
         self,
@@ -111,55 +134,76 @@ class Subscriber:
         changes: str,
         groups: Collection[str] | None = None,
         every: str | None = None,
+        cipher: str = GCM,
     ) -> StreamingQuery:
-        """Land the deliveries of channel groups, all by default, and of the subscription's own channels.
+        """Land from a log the deliveries of some ``ChannelGroups``, and of the subscription's own channels.
 
-        A delivery gives a row for each group that held its channel when it was received, and one with
-        a null ``subscription`` if the channel is listed. ``membership`` and ``changes`` are the paths
-        of the starting table and of its growing log, which is looked at again before every batch. A
-        change must be logged before the deliveries that it applies to. With a cipher key, payloads are
-        decrypted in GCM, and the unreadable are quarantined.
+        With a cipher key, payloads are decrypted and the unreadable are quarantined.
         """
         subscription.validate()
-        listed = F.explode(F.lit(subscription.channel_names).cast("array<string>"))
-        direct = self.spark.range(1, numPartitions=1).select(listed.alias("channel"))
-        add = partial(self.messages.add, run=self.messages.next_run())
-
-        def read(table: str, *paths: str) -> DataFrame:
-            return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(*paths)
+        log = stream_log(self.spark, source, _with_mode(MESSAGE_LOG_SCHEMA, cipher)).drop("subscription")
+        return self._start_groups(log, subscription, source, ChannelGroups(membership, changes, groups), cipher, every)
 
-        @lru_cache(maxsize=1)
-        def periods_after(change_files: frozenset[str]) -> DataFrame:
-            periods = group_periods(read("channel_groups", membership), read("group_changes", changes))
-            if groups is not None:
-                periods = periods.where(F.col("subscription").isin(list(groups)))
-            return cut_lineage(periods.unionByName(direct, allowMissingColumns=True))
-
-        def deliver(rows: DataFrame, batch: Batch) -> None:
-            periods = periods_after(frozenset(read("group_changes", changes).inputFiles()))
-            routed = route_by_periods(rows, periods, F.unix_micros("received_at"))
-            if subscription.cipher_key is None:
-                add(routed, batch)
-            else:
-                opened = decrypt_payloads(routed, subscription.cipher_key, mode="quarantine")
-                split_unreadable(opened, batch, add, self.quarantine)
-
-        self._register(subscription, source, any_channel=True)
-        log = stream_log(self.spark, source, MESSAGE_LOG_SCHEMA).drop("subscription")
-        return for_each_batch(log, deliver, self._checkpoint, every, subscription.reference_name)
+    def follow_feed_groups(
+        self, options: Mapping[str, str], groups: ChannelGroups, every: str | None = None, cipher: str = GCM
+    ) -> StreamingQuery:
+        """Do as ``follow_groups`` does, but on a remote feed, which is read as in ``follow_feed``."""
+        reading = self._source_options({**options, **groups.source_options(self.spark), "cipher-key": None}, every)
+        feed, subscription = read_feed(self.spark, reading, cipher=cipher), Subscription.from_properties(options)
+        query = self._start_groups(feed, subscription, options["adapter"], groups, cipher, every or _WITHOUT_PAUSE)
+        return query if every else drain(query)
 
     def outcomes(self) -> DataFrame:
         """Every envelope received so far, with a null ``error`` if it could be read."""
         failed = self.quarantine.read().select(*ENVELOPE, "error")
         return self.messages.replay().unionByName(failed, allowMissingColumns=True)
 
-    def _start(self, stream: DataFrame, subscription: Subscription, source: str, every: str | None) -> StreamingQuery:
+    def _source_options(self, options: Mapping[str, str], every: str | None) -> Mapping[str, str]:
+        defaults = {
+            "ledger-path": Folder(self.spark, f"{self._checkpoint}/ledger").path,
+            "max-batch-rows": str(shuffle_tasks(self.spark) * _BATCH_ROWS_PER_TASK),
+            "catch-up": str(every is None),
+        }
+        return CaseInsensitiveDict({**defaults, **options})
+
+    def _start(
+        self, stream: DataFrame, subscription: Subscription, source: str, cipher: str, every: str | None
+    ) -> StreamingQuery:
         self._register(subscription, source)
         if "ciphertext" not in stream.columns:
             return land(stream, self.messages, self._checkpoint, every, subscription.reference_name)
+        return for_each_batch(stream, self._keeper(cipher), self._checkpoint, every, subscription.reference_name)
+
+    def _start_groups(
+        self,
+        stream: DataFrame,
+        subscription: Subscription,
+        source: str,
+        groups: ChannelGroups,
+        cipher: str,
+        every: str | None,
+    ) -> StreamingQuery:
+        route, keep = groups.router(self.spark, subscription.channel_names), self._keeper(cipher)
+
+        def deliver(rows: DataFrame, batch: Batch) -> None:
+            routed, key = route(rows), subscription.cipher_key
+            keep(routed if key is None else decrypt_payloads(routed, key, cipher, "quarantine"), batch)
+
+        self._register(subscription, source, any_channel=True)
+        return for_each_batch(stream, deliver, self._checkpoint, every, subscription.reference_name)
+
+    def _keeper(self, cipher: str) -> Callable[[DataFrame, Batch], None]:
+        """What lands one run's batches. It quarantines the unreadable with the mode that was tried."""
         add = partial(self.messages.add, run=self.messages.next_run())
-        handle = partial(split_unreadable, keep=add, rest=self.quarantine)
-        return for_each_batch(stream, handle, self._checkpoint, every, subscription.reference_name)
+
+        def keep(rows: DataFrame, batch: Batch) -> None:
+            if "ciphertext" not in rows.columns:
+                add(rows, batch)
+            else:
+                tried = rows if cipher == PER_MESSAGE else rows.withColumn("cipher_mode", F.lit(cipher))
+                split_unreadable(tried, batch, add, self.quarantine)
+
+        return keep
 
     def _register(self, subscription: Subscription, source: str, any_channel: bool = False) -> None:
         """Record where the name's records come from. A null channel stands for those of its groups."""
@@ -178,13 +222,16 @@ class SealedReceiver:
     """Decrypts a stream of sealed messages under their definitions' keys.
 
     Those it can read go to ``records``. The others go to ``quarantine``, as they arrived and with
-    their ``error``, and don't stop the stream.
+    their ``error``, and don't stop the stream. A record that ``jobs.redrive.Redrive`` recovered from
+    there has the ``key_id`` that opened it.
     """
 
+    _COLUMNS = ("sealed_id", "config_id", *ENVELOPE)
     _COMMON = f"sealed_id bigint, config_id bigint, {ENVELOPE_SCHEMA}"
 
     def __init__(self, spark: SparkSession, destination: str):
-        self.records = Table(spark, f"{destination}/records", Layout(self._COMMON, fold=True))
+        opened = Layout(f"{self._COMMON}, key_id bigint", fold=True, optional=("key_id",))
+        self.records = Table(spark, f"{destination}/records", opened)
         with_cause = f"{self._COMMON}, error string, ciphertext string, cipher_mode string"
         self.quarantine = Table(spark, f"{destination}/quarantine", Layout(with_cause, fold=True))
         self._checkpoint = f"{destination}/checkpoint"
@@ -196,9 +243,9 @@ class SealedReceiver:
             opened = decrypt_by_definition(rows, definitions, small)
             split_unreadable(opened, batch, self.records.append, self.quarantine)
 
-        return for_each_batch(sealed.select(*self.records.columns, "cipher_mode"), handle, self._checkpoint, every)
+        return for_each_batch(sealed.select(*self._COLUMNS, "cipher_mode"), handle, self._checkpoint, every)
 
     def outcomes(self) -> DataFrame:
         """Every message received so far, with a null ``error`` if it could be read."""
-        failed = self.quarantine.read().select(*self.records.columns, "error")
-        return self.records.read().unionByName(failed, allowMissingColumns=True)
+        failed = self.quarantine.read().select(*self._COLUMNS, "error")
+        return self.records.read().select(*self._COLUMNS).unionByName(failed, allowMissingColumns=True)

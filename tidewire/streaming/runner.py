@@ -36,6 +36,15 @@ def for_each_batch(
     return (writer.queryName(name) if name else writer).start()
 
 
+def drain(query: StreamingQuery) -> StreamingQuery:
+    """Wait until a running stream's source has nothing more to give, and stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def append_to(stream: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append each batch to a table, which is an upsert if the table merges."""
     return for_each_batch(stream, table.append, checkpoint, every)

@@ -172,7 +172,8 @@ class _ActivityRuns(StreamView):
         if self.runs.is_new() or not (minutes := minutes_of(ends, F.col("at"))):
             return self.runs.read(())
         # These ranges reach the scan, which skips the row groups of other times.
-        near = ((until.isNull() | (until >= low)) & (since.isNull() | (since <= high)) for low, high in covering(minutes))
+        ranges = covering(minutes)
+        near = ((until.isNull() | (until >= low)) & (since.isNull() | (since <= high)) for low, high in ranges)
         stored = self.runs.read(self.runs.days_where(lambda day: day >= minutes[0] * time.MINUTE // time.DAY))
         reaches = stored.where(reduce(or_, near)).withColumns(
             {"key": key, "valid_from": F.timestamp_micros(since), "valid_to": F.timestamp_micros(until + 1)}
