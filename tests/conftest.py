@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from tidewire import cli
 from tidewire.plans.sizing import MIN_HOT_ROWS
 from tidewire.session import build_session
 
@@ -39,6 +40,13 @@ def any_session(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run(spark, monkeypatch):
+    """Run a command in the tests' session, and return its exit code."""
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    return lambda *arguments: cli.main([str(argument) for argument in arguments])
+
+
 def _data_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

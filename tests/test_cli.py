@@ -2,10 +2,8 @@
 
 from pathlib import Path
 
-import pytest
 
 from tests.support import assert_matches_sql, bag
-from tidewire import cli
 from tidewire.jobs.deployment import Deployment
 from tidewire.queries.index import QUERIES, sql_of
 from tidewire.sinks.json_lines import read_export
@@ -15,12 +13,6 @@ from tidewire.streaming.fanout import SubscriptionRunner
 from tidewire.streaming.ingest import SealedReceiver
 
 
-@pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda *arguments: cli.main([str(argument) for argument in arguments])
-
-
 def test_every_query_is_listed_with_what_it_does(run, capsys):
     assert run("list") == 0
     lines = capsys.readouterr().out.splitlines()

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tests import plain_aes
 from tests.support import add_file, arrow_table, bag, crash_at_commit, instant, plan_of, stored
-from tidewire import cli
 from tidewire.operators.definitions import valid_definitions
 from tidewire.options import InvalidOptions, Subscription, split_channels
 from tidewire.queries import payloads, security, traffic
@@ -19,12 +18,6 @@ from tidewire.streaming.ingest import Subscriber
 from tidewire.streaming.typed import TypedTables
 
 
-@pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda *arguments: cli.main([str(argument) for argument in arguments])
-
-
 def test_each_definition_gets_plaintext_under_its_own_key(spark, strained, awkward_dir, tmp_path):
     definitions, expected = read_table(spark, awkward_dir, "subscription_configs"), []
     for definition in valid_definitions(definitions).where("channels IS NOT NULL").collect():

@@ -12,11 +12,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.functions.crypto import CBC, GCM
+from tidewire.functions.crypto import CIPHERS, GCM, PER_MESSAGE
 from tidewire.jobs import archives, maintenance
 from tidewire.jobs.deployment import Deployment
 from tidewire.jobs.loading import DumpLoader
+from tidewire.jobs.redrive import Redrive
 from tidewire.operators.encryption import verify_signatures
+from tidewire.operators.recovery import keys_of_changes
 from tidewire.options import OPTIONS, InvalidOptions, Subscription, split_channels
 from tidewire.queries.index import QUERIES
 from tidewire.schemas import ENVELOPE_SCHEMA, TABLE_SCHEMAS
@@ -27,9 +29,13 @@ from tidewire.sources.logs import read_dump_files, stream_log
 from tidewire.streaming import dedupe, state, traffic
 from tidewire.streaming.changes import DefinitionStore, MembershipStore
 from tidewire.streaming.fanout import SubscriptionRunner
+from tidewire.streaming.groups import ChannelGroups
 from tidewire.streaming.ingest import SealedReceiver, Subscriber
 from tidewire.streaming.typed import TypedTables
 
+# A list of nothing but a comma names no channel, whereas an empty list names the empty one.
+_NO_CHANNELS = ","
+
 _VIEWS = {
     "distinct-messages": (dedupe.DistinctMessages, "feed_messages"),
     "reading-rollup": (dedupe.ReadingRollup, "feed_messages"),
@@ -48,10 +54,14 @@ _STORES = {
     "groups": (MembershipStore, "channel_groups", "group_changes"),
 }
 
+# The commands that quarantine messages by definition, and what keeps the tables of each.
+_RECEIVERS = {"decrypt": SealedReceiver, "serve": SubscriptionRunner}
+
 _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of the names that 'list' prints"},
     "view": {"choices": _VIEWS},
     "store": {"choices": _STORES},
+    "written_by": {"choices": _RECEIVERS, "help": "the command that wrote the destination"},
     "data_dir": {"help": "the folder that holds NAME.parquet for each table"},
     "reference_name": {"help": "the name under which lineage is recorded"},
     "channels": {"help": "a comma list of channels"},
@@ -67,10 +77,10 @@ _ARGUMENTS = {
     "history": {"help": "a table of history pages"},
     "retention_days": {"type": int},
     "--today": {"type": date.fromisoformat, "help": "the UTC date to count back from (default: today)"},
-    "--file-format": {"choices": ("parquet", "json"), "default": "parquet"},
+    "--file-format": {"choices": ("parquet", "json")},
     "--cipher-key-file": {"type": Path, "help": "decrypt payloads under the key in this file"},
-    "--undecryptable": {"choices": ("fail", "drop", "quarantine"), "default": "fail"},
-    "--cipher": {"choices": (GCM, CBC), "default": GCM, "help": "the mode in which payloads were encrypted"},
+    "--undecryptable": {"choices": ("fail", "drop", "quarantine")},
+    "--cipher": {"choices": CIPHERS, "help": "the mode in which payloads were encrypted (default: %(default)s)"},
     "--decrypt": {"action": "store_true", "help": "give each definition plaintext, under its own cipher key"},
     "--groups": {"help": "a comma list of channel groups (default: all)"},
     "schemas_file": {"type": Path, "help": "a JSON object with the members of each type, such as 'text string'"},
@@ -115,14 +125,16 @@ def subscribe_groups(
     destination: str,
     groups: str | None = None,
     channels: str | None = None,
+    cipher_key_file: Path | None = None,
+    cipher: str = GCM,
     every: str | None = None,
 ) -> None:
     """Land the channels of some channel groups, and any single --channels, while the groups change."""
-    # A list of nothing but a comma names no channel, whereas an empty list names the empty one.
-    subscription = Subscription(reference_name, "," if channels is None else channels)
+    key = cipher_key_file and _secret(cipher_key_file)
+    subscription = Subscription(reference_name, _NO_CHANNELS if channels is None else channels, cipher_key=key)
     names = None if groups is None else split_channels(groups)
     subscriber = Subscriber(spark, destination)
-    subscriber.follow_groups(subscription, source, starting_rows, changes, names, every).awaitTermination()
+    subscriber.follow_groups(subscription, source, starting_rows, changes, names, every, cipher).awaitTermination()
 
 
 def pull(
@@ -134,12 +146,36 @@ def pull(
     every: str | None = None,
 ) -> None:
     """Land some channels of a remote feed."""
-    options = {
-        name: value if isinstance(value, str) else json.dumps(value)
-        for name, value in json.loads(options_file.read_text()).items()
-        if value is not None
-    }
-    Subscriber(spark, destination).follow_feed(options, every, undecryptable, cipher).awaitTermination()
+    Subscriber(spark, destination).follow_feed(_options(options_file), every, undecryptable, cipher).awaitTermination()
+
+
+def pull_groups(
+    spark: SparkSession,
+    options_file: Path,
+    starting_rows: str,
+    changes: str,
+    destination: str,
+    groups: str | None = None,
+    cipher: str = GCM,
+    every: str | None = None,
+) -> None:
+    """Land the channels of some channel groups of a remote feed, and any listed ones, while the groups change."""
+    options = {"channels": _NO_CHANNELS} | _options(options_file)
+    followed = ChannelGroups(starting_rows, changes, None if groups is None else split_channels(groups))
+    Subscriber(spark, destination).follow_feed_groups(options, followed, every, cipher).awaitTermination()
+
+
+def redrive(spark: SparkSession, destination: str, key_file: Path, cipher: str = PER_MESSAGE) -> None:
+    """Retry one subscription's quarantine under another key or mode, and print how many messages it landed."""
+    subscriber = Subscriber(spark, destination)
+    print(Redrive(subscriber.quarantine, subscriber.messages).with_key(_secret(key_file), cipher))
+
+
+def redrive_definitions(spark: SparkSession, written_by: str, destination: str, changes: str) -> None:
+    """Retry a quarantine under the keys that changes to definitions brought, and print how many messages it landed."""
+    receiver = _RECEIVERS[written_by](spark, destination)
+    keys = keys_of_changes(_read(spark, changes, "config_changes"))
+    print(Redrive(receiver.quarantine, receiver.records).with_definition_keys(keys))
 
 
 def bind(spark: SparkSession, requests: str, destination: str) -> None:
@@ -270,6 +306,9 @@ _COMMANDS = (
     subscribe,
     subscribe_groups,
     pull,
+    pull_groups,
+    redrive,
+    redrive_definitions,
     bind,
     deploy,
     serve,
@@ -293,6 +332,11 @@ def _secret(path: Path) -> str:
     return path.read_text(encoding="utf-8").rstrip("\r\n")
 
 
+def _options(path: Path) -> dict[str, str]:
+    given = json.loads(path.read_text(encoding="utf-8")).items()
+    return {name: value if isinstance(value, str) else json.dumps(value) for name, value in given if value is not None}
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
@@ -317,7 +361,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=function)
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             argument = name if parameter.default is parameter.empty else "--" + name.replace("_", "-")
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            default = {} if parameter.default is parameter.empty else {"default": parameter.default}
+            command.add_argument(argument, **_ARGUMENTS[argument] | default)
     return parser
 
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.crypto import decoded_length
 from tidewire.jobs import archives
+from tidewire.jobs.redrive import Redrive
 from tidewire.operators import encryption
+from tidewire.operators.recovery import keys_of_changes
 from tidewire.queries import sql
+from tidewire.schemas import ENVELOPE
 from tidewire.session import new_work_folder
 from tidewire.sources.logs import read_table, stream_table
 from tidewire.streaming.fanout import SubscriptionRunner
@@ -27,6 +30,21 @@ def encrypted_subscribe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return receiver.outcomes()
 
 
+def redrive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receive the sealed messages, retry the quarantined with the keys of later changes, and say where each is now."""
+    receiver = SealedReceiver(spark, new_work_folder(spark, "redrive"))
+    definitions = read_table(spark, data_dir, "subscription_configs")
+    receiver.start(stream_table(spark, data_dir, "sealed_messages"), definitions).awaitTermination()
+    keys = keys_of_changes(read_table(spark, data_dir, "config_changes"))
+    Redrive(receiver.quarantine, receiver.records).with_definition_keys(keys)
+
+    state = F.when(F.col("key_id").isNull(), "landed").otherwise("recovered")
+    landed = receiver.records.read().withColumns({"state": state, "change_id": F.col("key_id")})
+    rest = receiver.quarantine.read().withColumns({"state": F.lit("quarantined"), "payload": F.col("ciphertext")})
+    both = landed.unionByName(rest, allowMissingColumns=True)
+    return both.select("sealed_id", "config_id", *ENVELOPE, "state", "change_id")
+
+
 def run_keyed_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all valid definitions from one pass over the sealed messages, each under its own cipher key."""
     runner = SubscriptionRunner(spark, new_work_folder(spark, "keyed-subscriptions"))
