@@ -53,6 +53,7 @@ def with_clashing_columns(docs):
     names = """
         fields facts own_keys key content queue size words epoch shard slot row_number range_id earlier id variant
         repeats kept n_words score label cell row span count training item_id personal_data secrets held_out part
+        cuts form output n_units weight rank position n_features start end ids hash origin own first clue rivals
     """
     return docs.withColumns(dict.fromkeys([*names.split(), "a.b"], F.lit("extra")))
 

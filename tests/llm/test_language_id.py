@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import by_id, documents, odd_rows, prose, with_clashing_columns
 from tidewire.llm import queries
 from tidewire.llm.language_id import ContextTree, byte_grams, identify_languages, train_language_models
+from tidewire.llm.language_id import training_sample
 
 TRAINING = {"aa": ["abracadabra alakazam", "a cab", prose(30, 0, 50)], "bb": ["über öde höhen", "böse bären"]}
 
@@ -43,7 +46,39 @@ def test_code_lengths_match_a_plain_coder(spark):
         best = min(bits, key=bits.get)
         assert found[index].lang_pred == best
         assert found[index].bits_per_byte == pytest.approx(bits[best] / len(text.encode()))
-        assert found[index].score == pytest.approx(2 ** -bits[best] / sum(2**-value for value in bits.values()))
+        rival = min(8, max(bits.values()) / len(text.encode()))
+        assert found[index].score == pytest.approx(1 / (1 + 2 ** (found[index].bits_per_byte - rival)))
+
+
+def test_two_hundred_languages_keep_every_gram(spark):
+    def text_in(lang, length, seed):
+        alphabet = random.Random(lang).sample(string.ascii_letters, 14)
+        return "".join(random.Random(seed).choices(alphabet, k=length))
+
+    training = {f"l{number:03}": text_in(number, 6000, number) for number in range(200)}
+    models = train_language_models(documents(spark, [(0, text, lang) for lang, text in training.items()]))
+    assert sum(len(tree.levels[-1].grams) for tree in models.trees.values()) > 1_100_000
+    assert all(level.counts.sum() == 6000 for tree in models.trees.values() for level in tree.levels)
+    texts = [(number, text_in(number, 300, -1)) for number in range(0, 200, 20)]
+    for row in identify_languages(documents(spark, texts), models).collect():
+        assert row.lang_pred == f"l{row.doc_id:03}"
+        assert row.bits_per_byte == pytest.approx(plain_bits([training[row.lang_pred]], row.text, 4) / 300)
+
+
+def test_the_sample_is_of_whole_distinct_texts_and_bounded_for_each_language(any_session):
+    texts = {
+        "many": [str(number) for number in range(3000)],
+        "wordy": [prose(20, seed) for seed in range(50)] + ["x" * 2000],
+        "copied": ["again"] * 500 + ["", None],
+        "long": ["y" * 3000, "z" * 2500],
+    }
+    docs = documents(any_session, [(0, text, lang) for lang, own in texts.items() for text in own])
+    by_hash = [(row.lang, row.text) for row in docs.orderBy(F.xxhash64("text")).collect()]
+    expected = [row for row in by_hash if row[0] == "many"][:30] + [("copied", "again"), ("long", "z" * 2500)]
+    expected += [row for row in by_hash if row[0] == "wordy" and len(row[1]) < 2000][:3]
+    assert sorted(map(tuple, training_sample(docs, sample_rows=30, sample_bytes=4000).collect())) == sorted(expected)
+    with pytest.raises(ValueError, match="too many"):
+        training_sample(docs, sample_rows=30, sample_bytes=1000)
 
 
 def test_probabilities_after_any_context_add_up_to_one():
@@ -60,7 +95,7 @@ def test_odd_rows_and_ties(spark):
     untrained = train_language_models(docs.limit(0))
     assert {row.lang_pred for row in identify_languages(docs, untrained).collect()} == {"und"}
     twins = train_language_models(documents(spark, [(0, "same", "b"), (1, "same", "a")]))
-    assert identify_languages(documents(spark, ["some"]), twins).select("lang_pred", "score").first() == ("a", 0.5)
+    assert identify_languages(documents(spark, ["same"]), twins).select("lang_pred", "score").first() == ("a", 0.5)
     assert identify_languages(docs.limit(0), twins).count() == 0
 
 
@@ -69,6 +104,7 @@ def test_held_out_accuracy_with_full_and_with_bounded_models(spark, data_dir):
     right = F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))
     held_out = queries.predicted_languages(spark, data_dir).where("held_out").join(docs, "doc_id")
     assert held_out.agg(right).first()[0] > 0.97
-    small = train_language_models(docs.where("doc_id % 2 = 0"), max_grams=8000)
-    assert all(1800 < len(tree.levels[-1].grams) <= 2000 for tree in small.trees.values())
+    assert held_out.agg(F.count_distinct("score") / F.count("*")).first()[0] > 0.9
+    small = train_language_models(docs.where("doc_id % 2 = 0"), sample_rows=10, sample_bytes=40_000)
+    assert all(tree.levels[0].counts.sum() < 20_000 for tree in small.trees.values())
     assert identify_languages(docs.where("doc_id % 2 = 1"), small).agg(right).first()[0] > 0.95

@@ -15,11 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.llm import arrays
 from tidewire.llm.jobs import Workspace, map_batches, text_function, with_fields
+from tidewire.plans.joins import lookup_join
 
 UNDETERMINED = "und"
 
@@ -29,6 +30,9 @@ _PADDING = 0xFF
 # Code lengths are worked out once for each distinct gram of this much text.
 _PIECE_BYTES = 3 * 2**20
 
+# Less text than this says nothing about a language.
+_LEAST_SHARE_BYTES = 256
+
 _COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("n", pa.int64())])
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
 
@@ -92,36 +96,68 @@ class LanguageModels:
     trees: dict[str, ContextTree]
 
 
-def train_language_models(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModels:
-    """Count the byte grams of every row that has a ``lang`` and a text.
+def training_sample(docs: DataFrame, sample_rows: int, sample_bytes: int) -> DataFrame:
+    """The ``lang`` and ``text`` of the labelled rows that models are fitted on.
+
+    Each language has an equal share of ``sample_bytes``. Its distinct texts are taken whole, in the order of
+    their hashes, until it has ``sample_rows`` or its share is reached. Texts that are longer than the share
+    are passed over, unless it has no others: then the shortest is taken. Null and empty texts don't count.
+    """
+    workspace, size = Workspace(docs.sparkSession, "languages"), F.col("size")
+    labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("key"))
+    labelled = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
+    sizes = workspace.store(labelled.select("lang", "key", F.octet_length("text").alias("size")).distinct())
+    n_languages = sizes.select("lang").distinct().count()
+    share = sample_bytes // max(n_languages, 1)
+    if share < _LEAST_SHARE_BYTES:
+        raise ValueError(f"{n_languages} languages are too many for sample_bytes={sample_bytes}")
+
+    languages = sizes.groupBy("lang").agg(
+        F.count_if(size <= share).alias("fitting"), F.min(F.struct("size", "key"))["key"].alias("shortest")
+    )
+    # Hashes are uniform, so the first rows are among those with a low one, and no task gets a whole language.
+    expected_rank = (F.col("key") / 2.0**64 + 0.5) * F.col("fitting")
+    may_be_first = (size <= share) & (expected_rank <= 2 * sample_rows + 100)
+    so_far = Window.partitionBy("lang").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = workspace.store(
+        lookup_join(sizes, languages, ["lang"])
+        .where(F.when(F.col("fitting") > 0, may_be_first).otherwise(F.col("key") == F.col("shortest")))
+        .withColumn("taken", (F.count("*").over(so_far) <= sample_rows) & (F.sum(size).over(so_far) - size < share))
+        .where("taken")
+        .select("lang", "key")
+    )
+    workspace.discard(sizes)
+    return lookup_join(labelled, chosen, ["lang", "key"], "left_semi").select("lang", "text").distinct()
+
+
+def train_language_models(
+    docs: DataFrame, order: int = 4, sample_rows: int = 5000, sample_bytes: int = 8 * 2**20
+) -> LanguageModels:
+    """Count every byte gram of the ``training_sample`` of the rows that have a ``lang``.
 
-    The models are held in every task, so ``max_grams`` bounds their size: each language gets an equal
-    share of it, and keeps its most frequent grams.
+    The models are held in every task. Their size is bounded by the sample alone, and no count is pruned.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
-    workspace = Workspace(docs.sparkSession, "languages")
-    labelled = docs.select(F.col("lang").cast("string"), "text").where("lang is not null")
-    partial_counts = map_batches(labelled, partial(_count_grams, order=order), _COUNTS)
-    counts = workspace.store(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    n_languages = counts.select("lang").distinct().count()
-    if n_languages * 256 > max_grams:
-        raise ValueError(f"{n_languages} languages are too many for max_grams={max_grams}")
-    kept = _most_frequent(counts, max_grams // max(n_languages, 1)).toArrow()
-    workspace.discard(counts)
-    trees = {}
-    for lang in sorted(pc.unique(kept["lang"]).to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree.of(own["gram"].to_numpy(), own["n"].to_numpy(), order)
+    counts = map_batches(training_sample(docs, sample_rows, sample_bytes), partial(_count_grams, order=order), _COUNTS)
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    by_language = counts.group_by("lang", use_threads=False).aggregate([("gram", "list"), ("n", "list")])
+    trees = {
+        lang.as_py(): ContextTree.of(grams.values.to_numpy(), occurrences.values.to_numpy(), order)
+        for lang, grams, occurrences in zip(*by_language.sort_by("lang").select(["lang", "gram_list", "n_list"]))
+    }
     return LanguageModels(order, trees)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add ``lang_pred``, its posterior probability as ``score``, and the text's ``bits_per_byte`` in that language.
+    """Add ``lang_pred``, a ``score`` from 0 to 1, and the text's ``bits_per_byte`` in that language.
 
-    Only the text is read, whole and without a shuffle, so this runs on a stream too. A text that is
-    null or has no letter, and any text if no language was learned, is ``und`` with score 0. Of languages
-    that tie, the first by name wins. Repeated rows get equal results, and no rows give none.
+    The score is the odds that an average byte gives against the nearest rival, as a probability. The rival
+    is the next best language or plain bytes: it is 0.5 in a tie, and less if no language suits the text.
+
+    Only the text is read, whole however long and without a shuffle, so this runs on a stream too. A text
+    that is null or has no letter, and any text if no language was learned, is ``und`` with score 0. Of
+    languages that tie, the first by name wins. Repeated rows get equal results, and no rows give none.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(models)
@@ -153,27 +189,6 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch([pa.repeat(lang, len(grams)), grams, counts], schema=_COUNTS)
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` grams of each language, chosen from a histogram of their counts and not by a sort.
-
-    Grams of like count are parted into 256 classes by their hash, so that the limit can be filled.
-    """
-    rank = F.floor(F.log2("n")) * 256 + F.pmod(F.xxhash64("gram"), F.lit(256))
-    ranked = counts.withColumn("rank", rank)
-    histograms = ranked.groupBy("lang", "rank").count().groupBy("lang")
-    descending = F.sort_array(F.collect_list(F.struct("rank", "count")), asc=False)
-    fitting = F.aggregate(
-        descending,
-        F.struct(F.lit(0).cast("bigint").alias("grams"), F.lit(None).cast("bigint").alias("rank")),
-        lambda taken, entry: F.struct(
-            (taken["grams"] + entry["count"]).alias("grams"),
-            F.when(taken["grams"] + entry["count"] <= limit, entry["rank"]).otherwise(taken["rank"]).alias("rank"),
-        ),
-    )
-    lowest = histograms.agg(fitting["rank"].alias("lowest"))
-    return ranked.join(F.broadcast(lowest), "lang").where("rank >= lowest").select(*_COUNTS.names)
-
-
 def _predict(texts: pa.Array, models: LanguageModels) -> pa.Array:
     grams, offsets = byte_grams(texts, models.order)
     coded = pc.dictionary_encode(pa.array(grams))
@@ -184,10 +199,11 @@ def _predict(texts: pa.Array, models: LanguageModels) -> pa.Array:
         lengths[order] = tree.code_lengths(distinct[order])
         bits[row] = arrays.segment_sums(lengths.take(at), offsets)
     known = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False)) & bool(models.trees)
-    shortest = bits.min(0)
+    per_byte = np.sort(bits, axis=0) / np.maximum(np.diff(offsets), 1)
+    margin = per_byte[1:].min(0, initial=8) - per_byte[0]
     fields = [
         pa.array([*models.trees, UNDETERMINED]).take(np.where(known, bits.argmin(0), len(models.trees))),
-        pa.array(known / np.exp2(shortest - bits).sum(0)),
-        pa.array(shortest / np.maximum(np.diff(offsets), 1), mask=~known),
+        pa.array(known / (1 + np.exp2(-margin))),
+        pa.array(per_byte[0], mask=~known),
     ]
     return pa.StructArray.from_arrays(fields, fields=list(_PREDICTION))
