@@ -1,104 +1,92 @@
-"""Benchmark decontamination, by spaced-seed hashing.
+"""Benchmark decontamination, by spaced-seed hashing. ``seed_index`` describes the seeds.
 
-A mask picks some of the words from each position and ignores the others, so its hash survives changes
-to the ignored ones. The hashes of the benchmark and of the corpus are joined. A hit fixes how an item
-lies against a document, and the two texts are then compared word by word along that alignment.
+One scan hashes the corpus under every mask. Where a seed passes the benchmark's Bloom filter, the word
+hashes around it are cut out as an *excerpt*; no text is ever shuffled. The excerpts' seeds are joined with
+the benchmark's. A hit fixes how a passage lies against an excerpt, and the two are then compared word by
+word along that alignment.
 
-A Bloom filter of bounded size keeps the corpus's hashes that cannot match out of the shuffle.
+Words are compared in lower case and without punctuation. In scripts that are written without spaces,
+every character is a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.llm import arrays
-from tidewire.llm.jobs import Workspace, attach, map_batches
-from tidewire.llm.words import Words, gram_hashes
-
-# The filter has this many bits for each seed, up to 32 MB. A fuller one lets more through, and loses nothing.
-_BITS_PER_SEED = 128
-_MAX_FILTER_BITS = 2**28
-_PROBES = arrays.odd_constants(4, seed=3)
-
-_SEEDS = pa.schema([(name, pa.int64()) for name in ("key", "seed", "position")])
-_FILTER_WORDS = pa.schema([("index", pa.int64()), ("bits", pa.int64())])
-_OVERLAPS = pa.schema([(name, pa.int64()) for name in ("doc_id", "key", "item_id", "start", "end", "n_matched")])
-
-
-@dataclass(frozen=True)
-class Seeds:
-    """The masks, and what counts as an overlap.
-
-    ``tolerances`` pairs a number of words with the substitutions allowed among them. An item overlaps a
-    document if some window of its words does, of the greatest listed length that the item has. The
-    default masks hit every such window, wherever its substitutions lie. An item that is shorter than
-    all listed lengths is too short to be evidence, and is ignored.
-    """
-
-    masks: tuple[str, ...] = (
-        "111111",
-        "11001111",
-        "11010111",
-        "11101011",
-        "1110010011",
-        "11001010011",
-        "1100101000011",
-    )
-    tolerances: tuple[tuple[int, int], ...] = ((8, 1), (11, 2), (14, 3), (16, 4))
-
-
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """A row for each place where a document overlaps an item of the ``(item_id, text)`` benchmark.
-
-    Returns ``doc_id``, ``item_id``, the ``start`` and ``end`` of the overlap in the document's words, and
-    how many of those are ``n_matched``. Words are compared in lower case and without ASCII punctuation.
-    ``key`` is a hash of the document's id and text.
-
-    Null and empty texts overlap nothing, and null ids are reported as they are. Rows that repeat both id
-    and text are reported once. If either table is empty there are no overlaps.
+from tidewire.llm.jobs import Workspace, attach, let, map_batches, with_fields
+from tidewire.llm.seed_index import SeedIndex, SeedProbe, index_benchmark
+from tidewire.llm.words import Words
+from tidewire.plans.joins import lookup_join
+from tidewire.plans.sizing import fits_broadcast
+
+_EXCERPTS = pa.schema(
+    [
+        *((name, pa.int64()) for name in ("doc_id", "key", "first_word")),
+        ("quoted", pa.list_(pa.int64())),
+        ("hits", pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())]))),
+    ]
+)
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame | SeedIndex) -> DataFrame:
+    """A row for each place where a document overlaps a passage of an ``(item_id, text)`` table, or of its index.
+
+    Returns ``doc_id``, the ``start`` and ``end`` of the overlap in the document's words, and how many of
+    those are ``n_matched``. ``key`` is a hash of the document's id and text. A ``passage`` that many
+    items share is reported once, with its least ``item_id`` and its ``n_items``; joining it to the
+    index's ``members`` gives them all.
+
+    Every item with a word counts, so leave out those that are too short to be evidence. Null and empty
+    texts overlap nothing, texts of any length are read whole, and null ids are reported as they are. Rows
+    that repeat both id and text are reported once. If either table is empty there are no overlaps.
     """
+    index = benchmark if isinstance(benchmark, SeedIndex) else index_benchmark(benchmark)
     spark = docs.sparkSession
-    workspace = Workspace(spark, "overlaps")
+    workspace, probe = Workspace(spark, "overlaps"), spark.sparkContext.broadcast(index.probe)
     texts = docs.select(F.col("doc_id").cast("bigint"), _key().alias("key"), "text")
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.xxhash64("item_id", "text").alias("key"), "text")
-    items = workspace.store(items.distinct())
-    item_seeds = workspace.store(map_batches(items.drop("item_id"), partial(_seeds_of, seeds=seeds), _SEEDS))
-    known = spark.sparkContext.broadcast(_bloom_filter(item_seeds))
+    excerpts = map_batches(texts, lambda batches: _excerpts(batches, probe.value), _EXCERPTS)
+    excerpts = workspace.store(excerpts.withColumn("excerpt", F.xxhash64("key", "first_word")))
 
-    hits = map_batches(texts.drop("doc_id"), lambda batches: _seeds_of(batches, seeds, known.value), _SEEDS)
+    position, width = F.col("position"), F.col("width")
     alignments = workspace.store(
-        hits.join(item_seeds.toDF("item_key", "seed", "item_position"), "seed")
-        .select("key", "item_key", (F.col("position") - F.col("item_position")).alias("shift"))
-        .distinct()
+        lookup_join(excerpts.select("excerpt", F.inline("hits")), index.postings, ["seed"])
+        .groupBy("excerpt", "passage", (F.col("at") - position).alias("shift"))
+        .agg(F.min(position).alias("first_hit"), F.max(position).alias("last_hit"))
     )
-    # A document travels once, with the items that it hit, however many they are.
-    candidates = (
-        alignments.join(items.toDF("item_id", "item_key", "item_text"), "item_key")
-        .groupBy("key", "item_key", "item_id", "item_text")
-        .agg(F.collect_list("shift").alias("shifts"))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("item_id", "item_text", "shifts")).alias("items"))
+    # Only the windows that hold a hit go on, however long the passage is.
+    first = F.greatest(F.col("first_hit") - width + 1, F.lit(0))
+    around_hits = lookup_join(alignments, index.passages, ["passage"]).withColumns(
+        {"words": F.slice("words", first + 1, F.col("last_hit") + width - first), "shift": F.col("shift") + first}
     )
-    overlaps = workspace.store(map_batches(texts.join(candidates, "key"), partial(_verify, seeds=seeds), _OVERLAPS))
-    workspace.discard(items, item_seeds, alignments)
-    return overlaps.distinct()
+    compared = with_fields(around_hits.join(excerpts.drop("hits").distinct(), "excerpt"), _overlap())
+    columns = ("doc_id", "key", "passage", "item_id", "n_items", "start", "end", "n_matched")
+    overlaps = workspace.store(compared.where("n_matched is not null").select(*columns))
+    workspace.discard(excerpts, alignments)
+    return overlaps
+
 
+def longest_overlaps(overlaps: DataFrame) -> DataFrame:
+    """Leave out the rows of ``find_overlaps`` that lie within another of the same document and ``item_id``."""
+    outer_first = Window.partitionBy("key", "item_id").orderBy("start", *map(F.desc, ("end", "n_matched", "n_items")))
+    reached = F.max("end").over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
+    marked = overlaps.withColumn("inside", (F.col("end") <= reached).eqNullSafe(True))
+    return marked.where("not inside").drop("inside", "key", "passage")
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """Add to every row whether it is ``contaminated``, the ``item_ids`` that it overlaps, and its longest overlap."""
+
+def flag_contamination(docs: DataFrame, benchmark: DataFrame | SeedIndex) -> DataFrame:
+    """Add to every row whether it is ``contaminated``, its overlaps' ``item_ids``, and the longest's ``n_matched``."""
     found = (
-        find_overlaps(docs, benchmark, seeds)
+        find_overlaps(docs, benchmark)
         .groupBy("doc_id", "key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("n_matched").alias("n_matched"))
     )
-    return attach(docs, found, {"doc_id": F.col("doc_id"), "key": _key()}).withColumns(
+    return _with_findings(docs, found, "left").withColumns(
         {
             "contaminated": F.col("n_matched").isNotNull(),
             "item_ids": F.coalesce("item_ids", F.array().cast("array<bigint>")),
@@ -107,96 +95,64 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = See
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame | SeedIndex) -> DataFrame:
     """The rows that overlap no item, unchanged."""
-    found = find_overlaps(docs, benchmark, seeds).select("doc_id", "key")
-    return attach(docs, found, {"doc_id": F.col("doc_id"), "key": _key()}, "left_anti")
+    return _with_findings(docs, find_overlaps(docs, benchmark).select("doc_id", "key").distinct(), "left_anti")
 
 
 def _key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), "text")
 
 
-def _seeds_of(
-    batches: Iterator[pa.RecordBatch], seeds: Seeds, known: np.ndarray | None = None
-) -> Iterator[pa.RecordBatch]:
-    """The hash under every mask at every word, or only those that pass the filter."""
+def _with_findings(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    found = F.broadcast(found) if fits_broadcast(found) else found
+    return attach(docs, found, {"doc_id": F.col("doc_id"), "key": _key()}, how)
+
+
+def _excerpts(batches: Iterator[pa.RecordBatch], probe: SeedProbe) -> Iterator[pa.RecordBatch]:
+    """The words within reach of each run of hits, and the hits' places among them."""
     for piece in arrays.pieces(batches):
         words = Words.normalised(piece["text"])
-        hashes, keys, found = words.hashes(), piece["key"].to_numpy(), []
-        for mask in seeds.masks:
-            values = gram_hashes(hashes, [place for place, flag in enumerate(mask) if flag == "1"])
-            at = np.arange(len(values)) if known is None else _passing(known, values)
-            text = np.searchsorted(words.offsets, at, "right") - 1
-            fits = at + len(mask) <= words.offsets[text + 1]
-            at, text = at[fits], text[fits]
-            found.append([keys[text], values[at].view(np.int64), at - words.offsets[text]])
-        yield pa.record_batch(list(np.hstack(found)), schema=_SEEDS)
-
-
-def _bit_of(values: np.ndarray, probe: np.uint64, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of the filter that a probe looks at, and the bit in it. ``words`` is a power of two."""
-    place = ((values * probe) >> np.uint64(59 - words.bit_length())).view(np.int64)
-    return place >> 6, np.int64(1) << (place & 63)
-
-
-def _passing(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    at = np.arange(len(values))
-    for probe in _PROBES:
-        index, bit = _bit_of(values, probe, len(known))
-        passed = np.flatnonzero(known[index] & bit)
-        at, values = at[passed], values[passed]
-    return at
-
-
-def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
-    words = min(2 ** (item_seeds.count() * _BITS_PER_SEED).bit_length() + 64, _MAX_FILTER_BITS) // 64
-    words = 2 ** (words.bit_length() - 1)
-
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for probe in _PROBES:
-                bits = _bit_of(batch["seed"].to_numpy().view(np.uint64), probe, words)
-                yield pa.record_batch(list(bits), schema=_FILTER_WORDS)
-
-    filled = map_batches(item_seeds.select("seed"), set_bits, _FILTER_WORDS)
-    filled = filled.groupBy("index").agg(F.bit_or("bits").alias("bits")).toArrow()
-    known = np.zeros(words, np.int64)
-    known[filled["index"].to_numpy()] = filled["bits"].to_numpy()
-    return known
-
-
-def _verify(batches: Iterator[pa.RecordBatch], seeds: Seeds) -> Iterator[pa.RecordBatch]:
-    for piece in arrays.pieces(batches):
-        items = piece["items"].flatten()
-        owners = np.repeat(np.arange(len(piece)), piece["items"].value_lengths().to_numpy())
-        doc_words, item_words = _word_hashes(piece["text"]), _word_hashes(items.field("item_text"))
-        ids, keys, item_ids = piece["doc_id"].to_pylist(), piece["key"].to_pylist(), items.field("item_id").to_pylist()
-        found = [
-            dict(zip(_OVERLAPS.names, (ids[owner], keys[owner], item_id, *overlap)))
-            for owner, item_id, item, shifts in zip(owners, item_ids, item_words, items.field("shifts").to_pylist())
-            for shift in shifts
-            if (overlap := _overlap(doc_words[owner], item, shift, seeds))
-        ]
-        yield pa.RecordBatch.from_pylist(found, _OVERLAPS)
-
-
-def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
-    words = Words.normalised(texts)
-    return np.split(words.hashes(), words.offsets[1:-1])
-
-
-def _overlap(doc: np.ndarray, item: np.ndarray, shift: int, seeds: Seeds) -> tuple[int, int, int] | None:
-    """The start, end and matched words of the windows that agree, with the item's first word at ``shift``."""
-    width, substitutions = max((entry for entry in seeds.tolerances if entry[0] <= len(item)), default=(0, 0))
-    if not width:
-        return None
-    low, high = max(0, -shift), min(len(item), len(doc) - shift)
-    equal = np.zeros(len(item), bool)
-    equal[low:high] = item[low:high] == doc[low + shift : high + shift]
-    totals = arrays.offsets_of(equal)
-    agreeing = np.flatnonzero(totals[width:] - totals[:-width] >= width - substitutions)
-    if not len(agreeing):
-        return None
-    matched = agreeing[0] + np.flatnonzero(equal[agreeing[0] : agreeing[-1] + width])
-    return int(matched[0] + shift), int(matched[-1] + shift + 1), len(matched)
+        hashes = words.hashes()
+        at, seeds = probe.hits(hashes, words.offsets)
+        order = np.argsort(at)
+        at, seeds = at[order], seeds[order]
+        owners = np.searchsorted(words.offsets, at, "right") - 1
+        firsts, n_hits = arrays.runs(arrays.changes(owners) | (np.diff(at, prepend=0) > 2 * probe.reach))
+        owners = owners[firsts]
+        starts = np.maximum(at[firsts] - probe.reach, words.offsets[owners])
+        lengths = np.minimum(at[firsts + n_hits - 1] + probe.reach + 1, words.offsets[owners + 1]) - starts
+        quoted = hashes[arrays.ranges(starts, lengths)].view(np.int64)
+        hits = pa.StructArray.from_arrays([seeds.view(np.int64), at - np.repeat(starts, n_hits)], ["seed", "at"])
+        yield pa.record_batch(
+            [
+                piece["doc_id"].take(owners),
+                piece["key"].take(owners),
+                starts - words.offsets[owners],
+                pa.ListArray.from_arrays(arrays.offsets_of(lengths), quoted),
+                pa.ListArray.from_arrays(arrays.offsets_of(n_hits), hits),
+            ],
+            schema=_EXCERPTS,
+        )
+
+
+def _overlap() -> Column:
+    """The extent of the windows in which enough ``words`` equal those ``quoted`` from ``shift`` on, or nulls."""
+    shift, needed = F.col("shift"), F.col("needed")
+    agreeing = F.transform("words", lambda word, at: F.when(word == F.get("quoted", shift + at), shift + at))
+
+    def extent(places: Column) -> Column:
+        def opens_window(place: Column, number: Column) -> Column:
+            return F.when(F.get(places, number + needed - 1) - place < F.col("width"), number)
+
+        def of_windows(openers: Column) -> Column:
+            first, last = F.array_min(openers), F.array_max(openers) + needed - 1
+            return F.struct(
+                (F.col("first_word") + places[first]).alias("start"),
+                (F.col("first_word") + places[last] + 1).alias("end"),
+                (last - first + 1).cast("bigint").alias("n_matched"),
+            )
+
+        return let(F.transform(places, opens_window), of_windows)
+
+    return let(F.array_compact(agreeing), extent)

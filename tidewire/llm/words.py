@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,16 @@ WORD = r"[^\x20\x09-\x0D]+"
 _SHORT_WORD = 32
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
+# The code points, from the first to before the second, of scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = {
+    "Thai, Lao, Tibetan and Myanmar": (0x0E00, 0x10A0),
+    "Khmer": (0x1780, 0x1800),
+    "Han and kana": (0x2E80, 0xA000),
+    "Han for compatibility": (0xF900, 0xFB00),
+    "half-width katakana": (0xFF66, 0xFFA0),
+    "rare Han": (0x20000, 0x40000),
+}
+
 
 def words_of(text: Column) -> Column:
     """The words of a text, as an array. A null text has none."""
@@ -36,6 +48,12 @@ _NOT_SPACE = _bytes_other_than(string.whitespace)
 _NOT_SPACE_OR_PUNCTUATION = _bytes_other_than(string.whitespace + string.punctuation)
 
 
+@cache
+def _separators() -> np.ndarray:
+    """Whether each code point of the basic plane is punctuation or a space. The last one is neither."""
+    return np.array([unicodedata.category(chr(code_point))[0] in "PZ" for code_point in range(0x10000)])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as byte ranges of ``data``. Text ``i`` has words ``offsets[i]:offsets[i + 1]``."""
@@ -46,15 +64,10 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, in_word: np.ndarray = _NOT_SPACE) -> Words:
+    def of(cls, texts: pa.Array) -> Words:
         """The words as they are written."""
         data, bounds = arrays.text_bytes(texts)
-        inside = in_word.take(data)
-        continues = np.zeros(len(data) + 1, bool)
-        continues[1:-1] = inside[1:] & inside[:-1]
-        continues[bounds] = False
-        starts = np.flatnonzero(inside & ~continues[:-1])
-        return cls(data, starts, np.flatnonzero(inside & ~continues[1:]) + 1, np.searchsorted(starts, bounds))
+        return cls._from_flags(data, bounds, _NOT_SPACE.take(data), bounds)
 
     @classmethod
     def lowered(cls, texts: pa.Array) -> Words:
@@ -63,8 +76,25 @@ class Words:
 
     @classmethod
     def normalised(cls, texts: pa.Array) -> Words:
-        """The words with all letters in lower case, and parted at ASCII punctuation too."""
-        return cls.of(pc.utf8_lower(texts), _NOT_SPACE_OR_PUNCTUATION)
+        """The words in lower case and parted at punctuation too. In a script without spaces, each character is one."""
+        data, bounds = arrays.text_bytes(pc.utf8_lower(texts))
+        wide = np.flatnonzero(data >= 0x80)
+        starts = wide[data[wide] >= 0xC0]
+        code_points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+        lengths = 2 + (code_points >= 0x800).astype(np.int64) + (code_points >= 0x10000)
+        inside, parts = _NOT_SPACE_OR_PUNCTUATION.take(data), _separators().take(code_points, mode="clip")
+        inside[arrays.ranges(starts[parts], lengths[parts])] = False
+        alone = np.searchsorted(np.ravel(list(_UNSPACED_SCRIPTS.values())), code_points, "right") % 2 == 1
+        return cls._from_flags(data, bounds, inside, np.concatenate([bounds, starts[alone], (starts + lengths)[alone]]))
+
+    @classmethod
+    def _from_flags(cls, data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, breaks: np.ndarray) -> Words:
+        """The runs of bytes that are ``inside`` a word, parted at the offsets in ``breaks``."""
+        continues = np.zeros(len(data) + 1, bool)
+        continues[1:-1] = inside[1:] & inside[:-1]
+        continues[breaks] = False
+        starts = np.flatnonzero(inside & ~continues[:-1])
+        return cls(data, starts, np.flatnonzero(inside & ~continues[1:]) + 1, np.searchsorted(starts, bounds))
 
     @property
     def counts(self) -> np.ndarray:
