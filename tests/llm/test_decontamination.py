@@ -2,9 +2,13 @@ import random
 import re
 from itertools import combinations
 
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import functions as F
+
 from tests.llm.support import by_id, documents, invented_words, odd_rows, prose, with_clashing_columns
 from tidewire.llm import queries
-from tidewire.llm.decontamination import Seeds, drop_contaminated, find_overlaps, flag_contamination
+from tidewire.llm.decontamination import drop_contaminated, find_overlaps, flag_contamination, longest_overlaps
+from tidewire.llm.seed_index import Seeds, index_benchmark
 
 
 def benchmark(spark, texts):
@@ -13,13 +17,15 @@ def benchmark(spark, texts):
 
 def overlaps(doc, item):
     """Try every window of the item at every place."""
-    width, allowed = max((entry for entry in Seeds().tolerances if entry[0] <= len(item)), default=(1, -1))
-    padded = [None] * width + doc + [None] * width
-    return any(
-        sum(a != b for a, b in zip(item[start : start + width], padded[at:])) <= allowed
-        for start in range(len(item) - width + 1)
-        for at in range(len(doc) + width)
-    )
+    width, allowed = max((entry for entry in Seeds().tolerances if entry[0] <= len(item)), default=(len(item), 0))
+    padded = [""] * width + doc + [""] * width
+    places, windows = (sliding_window_view(list(map(hash, words)), width) for words in (padded, item))
+    return ((places[:, None] != windows).sum(2) <= allowed).any()
+
+
+def links(docs, index):
+    found = find_overlaps(docs, index).drop("item_id").join(index.members, "passage")
+    return set(map(tuple, found.select("doc_id", "item_id").distinct().collect()))
 
 
 def test_the_masks_hit_every_tolerated_pattern_of_substitutions():
@@ -55,6 +61,49 @@ def test_an_overlap_has_its_place_in_the_document(spark):
     assert (row.doc_id, row.item_id, row.start, row.end, row.n_matched) == (0, 0, 10, 34, 23)
 
 
+def test_short_items_match_whole_and_scripts_without_spaces_by_character(spark):
+    chinese, thai = "下列哪一位作家写了小说美丽新世界并且生于英国？", "ใครเขียนนวนิยาย"
+    items = ["Who wrote the novel Brave New World?", "Aldous Huxley", "Zyzzyva", chinese, thai]
+    expected = {
+        "Who wrote the novel Brave New World?": [0],
+        "Q: who wrote the novel “Brave New World”? A: ALDOUS\xa0HUXLEY.": [0, 1],
+        "Who wrote the play Brave New World? Julian Huxley, zyzzyvas": [],
+        "zyzzyva": [2],
+        chinese: [3],
+        f"问题abc{chinese.replace('作家', '诗人').replace('并且', '，并且')}答案": [3],
+        chinese[::-1]: [],
+        f"ถาม{thai}นี้": [4],
+    }
+    found = flag_contamination(documents(spark, list(expected)), benchmark(spark, items)).collect()
+    assert {row.text: row.item_ids for row in found} == expected
+
+
+def test_crowded_seeds_lose_no_link(spark):
+    draw, instructions = random.Random(1), [invented_words(9, 0), invented_words(7, 0) + invented_words(3, 1)]
+
+    def around(seed):
+        before, after = invented_words(draw.randrange(6), seed, 3), invented_words(8, -seed - 1, 3)
+        return before + instructions[seed % 3 == 0] + after
+
+    items, docs = [around(seed) for seed in range(10, 50)], [around(seed) for seed in range(100, 160)]
+    docs += [[word if draw.random() > 0.15 else "changed" for word in item] for item in items]
+    index = index_benchmark(benchmark(spark, map(" ".join, items)), crowd=6)
+    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if overlaps(doc, item)}
+    assert len(index.probe.crowded) > 1 and 0.1 < len(expected) / (len(docs) * len(items)) < 0.7
+    assert links(documents(spark, map(" ".join, docs)), index) == expected
+
+
+def test_a_shared_instruction_costs_documents_plus_items(strained):
+    def costs(count):
+        index = index_benchmark(benchmark(strained, (f"{prose(16, 0)} {prose(12, 1 + n)}" for n in range(count))))
+        docs = documents(strained, [f"{prose(9, 1000 + n)} {prose(16, 0)} {prose(9, 2000 + n)}" for n in range(count)])
+        found = find_overlaps(docs, index)
+        assert sorted(map(tuple, longest_overlaps(found).collect())) == [(n, 0, count, 9, 25, 16) for n in range(count)]
+        return found.count() / count, index.postings.groupBy("seed").count().agg(F.max("count")).first()[0]
+
+    assert costs(40) == costs(80)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     items = benchmark(spark, [None, "", prose(20, 1), prose(20, 1), prose(20, 2), prose(20, 4), prose(50_000, 3)])
@@ -75,3 +124,6 @@ def test_query_flags_the_documents_that_quote_an_item(spark, data_dir):
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     flagged = {row.doc_id for row in queries.benchmark_overlaps(spark, data_dir).collect() if row.contaminated}
     assert quoting and quoting <= flagged and len(flagged) < 2 * len(quoting)
+    passages = queries.overlapping_passages(spark, data_dir).collect()
+    assert {row.doc_id for row in passages} == flagged
+    assert all(11 <= row.n_matched <= row.end - row.start for row in passages)

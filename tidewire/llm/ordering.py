@@ -24,7 +24,7 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str, w
     """Number the rows from 1. Rows that tie are numbered in any order."""
     ranged, range_id = _in_ranges(rows, order)
     within = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) + 1
-    return _add_earlier_ranges(workspace.store(ranged.withColumn(name, within)), range_id, name)
+    return add_earlier_ranges(workspace.store(ranged.withColumn(name, within)), range_id, name)
 
 
 def with_running_total(
@@ -41,7 +41,7 @@ def with_running_total(
 
     ranged, range_id = _in_ranges(rows, order)
     totalled = map_batches(ranged, accumulate, to_arrow_schema(ranged.schema).append(pa.field(name, pa.int64())))
-    return _add_earlier_ranges(workspace.store(totalled), range_id, name)
+    return add_earlier_ranges(workspace.store(totalled), range_id, name)
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, str]:
@@ -50,7 +50,8 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFram
     return ranged.withColumn(range_id, F.spark_partition_id()), range_id
 
 
-def _add_earlier_ranges(rows: DataFrame, range_id: str, name: str) -> DataFrame:
+def add_earlier_ranges(rows: DataFrame, range_id: str, name: str) -> DataFrame:
+    """Turn totals that run within each stored range into totals that run through all ranges."""
     earlier = unused_name(rows, "earlier")
     # One row for each task of the sort, so the window and the broadcast are small.
     totals = rows.groupBy(range_id).agg(F.max(name).alias(name))

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.llm import personal_data, secrets
-from tidewire.llm.decontamination import flag_contamination
+from tidewire.llm.decontamination import find_overlaps, flag_contamination, longest_overlaps
+from tidewire.llm.importance import draw_by_weight, fit_importance, weigh
+from tidewire.llm.infilling import fill_in_middle, restore
 from tidewire.llm.language_id import identify_languages, train_language_models
 from tidewire.llm.language_model import score_documents
 from tidewire.llm.mixing import cycled_weights, plan_mix
@@ -20,9 +22,13 @@ from tidewire.llm.quality import judge_quality
 from tidewire.llm.sharding import assign_shards, text_key, text_size
 from tidewire.llm.spans import list_spans
 from tidewire.llm.substrings import remove_repeated_passages
+from tidewire.llm.token_files import write_token_files
+from tidewire.llm.tokenizing import Encoder
+from tidewire.session import new_work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
+TOKENIZER = "byte_bpe_50k.json"
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_ASCII = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -141,6 +147,11 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", (~F.col("contaminated")).alias("kept"), "item_ids", "n_matched")
 
 
+def overlapping_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages in which documents overlap items of the ``benchmark`` table, even with some words changed."""
+    return longest_overlaps(find_overlaps(read_table(spark, folder), read_table(spark, folder, "benchmark")))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
     return find_near_duplicates(read_table(spark, folder))
@@ -182,5 +193,52 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by how much it resembles the ``benchmark`` table, and draw 5% by those weights."""
+    docs = read_table(spark, folder).select("doc_id", "text")
+    weighed = weigh(docs, fit_importance(docs, read_table(spark, folder, "benchmark")))
+    return draw_by_weight(weighed.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as Huffman-coded token ids, and digest each one's ids as they are read back."""
+    files = write_token_files(read_table(spark, folder), Encoder.from_file(TOKENIZER), new_work_folder(spark, "ids"))
+    return files.documents(packed=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Move a random middle of nine texts in ten to the end, and digest each output and the text restored from it."""
+    output, form = F.col("output"), F.col("form")
+    return fill_in_middle(read_table(spark, folder)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        form,
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restore(output, form), 256).alias("restored_sha256"),
+    )
+
+
+MOVED_MIDDLES_SQL = """
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+            [('0x' || sha256('1:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h,
+            least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+            CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                 WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+            '<P>' || left(whole, low) AS prefix, '<S>' || substr(whole, high + 1) AS suffix,
+            '<M>' || substr(whole, low + 1, high - low) AS middle
+        FROM documents
+    )
+    SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+        if(form = 'plain', NULL, high - low) AS middle_chars,
+        sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle WHEN 'spm' THEN suffix || prefix || middle
+               ELSE whole END) AS output_sha256,
+        sha256(whole) AS restored_sha256
+    FROM drawn
+"""
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
