@@ -103,3 +103,30 @@ def test_the_texts_of_one_id_are_dealt_over_blocks_and_keep_their_links(spark, m
     assert len(found) == len(rows)
     assert {row.doc_id for row in found if row.component_id == 0} == set(range(0, count + 1, 2))
     assert max(largest) < count / 4
+
+
+def rows_sent_to_blocks(spark, monkeypatch, texts):
+    """Check the components against all pairs, and return how many rows each pass sent to its blocks."""
+    sent = []
+
+    def counting(rows, function, schema):
+        sent.extend([rows.count()] if "cell" in rows.columns else [])
+        return map_batches(rows, function, schema)
+
+    monkeypatch.setattr(near_duplicates, "map_batches", counting)
+    found = by_id(find_near_duplicates(documents(spark, texts), block_shingles=30_000))
+    assert [tuple(found[index])[1:] for index in range(len(texts))] == all_pairs_components(texts)
+    return sent
+
+
+def test_twice_the_templated_pages_send_about_twice_the_rows(spark, monkeypatch):
+    pages = [f"{prose(200, 0)} {prose(60, 1 + seed)}" for seed in range(400)]
+    (few,), (many,) = (rows_sent_to_blocks(spark, monkeypatch, pages[:count]) for count in (200, 400))
+    assert many <= 2.5 * few
+
+
+def test_templated_pages_with_copies_sections_and_stubs_are_not_compared_in_pairs(spark, monkeypatch):
+    pages = [f"{prose(200, 0)} {prose(25, 9000 + seed // 10)} {prose(45, 1 + seed)}" for seed in range(150)]
+    stubs = [f"{prose(200, 0)} {prose(20 + seed % 40, 5000 + seed)}" for seed in range(120)]
+    sent = rows_sent_to_blocks(spark, monkeypatch, pages + [f"{page} again" for page in pages] + stubs)
+    assert sum(sent[1:]) < len(pages)

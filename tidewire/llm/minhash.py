@@ -7,14 +7,18 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from tidewire.llm import arrays
 from tidewire.llm.words import Words, gram_hashes
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -40,9 +44,13 @@ class Similarity:
         at_most = accumulate(math.comb(n, count) * p**count * (1 - p) ** (n - count) for count in range(n + 1))
         return sum(probability <= self.miss_rate for probability in at_most)
 
-    def holds(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return common * ratio.denominator >= union * ratio.numerator
+    @cached_property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
+    def links(self, common: Counts, size: Counts, other_size: Counts) -> Counts:
+        """Whether two sets of these sizes are near duplicates if they have so many shingles in common."""
+        return common * self._ratio.denominator >= (size + other_size - common) * self._ratio.numerator
 
 
 @dataclass(frozen=True)
@@ -89,36 +97,39 @@ class ShingleSets:
         return arrays.mix(least.T + arrays.odd_constants(coordinates, seed=2)).view(np.int64)
 
 
-def link_block(texts: pa.Array, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
+def link_block(sets: pa.ListArray, signatures: pa.ListArray, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Return the labels after joining those of near duplicates. A joined group takes its least label.
 
     Each text is posted under its tokens, and looks for partners among the texts before it. A partner
     with enough collisions must be on one of its few shortest lists, the *prefix*, so only those are
     merged. The long lists are skipped, and merely probed for the candidates. Texts whose labels are
-    already equal aren't compared, so a group of near copies costs one comparison for each member.
+    already equal aren't compared, so a group of near copies costs one comparison for each member. Nor
+    are two that would fall short even if they had in common all that they share with any text here.
     """
-    parts = [ShingleSets.of(texts[rows], similarity.shingle_words) for rows in arrays.slices(texts)]
-    sizes = np.concatenate([part.sizes for part in parts])
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
     offsets = arrays.offsets_of(sizes)
-    shingles, n_shingles = _dense(np.concatenate([part.hashes for part in parts]))
-    tokens, n_tokens = _dense(np.concatenate([part.signatures(similarity.coordinates) for part in parts]).ravel())
-    del parts
+    shingles, n_shingles = _dense(sets.flatten())
+    tokens, n_tokens = _dense(signatures.flatten())
+    n_shared = arrays.segment_sums((np.bincount(shingles) > 1)[shingles], offsets)
+    # The smaller text of a linked pair could also be linked with one of its own size.
+    smallest = sizes[similarity.links(n_shared, sizes, sizes)].min(initial=2**32)
+    may_link = (sizes > 0) & similarity.links(n_shared, sizes, smallest)
     postings = (np.argsort(tokens, kind="stable") // similarity.coordinates).astype(np.int32)
     list_starts = arrays.offsets_of(np.bincount(tokens, minlength=n_tokens))
-    tokens = tokens.reshape(len(texts), -1)
+    tokens = tokens.reshape(len(sizes), -1)
 
     labels, posted, in_text = labels.copy(), np.zeros(n_tokens, np.int64), np.zeros(n_shingles, bool)
     prefix_length = similarity.coordinates - similarity.min_collisions + 1
     for text, own in enumerate(tokens):
         lengths = posted[own]
         posted[own] += 1
-        if not sizes[text] or np.count_nonzero(lengths) < similarity.min_collisions:
+        if not may_link[text] or np.count_nonzero(lengths) < similarity.min_collisions:
             continue
         prefix, skipped = np.split(np.argsort(lengths), [prefix_length])
         merged = np.bincount(postings[arrays.ranges(list_starts[own[prefix]], lengths[prefix])])
         others = np.flatnonzero(merged)
-        smaller, larger = np.minimum(sizes[others], sizes[text]), np.maximum(sizes[others], sizes[text])
-        others = others[similarity.holds(smaller, larger) & (labels[others] != labels[text])]
+        possible = similarity.links(np.minimum(n_shared[others], n_shared[text]), sizes[others], sizes[text])
+        others = others[possible & (labels[others] != labels[text])]
         collisions = merged[others] + (tokens[others] == own)[:, skipped].sum(1)
         others = others[np.argsort(-collisions)[: np.count_nonzero(collisions >= similarity.min_collisions)]]
 
@@ -128,7 +139,7 @@ def link_block(texts: pa.Array, labels: np.ndarray, similarity: Similarity) -> n
             tried, others = others[:at_once], others[at_once:]
             shared = in_text[shingles[arrays.ranges(offsets[tried], sizes[tried])]]
             common = arrays.segment_sums(shared, arrays.offsets_of(sizes[tried]))
-            if len(linked := tried[similarity.holds(common, sizes[tried] + sizes[text] - common)]):
+            if len(linked := tried[similarity.links(common, sizes[tried], sizes[text])]):
                 joined = np.append(labels[linked], labels[text])
                 labels[np.isin(labels, joined)] = joined.min()
                 others = others[labels[others] != labels[text]]
@@ -137,7 +148,7 @@ def link_block(texts: pa.Array, labels: np.ndarray, similarity: Similarity) -> n
     return labels
 
 
-def _dense(values: np.ndarray) -> tuple[np.ndarray, int]:
+def _dense(values: pa.Array) -> tuple[np.ndarray, int]:
     """Number the distinct values from 0, and say how many there are."""
-    coded = pc.dictionary_encode(pa.array(values))
+    coded = pc.dictionary_encode(values)
     return coded.indices.to_numpy(), len(coded.dictionary)

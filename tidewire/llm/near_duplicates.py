@@ -3,17 +3,19 @@
 1. Documents with equal shingle sets are linked at once, and only the least of them goes on.
 2. Each is posted under its signature's tokens, one for each pair of coordinate and value. Two documents
    with enough collisions share a token among the rarest few of each, their *prefixes*.
-3. The prefix lists that have the same least document form a *neighbourhood*. Its texts meet in one
-   task, which counts collisions, confirms them on the full sets, and returns one link for each document
-   that it joined to another. No pair is ever a row.
-4. A neighbourhood that is too large for a task is dealt into blocks, which overlap so that a group of
-   near copies still becomes one component. Only what lies outside the largest component is then
-   compared with the other blocks.
+3. The prefix lists that have the same smallest document, the *pivot*, form a *neighbourhood*. Its texts
+   meet in one task, which counts collisions, confirms them on the full sets, and returns one link for
+   each document that it joined to another. No pair is ever a row.
+4. A neighbourhood that is too large for a task is dealt into blocks, which overlap and all hold the
+   pivot, so that a group of near copies still becomes one component.
+5. If it still has several components, an exact bound says which of its texts could yet be linked: two
+   have no more in common than either has left from the rarest shingle that they share. Pages that share
+   only a template all fall short of it. The rest meet block by block, as stored sets and signatures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,17 +27,20 @@ from tidewire.llm import arrays
 from tidewire.llm.jobs import Workspace, attach, map_batches
 from tidewire.llm.minhash import ShingleSets, Similarity, link_block
 from tidewire.plans.graphs import connected_components
+from tidewire.plans.joins import lookup_join
 
 # A block holds about this many shingles, with a fixed number added for each document's signature and row.
 _BLOCK_SHINGLES = 2_000_000
 _DOCUMENT_SHINGLES = 500
+# The blocks of a divided neighbourhood needn't find every link, so they are this many times smaller.
+_FINER = 16
 
 # What names a text. The variant tells apart the texts of one id, and is 0 in a table whose ids are unique.
 _TEXT = ("doc_id", "variant")
 _FINGERPRINT = ("fingerprint_a", "fingerprint_b")
-_SKETCHES = pa.schema(
-    [*((name, pa.int64()) for name in (*_TEXT, "n_shingles", *_FINGERPRINT)), ("tokens", pa.list_(pa.int64()))]
-)
+_HASHES = pa.list_(pa.int64())
+_SKETCHES = pa.schema([*((name, pa.int64()) for name in (*_TEXT, "n_shingles", *_FINGERPRINT)), ("tokens", _HASHES)])
+_SETS = pa.schema([*((name, pa.int64()) for name in (*_TEXT, "label")), ("shingles", _HASHES), ("tokens", _HASHES)])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -48,7 +53,8 @@ def find_near_duplicates(
     links are followed through any number of documents.
 
     A text without words, null or not, is linked with nothing. Nor is a row with a null id, which is
-    kept. Rows that share an id are one document, which has the links of all its texts. No rows give none.
+    kept. Rows that share an id are one document, which has the links of all its texts. A text of any
+    length is shingled whole, and no rows give none.
     """
     workspace = Workspace(docs.sparkSession, "near-duplicates")
     repeated_ids = _has_repeated_ids(docs.where(F.col("doc_id").isNotNull()))
@@ -59,26 +65,33 @@ def find_near_duplicates(
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     same_for_all = (F.any_value("n_shingles").alias("size"), F.any_value("tokens").alias("tokens"))
     distinct = workspace.store(
-        sketches.where(linkable).groupBy(*_FINGERPRINT).agg(F.min(F.struct(*_TEXT)).alias("first"), *same_for_all)
+        sketches.where(linkable)
+        .groupBy(*_FINGERPRINT)
+        .agg(F.min(F.struct(*_TEXT)).alias("first"), F.count("*").alias("copies"), *same_for_all)
     )
     workspace.discard(sketches)
-    firsts = distinct.select(*_FINGERPRINT, F.col("first.doc_id").alias("first"))
-    copies = sizes.where(linkable).join(firsts, list(_FINGERPRINT)).where("doc_id != first")
+    firsts = distinct.where("copies > 1").select(*_FINGERPRINT, F.col("first.doc_id").alias("first"))
+    copies = lookup_join(sizes.where(linkable), firsts, _FINGERPRINT).where("doc_id != first")
     members = _neighbourhoods(distinct, similarity, block_shingles, workspace)
+    # A block was weighed with one row for each text, however often the table repeats that row.
+    texts = texts.distinct() if repeated_ids else texts
 
-    def links_in(cells: DataFrame) -> DataFrame:
-        # A block was weighed with one row for each text, however often the table repeats that row.
-        placed = cells.join(texts.distinct() if repeated_ids else texts, list(_TEXT))
-        placed = placed.select("cell", "label", "text").repartition("cell").sortWithinPartitions("cell")
+    def links_in(cells: DataFrame, contents: DataFrame) -> DataFrame:
+        placed = lookup_join(contents, workspace.store(cells), _TEXT).drop(*_TEXT)
+        placed = placed.repartition("cell").sortWithinPartitions("cell")
         return map_batches(placed, partial(_link_cells, similarity=similarity), _LINKS)
 
-    links = workspace.store(links_in(_own_blocks(members)).union(copies.select("doc_id", "first")))
+    links = workspace.store(links_in(_own_blocks(members), texts).union(copies.select("doc_id", "first")))
     workspace.discard(distinct)
     components = connected_components(links)
-    if not (divided := members.where("blocks > 1")).isEmpty():
-        more = workspace.store(links_in(_other_blocks(divided, components, block_shingles, workspace)))
-        if not more.isEmpty():
-            components = connected_components(more.union(components))
+    if not (unsettled := _unsettled(members.where("blocks > 1"), components, workspace)).isEmpty():
+        labelled = lookup_join(texts, unsettled, _TEXT).select(*_TEXT, "label", "text")
+        sets = workspace.store(map_batches(labelled, partial(_with_sets, similarity=similarity), _SETS))
+        cells = _other_blocks(_within_reach(sets, similarity, workspace), block_shingles, workspace)
+        if not cells.isEmpty():
+            more = workspace.store(links_in(cells, sets.drop("label")))
+            components = components if more.isEmpty() else connected_components(more.union(components))
+        workspace.discard(sets)
 
     component = F.coalesce("component", "doc_id")
     return sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -87,10 +100,15 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, unchanged. Of rows that repeat both id and text, one stays."""
+    """The rows that ``find_near_duplicates`` keeps, unchanged.
+
+    Of rows that repeat both id and text one stays, and it is always the same: a hash of the row decides.
+    """
     found = find_near_duplicates(docs, similarity)
     if _has_repeated_ids(found):
-        docs = docs.dropDuplicates(["doc_id", "text"])
+        held = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+        chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+        docs = held.groupBy("doc_id", "digest").agg(chosen).select("row.*")
     return attach(docs, found.where("not kept").select("doc_id"), {"doc_id": F.col("doc_id")}, "left_anti")
 
 
@@ -102,21 +120,40 @@ def _has_repeated_ids(rows: DataFrame) -> bool:
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for piece in arrays.pieces(batches):
         sets = ShingleSets.of(piece["text"], similarity.shingle_words)
-        offsets = np.arange(len(piece) + 1, dtype=np.int32) * similarity.coordinates
-        tokens = pa.ListArray.from_arrays(offsets, sets.signatures(similarity.coordinates).ravel())
         names = (piece[name] for name in _TEXT)
-        yield pa.record_batch([*names, sets.sizes, *sets.fingerprints(), tokens], schema=_SKETCHES)
+        yield pa.record_batch([*names, sets.sizes, *sets.fingerprints(), _tokens(sets, similarity)], schema=_SKETCHES)
+
+
+def _with_sets(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The rows with ``shingles`` and ``tokens`` in place of their text."""
+    for piece in arrays.pieces(batches):
+        sets = ShingleSets.of(piece["text"], similarity.shingle_words)
+        shingles = pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
+        rows = piece.drop_columns("text").append_column("shingles", shingles)
+        yield rows.append_column("tokens", _tokens(sets, similarity))
+
+
+def _tokens(sets: ShingleSets, similarity: Similarity) -> pa.ListArray:
+    offsets = np.arange(len(sets.offsets)) * similarity.coordinates
+    return pa.ListArray.from_arrays(offsets, sets.signatures(similarity.coordinates).ravel())
+
+
+def _name() -> Column:
+    return F.col("doc_id").bitwiseXOR(F.col("variant"))
+
+
+def _weight() -> Column:
+    return (F.col("size") + _DOCUMENT_SHINGLES).alias("weight")
 
 
 def _neighbourhoods(
     distinct: DataFrame, similarity: Similarity, block_shingles: int, workspace: Workspace
 ) -> DataFrame:
-    """``(pivot, doc_id, variant, weight, blocks)`` for the members of each neighbourhood, which its least text names.
+    """``(pivot, doc_id, variant, weight, blocks)`` for the members of each neighbourhood, which its pivot names.
 
     Aggregates are stored before they are joined back, so that Spark can split a hot token's partition.
     """
-    weight = (F.col("size") + _DOCUMENT_SHINGLES).alias("weight")
-    postings = distinct.select("first.*", weight, F.explode("tokens").alias("token"))
+    postings = distinct.select("first.*", _weight(), F.explode("tokens").alias("token"))
     shared = workspace.store(postings.groupBy("token").count().where("count > 1"))
     # A token that no other document has is the rarest of all: it takes up a place in the prefix, and finds nothing.
     places_left = F.size("rarest") - (similarity.min_collisions - 1)
@@ -127,10 +164,12 @@ def _neighbourhoods(
         .where(places_left > 0)
         .select(*_TEXT, "weight", F.explode(F.slice(F.col("rarest.token"), 1, places_left)).alias("token"))
     )
-    pivot = F.min(F.col("doc_id").bitwiseXOR(F.col("variant"))).alias("pivot")
+    pivot = F.min(F.struct("weight", _name().alias("name")))["name"].alias("pivot")
     pivots = workspace.store(prefixes.groupBy("token").agg(pivot, F.count("*").alias("count")).where("count > 1"))
     members = workspace.store(prefixes.join(pivots, "token").select("pivot", *_TEXT, "weight").distinct())
-    blocks = workspace.store(members.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks")))
+    load = F.sum("weight") / block_shingles
+    blocks = F.when(load > 1, F.ceil(load * _FINER)).otherwise(1).alias("blocks")
+    blocks = workspace.store(members.groupBy("pivot").agg(blocks))
     workspace.discard(shared, prefixes, pivots)
     return members.join(blocks, "pivot")
 
@@ -140,23 +179,74 @@ def _block_of(blocks: str, deal: Column | int = 0) -> Column:
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
-    """A cell for each block. A divided neighbourhood is dealt twice, in different ways, so that its blocks overlap."""
+    """A cell for each block.
+
+    A divided neighbourhood is dealt twice, in different ways, and its pivot joins every block of the first deal.
+    """
     deal = F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int")))
-    cell = F.xxhash64("pivot", "deal", _block_of("blocks", F.col("deal")))
-    return members.withColumn("deal", deal).select(cell.alias("cell"), *_TEXT, F.col("doc_id").alias("label"))
+    everywhere = (_name() == F.col("pivot")) & (F.col("deal") == 0)
+    dealt_to = F.array(_block_of("blocks", F.col("deal")))
+    own = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(dealt_to)
+    dealt = members.withColumn("deal", deal).withColumn("block", F.explode(own))
+    return dealt.select(F.xxhash64("pivot", "deal", "block").alias("cell"), *_TEXT, F.col("doc_id").alias("label"))
 
 
-def _other_blocks(divided: DataFrame, components: DataFrame, block_shingles: int, workspace: Workspace) -> DataFrame:
+def _unsettled(divided: DataFrame, components: DataFrame, workspace: Workspace) -> DataFrame:
+    """The texts of the divided neighbourhoods that have several components, each with its own as ``label``."""
+    labelled = workspace.store(
+        divided.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "pivot", *_TEXT, F.coalesce("component", "doc_id").alias("label")
+        )
+    )
+    if labelled.isEmpty():
+        return labelled.drop("pivot")
+    mixed = labelled.groupBy("pivot").agg(_has_several_labels()).where("several").select("pivot")
+    return workspace.store(lookup_join(labelled, mixed, ["pivot"], "left_semi").drop("pivot").distinct())
+
+
+def _has_several_labels() -> Column:
+    return (F.min("label") < F.max("label")).alias("several")
+
+
+def _within_reach(sets: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """New neighbourhoods, as ``(pivot, doc_id, variant, weight, label)``, that hold every link between two labels.
+
+    The shingles that several labels have are put in one order, rarest first. From the first that two texts
+    share, neither has fewer ``left`` than they have in common. So the smaller of a linked pair has enough
+    left there for a text of its own size, and both have enough for the smallest text of which that is true.
+    """
+    size, left = F.col("size"), F.col("left")
+    postings = sets.select(
+        *_TEXT, "label", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("count"), _has_several_labels())
+    shared = workspace.store(shared.where("several").drop("several"))
+    prefixes = workspace.store(
+        lookup_join(postings, shared, ["shingle"])
+        .groupBy(*_TEXT, "label", size)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False).alias("commonest"))
+        .select(*_TEXT, "label", size, F.posexplode("commonest.shingle").alias("left", "shingle"))
+        .withColumn("left", left.cast("bigint") + 1)
+        .where(similarity.links(left, size, left))
+    )
+    smallest = F.min(F.struct(size, _name().alias("name"))).alias("smallest")
+    pivots = workspace.store(prefixes.where(similarity.links(left, size, size)).groupBy("shingle").agg(smallest))
+    members = workspace.store(
+        lookup_join(prefixes, pivots, ["shingle"])
+        .where(similarity.links(left, size, F.col("smallest.size")))
+        .select(F.col("smallest.name").alias("pivot"), *_TEXT, _weight(), "label")
+        .distinct()
+    )
+    workspace.discard(shared, prefixes, pivots)
+    return members
+
+
+def _other_blocks(labelled: DataFrame, block_shingles: int, workspace: Workspace) -> DataFrame:
     """Cells in which every two members of a neighbourhood meet, unless both are in its largest component.
 
     The members outside that component get the first block numbers. A cell is two blocks, of which at
     least one is of those. Its work grows with their number times the neighbourhood's size.
     """
-    labelled = workspace.store(
-        divided.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "pivot", *_TEXT, "weight", F.coalesce("component", "doc_id").alias("label")
-        )
-    )
     weight, heaviest = F.col("weight"), F.max(F.struct("weight", "label"))
     layout = workspace.store(
         labelled.groupBy("pivot", "label")
@@ -185,19 +275,19 @@ def _other_blocks(divided: DataFrame, components: DataFrame, block_shingles: int
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Join the texts of each cell. Small cells are taken together, which can only find more true links."""
+    """Join the texts or sets of each cell. Small cells are taken together, which can only find more true links."""
 
     def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held)
+        rows = pa.Table.from_batches(_with_sets(held, similarity) if "text" in held[0].schema.names else held)
         before = rows["label"].to_numpy()
-        after = link_block(rows["text"].combine_chunks(), before, similarity)
+        after = link_block(rows["shingles"].combine_chunks(), rows["tokens"].combine_chunks(), before, similarity)
         return pa.record_batch([before[before != after], after[before != after]], schema=_LINKS)
 
     held, size = [], 0
     for cell in arrays.groups(batches, "cell"):
         for part in cell:
             held.append(part)
-            size += part["text"].nbytes
+            size += part.nbytes
         if size >= arrays.PIECE_BYTES:
             yield links(held)
             held, size = [], 0
