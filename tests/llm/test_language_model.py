@@ -1,13 +1,15 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, odd_rows, with_clashing_columns, words
 from tidewire.llm import queries
+from tidewire.llm.exchange import MAX_FAN, Butterfly
 from tidewire.llm.language_model import score_documents
 
 
@@ -24,7 +26,7 @@ def chain_text(seed, length=40):
 
 
 def plain_scores(training, texts):
-    """Deleted interpolation of trigrams with dictionaries, and with estimates rounded alike for the weights."""
+    """Deleted interpolation of trigrams with dictionaries. The weights are fitted on every exact estimate."""
 
     def count(text):
         padded = ["<s>", "<s>", *tokens(text)]
@@ -46,18 +48,16 @@ def plain_scores(training, texts):
                     estimates.append((totals[gram] - deleted[gram]) / context)
             yield kind, estimates
 
-    held_out = Counter(
-        (kind, (uniform, *(p and 2.0 ** round(math.log2(p)) for p in estimates[1:])))
-        for text in training
-        for kind, estimates in events(text, count(text))
-    )
-    weights = {}
-    for _ in range(100):
-        credit = {kind: [1.0] * len(estimates) for kind, estimates in held_out}
-        for (kind, estimates), times in held_out.items():
-            shares = [w * p for w, p in zip(weights.get(kind, [1] * 4), estimates)]
-            credit[kind] = [c + times * share / sum(shares) for c, share in zip(credit[kind], shares)]
-        weights = {kind: [c / sum(row) for c in row] for kind, row in credit.items()}
+    held_out, weights = defaultdict(list), {}
+    for text in training:
+        for kind, estimates in events(text, count(text)):
+            held_out[kind].append(estimates)
+    for kind, estimates in held_out.items():
+        estimates, weights[kind] = np.array(estimates), 1.0
+        for _ in range(100):
+            shares = estimates * weights[kind]
+            credit = 1 + (shares / shares.sum(1, keepdims=True)).sum(0)
+            weights[kind] = credit / credit.sum()
     return [
         sum(
             math.log10(sum(w * p for w, p in zip(weights.get(kind, [1 / len(estimates)] * 4), estimates)))
@@ -71,11 +71,35 @@ def test_matches_a_plain_model_over_many_chunks(spark):
     texts = [chain_text(seed) for seed in range(120)] + ["W1 w2", "", "unknown words", None]
     found = by_id(score_documents(documents(spark, texts), F.col("doc_id") % 4 != 2, chunk_tokens=500))
     expected = plain_scores([text for index, text in enumerate(texts) if index % 4 != 2], texts)
-    assert [found[index].score for index in range(len(texts))] == pytest.approx(expected)
+    assert [found[index].score for index in range(len(texts))] == pytest.approx(expected, rel=1e-3)
     held_out = [row for row in found.values() if row.held_out]
     assert sum(row.score for row in held_out) > 0.7 * sum(row.base_score for row in held_out)
 
 
+def test_an_exchange_in_three_levels_gives_the_same_scores(spark):
+    docs = documents(spark, [chain_text(seed) for seed in range(120)])
+    scored = (score_documents(docs, order=2, chunk_tokens=250, max_fan=fan) for fan in (99, 3))
+    direct, relayed = (sorted(rows.collect()) for rows in scored)
+    assert np.ravel(relayed) == pytest.approx(np.ravel(direct), rel=1e-12)
+
+
+def test_parcels_and_their_senders_stay_few_with_seventeen_million_buckets():
+    network = Butterfly.of(17_000_000)
+    keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64))
+    assert network.levels == 3 and len(network.ask(7, keys, np.ones(len(keys), np.int64))) == network.fan <= MAX_FAN
+    small = Butterfly.of(4000, max_fan=16)
+    questions = (small.ask(chunk << 33, keys[:1], np.ones(1, np.int64)) for chunk in range(4000))
+    senders = Counter(question["node"][0].as_py() for question in questions)
+    assert max(senders.values()) < 40
+
+
+def test_query_is_close_to_a_model_fitted_on_exact_estimates(spark, data_dir):
+    texts = {row.doc_id: row.text for row in queries.read_table(spark, data_dir).collect()}
+    found = by_id(queries.language_model_scores(spark, data_dir))
+    expected = plain_scores([text for doc_id, text in texts.items() if not found[doc_id].held_out], texts.values())
+    assert [found[doc_id].score for doc_id in texts] == pytest.approx(expected, rel=1e-3)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     rows = score_documents(docs, F.col("doc_id") > 3, order=2).collect()

@@ -5,13 +5,12 @@ The weights depend on the longest context that was seen and on how often, and ar
 expectation-maximisation: each training document in turn is deleted from the counts and predicted.
 
 The counts are never pruned or gathered in one place. Documents are stored as *chunks* of token numbers.
-Each chunk sends its distinct n-grams, with its own counts, to the buckets that own their hashes, and
-gets the corpus's counts back in the same order. However frequent an n-gram is, a chunk sends it once.
+Each chunk sends its distinct n-grams, with its own counts, through the network of ``exchange``, and gets
+the corpus's counts back in the same order. However frequent an n-gram is, a chunk sends it once.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -26,17 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewire.llm import arrays
+from tidewire.llm.exchange import MAX_FAN, QUESTIONS, Butterfly, totals_of
 from tidewire.llm.jobs import Workspace, freeing_shuffles, map_batches
 from tidewire.llm.words import Words
 from tidewire.plans.sizing import shuffle_tasks
 
-# About this many tokens make a chunk, and at most about as many n-grams a bucket.
+# About this many tokens make a chunk, and a node of the exchange gets at most about as many n-grams.
 _CHUNK_TOKENS = 1_000_000
 
 _START, _END, _CHAIN = arrays.odd_constants(3, seed=4)
 
-# Held-out tokens are counted by their weight class and by their estimates, rounded to powers of two.
-# That grid bounds what is fetched to fit the weights.
+# To fit the weights, the held-out tokens of a weight class whose estimates lie near the same powers of two are
+# taken together, at the mean of their estimates. That grid bounds what is fetched.
 _LEVEL_BITS = 6
 _LEVELS = 2**_LEVEL_BITS
 _MAX_ORDER = 4
@@ -45,12 +45,9 @@ _CHUNKS = pa.schema(
     [
         ("doc_ids", pa.list_(pa.int64())),
         *((name, pa.binary()) for name in ("lengths", "training", "vocabulary", "tokens")),
-        *((name, pa.int64()) for name in ("n_tokens", "train_tokens", "train_docs")),
+        *((name, pa.int64()) for name in ("train_tokens", "train_docs")),
     ]
 )
-_QUESTIONS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
-_ANSWERS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("counts", pa.binary()), ("distinct", pa.int64())])
-_CELLS = pa.schema([("cell", pa.int64()), ("tokens", pa.int64())])
 _SCORES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -72,7 +69,11 @@ class _Corpus(NamedTuple):
 
 
 def score_documents(
-    docs: DataFrame, training: Column | None = None, order: int = 3, chunk_tokens: int = _CHUNK_TOKENS
+    docs: DataFrame,
+    training: Column | None = None,
+    order: int = 3,
+    chunk_tokens: int = _CHUNK_TOKENS,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, by default all, and score every row.
 
@@ -80,9 +81,10 @@ def score_documents(
     ``n_tokens``, how many are ``n_known`` from training, the number of ``train_tokens``, the model's
     log10 probability as ``score``, that of an add-one unigram model as ``base_score``, and ``perplexity``.
 
-    A null or empty text is one end token. A row whose ``training`` is null is held out. Repeated rows
-    count as often as they occur, and ids, null or not, are only passed through. Without training rows
-    every score is 0, and no rows give none.
+    A null or empty text is one end token, and a very long one makes its chunk longer. A row whose
+    ``training`` is null is held out. Repeated rows count as often as they occur, and ids, null or not, are
+    only passed through. Without training rows every score is 0, and no rows give none. ``chunk_tokens``
+    and ``max_fan`` shape the work, and not the result.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 1 to {_MAX_ORDER}")
@@ -95,27 +97,26 @@ def score_documents(
             "chunk", F.monotonically_increasing_id()
         )
     )
-    totals = chunks.agg(F.sum("n_tokens"), F.sum("train_tokens"), F.sum("train_docs")).first()
-    n_tokens, train_tokens, train_docs = (total or 0 for total in totals)
-    buckets = max(math.ceil(n_tokens / chunk_tokens), 2 * shuffle_tasks(spark))
+    totals = chunks.agg(F.count("*"), F.sum("train_tokens"), F.sum("train_docs")).first()
+    n_chunks, train_tokens, train_docs = (total or 0 for total in totals)
+    network = Butterfly.of(max(n_chunks, min(2 * shuffle_tasks(spark), max_fan)), max_fan)
 
     # One order at a time, so that only one order's questions are on disk.
-    by_order = []
-    for length in range(1, order + 1):
-        questions = map_batches(chunks, partial(_ask, length=length, buckets=buckets), _QUESTIONS)
-        answers = questions.groupBy("bucket").applyInArrow(_answer, from_arrow_schema(_ANSWERS))
-        by_order.append(workspace.store(answers.withColumn("length", F.lit(length))))
+    by_order = [
+        network.answer(map_batches(chunks, partial(_ask, length=length, network=network), QUESTIONS), workspace)
+        for length in range(1, order + 1)
+    ]
     corpus = _Corpus(train_tokens, train_docs, by_order[0].agg(F.sum("distinct")).first()[0] or 0, order)
-    answers = reduce(DataFrame.union, by_order)
+    answers = reduce(DataFrame.union, (own.withColumn("length", F.lit(n)) for n, own in enumerate(by_order, 1)))
 
     def for_each_chunk(function: Callable[[_Chunk, pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
-        paired = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        paired = chunks.groupBy("chunk").cogroup(answers.groupBy("sender"))
         return paired.applyInArrow(lambda chunk, counts: function(_Chunk.of(chunk), counts), from_arrow_schema(schema))
 
     with freeing_shuffles(spark):
-        cells = for_each_chunk(partial(_deleted_cells, corpus=corpus), _CELLS)
-        cells = cells.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
-    weights = _fit_weights(cells["cell"].to_numpy(), cells["tokens"].to_numpy(), corpus)
+        cells = for_each_chunk(partial(_deleted_cells, corpus=corpus), _cell_schema(order))
+        cells = cells.groupBy("cell").sum(*cells.columns[1:]).toArrow().sort_by("cell")
+    weights = _fit_weights(cells[0].to_numpy(), np.stack([column.to_numpy() for column in cells.columns[1:]]), corpus)
     scores = workspace.store(for_each_chunk(partial(_score, corpus=corpus, weights=weights), _SCORES))
     workspace.discard(chunks, *by_order)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -158,13 +159,12 @@ class _Chunk:
 
         With ``deleted``, the counts are those of the corpus without the token's own document.
         """
-        answers = answers.sort_by("bucket")
         document = np.repeat(np.arange(len(self.lengths), dtype=np.uint64), self.lengths)
         contexts = corpus.tokens - np.repeat(self.lengths * deleted, self.lengths)
         classes, estimates = np.zeros(len(self.tokens), np.int64), np.zeros((corpus.order, len(self.tokens)))
         for length, grams in enumerate(islice(self.grams(), corpus.order), 1):
-            packed = answers.filter(pc.equal(answers["length"], length))["counts"].to_pylist()
-            counts = np.concatenate([arrays.unpack(part) for part in packed])[np.unique(grams, return_inverse=True)[1]]
+            totals = totals_of(answers.filter(pc.equal(answers["length"], length)))
+            counts = totals[np.unique(grams, return_inverse=True)[1]]
             if deleted:
                 _, inverse, own = np.unique(grams + document, return_inverse=True, return_counts=True)
                 counts -= own[inverse]
@@ -183,7 +183,7 @@ def _encode(batches: Iterator[pa.RecordBatch], chunk_tokens: int) -> Iterator[pa
         coded = pc.dictionary_encode(pa.array(np.concatenate(tokens)))
         numbers = coded.indices.to_numpy().astype(np.int64)
         packed = (lengths, training.astype(np.int64), coded.dictionary.to_numpy(), numbers)
-        totals = (lengths.sum(), lengths[training].sum(), training.sum())
+        totals = (lengths[training].sum(), training.sum())
         row = [pa.concat_arrays(ids).to_pylist(), *map(arrays.pack, packed), *totals]
         return pa.record_batch([[value] for value in row], schema=_CHUNKS)
 
@@ -200,42 +200,38 @@ def _encode(batches: Iterator[pa.RecordBatch], chunk_tokens: int) -> Iterator[pa
         yield chunk(held)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send each bucket the chunk's distinct n-grams in its range of hashes, with their training counts."""
+def _ask(batches: Iterator[pa.RecordBatch], length: int, network: Butterfly) -> Iterator[pa.RecordBatch]:
+    """Send each chunk's distinct n-grams, with their counts in its training documents."""
     for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
         chunk = _Chunk.of(row)
         grams, inverse = np.unique(next(islice(chunk.grams(), length - 1, None)), return_inverse=True)
         counts = np.bincount(inverse[np.repeat(chunk.training, chunk.lengths)], minlength=len(grams))
-        bucket = (grams // np.uint64(2**64 // buckets + 1)).astype(np.int64)
-        starts, sizes = arrays.runs(arrays.changes(bucket))
-        packed = ([arrays.pack(part) for part in np.split(values, starts[1:])] for values in (grams, counts))
-        yield pa.record_batch([bucket[starts], pa.repeat(row["chunk"][0], len(sizes)), *packed], schema=_QUESTIONS)
+        yield network.ask(row["chunk"][0].as_py(), grams, counts)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Add up a bucket's counts for the chunks that asked. The first answer also has its number of trained n-grams."""
-    grams, counts = ([arrays.unpack(part) for part in questions[name].to_pylist()] for name in ("grams", "counts"))
-    inverse = np.unique(np.concatenate(grams), return_inverse=True)[1]
-    totals = np.bincount(inverse, np.concatenate(counts)).astype(np.int64)
-    parts = np.split(totals[inverse], np.cumsum([len(part) for part in grams])[:-1])
-    distinct = [np.count_nonzero(totals)] + [0] * (len(parts) - 1)
-    return pa.table([questions["chunk"], questions["bucket"], list(map(arrays.pack, parts)), distinct], schema=_ANSWERS)
+def _cell_schema(order: int) -> pa.Schema:
+    return pa.schema([("cell", pa.int64()), *((f"share_{length}", pa.float64()) for length in range(order + 1))])
 
 
 def _deleted_cells(chunk: _Chunk, answers: pa.Table, corpus: _Corpus) -> pa.Table:
-    """Count the training tokens in each cell of the grid. Level 0 stands for an estimate of 0."""
+    """For each cell of the grid, add up its training tokens' estimates. Level 0 stands for an estimate of 0.
+
+    Only the ratios of a token's estimates matter, so each token gives them as shares of 1.
+    """
     cells, estimates = chunk.estimates(answers, corpus, deleted=True)
+    training = np.repeat(chunk.training, chunk.lengths)
+    cells, estimates = cells[training], [estimate[training] for estimate in estimates]
     for estimate in estimates:
-        seen, levels = estimate > 0, np.zeros(len(cells), np.int64)
-        levels[seen] = np.clip(1 - np.rint(np.log2(estimate[seen])), 1, _LEVELS - 1)
-        cells = cells << _LEVEL_BITS | levels
-    return pa.table(list(np.unique(cells[np.repeat(chunk.training, chunk.lengths)], return_counts=True)), schema=_CELLS)
+        cells = cells << _LEVEL_BITS | np.minimum(2 - np.frexp(estimate)[1], _LEVELS - 1) * (estimate > 0)
+    estimates.insert(0, 1 / (corpus.vocabulary + 1))
+    coded, scale = pc.dictionary_encode(pa.array(cells)), 1 / sum(estimates)
+    sums = (np.bincount(coded.indices, estimate * scale) for estimate in estimates)
+    return pa.table([coded.dictionary, *sums], schema=_cell_schema(corpus.order))
 
 
-def _fit_weights(cells: np.ndarray, tokens: np.ndarray, corpus: _Corpus, rounds: int = 100) -> np.ndarray:
+def _fit_weights(cells: np.ndarray, estimates: np.ndarray, corpus: _Corpus, rounds: int = 100) -> np.ndarray:
     """For each class, the weights of the uniform distribution and of each order whose context was seen."""
-    levels = np.stack([cells >> (_LEVEL_BITS * place) & (_LEVELS - 1) for place in reversed(range(corpus.order))])
-    estimates = np.vstack([np.full(len(cells), 1 / (corpus.vocabulary + 1)), (levels > 0) * 2.0 ** (1 - levels)])
+    tokens = estimates.sum(0)
     classes, n_classes = cells >> (_LEVEL_BITS * corpus.order), (corpus.order + 1) * _LEVELS
     # Each usable component starts with one token to its credit, which keeps its weight above 0.
     usable = np.arange(corpus.order + 1)[:, None] <= np.arange(n_classes) // _LEVELS
