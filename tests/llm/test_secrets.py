@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import json
 import random
 import re
 import textwrap
+from functools import reduce
 
 from pyspark.sql import functions as F
 
@@ -74,6 +76,58 @@ def test_only_candidates_that_parse_are_reported(spark):
     assert [row.redacted for _, row in sorted(by_id(found).items())] == expected
 
 
+def decorated(armour):
+    """The ways in which armour is found in code, configuration, diffs, logs and pages."""
+    lines = armour.split("\n")
+    templates = ["# {}", "//{}", " * {}", "+{}", "> > {}", '    "{}\\n" +', "'{}',"]
+    templates += ['out.append("{}");', "echo {} >> key"]
+    forms = ["\n".join(map(template.format, lines)) for template in templates]
+    forms += ["\n".join(f"12:00:{second:02} INFO worker{second} {line}" for second, line in enumerate(lines))]
+    forms += [separator.join(lines) for separator in ("\r\n", " ", "<br/>", "&#10;")]
+    return forms + [json.dumps(armour).replace("/", "\\/").replace("+", "\\u002B"), json.dumps(json.dumps(armour))]
+
+
+def with_headers(cipher, iv_bytes, content):
+    headers = f"-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{noise(iv_bytes).hex().upper()}\n\n"
+    return pem("RSA PRIVATE KEY", content).replace("-----\n", headers, 1)
+
+
+def spans_in(spark, texts):
+    return [list(map(tuple, row.secrets)) for _, row in sorted(by_id(find_secrets(documents(spark, texts))).items())]
+
+
+def test_armour_is_read_through_its_decoration(spark):
+    pgp = b"\4" + noise(4) + b"\1\x08\0\x80" + noise(900)
+    keys = {
+        pem("RSA PRIVATE KEY", RSA): "rsa_key",
+        pem("PRIVATE KEY", PKCS8): "pkcs8_key",
+        pem("OPENSSH PRIVATE KEY", OPENSSH): "openssh_key",
+        pem("PGP PRIVATE KEY BLOCK", b"\x95" + len(pgp).to_bytes(2) + pgp): "pgp_key",
+        with_headers("AES-128-CBC", 16, noise(624)): "encrypted_key",
+        with_headers("DES-EDE3-CBC", 8, noise(584)): "encrypted_key",
+    }
+    others = [
+        pem("PUBLIC KEY", der(0x30, ALGORITHM, der(3, noise(270)))),
+        pem("CERTIFICATE", der(0x30, der(0x30, der(2, noise(9)), ALGORITHM), ALGORITHM, der(3, noise(257)))),
+        pem("PGP PUBLIC KEY BLOCK", b"\x99" + len(pgp).to_bytes(2) + pgp),
+        pem("RSA PRIVATE KEY", noise(600)),
+        with_headers("AES-128-CBC", 16, noise(620)),
+        with_headers("AES-128-CBC", 8, noise(624)),
+    ]
+    texts = {text: kind for armour, kind in keys.items() for text in decorated(armour)}
+    harmless = [text for armour in others for text in decorated(armour)]
+    expected = [[(kind, text.index("-----"), text.rindex("-----") + 5)] for text, kind in texts.items()]
+    assert spans_in(spark, [*texts, *harmless]) == expected + [[]] * len(harmless)
+
+
+def test_a_key_is_found_under_any_number_of_layers_and_without_its_end(spark):
+    armour = pem("RSA PRIVATE KEY", RSA)
+    wrapped = [reduce(lambda text, _: b64(text.encode()), range(layers), armour) for layers in (3, 4, 12)]
+    wrapped += [b64(b"\xff" * 40 + b64(armour.encode().hex().encode()).encode()), armour.rpartition("\n")[0]]
+    assert spans_in(spark, wrapped) == [[("rsa_key", 0, len(text))] for text in wrapped]
+    assert spans_in(spark, [f"{b64(noise(90))}\n{b64(RSA)}"]) == [[("rsa_key", 121, 121 + len(b64(RSA)))]]
+
+
 def test_base_spans_match_the_plain_patterns(spark, data_dir, tmp_path):
     patterns = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
@@ -101,6 +155,7 @@ def test_base_spans_match_the_plain_patterns(spark, data_dir, tmp_path):
 
 def test_odd_rows_and_hostile_texts(spark):
     hostile = ["ey" * 200_000, "-----BEGIN KEY-----" * 20_000, "token" + " " * 200_000, token(b"[" * 50_000, 32)]
+    hostile += ["\\" * 200_000, "-----BEGIN KEY-----" + "zz " * 90_000, ("Z" * 70 + " " * 900) * 300]
     docs = with_clashing_columns(documents(spark, odd_rows() + [(20 + n, text) for n, text in enumerate(hostile)]))
     assert [row.secrets for row in find_secrets(docs).collect()] == [[]] * (len(odd_rows()) + len(hostile))
     assert find_secrets(docs.limit(0)).count() == 0

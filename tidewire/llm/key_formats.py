@@ -10,6 +10,13 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The block sizes in bytes of the ciphers that a DEK-Info header may name.
+_BLOCK_BYTES = {"AES": 16, "ARIA": 16, "BF": 8, "CAMELLIA": 16, "DES": 8, "IDEA": 8, "RC2": 8, "SEED": 16}
+_SHORTEST_KEY_BYTES = 48
+
+# From RFC 4880 and RFC 6637: the algorithms whose keys begin with a large number, and with a curve's identifier.
+_PGP_NUMBER_ALGORITHMS, _PGP_CURVE_ALGORITHMS = (1, 2, 3, 16, 17), (18, 19, 22)
+
 _Element = tuple[int, bytes]
 
 
@@ -18,12 +25,22 @@ def private_key_kind(content: bytes) -> str | None:
     try:
         if content.startswith(_OPENSSH_MAGIC):
             return _openssh_kind(content)
+        if content[0] & 0x80:
+            return _pgp_kind(content)
         tag, body, _ = _element(content, 0)
         return _der_kind(_elements(body)) if tag == _SEQUENCE else None
     except (ValueError, IndexError):
         return None
 
 
+def is_encrypted_key(content: bytes, cipher: str, hex_iv: str) -> bool:
+    """Whether bytes fit the ``DEK-Info`` header above them: an IV of one block, and whole blocks in CBC mode."""
+    block = _BLOCK_BYTES.get(cipher.upper().partition("-")[0])
+    if block is None or len(hex_iv) != 2 * block or len(content) < _SHORTEST_KEY_BYTES:
+        return False
+    return len(content) % block == 0 or not cipher.upper().endswith("CBC")
+
+
 def _element(content: bytes, at: int) -> tuple[int, bytes, int]:
     """The tag and body of the DER element at a place, and where it ends."""
     tag, length, at = content[at], content[at + 1], at + 2
@@ -79,3 +96,21 @@ def _openssh_kind(content: bytes) -> str | None:
     # An unencrypted private part starts with the same check number twice.
     intact = len(private) >= 32 and (cipher != b"none" or private[:4] == private[4:8])
     return "openssh_key" if count == 1 and intact else None
+
+
+def _pgp_kind(content: bytes) -> str | None:
+    """Read the header of a secret-key packet, in the old format or the new, and the start of a key of version 4."""
+    if content[0] in (0x94, 0x95):
+        at = 2 + content[0] % 2
+        length = int.from_bytes(content[1:at])
+    elif content[0] == 0xC5 and content[1] < 224:
+        at, length = (2, content[1]) if content[1] < 192 else (3, (content[1] - 192) * 256 + content[2] + 192)
+    else:
+        return None
+    key = content[at : at + length]
+    if len(key) < length or key[0] != 4:
+        return None
+    bits = int.from_bytes(key[6:8])
+    has_number = key[5] in _PGP_NUMBER_ALGORITHMS and 512 <= bits < 8 * length and key[8] >> (bits - 1) % 8 == 1
+    has_curve = key[5] in _PGP_CURVE_ALGORITHMS and 5 <= key[6] <= 10 and key[7] in (0x2A, 0x2B)
+    return "pgp_key" if has_number or has_curve else None

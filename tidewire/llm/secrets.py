@@ -1,8 +1,8 @@
 """Secret scanning, with structural confirmation.
 
 Three base patterns are always reported. Any other Base64 or hex string is only a candidate: it is
-decoded, and reported if its bytes parse as a private key, a signed token or a login. Certificates,
-public keys, images and random identifiers therefore pass.
+decoded, through any number of layers, and reported if its bytes parse as a private key, a signed token
+or a login. Certificates, public keys, images and random identifiers therefore pass.
 """
 
 from __future__ import annotations
@@ -10,14 +10,16 @@ from __future__ import annotations
 import base64
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.armour import FILLER, find_armour, unescape
 from tidewire.llm.jobs import text_function
-from tidewire.llm.key_formats import private_key_kind
+from tidewire.llm.key_formats import is_encrypted_key, private_key_kind
 from tidewire.llm.spans import rows_matching, sort_spans
 
 # Each base kind's pattern, the group whose length counts, and the least length.
@@ -31,19 +33,20 @@ _BASE = {
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
 BASE_KINDS = tuple(_BASE)
-KINDS = (*BASE_KINDS, "rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_key", "openssh_key", "jwt", "basic_login")
+_KEY_KINDS = ("rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_key", "openssh_key", "pgp_key")
+KINDS = (*BASE_KINDS, *_KEY_KINDS, "jwt", "basic_login")
 
 # Every text with a finding matches this.
-_HINT = r"(?i:password|passwd|secret|token|api_?key|basic )|AKIA|-----BEGIN|[A-Za-z0-9+/_-]{32}|e[wy][\w-]{13,}\."
+_HINT = r"(?i:password|passwd|secret|token|api_?key|basic )|AKIA|-----BEGIN|[\w+/\\-]{32}|e[wy][\w-]{13,}\."
 
-_ARMOURED = re.compile(
-    r"-----BEGIN [A-Z0-9 ]{1,40}-----((?:[A-Za-z0-9+/=\s]|\\[rn])++)(?:-----END [A-Z0-9 ]{1,40}-----)?", re.A
-)
-_BASE64 = re.compile(r"[\w+/-]{60,}+(?:(?:\r?\n|\\n)[\w+/-]{60,}+)*+(?:(?:\r?\n|\\n)[\w+/-]++)?={0,2}", re.A)
+_DIGIT, _BREAK = rf"[\w+/{FILLER}-]", r"[ \r]*+\n[ \t]*+"
+_BASE64_LINE = re.compile(rf"{_DIGIT}{{60,}}+={{0,2}}", re.A)
+_BASE64_LINES = re.compile(rf"(?<!{_DIGIT})(?:{_DIGIT}{{60,}}+{_BREAK}(?={_DIGIT}))++{_DIGIT}++={{0,2}}", re.A)
+_PADDED_BASE64 = re.compile(r"(?:[^=]{4})*+(?:[^=]{2}==|[^=]{3}=)?")
 _HEX = re.compile(r"[0-9a-fA-F]{64,}")
 _SIGNED_TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{13,}+)\.([\w-]*+)\.([\w-]{32,}+)", re.A)
 _BASIC_LOGIN = re.compile(r"\bBasic ([A-Za-z0-9+/]{8,}={0,2})", re.A | re.I)
-_NOT_BASE64 = re.compile(r"\\[rn]|[\s=]")
+_NOT_BASE64 = re.compile(rf"[\s={FILLER}]")
 
 # The signature algorithms of RFC 7518 and RFC 8037, with the bytes that a signature may have.
 _SIGNATURE_BYTES = {
@@ -55,12 +58,22 @@ _SIGNATURE_BYTES = {
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
+class _Candidate(NamedTuple):
+    """A span that is known to be a secret of some ``kind``, or else the bytes that it may stand for."""
+
+    start: int
+    end: int
+    kind: str | None = None
+    contents: Iterable[bytes] = ()
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``, the spans of ``KINDS`` in each text, by start. ``spans.redact`` removes them.
 
     Base matches are leftmost and don't overlap within their kind; an ``assign`` span includes the name
-    that is assigned to. Null and empty texts have no spans. Every row is scanned by itself and whole,
-    without a shuffle, so repeated rows get equal results, and this runs on a stream too.
+    that is assigned to. Null and empty texts have no spans. Every row is scanned by itself, whole however
+    long and without a shuffle, so repeated rows get equal results, no rows give none, and this runs on a
+    stream too.
     """
     scan = text_function(docs.sparkSession, _scan, _SPANS)
     return docs.withColumn("secrets", sort_spans(scan(F.col("text")), KINDS))
@@ -73,29 +86,44 @@ def _scan(texts: pa.Array) -> pa.Array:
         for kind, (pattern, group, least) in _BASE.items():
             found[row] += [(kind, *match.span()) for match in pattern.finditer(text) if len(match[group]) >= least]
         reported_to = 0
-        for kind, start, end in sorted(_confirmed(text), key=lambda span: (span[1], -span[2])):
-            if end > reported_to:
-                found[row].append((kind, start, end))
-                reported_to = end
+        for candidate in sorted(_candidates(text), key=lambda span: (span.start, -span.end)):
+            if candidate.end > reported_to and (kind := _confirm(candidate)):
+                found[row].append((kind, candidate.start, candidate.end))
+                reported_to = candidate.end
     return pa.array(found, _SPANS)
 
 
-def _confirmed(text: str, depth: int = 2) -> Iterator[tuple[str, int, int]]:
-    """The candidates that parse. Decoded text is searched in turn, as configuration files wrap keys twice."""
+def _candidates(text: str) -> Iterator[_Candidate]:
+    text = unescape(text)
     for match in _SIGNED_TOKEN.finditer(text):
         if _is_signed_token(_from_base64(match[1]), _from_base64(match[3])):
-            yield "jwt", *match.span()
+            yield _Candidate(*match.span(), "jwt")
     for match in _BASIC_LOGIN.finditer(text):
         if re.fullmatch(rb"[\w.@+-]{2,}:[!-~]{3,}", _from_base64(match[1])):
-            yield "basic_login", *match.span(1)
-    for pattern, decode in ((_ARMOURED, _from_base64), (_BASE64, _from_base64), (_HEX, _from_hex)):
+            yield _Candidate(*match.span(1), "basic_login")
+    for start, end, readings, encryption in find_armour(text):
+        whole = (_from_base64(reading) for reading in readings if _PADDED_BASE64.fullmatch(reading))
+        is_sealed = encryption and any(is_encrypted_key(content, *encryption) for content in whole)
+        yield _Candidate(start, end, "encrypted_key" if is_sealed else None, map(_from_base64, sorted(readings)))
+    for pattern, decode in ((_BASE64_LINES, _from_base64), (_BASE64_LINE, _from_base64), (_HEX, _from_hex)):
         for match in pattern.finditer(text):
-            content = decode(match[pattern.groups])
-            kind = private_key_kind(content)
-            if not kind and depth and content[:32].isascii():
-                kind = next((inner[0] for inner in _confirmed(content.decode("latin-1"), depth - 1)), None)
-            if kind:
-                yield kind, *match.span()
+            yield _Candidate(*match.span(), contents=[decode(match[0])])
+
+
+def _confirm(candidate: _Candidate) -> str | None:
+    """The kind of secret in a candidate. What it decodes to is searched in turn, and each layer is shorter."""
+    waiting, seen = [candidate], set()
+    while waiting:
+        candidate = waiting.pop()
+        if candidate.kind:
+            return candidate.kind
+        for content in candidate.contents:
+            if content not in seen:
+                seen.add(content)
+                if kind := private_key_kind(content):
+                    return kind
+                waiting += _candidates(content.decode("latin-1"))
+    return None
 
 
 def _from_base64(encoded: str) -> bytes:
