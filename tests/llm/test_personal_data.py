@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, documents, odd_rows, prose, with_clashing_columns
 from tidewire.llm import queries
-from tidewire.llm.personal_data import find_personal_data
+from tidewire.llm.gazetteers import built_in_entries
+from tidewire.llm.personal_data import find_personal_data, train_span_model
 from tidewire.llm.spans import redact
 from tidewire.llm.weak_labels import estimate_reliabilities, fit_classifier
 
@@ -51,26 +52,86 @@ def test_base_spans_match_the_plain_patterns(spark, data_dir, tmp_path):
             assert all(kind == "card" and luhn(texts[doc_id][int(start) : int(end)]) for kind, start, end in added)
 
 
+PERSONAL = {
+    "Please call (212) 555-0142 today": "Please call <phone> today",
+    "write to jane.roe [at] gmail [dot] com soon": "write to <email> soon",
+    "his SSN is 219-09-9999.": "his SSN is <national_id>.",
+    "we met Dr. Maria Schmidt there": "we met Dr. <name> there",
+    "Contact Kenji Watanabe about it": "Contact <name> about it",
+    "thanks, Łukasz O'Brien": "thanks, <name>",
+    "she lives at 42 Wallaby Garden Road now": "she lives at <address> now",
+    "he was born on 1984-03-12 at sea": "he was born on <birth_date> at sea",
+    "😀 a@example.org, 10.0.0.1": "😀 <email>, <ip>",
+}
+HARMLESS = [
+    "your order 212-555-0142 has left",
+    "released on 2021-03-12 at 10:30:15",
+    "the years (1984) 2001",
+    "the General Public License applies",
+    "Blue Whales are large, 4111111111111112 of them",
+    "look at this dot there",
+]
+
+
+def redactions(docs, model=None):
+    found = find_personal_data(docs, model).select("text", redact(F.col("text"), F.col("personal_data")))
+    return {text: redacted for text, redacted in found.collect() if text != redacted}
+
+
+def planted_sentence(draw, listed_share):
+    """A sentence, and the kind and text of its personal data if it has any. Most sentences give no labeler a cue."""
+
+    def word(listed=""):
+        invented = "".join(draw.choice("bdgkmnprstvz") + draw.choice("aeiou") for _ in range(draw.randint(2, 4)))
+        return draw.choice(listed.split()) if listed and draw.random() < listed_share else invented.title()
+
+    name = f"{word('Anna Carlos Emma Hans Laura Paul')} {word('Becker Davis Lopez Moreau Smith')}"
+    body = f"{word()} {word('Bank College Company Foundation Institute')}"
+    number = draw.choice(["{}-{}-{}", "{} {} {}"]).format(*(draw.randrange(2 * n, 7 * n) for n in (100, 100, 1000)))
+    kind, value, frames = draw.choice(
+        [
+            ("name", name, ["we met {} yesterday", "according to {}, who agreed", "as {} said", "to Dr. {} too"]),
+            (None, body, ["shares of {} fell", "a branch of {} opened", "made in the {} factory"]),
+            ("phone", number, ["call {} today", "ring me on {} tonight", "or dial {} for help"]),
+            (None, number, ["order number {} was shipped", "invoice number {} was paid", "part number {} was shipped"]),
+        ]
+    )
+    return draw.choice(frames).format(value), kind and (kind, value)
+
+
 def test_votes_add_spans_and_leave_lookalikes(spark):
-    personal = {
-        "Please call (212) 555-0142 today": "Please call <phone> today",
-        "write to jane.roe [at] gmail [dot] com soon": "write to <email> soon",
-        "his SSN is 219-09-9999.": "his SSN is <national_id>.",
-        "we met Dr. Maria Schmidt there": "we met Dr. <name> there",
-        "she lives at 42 Wallaby Garden Road now": "she lives at <address> now",
-        "he was born on 1984-03-12 at sea": "he was born on <birth_date> at sea",
-        "😀 a@example.org, 10.0.0.1": "😀 <email>, <ip>",
+    docs = documents(spark, [*PERSONAL, *HARMLESS] * 5 + [prose(50, seed) for seed in range(20)])
+    assert redactions(docs) == PERSONAL
+
+
+def test_a_corpus_teaches_names_that_no_labeler_knows(spark, large_data_dir):
+    draw, corpus = random.Random(0), queries.read_table(spark, large_data_dir).select("doc_id", "text")
+    sentences = documents(spark, [planted_sentence(draw, 0.35)[0] for _ in range(2000)])
+    planted = corpus.join(sentences.select("doc_id", F.col("text").alias("sentence")), "doc_id", "left")
+    model = train_span_model(planted.withColumn("text", F.concat_ws(" ", "sentence", "text")))
+    assert redactions(documents(spark, [*PERSONAL, *HARMLESS]), model) == PERSONAL
+
+    texts, truths = zip(*(planted_sentence(draw, 0) for _ in range(1000)))
+    found = {
+        (row.doc_id, (span.kind, row.text[span.start : span.end]))
+        for row in find_personal_data(documents(spark, texts), model).collect()
+        for span in row.personal_data
     }
-    harmless = [
-        "your order 212-555-0142 has left",
-        "released on 2021-03-12 at 10:30:15",
-        "the General Public License applies",
-        "Blue Whales are large, 4111111111111112 of them",
-        "look at this dot there",
-    ]
-    docs = documents(spark, [*personal, *harmless] * 5 + [prose(50, seed) for seed in range(20)])
-    redacted = find_personal_data(docs).select("text", redact(F.col("text"), F.col("personal_data")).alias("redacted"))
-    assert {row.text: row.redacted for row in redacted.collect() if row.text != row.redacted} == personal
+    expected = {(doc_id, truth) for doc_id, truth in enumerate(truths) if truth}
+    names, true_names = ({span for span in spans if span[1][0] == "name"} for spans in (found, expected))
+    assert len(names & true_names) > 0.95 * max(len(names), len(true_names))
+    # Part numbers get just the votes that uncued phone numbers get, so nothing can tell the two apart.
+    assert len(found & expected) > max(0.85 * len(found), 0.9 * len(expected))
+    assert all(texts[doc_id].startswith("part number") for doc_id, _ in found - expected)
+
+
+def test_a_gazetteer_table_adds_its_votes(spark):
+    rows = [("name", "Zuri *", 1), ("name", "zuri *", 1), ("name", "* Bakery", -1), ("name", None, 1), (None, "x", 1)]
+    entries = built_in_entries(spark).union(spark.createDataFrame(rows, "kind string, entry string, vote int"))
+    docs = documents(spark, ["with Zuri Okafor today", "at Zuri Bakery today"])
+    assert redactions(docs) == {}
+    model = train_span_model(docs, entries, sample_spans=1)
+    assert redactions(docs, model) == {"with Zuri Okafor today": "with <name> today"}
 
 
 def test_reliabilities_are_recovered_without_labels():
@@ -80,10 +141,11 @@ def test_reliabilities_are_recovered_without_labels():
     votes = np.where((draw.random((len(truth), 3)) < accuracies) == truth[:, None], 1, -1)
     votes *= draw.random(votes.shape) < 0.7
     patterns, inverse, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
-    reliabilities, likely = estimate_reliabilities(patterns, np.zeros(len(patterns), bool), counts)
+    reliabilities, likely = estimate_reliabilities(patterns, counts)
     assert np.allclose(reliabilities[:, 1, 2] / 0.7, accuracies, atol=0.06)
-    features = np.column_stack([np.ones(len(patterns)), patterns > 0, patterns < 0])
-    predicted = (features @ fit_classifier(features, likely, counts) > 0)[inverse]
+    features = patterns + [1, 4, 7]
+    weights = fit_classifier(features.ravel(), np.arange(0, features.size + 1, 3), likely, counts)[1]
+    predicted = (weights[features].sum(1) > 0)[inverse]
     assert (predicted == truth).mean() > ((votes.sum(1) > 0) == truth).mean()
 
 

@@ -2,12 +2,16 @@
 
 Loose patterns propose spans. Three labelers vote on each: a strict pattern, a gazetteer, and the words
 before it. Expectation-maximisation estimates from the votes on the whole corpus how reliable each
-labeler is for each kind, and the resulting probabilities train the classifier that decides. Matches of
-the four base patterns are always reported, and anchor the estimates.
+labeler is for each kind. The resulting probabilities train a classifier on the spans' own shapes,
+characters and surroundings. A span's odds are the classifier's, times the likelihood ratio of each vote
+that was cast, so a name that no labeler knows is found where names tend to stand.
+
+Matches of the four base patterns are always reported, and take no part in the learning.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,26 +22,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.jobs import text_function
+from tidewire.llm import arrays
+from tidewire.llm.gazetteers import Gazetteer, built_in_entries
+from tidewire.llm.jobs import Workspace, text_function
 from tidewire.llm.personal_data_rules import AGAINST_ANY, RULES
+from tidewire.llm.span_features import N_FEATURES, N_GENERAL, span_features
 from tidewire.llm.spans import rows_matching, sort_spans
-from tidewire.llm.weak_labels import estimate_reliabilities, fit_classifier
+from tidewire.llm.weak_labels import EXPECTED_TRUE_SHARE, estimate_reliabilities, fit_classifier
 
 KINDS = tuple(RULES)
-LABELERS = ("regex", "gazetteer", "context")
+
+# How often each labeler is believed to vote against, abstain and vote for, on a false and on a true span.
+_EXPECTED_VOTES = {
+    "regex": [[0.35, 0.57, 0.08], [0.02, 0.28, 0.70]],
+    "gazetteer": [[0.30, 0.65, 0.05], [0.01, 0.49, 0.50]],
+    "context": [[0.20, 0.78, 0.02], [0.005, 0.545, 0.45]],
+}
+LABELERS = tuple(_EXPECTED_VOTES)
+_LEAST_TRUST = 0.75
+
+_BIAS = math.log(EXPECTED_TRUE_SHARE / (1 - EXPECTED_TRUE_SHARE))
+# A span that no labeler votes on is taken to be no likelier than any, and counts only this much as an example.
+_SILENT_WEIGHT = 0.1
 
 _CONTEXT_CHARACTERS = 40
-_CANDIDATES = pa.list_(
-    pa.struct(
-        [
-            ("kind", pa.string()),
-            ("start", pa.int32()),
-            ("end", pa.int32()),
-            ("base", pa.bool_()),
-            ("value", pa.string()),
-            ("before", pa.string()),
-        ]
-    )
+_CANDIDATE = pa.struct(
+    [
+        ("kind", pa.string()),
+        ("start", pa.int32()),
+        ("end", pa.int32()),
+        ("base", pa.bool_()),
+        ("value", pa.string()),
+        ("before", pa.string()),
+        ("listed", pa.int32()),
+        ("features", pa.list_(pa.int32())),
+        ("evidence", pa.float64()),
+    ]
 )
 
 
@@ -67,112 +87,156 @@ BASE_KINDS = tuple(_BASE)
 
 @dataclass(frozen=True)
 class SpanModel:
-    """By kind: each labeler's probabilities of voting against, abstaining and voting for, on false and
-    on true spans, and the classifier's weights."""
+    """The gazetteer, the classifier's weight for each feature, and the labelers' ``reliabilities``.
 
+    Those are, by kind, each labeler's probabilities of voting against, abstaining and voting for, on false
+    and on true spans.
+    """
+
+    gazetteer: Gazetteer
+    weights: np.ndarray
     reliabilities: dict[str, np.ndarray]
-    weights: dict[str, np.ndarray]
 
 
-def train_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from the votes on all candidates. Only the counts of their patterns are fetched."""
-    span = F.col("span")
-    seen = (
-        docs.select(F.explode(_candidates(docs)).alias("span"))
-        .groupBy(span["kind"].alias("kind"), span["base"].alias("base"), _signals(span).alias("signals"))
-        .count()
-        .collect()
+def train_span_model(docs: DataFrame, entries: DataFrame | None = None, sample_spans: int = 2000) -> SpanModel:
+    """Learn from the distinct candidates of all texts. ``entries`` is a table as in ``gazetteers``.
+
+    The reliabilities come from the votes on all of them. The classifier is fitted on about ``sample_spans``
+    candidates for each kind and pattern of votes, of which there are 189, weighted to stand for the rest.
+    """
+    spark = docs.sparkSession
+    workspace, weights = Workspace(spark, "spans"), np.zeros(N_FEATURES)
+    gazetteer = Gazetteer.of(built_in_entries(spark) if entries is None else entries)
+    span, pattern = F.col("span"), ["kind", "votes"]
+    candidates = workspace.store(
+        docs.select(F.explode(_candidates(docs, gazetteer, weights)).alias("span"))
+        .where(~span["base"])
+        .select("span.kind", _votes(span).alias("votes"), "span.features")
+        .distinct()
     )
-    # Every pattern of votes counts once more, so that a kind or vote which the corpus lacks has sane weights.
-    possible = [
-        (False, [*(vote - 1 for vote in votes), trait], 1 / 3 ** len(LABELERS))
-        for *votes, trait in np.ndindex(*[3] * len(LABELERS), 2)
-    ]
-    reliabilities, weights = {}, {}
+    counts = workspace.store(candidates.groupBy(*pattern).count())
+    seen, reliabilities, truths = sorted(counts.collect()), {}, {}
     for kind in KINDS:
-        patterns = sorted((row.base, row.signals, row["count"]) for row in seen if row.kind == kind) + possible
-        anchored, signals, counts = map(np.array, zip(*patterns))
-        reliabilities[kind], truth = estimate_reliabilities(signals[:, : len(LABELERS)], anchored, counts)
-        features = np.column_stack([np.ones(len(signals)), signals > 0, signals < 0])
-        weights[kind] = fit_classifier(features, truth, counts)
-    return SpanModel(reliabilities, weights)
+        own = [row for row in seen if row.kind == kind]
+        votes = np.array([row.votes for row in own], int).reshape(-1, len(LABELERS))
+        times, expected = np.array([row["count"] for row in own]), np.array(list(_EXPECTED_VOTES.values()))
+        reliabilities[kind], truth = estimate_reliabilities(votes, times, expected, _LEAST_TRUST)
+        truths |= {(kind, *row.votes): probability for row, probability in zip(own, truth)}
+
+    stands_for = F.greatest(F.col("count") / sample_spans, F.lit(1.0))
+    sample = (
+        candidates.join(F.broadcast(counts), pattern)
+        .withColumns({"hash": F.xxhash64(*candidates.columns), "stands_for": stands_for})
+        .where((F.col("hash") / 2.0**64 + 0.5) * F.col("stands_for") <= 1)
+        .toArrow()
+    )
+    workspace.discard(candidates, counts)
+    if len(sample):
+        used, fitted = _fit(sample.sort_by("hash"), truths)
+        weights[used] = fitted
+    return SpanModel(gazetteer, weights, reliabilities)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None, threshold: float = 0.5) -> DataFrame:
     """Add ``personal_data``: each text's spans, by kind and start, with ``base`` and ``probability``.
 
-    A span that is no base match needs a probability above ``threshold`` and one labeler's vote for it.
-    ``spans.redact`` removes them. The model is trained on ``docs`` by default; given, it lets this run
-    on a stream. Null and empty texts have no spans, repeated rows get equal results, and no rows give
-    none. Texts are read whole and never shuffled.
+    A span that is no base match needs a probability above ``threshold``. ``spans.redact`` removes them.
+    The model is trained on ``docs`` by default; given, it lets this run on a stream. Null and empty texts
+    have no spans, repeated rows get equal results, and no rows give none. Texts of any length are read
+    whole and never shuffled.
     """
     model = model or train_span_model(docs)
-    weights = F.create_map(*(F.lit(part) for kind in KINDS for part in (kind, model.weights[kind].tolist())))
-
-    def score(span: Column, signals: Column) -> Column:
-        features = F.concat(
-            F.array(F.lit(True)), F.transform(signals, lambda s: s > 0), F.transform(signals, lambda s: s < 0)
-        )
-        terms = F.zip_with(features, weights[span["kind"]], lambda on, weight: F.when(on, weight).otherwise(0.0))
-        odds = F.exp(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
-        backed = F.array_contains(F.slice(signals, 1, len(LABELERS)), 1)
-        probability = F.when(span["base"], 1.0).when(backed, odds / (1 + odds)).otherwise(0.0)
+
+    def log_ratios(kind: str) -> Column:
+        on_false, on_true = np.log(model.reliabilities[kind]).swapaxes(0, 1)
+        return F.lit(((on_true - on_false) * [1, 0, 1]).tolist())
+
+    ratios = F.create_map(*(part for kind in KINDS for part in (F.lit(kind), log_ratios(kind))))
+
+    def score(span: Column) -> Column:
+        terms = F.zip_with(_votes(span), ratios[span["kind"]], lambda vote, own: own[vote + 1])
+        log_odds = F.aggregate(terms, _BIAS + span["evidence"], lambda total, term: total + term)
+        probability = F.when(span["base"], 1.0).otherwise(1 / (1 + F.exp(-log_odds)))
         return F.struct(*(span[n].alias(n) for n in ("kind", "start", "end", "base")), probability.alias("probability"))
 
-    voted = F.transform(_candidates(docs), lambda span: F.struct(span.alias("span"), _signals(span).alias("signals")))
-    scored = F.transform(voted, lambda entry: score(entry["span"], entry["signals"]))
+    scored = F.transform(_candidates(docs, model.gazetteer, model.weights), score)
     accepted = F.filter(scored, lambda span: span["base"] | (span["probability"] > threshold))
     return docs.withColumn("personal_data", sort_spans(accepted, KINDS, kind_first=True))
 
 
-def _signals(span: Column) -> Column:
-    """The labelers' votes, and then a trait that only the classifier sees: whether a label's colon comes before."""
-    value, before = span["value"], span["before"]
+def _votes(span: Column) -> Column:
+    """The votes of the ``LABELERS``."""
+    value = span["value"]
 
     def vote(text: Column, pro: str | None, contra: str | None) -> Column:
         against, backs = (text.rlike(pattern) if pattern else F.lit(False) for pattern in (contra, pro))
         return F.when(against, -1).when(backs, 1).otherwise(0)
 
-    signals = F.when(F.lit(False), None)
+    votes = F.when(span["base"], None)
     checksum = F.when(F.call_function("luhn_check", F.translate(value, " -", "")), 1).otherwise(-1)
     for kind, rule in RULES.items():
-        votes = F.array(
-            F.when(span["base"], 1).otherwise(checksum if rule.luhn else vote(value, rule.strict, rule.malformed)),
-            vote(value, rule.listed, rule.listed_against),
-            vote(before, rule.cue, AGAINST_ANY),
-            before.rlike(r"[:=] *\z").cast("int"),
-        )
-        signals = signals.when(span["kind"] == kind, votes)
-    return signals
+        by_pattern = checksum if rule.luhn else vote(value, rule.strict, rule.malformed)
+        by_context = vote(span["before"], rule.cue, AGAINST_ANY)
+        votes = votes.when(span["kind"] == kind, F.array(by_pattern, span["listed"], by_context))
+    return votes
 
 
-def _candidates(docs: DataFrame) -> Column:
-    return text_function(docs.sparkSession, _propose, _CANDIDATES)(F.col("text"))
+def _candidates(docs: DataFrame, gazetteer: Gazetteer, weights: np.ndarray) -> Column:
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((gazetteer, weights))
+    return text_function(spark, lambda texts: _propose(texts, *shared.value), pa.list_(_CANDIDATE))(F.col("text"))
 
 
-def _propose(texts: pa.Array) -> pa.Array:
+def _propose(texts: pa.Array, gazetteer: Gazetteer, weights: np.ndarray) -> pa.Array:
     """The base matches of each text, and the looser matches that don't overlap one."""
     hinted, text_of = cache(lambda hint: rows_matching(texts, hint)), cache(lambda row: texts[row].as_py())
-    found: list[list[tuple]] = [[] for _ in range(len(texts))]
+    found: list[list[dict]] = [[] for _ in range(len(texts))]
     claimed: dict[int, bytearray] = {}
 
     def matches(hint: str, pattern: re.Pattern) -> Iterator[tuple[int, re.Match]]:
         return ((row, match) for row in hinted(hint) for match in pattern.finditer(text_of(row)))
 
-    def add(row: int, kind: str, start: int, end: int, base: bool) -> None:
-        text = text_of(row)
-        found[row].append((kind, start, end, base, text[start:end], text[max(0, start - _CONTEXT_CHARACTERS) : start]))
-
     for kind, (hint, pattern, holds) in _BASE.items():
         for row, match in matches(hint, pattern):
             if holds(match[0]):
-                add(row, kind, *match.span(), True)
+                found[row].append({"kind": kind, "start": match.start(), "end": match.end(), "base": True})
                 if row not in claimed:
                     claimed[row] = bytearray(len(match.string))
                 claimed[row][match.start() : match.end()] = b"\1" * len(match[0])
     for kind, rule in RULES.items():
+        spans = []
         for row, match in matches(rule.hint, rule.loose):
             start, end = match.span(rule.loose.groups)
             if row not in claimed or not any(claimed[row][start:end]):
-                add(row, kind, start, end, False)
-    return pa.array(found, _CANDIDATES)
+                spans.append(_describe(kind, match.string, start, end, weights))
+                found[row].append(spans[-1])
+        for span, vote in zip(spans, gazetteer.vote(kind, [span["value"] for span in spans])):
+            span["listed"] = vote
+    return pa.array(found, pa.list_(_CANDIDATE))
+
+
+def _describe(kind: str, text: str, start: int, end: int, weights: np.ndarray) -> dict:
+    value, before = text[start:end], text[max(0, start - _CONTEXT_CHARACTERS) : start]
+    features = span_features(kind, value, before, text[end : end + _CONTEXT_CHARACTERS])
+    place = {"kind": kind, "start": start, "end": end, "base": False}
+    return place | {"value": value, "before": before, "features": features, "evidence": weights[features].sum()}
+
+
+def _fit(sample: pa.Table, truths: dict[tuple, float]) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the classifier. Each span is shown once more with only its kind and shape, as no likelier than any span.
+
+    So however many of a kind's candidates are true, a lookalike isn't taken for one on its shape alone.
+    """
+    votes = sample["votes"].to_pylist()
+    truth = np.array([truths[kind, *own] for kind, own in zip(sample["kind"].to_pylist(), votes)])
+    voted, at_most_usual = np.any(votes, axis=1), np.minimum(truth, EXPECTED_TRUE_SHARE)
+    counts = sample["stands_for"].to_numpy() * np.where(voted, 1, _SILENT_WEIGHT)
+    lists = sample["features"].combine_chunks()
+    features, sizes, general = lists.flatten().to_numpy(), lists.value_lengths(), np.full(len(sample), N_GENERAL)
+    return fit_classifier(
+        np.concatenate([features, features[arrays.ranges(arrays.offsets_of(sizes)[:-1], general)]]),
+        arrays.offsets_of(np.concatenate([sizes, general])),
+        np.concatenate([np.where(voted, truth, at_most_usual), at_most_usual]),
+        np.tile(counts, 2),
+        _BIAS,
+    )

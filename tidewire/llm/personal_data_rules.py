@@ -1,31 +1,16 @@
-"""What proposes a span of personal data, and what the labelers look for in and before it."""
+"""What proposes a span of personal data, and what the regex and context labelers look for in and before it."""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
 
-# Common given names and surnames of English, French, German and Spanish speakers.
-_GIVEN_NAMES = """
-    Alice Ana Andrew Anna Anne Antonio Barbara Bob Camille Carlos Carmen Catherine Charles Christopher Claire Daniel
-    David Elena Elizabeth Emily Emma Francisco Hans Isabel James Jane Javier Jean Jennifer Jessica John Jose Joseph
-    Juan Julia Karen Klaus Laura Linda Luis Lukas Manuel Maria Marie Mary Matthew Michael Michel Monika Nicolas Olivia
-    Patricia Paul Peter Pierre Richard Robert Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
+STREET_KINDS = "Ave Avenue Blvd Boulevard Court Dr Drive Lane Ln Place Rd Road Square St Street Terrace Way"
+MONTHS = "January February March April May June July August September October November December"
+_BEFORE_NAMES = """
+    ask attn author contact dear dr frau herr madame monsieur mr mrs ms name name.is prof regards señor señora signed
+    sincerely thanks written.by
 """
-_SURNAMES = """
-    Anderson Becker Bernard Brown Davis Doe Dubois Dupont Durand Fernandez Fischer Garcia Gonzalez Johnson Jones Lee
-    Lopez Martin Martinez Meyer Miller Moore Moreau Müller Perez Rodriguez Sanchez Schmidt Schneider Smith Taylor
-    Wagner Weber Williams Wilson
-"""
-# Capitalised words that name places, organisations and documents, or open a sentence.
-_NOT_NAMES = """
-    All Avenue Bank City College Commons Company Contact Corp Dear Foundation General Hello Inc Institute Lake License
-    Ltd Mount New North Policy Public Road Saint San South Street The This United University
-"""
-_STREET_KINDS = "Ave Avenue Blvd Boulevard Court Dr Drive Lane Ln Place Rd Road Square St Street Terrace Way"
-_MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton protonmail web yahoo"
-_SHARED_MAILBOXES = "abuse admin help info noreply postmaster sales support webmaster"
-_MONTHS = "January February March April May June July August September October November December"
 
 
 def _any_of(words: str) -> str:
@@ -46,9 +31,8 @@ class Rule:
     """One kind of personal data.
 
     ``loose`` proposes spans (its group, if it has one) in the texts that match the cheap ``hint``.
-    The other patterns run in Spark: ``strict`` and ``malformed`` are the regex labeler's, ``listed`` and
-    ``listed_against`` the gazetteer's, and ``cue`` is looked for in the text before the span. With
-    ``luhn``, the regex labeler goes by that checksum.
+    The other patterns run in Spark: ``strict`` and ``malformed`` are the regex labeler's, and ``cue`` is
+    looked for in the text before the span. With ``luhn``, the regex labeler goes by that checksum.
     """
 
     hint: str
@@ -56,13 +40,14 @@ class Rule:
     cue: str
     strict: str | None = None
     malformed: str | None = None
-    listed: str | None = None
-    listed_against: str | None = None
     luhn: bool = False
 
 
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
-_NAME = r"[A-ZÀ-Þ][a-zß-ÿ]{1,30}"
+# The letters of the Latin, Greek and Cyrillic scripts. A name may be like O'Brien, McDonald or Jean-Luc.
+_CAPITAL, _SMALL = (f"[{''.join(filter(case, map(chr, range(0x500))))}]" for case in (str.isupper, str.islower))
+_NAME = rf"{_CAPITAL}(?:(?:['’]|a?c){_CAPITAL})?{_SMALL}{{1,30}}(?:-{_CAPITAL}{_SMALL}{{1,30}})?"
+_YEAR = r"(?:19|20)\d\d"
 
 RULES = {
     "email": Rule(
@@ -72,8 +57,6 @@ RULES = {
         ),
         cue=_cue("contact correo courriel email mail reach write"),
         strict=r"[\[(]at[\])]|\W(?:com|de|edu|es|fr|net|org|uk)\z",
-        listed=rf"(?i)\W{_any_of(_MAIL_PROVIDERS)}\W",
-        listed_against=rf"(?i)^{_any_of(_SHARED_MAILBOXES)}\W",
     ),
     "ip": Rule(
         hint="[0-9]",
@@ -81,16 +64,12 @@ RULES = {
         cue=_cue("address client host ip ipv6"),
         strict=r"::|^(?:\w+:){7}",
         malformed=r"^(?:\w+:){2,6}\w+\z|::.*::",
-        listed=r"^[23]\w{3}:",
-        listed_against=r"(?i)^(?:fe80|ff0\w):",
     ),
     "card": Rule(
         hint="[0-9]",
         loose=re.compile(r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])"),
         cue=_cue("amex card carte karte kreditkarte mastercard tarjeta visa"),
         luhn=True,
-        listed=r"^(?:4|5[1-5]|3[47]|6011)",
-        listed_against=r"^(?:0|97[89])",
     ),
     "phone": Rule(
         hint="[0-9]",
@@ -99,9 +78,10 @@ RULES = {
         ),
         cue=_cue("call cell fax handy mobile phone tel telefon telephone teléfono téléphone"),
         strict=r"^(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}\z|^0\d(?:[ .]\d\d){4}\z",
-        malformed=r"^(?:\D*\d){0,6}\z|^\d{3}-\d\d-\d{4}\z|^\d{4}-\d\d-\d\d\z|^\d\d[./-]\d\d[./-]\d{4}\z",
-        listed=r"^\(|^0(?:1[567]|[67])",
-        listed_against=r"^\(?8(?:00|33|44|55|66|77|88)\D",
+        malformed=(
+            r"^(?:\D*\d){0,6}\z|^\d{3}-\d\d-\d{4}\z|^\d{4}-\d\d-\d\d\z|^\d\d[./-]\d\d[./-]\d{4}\z"
+            rf"|^\(?{_YEAR}(?:\D+{_YEAR})+\z"
+        ),
     ),
     "national_id": Rule(
         hint="[0-9]",
@@ -109,30 +89,24 @@ RULES = {
         cue=_cue("security ssn taxpayer"),
         strict=r"^\d{3}-\d\d-",
         malformed=r"^\d{3}.00|0000\z",
-        listed=r"^[0-8]",
-        listed_against=r"^(?:000|666|9)",
     ),
     "name": Rule(
-        hint="[A-ZÀ-Þ][a-zß-ÿ]+ [A-ZÀ-Þ][a-zß-ÿ]",
-        loose=re.compile(rf"(?<!\w)(?=({_NAME} {_NAME})(?!\w))"),
-        cue=r"(?iU)\b(?:dear|dr|frau|herr|madame|monsieur|mr|mrs|ms|name(?: is)?|prof|señora?|signed)\b[.:,]? \z",
+        hint=f"{_CAPITAL}{_SMALL}+ {_CAPITAL}",
+        loose=re.compile(rf"(?<![\w'’-])(?=({_NAME} {_NAME})(?!\w))"),
+        cue=rf"(?iU)\b{_any_of(_BEFORE_NAMES)}\b[.:,]?\s\z",
         malformed=r"^(\S+) \1\z",
-        listed=rf"^{_any_of(_GIVEN_NAMES)} | {_any_of(_SURNAMES)}\z",
-        listed_against=rf"\b{_any_of(_NOT_NAMES)}\b",
     ),
     "address": Rule(
         hint="[0-9]",
         loose=re.compile(rf"(?<![\w.-])[0-9]{{1,5}}(?: {_NAME}){{2,4}}(?!\w)"),
         cue=_cue("address adresse deliver dirección live lives resides ship"),
-        strict=rf" {_any_of(_STREET_KINDS)}\z",
-        listed=rf" {_any_of(_STREET_KINDS)}\b",
-        listed_against=rf"^\d+ {_any_of(_MONTHS)}\b",
+        strict=rf" {_any_of(STREET_KINDS)}\z",
     ),
     "birth_date": Rule(
         hint="[0-9]",
         loose=re.compile(
             rf"(?<![\w./-])(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}[./][0-9]{{1,2}}[./][0-9]{{4}}"
-            rf"|[0-9]{{1,2}} {_any_of(_MONTHS)} [0-9]{{4}}|{_any_of(_MONTHS)} [0-9]{{1,2}}, [0-9]{{4}})(?![\w-])"
+            rf"|[0-9]{{1,2}} {_any_of(MONTHS)} [0-9]{{4}}|{_any_of(MONTHS)} [0-9]{{1,2}}, [0-9]{{4}})(?![\w-])"
         ),
         cue=_cue("birth birthday born dob geboren nacida nacido né née"),
         malformed=r"(?<!\d)(?!19|20)\d{4}",

@@ -1,49 +1,79 @@
-"""Learning from labelers that vote and may be wrong, with no true labels but a few anchors.
+"""Learning from labelers that vote and may be wrong, without any true label.
 
-Both models are fitted to counts of vote patterns. Spark counts those over the whole corpus, and there
-are only as many as the labelers can form, whatever its size.
+The labelers' reliabilities are fitted to counts of vote patterns. Spark counts those over the whole corpus,
+and there are only as many as the labelers can form, whatever its size.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+from tidewire.llm import arrays
+
 # What a labeler is believed to do before any data is seen: how often it votes against, abstains and
 # votes for, on a false and on a true span. The belief counts as much as this many spans.
 _EXPECTED_VOTES = np.array([[0.35, 0.62, 0.03], [0.04, 0.41, 0.55]])
-_EXPECTED_TRUE_SHARE = 0.3
+EXPECTED_TRUE_SHARE = 0.15
 _BELIEF = 20.0
 
 
 def estimate_reliabilities(
-    votes: np.ndarray, anchored: np.ndarray, counts: np.ndarray, rounds: int = 200
+    votes: np.ndarray,
+    counts: np.ndarray,
+    expected: np.ndarray = _EXPECTED_VOTES,
+    least_trust: float = 0.0,
+    rounds: int = 200,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fit the model of Dawid and Skene (1979) by expectation-maximisation.
 
-    ``votes`` has a row for each pattern, and -1, 0 or 1 for each labeler. ``anchored`` patterns are
-    known to be true. Returns the probability of each vote by labeler and truth, and each pattern's
-    probability of being true.
+    ``votes`` has a row for each pattern, and -1, 0 or 1 for each labeler. Returns the probability of each
+    vote by labeler and truth, in the form of ``expected``, and each pattern's probability of being true.
+
+    Votes alone can't say which of two clusters is the true one, nor which of two labelers that never
+    agree is the useful one. So a vote always keeps ``least_trust`` of its expected log-likelihood ratio.
     """
     cast = np.eye(3)[votes + 1]
-    reliabilities = np.tile(_EXPECTED_VOTES, (votes.shape[1], 1, 1))
-    true_share, truth = _EXPECTED_TRUE_SHARE, np.zeros(len(votes))
+    reliabilities = np.broadcast_to(expected, (votes.shape[1], 2, 3))
+    least_ratios = (reliabilities[:, 1] / reliabilities[:, 0]) ** least_trust
+    true_share, truth = EXPECTED_TRUE_SHARE, np.zeros(len(votes))
     for _ in range(rounds):
         likelihood = np.exp(np.einsum("plv,ltv->pt", cast, np.log(reliabilities))) * [1 - true_share, true_share]
-        truth = np.where(anchored, 1.0, likelihood[:, 1] / likelihood.sum(1))
+        truth = likelihood[:, 1] / likelihood.sum(1)
         spans = np.stack([1 - truth, truth], 1) * counts[:, None]
-        tallies = np.einsum("plv,pt->ltv", cast, spans) + _BELIEF * _EXPECTED_VOTES
+        tallies = np.einsum("plv,pt->ltv", cast, spans) + _BELIEF * expected
         reliabilities = tallies / tallies.sum(2, keepdims=True)
-        true_share = (spans[:, 1].sum() + _BELIEF * _EXPECTED_TRUE_SHARE) / (counts.sum() + _BELIEF)
+        on_false, on_true = reliabilities[:, 0], reliabilities[:, 1]
+        on_true[:, 0] = np.minimum(on_true[:, 0], on_false[:, 0] * least_ratios[:, 0])
+        on_false[:, 2] = np.minimum(on_false[:, 2], on_true[:, 2] / least_ratios[:, 2])
+        reliabilities[:, :, 1] += 1 - reliabilities.sum(2)
+        true_share = (spans[:, 1].sum() + _BELIEF * EXPECTED_TRUE_SHARE) / (counts.sum() + _BELIEF)
     return reliabilities, truth
 
 
-def fit_classifier(features: np.ndarray, truth: np.ndarray, counts: np.ndarray, penalty: float = 0.05) -> np.ndarray:
-    """Logistic regression on probabilistic labels, by damped Newton steps. Returns a weight for each feature."""
-    weights = np.zeros(features.shape[1])
-    for _ in range(100):
-        predicted = 0.5 + 0.5 * np.tanh(features @ weights / 2)
-        gradient = features.T @ (counts * (predicted - truth)) + penalty * weights
-        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        weights -= step / max(1.0, np.abs(step).max())
-    return weights
+def fit_classifier(
+    features: np.ndarray,
+    offsets: np.ndarray,
+    truth: np.ndarray,
+    counts: np.ndarray,
+    bias: float = 0.0,
+    penalty: float = 1.0,
+    rounds: int = 400,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic regression on probabilistic labels. Returns the features that occur, and their weights.
+
+    Row ``i`` has ``features[offsets[i]:offsets[i + 1]]``, and stands for ``counts[i]`` spans. The steps are
+    Nesterov's, each weight's scaled by a bound on its curvature, so that rare features are learned too.
+    """
+    used, features = np.unique(features, return_inverse=True)
+    sizes = np.diff(offsets)
+
+    def by_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(features, np.repeat(values, sizes), len(used))
+
+    curvature = by_feature(counts * sizes / 4) + penalty
+    weights = ahead = np.zeros(len(used))
+    for step in range(rounds):
+        predicted = 0.5 + 0.5 * np.tanh((bias + arrays.segment_sums(ahead[features], offsets)) / 2)
+        previous, weights = weights, ahead - (by_feature(counts * (predicted - truth)) + penalty * ahead) / curvature
+        ahead = weights + (weights - previous) * step / (step + 3)
+    return used, weights
