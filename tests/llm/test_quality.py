@@ -54,7 +54,7 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark):
     sample = fluent("en", 400, 99)
     junk = [sample.upper(), sample.replace(" ", "### "), " ".join(map(str, range(400))), prose(400, 9, 999), "the end"]
     docs = documents(spark, clean + [(100 + index, text) for index, text in enumerate(junk)])
-    assert {reference.lang for reference in learn_references(docs)} == {"en", "de"}
+    assert {reference.lang for reference in learn_references(docs).collect()} == {"en", "de", None, "xx"}
     judged = judge_quality(docs)
     assert not any(node in plan_of(judged) for node in ("Python", "Arrow", "Pandas"))
     rows = by_id(judged)
@@ -62,6 +62,44 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark):
     assert rows[60].reference_lang == "de"
 
 
+def test_each_of_three_hundred_languages_is_held_against_its_own_plain_counts(spark):
+    def in_language(number, seed):
+        return fluent("en", 120, seed).replace("the", prose(1, number))
+
+    def classes_of(text):
+        return [len(text) - text.count(" "), text.count(" "), 0, 0, 0, 0, 0]
+
+    rows = [(seed, in_language(seed % 300, seed), f"l{seed % 300}") for seed in range(600)]
+    rows += [(600 + seed, in_language(0, 600 + seed), "l0") for seed in range(40)]
+    rows += [(700 + seed, f"{in_language(0, seed)} {prose(60 * seed, seed, 999)}", "l0") for seed in range(1, 9)]
+    rows += [(720 + seed, f"{in_language(0, seed)} {prose(90 * seed, seed, 9)}", "l0") for seed in range(1, 5)]
+    docs = documents(spark, rows)
+    learned = learn_references(docs)
+    references, judged = {row.lang: row for row in learned.collect()}, by_id(judge_quality(docs, learned))
+    for doc_id, text, lang in rows:
+        own, reference, row = [other for _, other, label in rows if label == lang], references[lang], judged[doc_id]
+        counts = Counter(words(" ".join(own)))
+        commonest = sorted(counts, key=lambda word: (-counts[word], word))[:20]
+        shares, common = [counts[word] / counts.total() for word in commonest], list(map(words(text).count, commonest))
+        classes = [sum(column) for column in zip((78, 16, 2, 1, 2, 1, 0), *map(classes_of, own))]
+        assert (reference.words, reference.n_words) == (commonest, counts.total())
+        assert reference.classes == pytest.approx([count / sum(classes) for count in classes])
+        noise = 1 / row.n_words + 1 / counts.total()
+        excess = distance(classes_of(text), reference.classes) ** 2 / (0.2**2 + 3 * noise)
+        by_word = distance([*common, row.n_words - sum(common)], [*shares, 1 - sum(shares)])
+        excess += by_word**2 / (0.25**2 + 10 * noise)
+        assert row.has_reference and (row.kept and row.reference_lang == lang) == (excess <= 1 and not row.base_failed)
+    assert any(not row.base_failed and not row.kept for row in judged.values())
+
+
+def test_junk_goes_however_small_the_corpus_and_a_missing_reference_is_reported(spark):
+    junk = fluent("en", 120, 0).replace(" ", "### ")
+    assert not judge_quality(documents(spark, [junk])).first().kept
+    references = learn_references(documents(spark, [fluent("en", 900, 1)]))
+    rows = by_id(judge_quality(documents(spark, [(0, junk, "xx"), (1, fluent("en", 200, 2), "xx")]), references))
+    assert [(rows[n].has_reference, rows[n].kept) for n in (0, 1)] == [(False, False), (False, True)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     rows = judge_quality(docs).collect()

@@ -2,19 +2,22 @@
 
 Both histograms are compared with a language reference by Jensen-Shannon distance, which runs from
 0 to 1. Everything here is a Spark expression or aggregate; no Python runs on the executors.
+
+The references are a table, of any number of languages, and a document finds its own by a join.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.jobs import Workspace, freeing_shuffles, let, with_fields
+from tidewire.functions.evaluation import once
+from tidewire.llm.jobs import Workspace, let, unused_name, with_fields
 from tidewire.llm.words import WORD, words_of
+from tidewire.plans.joins import lookup_join
 
 # Most of a text is small or uncased letters and blanks. The other classes are counted in what is left.
 _PLAIN = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
@@ -27,17 +30,25 @@ _RARER_CLASSES = {
 CHARACTER_CLASSES = ("letter", "blank", *_RARER_CLASSES, "symbol")
 
 _SYMBOLS = r"#*$%&|<>"
-_REFERENCES = "array<struct<lang: string, classes: array<double>, words: array<string>, word_shares: array<double>>>"
+_LETTERS = r"^[\p{L}\p{M}]+$"
+_REFERENCE = "lang string, classes array<double>, words array<string>, word_shares array<double>, n_words bigint"
+
+# A hundred characters of ordinary prose, by class. Every language starts with these, so junk alone sets no norm.
+_ORDINARY_PROSE = (78, 16, 2, 1, 2, 1, 0)
 
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's shares of ``CHARACTER_CLASSES``, and the shares that its commonest words have of all words."""
+    """A language's shares of ``CHARACTER_CLASSES``, and the shares that its commonest words have of all words.
+
+    ``n_words`` says how many words those were counted in; without it they are taken as exact.
+    """
 
     lang: str | None
     classes: Sequence[float]
     words: Sequence[str]
     word_shares: Sequence[float]
+    n_words: int | None = None
 
 
 @dataclass(frozen=True)
@@ -46,7 +57,8 @@ class Limits:
 
     Each squared distance is taken as a share of its squared limit, and the two shares may add up to 1.
     A histogram of few words is noisy. So each squared limit grows by its ``noise`` divided by the number
-    of words, and common words are judged only in longer texts.
+    of words, and common words are judged only in longer texts. A text that fails in its own language may
+    just have the wrong label, and is tried in the ``other_languages`` that use its commonest word most.
     """
 
     min_words: int = 50
@@ -56,16 +68,14 @@ class Limits:
     word_distance: float = 0.25
     word_noise: float = 10.0
     min_words_for_word_rule: int = 100
+    other_languages: int = 8
 
 
-def learn_references(
-    docs: DataFrame, common_words: int = 20, min_words: int = 1000, max_languages: int = 256
-) -> list[Reference]:
-    """Build a reference for each ``lang``, null included, that has ``min_words`` words in all documents.
+def learn_references(docs: DataFrame, common_words: int = 20) -> DataFrame:
+    """A table with the fields of a ``Reference`` for every ``lang``, null included, that has a word.
 
     Character shares come from the texts that are at least 85% small letters and blanks and at most 2%
-    symbols, so that junk doesn't become the norm. Only the ``max_languages`` largest languages get a
-    reference, which bounds what is fetched; documents of the others are held against the nearest one.
+    symbols, so that junk doesn't become the norm.
     """
     spark, lang = docs.sparkSession, F.col("lang").cast("string").alias("lang")
     workspace = Workspace(spark, "references")
@@ -74,7 +84,7 @@ def learn_references(
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = (
-        counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+        counts.where(F.col("word").rlike(_LETTERS))
         .withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy("lang")
@@ -94,57 +104,82 @@ def learn_references(
         .unionByName(classes, allowMissingColumns=True)
         .groupBy("lang")
         .agg(*(F.max(name).alias(name) for name in ("total", "commonest", "classes")))
-        .where((F.col("total") >= min_words) & (_total(found) > 0) & F.col("commonest").isNotNull())
+        .where(F.col("total") > 0)
     )
-    with freeing_shuffles(spark):
-        largest = languages.orderBy(F.desc("total"), "lang").take(max_languages)
-    workspace.discard(counts)
-    return [
-        Reference(
-            row.lang,
-            [count / sum(row.classes) for count in row.classes],
-            [entry.word for entry in row.commonest],
-            [entry["count"] / row.total for entry in row.commonest],
+    smoothed = F.array(*(F.coalesce(found[index], F.lit(0)) + prior for index, prior in enumerate(_ORDINARY_PROSE)))
+    entries = F.coalesce("commonest", F.array())
+    references = workspace.store(
+        languages.select(
+            "lang",
+            F.transform(smoothed, lambda count: count / _total(smoothed)).alias("classes"),
+            entries["word"].alias("words"),
+            F.transform(entries["count"], lambda count: count / F.col("total")).alias("word_shares"),
+            F.col("total").alias("n_words"),
         )
-        for row in largest
-    ]
+    )
+    workspace.discard(counts)
+    return references
 
 
 def judge_quality(
-    docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()
+    docs: DataFrame, references: DataFrame | Sequence[Reference] | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """Add each document's measures, its distances from a reference, and whether it is ``kept``.
 
     ``base_failed`` marks texts that are too short or too repetitive for a histogram to mean anything;
-    they get no distances. Any other is held against the reference of its ``lang``. If there is none,
-    or it is too far from it, the nearest reference decides, so a missing or wrong label rejects
-    nothing. ``references`` are learned from ``docs`` by default; given, they let this run on a stream.
+    they get no distances. Any other is held against the reference of its ``lang``, and then against
+    others as ``Limits`` says. ``references`` are learned from ``docs`` by default, so that every label
+    has one; given, they let this run on a stream. Where a label has none, ``has_reference`` is false and
+    the largest stands in. With no references at all, only the base rules apply.
 
-    Null and empty texts have no words and are rejected. Without any reference only the base rules
-    apply. Every row is judged by itself, so repeated rows get equal results and no rows give none.
+    Null and empty texts have no words and are rejected. Every row is judged by itself and whole, however
+    long, so repeated rows get equal results and no rows give none.
     """
-    references = learn_references(docs) if references is None else references
-    text = F.coalesce("text", F.lit(""))
-
-    def judge(words: Column, measures: Column) -> Column:
+    if references is None:
+        references = learn_references(docs)
+    elif not isinstance(references, DataFrame):
+        references = docs.sparkSession.createDataFrame(list(map(astuple, references)), _REFERENCE)
+    label, own, first, clue, rivals = (unused_name(docs, name) for name in ("label", "own", "first", "clue", "rivals"))
+    text, reference = F.coalesce("text", F.lit("")), F.struct(*references.columns)
+    largest = references.orderBy(F.desc("n_words"), "lang").select(F.to_json(reference)).first()
+    expected = F.coalesce(own, F.from_json(F.lit(largest and largest[0]).cast("string"), _REFERENCE))
+
+    def first_look(words: Column, measures: Column) -> Column:
         n_words = measures["n_words"]
         failed = (n_words < limits.min_words) | (100 * measures["n_repeat_words"] > limits.max_repeat_percent * n_words)
         return let(
-            F.when(~failed, _best_fit(text, words, references, limits)),
+            F.when(~failed, _best_fit(text, words, F.array_compact(F.array(expected)), limits)),
             lambda fit: F.struct(
-                *(measures[name].alias(name) for name in _MEASURES),
-                failed.alias("base_failed"),
-                (~failed & F.coalesce(fit["excess"] <= 1, F.lit(True))).alias("kept"),
-                *(fit[name].alias(name) for name in ("reference_lang", "class_distance", "word_distance")),
+                measures.alias("measures"),
+                failed.alias("failed"),
+                fit.alias("fit"),
+                F.when(fit["excess"] > 1, _commonest_word(words)).alias("clue"),
             ),
         )
 
-    verdict = let(words_of(text), lambda words: let(_measures(text, words), lambda measures: judge(words, measures)))
-    return with_fields(docs, verdict)
+    def verdict(fit: Column) -> Column:
+        return F.struct(
+            *(F.col(first)["measures"][name].alias(name) for name in _MEASURES),
+            F.col(first)["failed"].alias("base_failed"),
+            (~F.col(first)["failed"] & F.coalesce(fit["excess"] <= 1, F.lit(True))).alias("kept"),
+            F.col(own).isNotNull().alias("has_reference"),
+            *(fit[name].alias(name) for name in ("reference_lang", "class_distance", "word_distance")),
+        )
+
+    # An array makes a key that matches for a null label too.
+    key = F.array(F.col("lang").cast("string"))
+    by_label = references.groupBy(key.alias(label)).agg(F.max(reference).alias(own))
+    look = let(words_of(text), lambda words: let(_measures(text, words), lambda measures: first_look(words, measures)))
+    looked = lookup_join(docs.withColumn(label, key), by_label, [label], "left").withColumn(first, once(look))
+    by_word = _references_by_word(references, limits.other_languages).toDF(clue, rivals)
+    doubted = lookup_join(looked.withColumn(clue, F.col(first)["clue"]), by_word, [clue], "left")
+    elsewhere = let(words_of(text), lambda words: _best_fit(text, words, F.col(rivals), limits))
+    best = F.least(F.col(first)["fit"], F.when(F.col(rivals).isNotNull(), elsewhere))
+    return with_fields(doubted, let(best, verdict)).drop(label, own, first, clue, rivals)
 
 
 def keep_quality(
-    docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()
+    docs: DataFrame, references: DataFrame | Sequence[Reference] | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their own columns unchanged."""
     held = docs.select(F.struct("*").alias("row"), "text", "lang")
@@ -195,23 +230,57 @@ def _with_equal_neighbour(entries: Column, key: Callable[[Column], Column]) -> C
     )
 
 
-def _best_fit(text: Column, words: Column, references: Sequence[Reference], limits: Limits) -> Column:
-    """The distances from the deciding reference. ``excess`` is above 1 if they are beyond the limits."""
-    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
-    vocabulary = sorted({word for reference in references for word in reference.words})
+def _commonest_word(words: Column) -> Column:
+    """The word of letters that a text has most often. Of those that tie, it is the last by code point."""
+
+    def longest_run(ordered: Column, starts: Column) -> Column:
+        def run(start: Column, number: Column) -> Column:
+            length = F.coalesce(F.get(starts, number + 1), F.size(ordered)) - start
+            word = ordered[start]
+            return F.when(word.rlike(_LETTERS), F.struct(length.alias("length"), word.alias("word")))
+
+        return F.array_max(F.transform(starts, run))["word"]
+
+    def of_ordered(ordered: Column) -> Column:
+        starts = F.transform(ordered, lambda word, at: F.when(~word.eqNullSafe(F.get(ordered, at - 1)), at))
+        return let(F.array_compact(starts), lambda held: longest_run(ordered, held))
+
+    return let(F.sort_array(words), of_ordered)
+
+
+def _references_by_word(references: DataFrame, most: int) -> DataFrame:
+    """Each common word, with the references of the languages that have it most often."""
+    times = F.col("word_shares")[F.col("place")] * F.coalesce("n_words", F.lit(1))
+    return (
+        references.select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("word").orderBy(times.desc(), "lang")))
+        .where(F.col("rank") <= most)
+        .groupBy("word")
+        .agg(F.collect_list(F.struct(*references.columns)))
+    )
+
+
+def _best_fit(text: Column, words: Column, references: Column, limits: Limits) -> Column:
+    """The distances from the nearest of some references. ``excess`` is above 1 if they are beyond the limits."""
     n_words = F.size(words)
 
-    def share(divergence: Column, limit: float, noise: float) -> Column:
-        return F.coalesce(divergence, F.lit(0.0)) / (limit**2 + noise / n_words)
+    def by_word(reference: Column) -> Column:
+        def counts(short: Column) -> Column:
+            return F.transform(reference["words"], lambda word: F.size(short) - F.size(F.array_remove(short, word)))
 
-    def fit(reference: Column, classes: Column, common: Column) -> Column:
-        counts = F.transform(reference["words"], lambda word: F.size(common) - F.size(F.array_remove(common, word)))
-        by_word = _divergence(_with_rest(counts, n_words), _with_rest(reference["word_shares"], F.lit(1.0)))
-        both = F.array(
-            _divergence(classes, reference["classes"]), F.when(n_words >= limits.min_words_for_word_rule, by_word)
-        )
+        # Common words are short, so most of a text's words needn't be compared with each of them.
+        longest = F.array_max(F.transform(reference["words"], lambda word: F.octet_length(word)))
+        short = let(longest, lambda size: F.filter(words, lambda word: F.octet_length(word) <= size))
+        return _divergence(_with_rest(let(short, counts), n_words), _with_rest(reference["word_shares"], F.lit(1.0)))
+
+    def fit(reference: Column, classes: Column) -> Column:
+        def share(divergence: Column, limit: float, noise: float) -> Column:
+            scarcity = 1 / n_words + F.coalesce(1 / reference["n_words"], F.lit(0.0))
+            return F.coalesce(divergence, F.lit(0.0)) / (limit**2 + noise * scarcity)
+
+        is_long = n_words >= limits.min_words_for_word_rule
         return let(
-            both,
+            F.array(_divergence(classes, reference["classes"]), F.when(is_long, by_word(reference))),
             lambda divergences: F.struct(
                 (
                     share(divergences[0], limits.class_distance, limits.class_noise)
@@ -223,15 +292,7 @@ def _best_fit(text: Column, words: Column, references: Sequence[Reference], limi
             ),
         )
 
-    def decide(classes: Column, common: Column) -> Column:
-        def nearest(among: Column) -> Column:
-            return F.array_min(F.transform(among, lambda reference: fit(reference, classes, common)))
-
-        own = nearest(F.filter(known, lambda reference: reference["lang"].eqNullSafe(F.col("lang").cast("string"))))
-        return let(own, lambda first: F.when(first["excess"] <= 1, first).otherwise(nearest(known)))
-
-    common_words = F.filter(words, lambda word: word.isin(vocabulary))
-    return let(_class_counts(text), lambda classes: let(common_words, lambda common: decide(classes, common)))
+    return let(_class_counts(text), lambda classes: F.array_min(F.transform(references, lambda one: fit(one, classes))))
 
 
 def _class_counts(text: Column) -> Column:
