@@ -1,8 +1,10 @@
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
+import xxhash
 
-from tests.llm.support import assert_matches_sql, documents, odd_rows, prose, with_clashing_columns, words
+from tests.llm.support import assert_matches_sql, by_id, documents, odd_rows, prose, with_clashing_columns, words
 from tidewire.llm import queries
 from tidewire.llm.mixing import cycled_weights, plan_mix
 
@@ -18,6 +20,34 @@ def water_fill(sizes, weights, budget):
         capped |= over
 
 
+def spark_hash(*values):
+    hashed = 42
+    for value in values:
+        hashed = xxhash.xxh64_intdigest(value, hashed)
+    return hashed.to_bytes(8, "little")
+
+
+def plain_queue(rows, weights, targets, budget):
+    """Serve each source's queue one document at a time, and merge the queues by finish time."""
+    queues, timed, taken = defaultdict(list), [], Counter()
+    for row, epoch in product(rows, range(3)):
+        content = spark_hash(f"={row.source}".encode(), row.text.encode())
+        shuffled = spark_hash(bytes(4), epoch.to_bytes(4, "little"), row.doc_id.to_bytes(8, "little"), content)
+        queues[row.source].append((epoch, int.from_bytes(shuffled, "little", signed=True), row.doc_id, row.text))
+    for source, queue in queues.items():
+        given, target = 0, targets[source]
+        for *_, doc_id, text in sorted(queue):
+            size = len(words(text))
+            if given < target and (given + size <= target or size <= 0.05 * target):
+                given += size
+                timed.append((given / weights[source], source, doc_id, size))
+    for _, _, doc_id, size in sorted(timed):
+        if taken.total() + size > budget:
+            break
+        taken[doc_id] += size
+    return taken
+
+
 def test_sources_reach_their_targets_and_small_ones_pass_on_the_excess(any_session):
     counts = {"B": 2, "a": 300, "b": 40, "é": 12, None: 60}
     sources = [source for source, count in counts.items() for _ in range(count)]
@@ -72,8 +102,18 @@ def test_no_documents(spark):
     assert mix.summary().count() == mix.documents().count() == 0
 
 
-def test_query_matches_sql_and_reruns_agree(spark, strained, data_dir):
+def test_query_matches_sql_and_a_plain_queue_and_reruns_agree(spark, strained, data_dir):
     first = queries.source_mix(spark, data_dir)
     assert_matches_sql(first, queries.SOURCE_SIZES_SQL, data_dir)
+    rows, found = queries.read_table(spark, data_dir).collect(), by_id(first)
+    sizes, taken = Counter(), Counter()
+    for row in rows:
+        sizes[row.source] += len(words(row.text))
+        taken[row.source] += found[row.doc_id].taken
+    weights = {source: (5, 2, 1)[number % 3] for number, source in enumerate(sorted(sizes))}
+    targets = water_fill(sizes, weights, sizes.total())
+    expected = plain_queue(rows, weights, targets, sizes.total())
+    assert Counter({row.doc_id: row.taken for row in found.values()}) == expected
+    assert taken == pytest.approx(targets, rel=0.05)
     again = queries.source_mix(strained, data_dir)
     assert sorted(first.select("doc_id", "taken").collect()) == sorted(again.select("doc_id", "taken").collect())

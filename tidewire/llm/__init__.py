@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Each takes a DataFrame of documents with a string ``text`` and, where documents refer to one another,
-a long ``doc_id``. Other columns are never read, and one that has the name of a result column is
-replaced by it. Nothing else in the library imports this package.
+a long ``doc_id``. Mixing also reads ``source``, and the quality rules and the training of language models
+read ``lang``. Other columns are never read, and one that has the name of a result column is replaced by
+it. Nothing else in the library imports this package.
 """

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tidewire.llm.ordering import with_row_number, with_running_total
 from tidewire.llm.words import words_of
 from tidewire.plans.joins import lookup_join
 
+_QUEUE_ORDER = ("queue", "epoch", "shuffled", "content")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -55,11 +58,20 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max_epochs: int = 3, seed: int = 0) -> Mix:
+def plan_mix(
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: int | None = None,
+    max_epochs: int = 3,
+    seed: int = 0,
+    tolerance: float = 0.05,
+) -> Mix:
     """Choose whole documents, so that each ``source`` gives words in proportion to its ``weight``.
 
     ``budget`` is in words, and by default as many as the documents have. No document is taken more
-    than ``max_epochs`` times. A source's words come within one of its own documents of its target.
+    than ``max_epochs`` times. One that would carry its source past the target is passed over if it is
+    longer than ``tolerance`` of that target. So very long texts don't upset the mix, and a source comes
+    within that share of its target unless it runs out of documents that fit.
 
     A null source is a source like any other. One without a positive weight gives nothing, and of
     several weights the greatest holds. Null and empty texts have size 0. Rows that are equal in id,
@@ -86,21 +98,42 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
     sources = sources.withColumn("target", _target(sources, budget, max_epochs))
 
-    turns = entries.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+    epoch = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     shuffled = F.xxhash64(F.lit(seed), "epoch", "doc_id", "content")
-    queued = with_running_total(turns, ["queue", "epoch", shuffled, "content"], "words", "queued", workspace)
-    heads = queued.groupBy("queue").agg(F.min(F.col("queued") - F.col("words")).alias("head"))
-    heads = workspace.store(heads.join(sources.where("weight > 0").drop("source_size"), "queue"))
-    given = F.col("queued") - F.col("head")
-    # A source that has reached its target stops, so that it doesn't make up for another's long document.
-    due = lookup_join(queued, heads, ["queue"]).where(given - F.col("words") < F.col("target"))
-    timed = due.withColumn("finish", given / F.col("weight"))
-    merged = with_running_total(timed, ["finish", "queued", "epoch", shuffled], "words", "served", workspace)
-    workspace.discard(heads)
+    turns = entries.withColumn("epoch", epoch).withColumn("shuffled", shuffled)
+    due = _serve(turns, sources.where("weight > 0").drop("source_size"), tolerance, workspace)
+    timed = due.withColumn("finish", F.col("given") / F.col("weight"))
+    merged = with_running_total(timed, ["finish", *_QUEUE_ORDER], "words", "served", workspace)
     schedule = merged.where(F.col("served") <= budget).withColumn("mix_position", F.col("served") - F.col("words"))
     return Mix(docs, entries, sources, schedule)
 
 
+def _serve(turns: DataFrame, sources: DataFrame, tolerance: float, workspace: Workspace) -> DataFrame:
+    """The turns that each source takes until it reaches its target, with the words it has ``given`` by then.
+
+    A source that passes over a document goes round again, with only the later turns that it could still take.
+    """
+    words, given, target, columns = F.col("words"), F.col("given"), F.col("target"), turns.columns
+    sources, served = sources.withColumn("before", F.lit(0).cast("bigint")), []
+
+    def too_long(after: Column) -> Column:
+        return (after > target) & (words > tolerance * target)
+
+    while True:
+        queued = with_running_total(turns, _QUEUE_ORDER, "words", "queued", workspace)
+        heads = queued.groupBy("queue").agg(F.min(F.col("queued") - words).alias("head"))
+        placed = lookup_join(queued, workspace.store(heads.join(sources, "queue")), ["queue"])
+        reached = placed.withColumn("given", F.col("before") + F.col("queued") - F.col("head"))
+        reached = reached.where(given - words < target)
+        served.append(reached.where(~too_long(given)).select(*columns, "weight", "given"))
+        halts = reached.where(too_long(given)).withColumns({"before": given - words, "halt": F.col("queued")})
+        if halts.isEmpty():
+            return reduce(DataFrame.union, served)
+        sources = workspace.store(halts.select("queue", "weight", "target", "before", "halt"))
+        later = lookup_join(queued, sources, ["queue"]).where(F.col("queued") - words >= F.col("halt"))
+        turns = later.where(~too_long(F.col("before") + words)).select(*columns)
+
+
 def _content() -> Column:
     return F.xxhash64(_queue(), "text")
 

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.jobs import Workspace, unused_name, with_fields
+from tidewire.llm.jobs import Workspace, attach, unused_name, with_fields
 from tidewire.llm.ordering import with_row_number
 
 # Each pass fetches at most this many ranges, or two for each range that it splits.
@@ -59,7 +59,8 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, size:
 
     Rows with the same long ``key`` stay together; the default groups equal texts, and takes a null
     text as empty. A null key counts as 0, and a ``size`` that is null or below 1 as 1. Repeated rows
-    get consecutive slots, and null ids come first. With too few groups some shards stay empty.
+    get consecutive slots, and null ids come first. A very long text, like a large group, is never cut
+    and makes its shard larger. With too few groups some shards stay empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -80,6 +81,16 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, size:
     return with_fields(numbered, _place(F.col(number) - 1, first_rows, 0, shards)).drop(number)
 
 
+def shuffle_slots(sharded: DataFrame, seed: int = 0) -> DataFrame:
+    """Number each shard's rows anew in a random order, so that a reader doesn't meet a group's rows in a row."""
+    workspace, first = Workspace(sharded.sparkSession, "slots"), unused_name(sharded, "first")
+    numbered = with_row_number(sharded, ["shard", F.xxhash64(F.lit(seed), "shard", "slot")], "slot", workspace)
+    # One row for each shard.
+    firsts = F.broadcast(numbered.groupBy("shard").agg(F.min("slot").alias(first)))
+    placed = attach(numbered, firsts, {"shard": F.col("shard")})
+    return placed.withColumn("slot", F.col("slot") - F.col(first)).drop(first)
+
+
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write a new folder for each shard, with files of consecutive slots, so that no task gets a whole shard."""
     part = unused_name(sharded, "part")

@@ -58,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, bucket_bytes: int
 
     Null and empty texts have no words and keep an empty text. Rows that are equal in id and text are
     one document, and get equal results. Null ids come last, and different texts of one id are ordered
-    by their CRC-32. No rows give none.
+    by their CRC-32. A text of any length is read whole, and no rows give none.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
