@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given. Null and empty texts go in the first
-stage, repeated rows in the second, and an empty table passes through all of them.
+stage, repeated rows in the second, and an empty table passes through all of them. A very long text is
+never cut: each stage keeps or drops it whole. Ties go to the smaller id, and then by a hash of the row.
+Extra columns pass through whatever their names, except that the last stage sets ``shard`` and ``slot``.
 
 Run it as ``spark-submit corpus_pipeline.py TABLES DESTINATION``.
 """
@@ -21,7 +23,7 @@ from tidewire.llm.mixing import cycled_weights, plan_mix
 from tidewire.llm.near_duplicates import drop_near_duplicates
 from tidewire.llm.quality import keep_quality
 from tidewire.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table
-from tidewire.llm.sharding import assign_shards, write_shards
+from tidewire.llm.sharding import assign_shards, shuffle_slots, write_shards
 from tidewire.session import build_session
 
 
@@ -47,8 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. The shards have near equal bytes, and equal texts stay together."""
-    return assign_shards(docs, SHARDS)
+    """Add each row's ``shard`` and ``slot``. The shards have near equal bytes, and equal texts share one.
+
+    Slots are shuffled, so any stretch of a shard has the mix's proportions, and a document's repeats lie apart.
+    """
+    return shuffle_slots(assign_shards(docs, SHARDS))
 
 
 STAGES = [
