@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import corpus_pipeline
 from tests.llm.support import documents, invented_words, odd_rows, prose, with_clashing_columns
@@ -16,20 +17,26 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     leak[7] = leak[20] = "changed"
     clean = [(100 + seed, prose(90, 100 + seed), "en", "abc"[seed % 3]) for seed in range(30)]
     planted = [(200, prose(90, 300).upper()), (201, prose(92, 100)), (202, f"{prose(60, 301)} {' '.join(leak)}")]
-    docs = with_clashing_columns(documents(spark, [row for row in odd_rows() if row[0] != 4] + clean + planted))
-    columns, workspace, after = docs.columns, Workspace(spark, "test"), {}
+    docs = with_clashing_columns(documents(spark, odd_rows() + clean + planted))
+    columns, workspace, kept, after = docs.columns, Workspace(spark, "test"), {}, {}
     for name, stage in corpus_pipeline.STAGES:
-        docs = workspace.store(stage(spark, docs, str(tmp_path)))
+        docs = kept[name] = workspace.store(stage(spark, docs, str(tmp_path)))
         assert docs.columns == columns
         after[name] = Counter(row.doc_id for row in docs.collect())
 
-    good = Counter([None, 5, 6, 6, *(row[0] for row in clean)])
+    good = Counter([None, 4, 5, 6, 6, *(row[0] for row in clean)])
     assert after["quality"] == good + Counter([5, 201, 202])
     assert after["near_duplicates"] == good + Counter([202])
     assert after["decontamination"] == good
     assert after["mixing"] != good and set(after["mixing"]) <= set(good)
     assert after["sharding"] == after["mixing"]
-    assert {row.shard for row in docs.collect()} == set(range(8))
+    # The very long text is more than its source's share, so only the documents before the mix have it.
+    unmixed = corpus_pipeline.shard(spark, kept["decontamination"], str(tmp_path))
+    assert Counter(row.doc_id for row in unmixed.collect()) == good and 4 not in after["mixing"]
+    placed = sorted((row.shard, row.slot, row.text) for row in docs.collect())
+    sizes = Counter(shard for shard, _, _ in placed)
+    assert [row[:2] for row in placed] == [(shard, slot) for shard in range(8) for slot in range(sizes[shard] or 1)]
+    assert sum(one[2] == other[2] for one, other in pairwise(placed)) < len(placed) / 3
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):
