@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-
 from tests.support import assert_matches_sql, bag
 from tidewire.jobs.deployment import Deployment
 from tidewire.queries.index import QUERIES, sql_of
