@@ -30,10 +30,10 @@ from tidewire.plans.graphs import connected_components
 from tidewire.plans.joins import lookup_join
 
 # A block holds about this many shingles, with a fixed number added for each document's signature and row.
-_BLOCK_SHINGLES = 2_000_000
+_BLOCK_SHINGLES = 500_000
 _DOCUMENT_SHINGLES = 500
 # The blocks of a divided neighbourhood needn't find every link, so they are this many times smaller.
-_FINER = 16
+_FINER = 4
 
 # What names a text. The variant tells apart the texts of one id, and is 0 in a table whose ids are unique.
 _TEXT = ("doc_id", "variant")
@@ -278,7 +278,8 @@ def _link_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
     """Join the texts or sets of each cell. Small cells are taken together, which can only find more true links."""
 
     def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(_with_sets(held, similarity) if "text" in held[0].schema.names else held)
+        whole = [pa.concat_batches(held)]
+        rows = pa.Table.from_batches(_with_sets(whole, similarity) if "text" in held[0].schema.names else whole)
         before = rows["label"].to_numpy()
         after = link_block(rows["shingles"].combine_chunks(), rows["tokens"].combine_chunks(), before, similarity)
         return pa.record_batch([before[before != after], after[before != after]], schema=_LINKS)
