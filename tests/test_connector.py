@@ -259,6 +259,23 @@ def test_without_a_start_position_only_later_files_come(tmp_path):
     assert read_all(reader, reader.partitions(position, reader.latestOffset())) == [envelope("a", 1)]
 
 
+def test_a_file_that_expires_during_a_reconnection_takes_no_other_files_messages(tmp_path, monkeypatch):
+    arrive(tmp_path, "1.parquet", [1, 2])
+    arrive(tmp_path, "2.parquet", [3, 4, 5])
+    waits, open_file = [], ParquetLogAdapter._fragment
+
+    def failing(adapter, name, row_groups=None):
+        if name == ("1.parquet" if waits else "2.parquet"):
+            raise FileNotFoundError if waits else TimeoutError
+        return open_file(adapter, name, row_groups)
+
+    reader = FeedReader(log_options(tmp_path, skip_missing_files=True), waits.append)
+    slices = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    monkeypatch.setattr(ParquetLogAdapter, "_fragment", failing)
+    assert read_all(reader, slices) == [envelope("a", tick) for tick in range(1, 6)]
+    assert len(slices) == len(waits) == 1
+
+
 def test_a_lost_ledger_or_an_unread_file_that_is_gone_fails_the_stream(tmp_path):
     gone, _ = arrive(tmp_path, "a.parquet", [1]), arrive(tmp_path, "b.parquet", [2])
     reader = FeedReader(log_options(tmp_path, reconnection_policy="none"))

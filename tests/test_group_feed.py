@@ -1,6 +1,7 @@
 """Channel groups on remote and encrypted feeds. All keys are made up for the tests, and no network is used."""
 
 import json
+import pickle
 from collections import defaultdict
 
 import pyarrow.compute as pc
@@ -14,6 +15,8 @@ from tidewire.options import InvalidOptions
 from tidewire.queries.security import DEMO_ARCHIVE_KEY
 from tidewire.schemas import ENVELOPE_SCHEMA, TABLE_SCHEMAS
 from tidewire.sources.adapters import FeedAdapter
+from tidewire.sources.connector import FeedReader
+from tidewire.sources.members import GroupMembers
 from tidewire.streaming.groups import ChannelGroups
 from tidewire.streaming.ingest import Subscriber
 
@@ -122,6 +125,66 @@ def test_any_adapter_is_asked_for_the_channels_that_join_while_it_runs(spark, tm
     )
 
 
+class BrittleFeed(FeedAdapter):
+    """Every channel has two messages. A connection breaks between those of the fifth channel that it is asked for."""
+
+    asked = 0
+
+    def head(self):
+        return 2
+
+    def fetch(self, channel, after, until):
+        self.asked += 1
+        for batch in arrow_table(ENVELOPE_SCHEMA, [(channel, time, None, None, None) for time in (1, 2)]).to_batches(1):
+            yield batch
+            if self.asked == 5:
+                raise ConnectionResetError
+
+
+def brittle_reader(folder, members, sleep=lambda seconds: None, **options):
+    add_file(folder, arrow_table(TABLE_SCHEMAS["channel_groups"], members))
+    given = {"channels": "c0", "adapter": f"{__name__}:BrittleFeed", "membership-paths": json.dumps([str(folder)])}
+    return FeedReader(OPTIONS | given | {name.replace("_", "-"): value for name, value in options.items()}, sleep)
+
+
+def planned(reader):
+    return reader.partitions(reader.initialOffset(), reader.latestOffset())
+
+
+def fetched(reader, tasks):
+    batches = (batch for task in tasks for batch in reader.read(task))
+    return sorted((row["channel"], row["timetoken"]) for batch in batches for row in batch.to_pylist())
+
+
+def test_a_large_group_is_planned_without_its_names_and_each_channel_comes_once(tmp_path, monkeypatch):
+    channels = [f"c{number}" for number in range(1500)] + ["", "é/#"]
+    members = [("g", name) for name in channels] + [("h", name) for name in channels[::3]] + [("h", "c7")] * 1000
+    reader = brittle_reader(tmp_path, [*members, ("g", None), (None, "stray")], max_slices="20")
+    with monkeypatch.context() as planning:
+        planning.delattr(GroupMembers, "share")
+        tasks = planned(reader)
+    assert len(tasks) == 1 + 20 and max(len(pickle.dumps(task)) for task in tasks) < 200
+    by_task = [fetched(reader, [task]) for task in tasks]
+    assert max(map(len, by_task)) < 1.5 * 2 * len(channels) / 20
+    assert sorted(sum(by_task, [])) == sorted((name, time) for name in channels for time in (1, 2))
+
+
+def test_a_channel_that_joins_during_a_reconnection_displaces_no_message(tmp_path):
+    def join(seconds):
+        add_file(tmp_path, arrow_table(TABLE_SCHEMAS["channel_groups"], [("g", "a newcomer")]))
+
+    reader = brittle_reader(tmp_path, [("g", f"c{number}") for number in range(10)], join)
+    assert fetched(reader, planned(reader)) == [(f"c{number}", time) for number in range(10) for time in (1, 2)]
+
+
+def test_groups_without_members_leave_the_subscriptions_own_channels(tmp_path):
+    for members, groups in [([], "null"), ([("g", "a")], '["h"]'), ([("g", "a")], "[]")]:
+        reader = brittle_reader(tmp_path, members, channel_groups=groups)
+        assert fetched(reader, planned(reader)) == [("c0", 1), ("c0", 2)]
+    with pytest.raises(InvalidOptions, match="slice-channels"):
+        brittle_reader(tmp_path, [], slice_channels="0")
+
+
 def test_invalid_options_are_rejected_before_anything_is_written(spark, tmp_path):
     subscriber, groups = Subscriber(spark, str(tmp_path / "out")), ChannelGroups("members", "changes")
     options = OPTIONS | {"channels": "a", "log-path": "log"}

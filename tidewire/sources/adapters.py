@@ -5,7 +5,7 @@ The source owns positions, partitioning and reconnection; an adapter owns the tr
 
 from __future__ import annotations
 
-import json
+import math
 import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,6 +22,7 @@ from pyspark.sql.datasource import InputPartition
 
 from tidewire.options import Subscription
 from tidewire.sources.ledger import FileLedger, Place, RowGroup, locate
+from tidewire.sources.members import GroupMembers
 
 ENVELOPE_ARROW_SCHEMA = pa.schema(
     [
@@ -57,6 +58,16 @@ class FeedSlice(InputPartition):
     until: int
 
 
+@dataclass
+class GroupSlice(InputPartition):
+    """The same for all channels in one of some shares of the groups' members."""
+
+    share: int
+    shares: int
+    after: int
+    until: int
+
+
 class FeedAdapter(ABC):
     """A feed that can be read again by timetoken range. One is built in every process that needs it.
 
@@ -78,6 +89,9 @@ class FeedAdapter(ABC):
         self.subscription = subscription
         self.options = options
         self.slice_rows = int(options.get("slice-rows", self.default_slice_rows))
+        self.slice_channels = int(options.get("slice-channels", 100))
+        self.max_slices = int(options.get("max-slices", 1000))
+        self.members = GroupMembers(options)
 
     @abstractmethod
     def head(self) -> int:
@@ -90,19 +104,6 @@ class FeedAdapter(ABC):
         The same range must always give the same rows in the same order.
         """
 
-    def channels(self) -> list[str]:
-        """The channels to fetch: the subscription's own, and every one that has been in any of its groups so far.
-
-        Spark decides which groups held a channel at the time of each message.
-        """
-        names, groups = set(self.subscription.channel_names), json.loads(self.options.get("channel-groups", "null"))
-        wanted = None if groups is None else ds.field("group_name").isin(pa.array(groups, pa.string()))
-        members = pa.schema([("group_name", pa.string()), ("channel", pa.string())])
-        for system, path in map(locate, json.loads(self.options.get("membership-paths", "[]"))):
-            for batch in ds.dataset(path, members, "parquet", system).to_batches(columns=["channel"], filter=wanted):
-                names.update(pc.unique(batch["channel"]).drop_null().to_pylist())
-        return sorted(names)
-
     def cuts(self, after: int, until: int) -> list[int]:
         """Timetokens at which to cut a range, so that several tasks can share a busy channel.
 
@@ -110,11 +111,10 @@ class FeedAdapter(ABC):
         length, so that a start position far in the past doesn't put all traffic into one slice.
         """
         length = int(self.options.get("slice-seconds", 600)) * _TICKS_PER_SECOND
-        most = int(self.options.get("max-slices", 1000))
         cuts, position = [], until - length
-        while position > after and len(cuts) < most - 1:
+        while position > after and len(cuts) < self.max_slices - 1:
             cuts.append(position)
-            if len(cuts) >= most // 2:
+            if len(cuts) >= self.max_slices // 2:
                 length *= 2
             position -= length
         return cuts
@@ -131,19 +131,36 @@ class FeedAdapter(ABC):
         """
         if end.keys() != {"timetoken"}:
             return end
-        bounds = self._bounds(start, end)
-        steps = max(max_rows // (self.slice_rows * max(len(self.channels()), 1)), 1)
+        bounds, tasks = self._bounds(start, end), len(self._own_channels()) + self._shares()
+        steps = max(max_rows // (self.slice_rows * max(tasks, 1)), 1)
         return {"timetoken": bounds[steps]} if steps < len(bounds) else end
 
     def plan(self, start: dict, end: dict) -> Sequence[InputPartition]:
         """The tasks that fetch what arrived between two positions. A given start holds only its ``timetoken``."""
-        ranges = list(pairwise(self._bounds(start, end)))
-        return [FeedSlice(channel, *bounds) for channel in self.channels() for bounds in ranges]
+        ranges, shares = list(pairwise(self._bounds(start, end))), self._shares()
+        own = [FeedSlice(channel, *bounds) for channel in self._own_channels() for bounds in ranges]
+        return own + [GroupSlice(share, shares, *bounds) for share in range(shares) for bounds in ranges]
+
+    def divide(self, task: InputPartition) -> Sequence[InputPartition]:
+        """The pieces that a planned task reads in turn. After a reconnection, only the current one is read again."""
+        if not isinstance(task, GroupSlice):
+            return [task]
+        channels = self.members.share(task.share, task.shares).difference(self._own_channels())
+        return [FeedSlice(channel, task.after, task.until) for channel in sorted(channels)]
 
     def read(self, piece: InputPartition) -> Iterator[pa.RecordBatch]:
-        """The rows of one planned task, always the same and in the same order."""
+        """The rows of one piece of a task, always the same and in the same order."""
         return self.fetch(piece.channel, piece.after, piece.until)
 
+    def _own_channels(self) -> list[str]:
+        return sorted(set(self.subscription.channel_names))
+
+    def _shares(self) -> int:
+        """The tasks among which the groups' channels are dealt. Beyond ``max-slices``, each takes more of them."""
+        if not self.members.paths:
+            return 0
+        return min(max(math.ceil(self.members.count() / self.slice_channels), 1), self.max_slices)
+
     def _bounds(self, start: dict, end: dict) -> list[int]:
         after, until = start["timetoken"], end["timetoken"]
         return sorted({bound for bound in (after, until, *self.cuts(after, until)) if after <= bound <= until})
@@ -217,6 +234,9 @@ class ParquetLogAdapter(FeedAdapter):
                 rows += group.n_rows
         return slices
 
+    def divide(self, task: LogSlice) -> Sequence[LogSlice]:
+        return [LogSlice([group], task.after) for group in task.row_groups]
+
     def read(self, piece: LogSlice) -> Iterator[pa.RecordBatch]:
         # A group may have any number of channels, so Spark's join picks those.
         channel, own = ds.field("channel"), pa.array(self.subscription.channel_names, pa.string())

@@ -15,6 +15,8 @@ It takes the subscription options of ``tidewire.options``, and these:
     If ``true``, add ``delivery_id``, ``received_at`` and ``cipher_mode``, which are null where a feed lacks them.
 ``membership-paths`` and ``channel-groups``
     Also fetch the channels of some groups; see ``streaming.groups.ChannelGroups``.
+``slice-channels``
+    About how many of those channels one task fetches.
 
 The position is a timetoken, with whatever the adapter adds to tell what has arrived, and Spark saves it
 in the checkpoint. The adapter cuts each batch into tasks, which fetch on the executors.
@@ -47,6 +49,9 @@ _SOURCE_OPTION_PATTERNS = {
     "start-timetoken": "-?[0-9]+",
     "max-batch-rows": "[1-9][0-9]*",
     "slice-rows": "[1-9][0-9]*",
+    "slice-channels": "[1-9][0-9]*",
+    "slice-seconds": "[1-9][0-9]*",
+    "max-slices": "[1-9][0-9]*",
     "catch-up": "(?i)true|false",
     "delivery-details": "(?i)true|false",
 }
@@ -93,13 +98,17 @@ class FeedReader(DataSourceStreamReader):
         return [] if start == end else self._call(lambda feed: feed.plan(start, end))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        """Stream a slice. After a reconnection, skip the rows that were handed on before."""
+        for piece in self._call(lambda feed: feed.divide(partition)):
+            yield from self._read_piece(piece)
+
+    def _read_piece(self, piece: InputPartition) -> Iterator[pa.RecordBatch]:
+        """Stream a piece. After a reconnection, skip the rows that were handed on before."""
         delivered = 0
         waits = self._subscription.reconnection_waits()
         while True:
             try:
                 seen = 0
-                for batch in self._connect().read(partition):
+                for batch in self._connect().read(piece):
                     fresh = batch.slice(min(max(delivered - seen, 0), batch.num_rows))
                     seen += batch.num_rows
                     if fresh.num_rows:
