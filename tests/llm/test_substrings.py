@@ -8,6 +8,7 @@ import pytest
 from tests.llm.support import assert_matches_sql, documents, invented_words, odd_rows, prose
 from tests.llm.support import with_clashing_columns, words
 from tidewire.llm import arrays, queries, substrings
+from tidewire.llm.exchange import Butterfly
 from tidewire.llm.substrings import remove_repeated_passages
 
 
@@ -24,8 +25,8 @@ def repeated_windows(rows, width):
     return repeats
 
 
-def assert_right(docs, rows, width):
-    repeats, found = repeated_windows(rows, width), remove_repeated_passages(docs, width).collect()
+def assert_right(docs, rows, width, **shape):
+    repeats, found = repeated_windows(rows, width), remove_repeated_passages(docs, width, **shape).collect()
     assert len(found) == len(rows)
     for row in found:
         removed = {start + step for start in repeats[row.doc_id, row.text] for step in range(width)}
@@ -52,8 +53,23 @@ def test_matches_a_plain_search(spark, width):
     assert_right(documents(spark, tangled_rows()), tangled_rows(), width)
 
 
+def test_three_levels_match_a_plain_search(spark):
+    rows = tangled_rows() + tangled_rows()[:40] + [(1001, None), (1002, ""), (None, prose(400, 1, 2))]
+    assert_right(documents(spark, rows), rows, 20, max_fan=3)
+
+
+def by_level(parcels, network):
+    """The parcels that arrive at each level of the network, sorted by node."""
+    arrived = [pa.Table.from_batches(parcels).sort_by("node")]
+    for level in range(1, network.levels):
+        sent_on = substrings._relay(arrived[-1].to_batches(50), network, level)
+        arrived.append(pa.Table.from_batches(sent_on).sort_by("node"))
+    return arrived
+
+
+@pytest.mark.parametrize("network", [Butterfly(3, 1), Butterfly(2, 4), Butterfly(465, 3)])
 @pytest.mark.parametrize("crowded_share", [0, 2])
-def test_small_limits_and_crowded_minimisers_change_nothing(monkeypatch, crowded_share):
+def test_small_limits_and_crowded_minimisers_change_nothing(monkeypatch, crowded_share, network):
     monkeypatch.setattr(substrings, "_GATHER_BYTES", 3000)
     monkeypatch.setattr(substrings, "_SORT_BYTES", 3000)
     rows = tangled_rows()
@@ -61,9 +77,9 @@ def test_small_limits_and_crowded_minimisers_change_nothing(monkeypatch, crowded
     batch = pa.record_batch({"id": ids, "variant": [0] * len(rows), "text": texts})
     routes = np.unique(substrings._fragments(batch, 20, np.empty(0, np.int64))["route"].to_numpy())
     crowded = routes[::crowded_share] if crowded_share else routes[:0]
-    parcels = substrings._send((batch.slice(start, 7) for start in range(0, len(rows), 7)), 20, crowded, 3)
+    parcels = substrings._send((batch.slice(start, 7) for start in range(0, len(rows), 7)), 20, crowded, network)
     found = {row: set() for row in rows}
-    for places in substrings._receive(pa.Table.from_batches(parcels).sort_by("bucket").to_batches(50), 20):
+    for places in substrings._receive(by_level(parcels, network)[-1].to_batches(50), 20):
         for place in places.to_pylist():
             found[place["id"], dict(rows)[place["id"]]].update(range(place["start"], place["start"] + place["windows"]))
     assert found == repeated_windows(rows, 20)
@@ -71,10 +87,31 @@ def test_small_limits_and_crowded_minimisers_change_nothing(monkeypatch, crowded
 
 def test_a_word_travels_about_three_times():
     batch = pa.record_batch({"id": [0], "variant": [0], "text": [prose(20_000, 0)]})
-    parcels = pa.Table.from_batches(substrings._send([batch], 20, np.empty(0, np.int64), 8))
+    parcels = pa.Table.from_batches(substrings._send([batch], 20, np.empty(0, np.int64), Butterfly.of(8)))
     assert sum(len(arrays.decompress(packed)) for packed in parcels["words"].to_pylist()) < 3.3 * batch["text"].nbytes
 
 
+def test_parcels_stay_few_with_a_hundred_million_buckets():
+    network = Butterfly.of(10**8, substrings._MAX_FAN)
+    batch = pa.record_batch({"id": [0], "variant": [0], "text": [prose(60_000, 0)]})
+    assert len(substrings._fragments(batch, 20, np.empty(0, np.int64))) > 10 * network.fan
+    assert sum(map(len, substrings._send([batch], 20, np.empty(0, np.int64), network))) <= network.fan
+
+
+def test_a_passage_of_every_task_thins_out_on_its_way_in_any_order():
+    network, texts = Butterfly(4, 3), {"variant": [0], "text": [prose(20, 0)]}
+    sent = [
+        parcel
+        for task in range(300)
+        for parcel in substrings._send([pa.record_batch({"id": [task], **texts})], 20, np.empty(0, int), network, task)
+    ]
+    arrived = by_level(sent, network)
+    assert [len(parcels["words"].drop_null()) for parcels in arrived] == [300, 16, 4]
+    assert by_level(sent[::-1], network)[-1].drop_null() == arrived[-1].drop_null()
+    repeats = pa.Table.from_batches(substrings._receive(arrived[-1].to_batches(), 20))
+    assert sorted(repeats["id"].to_pylist()) == list(range(1, 300))
+
+
 def test_a_line_in_every_document_is_found_crowded(spark):
     texts = [f"{prose(20, seed)} {prose(12, -1)} {prose(20, 9000 + seed)}" for seed in range(1, 3000)]
     rows = documents(spark, texts).selectExpr("doc_id as id", "0L as variant", "text")

@@ -44,10 +44,18 @@ class Butterfly:
         levels = next(levels for levels in count(1) if max_fan**levels >= buckets)
         return cls(bisect_left(range(max_fan), buckets, lo=2, key=lambda fan: fan**levels), levels)
 
+    def address_of(self, numbers: np.ndarray) -> np.ndarray:
+        """An address for each 64-bit integer, as if drawn at random."""
+        return (arrays.mix(numbers.view(np.uint64)) % np.uint64(self.fan**self.levels)).astype(np.int64)
+
+    def step(self, address: int, level: int, buckets: np.ndarray) -> np.ndarray:
+        """The node to which the one at ``address`` sends what is bound for each bucket."""
+        worth = self.fan ** (self.levels - 1 - level)
+        return address + (buckets // worth % self.fan - address // worth % self.fan) * worth
+
     def ask(self, chunk: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """The ``QUESTIONS`` of a chunk, given its distinct 64-bit hashes in ascending order and its counts of them."""
-        address = int(arrays.mix(np.array([chunk], np.uint64))[0]) % self.fan**self.levels
-        return self._parcels(chunk, address, 0, keys, counts)
+        return self._parcels(chunk, self.address_of(np.array([chunk]))[0], 0, keys, counts)
 
     def answer(self, questions: DataFrame, workspace: Workspace, level: int = 0) -> DataFrame:
         """A stored table of answers, of which ``totals_of`` reads those to one ``sender``.
@@ -72,12 +80,10 @@ class Butterfly:
         return answers
 
     def _parcels(self, sender: int, address: int, level: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        worth = self.fan ** (self.levels - 1 - level)
-        digits = (keys // np.uint64(2**64 // self.fan**self.levels + 1)).astype(np.int64) // worth % self.fan
-        starts = np.flatnonzero(arrays.changes(digits))
-        nodes = address + (digits[starts] - address // worth % self.fan) * worth
+        nodes = self.step(address, level, (keys // np.uint64(2**64 // self.fan**self.levels + 1)).astype(np.int64))
+        starts = np.flatnonzero(arrays.changes(nodes))
         packed = ([arrays.pack(part) for part in np.split(values, starts[1:])] for values in (keys, counts))
-        return pa.record_batch([np.full(len(nodes), sender), nodes, *packed], schema=QUESTIONS)
+        return pa.record_batch([np.full(len(starts), sender), nodes[starts], *packed], schema=QUESTIONS)
 
 
 def totals_of(answers: pa.Table) -> np.ndarray:

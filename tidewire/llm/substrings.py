@@ -7,6 +7,9 @@ for every window it is in. Within a bucket, sorting the windows by their words f
 
 A passage that very many documents share leaves each task only once. A minimiser that is frequent in
 ever different surroundings is *crowded*: its windows are spread over all buckets by their own hash.
+
+The buckets grow in number with the corpus. So that a task's parcels don't, fragments reach them through
+the levels of a butterfly network, at each of which the copies that meet lose their words.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm import arrays
+from tidewire.llm.exchange import Butterfly
 from tidewire.llm.jobs import Workspace, attach, map_batches, text_function, unused_name, with_fields
 from tidewire.llm.words import Words, gram_hashes
 from tidewire.plans.sizing import shuffle_tasks
@@ -34,6 +39,9 @@ _BUCKET_BYTES = 2**20
 _GATHER_BYTES = 16 * 2**20
 _SORT_BYTES = 5 * 2**20
 
+# Parcels of less than about 4 KB are dear to pack and compress badly.
+_MAX_FAN = _GATHER_BYTES // 4096
+
 # Crowded minimisers are looked for in a sample. They choose a window's bucket, and never change a result.
 _SAMPLE_FRACTION = 0.02
 _MAX_CROWDED = 2**18
@@ -41,7 +49,8 @@ _MAX_CROWDED = 2**18
 # A place is a run of windows in one text. ``variant`` tells apart texts that share an id.
 _PLACE = ("id", "variant", "start", "windows")
 _PLACES = pa.schema([(name, pa.int64()) for name in _PLACE])
-_PARCELS = pa.schema([("bucket", pa.int64()), ("places", pa.binary()), ("words", pa.binary())])
+# A parcel's places have the bucket and the bytes of each fragment too, if it has words and must be sent on.
+_PARCELS = pa.schema([("node", pa.int64()), ("places", pa.binary()), ("words", pa.binary())])
 _LOADS = pa.schema([("route", pa.int64()), ("windows", pa.int64())])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = pa.struct(
@@ -49,7 +58,9 @@ _RESULT = pa.struct(
 )
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 20, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, width: int = 20, bucket_bytes: int = _BUCKET_BYTES, max_fan: int = _MAX_FAN
+) -> DataFrame:
     """Remove every word in a window of ``width`` words that also starts earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or the same text and a smaller start. Adds ``n_words``,
@@ -59,6 +70,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, bucket_bytes: int
     Null and empty texts have no words and keep an empty text. Rows that are equal in id and text are
     one document, and get equal results. Null ids come last, and different texts of one id are ordered
     by their CRC-32. A text of any length is read whole, and no rows give none.
+
+    ``bucket_bytes`` and ``max_fan``, the most nodes that one sends to, shape the work and never the result.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
@@ -68,10 +81,18 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, bucket_bytes: int
     buckets = max(math.ceil(total_bytes / bucket_bytes), 2 * shuffle_tasks(spark))
     crowded = spark.sparkContext.broadcast(_crowded_minimisers(texts, width, total_bytes / buckets))
 
-    parcels = map_batches(texts, lambda batches: _send(batches, width, crowded.value, buckets), _PARCELS)
-    repeats = map_batches(
-        parcels.repartition("bucket").sortWithinPartitions("bucket"), partial(_receive, width=width), _PLACES
-    )
+    network = Butterfly.of(buckets, max_fan)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _send(batches, width, crowded.value, network, TaskContext.get().partitionId())
+
+    def delivered(parcels: DataFrame) -> DataFrame:
+        return parcels.repartition("node").sortWithinPartitions("node")
+
+    parcels = map_batches(texts, send, _PARCELS)
+    for level in range(1, network.levels):
+        parcels = map_batches(delivered(parcels), partial(_relay, network=network, level=level), _PARCELS)
+    repeats = map_batches(delivered(parcels), partial(_receive, width=width), _PLACES)
     span = F.struct("start", (F.col("start") + F.col("windows") + (width - 1)).alias("end"))
     found = unused_name(docs, "repeats")
     spans = Workspace(spark, "passages").store(repeats.groupBy(*identity).agg(F.collect_set(span).alias(found)))
@@ -94,7 +115,8 @@ def _crowded_minimisers(texts: DataFrame, width: int, bucket_bytes: float) -> np
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fragments in _gathered_fragments(batches, width, np.empty(0, np.int64)):
-            yield from fragments.filter(_is_first_copy(fragments)).select(_LOADS.names).to_batches()
+            is_first = _is_first_copy(fragments["words"].combine_chunks())
+            yield from fragments.filter(is_first).select(_LOADS.names).to_batches()
 
     # A word has about six bytes, so this is half a bucket's windows, but never just a few fragments.
     least = max(bucket_bytes / 12 * _SAMPLE_FRACTION, 8 * width)
@@ -152,33 +174,82 @@ def _gathered_fragments(batches: Iterable[pa.RecordBatch], width: int, crowded:
         yield in_order(held)
 
 
-def _is_first_copy(fragments: pa.Table) -> np.ndarray:
-    """Whether no fragment at an earlier place has the same words."""
-    codes = pc.dictionary_encode(fragments["words"].combine_chunks()).indices.to_numpy()
+def _is_first_copy(words: pa.Array) -> np.ndarray:
+    """Whether no earlier fragment has the same words."""
+    codes = pc.dictionary_encode(words).indices.to_numpy()
     return np.unique(codes, return_index=True)[1][codes] == np.arange(len(codes))
 
 
-def _send(batches: Iterator[pa.RecordBatch], width: int, crowded: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack fragments into a parcel for each bucket. Those already known to be repeats go without their words."""
-    for fragments in _gathered_fragments(batches, width, crowded):
-        is_first, places = _is_first_copy(fragments), _places(fragments)
-        parcels = []
-        for sent in (is_first, ~is_first):
-            route = fragments["route" if sent is is_first else "id"].to_numpy()[sent]
-            bucket = (arrays.mix(route.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            rows, bucket = np.flatnonzero(sent)[order], bucket[order]
-            data, offsets = arrays.text_bytes(fragments["words"].take(rows).combine_chunks())
-            for at, count in zip(*arrays.runs(arrays.changes(bucket))):
-                words = arrays.compress(data[offsets[at] : offsets[at + count]]) if sent is is_first else None
-                parcels.append((bucket[at], arrays.pack(places[:, rows[at : at + count]]), words))
-        if parcels:
-            yield pa.record_batch(list(map(list, zip(*parcels))), schema=_PARCELS)
+def _send(
+    batches: Iterator[pa.RecordBatch], width: int, crowded: np.ndarray, network: Butterfly, task: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """Cut texts into fragments, and start those on the way to their buckets."""
+    for number, fragments in enumerate(_gathered_fragments(batches, width, crowded)):
+        address = network.address_of(np.array([task << 32 | number]))[0]
+        buckets, words = network.address_of(fragments["route"].to_numpy()), fragments["words"].combine_chunks()
+        yield from _pack_fragments(_places(fragments), words, buckets, network, address, 0)
+
+
+def _relay(batches: Iterator[pa.RecordBatch], network: Butterfly, level: int) -> Iterator[pa.RecordBatch]:
+    """Send on what each node got, which is about as much as a bucket gets.
+
+    A node's fragments are put in order first, so a task that runs again sends each the same way.
+    """
+    for node in arrays.groups(batches, "node"):
+        parcels = pa.Table.from_batches(node).to_pydict()
+        address, known, labels, contents = parcels["node"][0], [], [], []
+        for packed_places, packed_words in zip(parcels["places"], parcels["words"]):
+            if packed_words is None:
+                known.append(arrays.unpack(packed_places).reshape(len(_PLACE), -1))
+            else:
+                labels.append(arrays.unpack(packed_places).reshape(len(_PLACE) + 2, -1))
+                contents.append(arrays.decompress(packed_words))
+        if known:
+            yield _pack_repeats(np.hstack(known), network, address, level)
+        if labels:
+            places, (buckets, sizes) = np.split(np.hstack(labels), [len(_PLACE)])
+            buffers = [None, pa.py_buffer(arrays.offsets_of(sizes)), pa.py_buffer(b"".join(contents))]
+            words, order = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers), _distinct_places(places)
+            yield from _pack_fragments(places[:, order], words.take(order), buckets[order], network, address, level)
+
+
+def _pack_fragments(
+    places: np.ndarray, words: pa.Array, buckets: np.ndarray, network: Butterfly, address: int, level: int
+) -> Iterator[pa.RecordBatch]:
+    """Pack fragments, which come earliest first, into a parcel for each next node. Later copies go without words."""
+    is_first = _is_first_copy(words)
+    yield _pack_repeats(places[:, ~is_first], network, address, level)
+    if level < network.levels - 1:
+        places = np.vstack([places, buckets, pc.binary_length(words).to_numpy()])
+    order, shares = _by_node(network.step(address, level, buckets[is_first]))
+    rows = np.flatnonzero(is_first)[order]
+    data, offsets = arrays.text_bytes(words.take(rows))
+    yield _parcels(
+        (node, arrays.pack(places[:, rows[start:end]]), arrays.compress(data[offsets[start] : offsets[end]]))
+        for node, start, end in shares
+    )
+
+
+def _pack_repeats(places: np.ndarray, network: Butterfly, address: int, level: int) -> pa.RecordBatch:
+    """Places that are known to repeat may end in any bucket, so they are spread by their ids."""
+    order, shares = _by_node(network.step(address, level, network.address_of(np.ascontiguousarray(places[0]))))
+    return _parcels((node, arrays.pack(places[:, order[start:end]]), None) for node, start, end in shares)
+
+
+def _by_node(nodes: np.ndarray) -> tuple[np.ndarray, Iterable[tuple[int, int, int]]]:
+    """The order that sorts rows by node, and each node with the start and end of its rows in that order."""
+    order = np.argsort(nodes, kind="stable")
+    starts, counts = arrays.runs(arrays.changes(nodes[order]))
+    return order, zip(nodes[order[starts]], starts, starts + counts)
+
+
+def _parcels(rows: Iterable[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(_PARCELS)))
 
 
 def _receive(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The places of repeated windows. A bucket that outgrows the limit sheds the fragments that hold only repeats."""
-    for bucket in arrays.groups(batches, "bucket"):
+    for bucket in arrays.groups(batches, "node"):
         places, words, known, size, limit = [], [], [], 0, _SORT_BYTES
         for parcels in bucket:
             for packed_places, packed_words in zip(parcels["places"].to_pylist(), parcels["words"].to_pylist()):
