@@ -92,6 +92,17 @@ def test_each_of_three_hundred_languages_is_held_against_its_own_plain_counts(sp
     assert any(not row.base_failed and not row.kept for row in judged.values())
 
 
+def test_only_words_of_letters_are_common_but_all_are_counted(spark):
+    rows = [(0, "a-b a-b a-b 12 12 12 it. it. é é Zoo\twords", "xx"), (1, "7 7", None)]
+    rows += [(2, " ", "yy"), (3, None, "zz")]
+    learned = {row.lang: row for row in learn_references(documents(spark, rows), common_words=2).collect()}
+    assert {lang: (row.words, row.word_shares, row.n_words) for lang, row in learned.items()} == {
+        "xx": (["é", "Zoo"], [2 / 12, 1 / 12], 12),
+        None: ([], [], 2),
+    }
+    assert learned[None].classes == [0.78, 0.16, 0.02, 0.01, 0.02, 0.01, 0]
+
+
 def test_junk_goes_however_small_the_corpus_and_a_missing_reference_is_reported(spark):
     junk = fluent("en", 120, 0).replace(" ", "### ")
     assert not judge_quality(documents(spark, [junk])).first().kept

@@ -3,9 +3,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import words
+from tests.llm.support import documents, words
 from tidewire.llm import arrays
-from tidewire.llm.words import Words
+from tidewire.llm.words import Words, words_of
 
 TEXTS = st.lists(st.none() | st.text("ab é\x00\t\n 😀", max_size=60), max_size=8)
 
@@ -21,6 +21,11 @@ def test_words_and_their_hashes_follow_the_pattern(texts):
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
 
 
+def test_spark_parts_words_at_ascii_white_space_only(spark):
+    docs = documents(spark, [None, "", " \r\n ", " a  b ", "x".join(map(chr, range(0x3001))), "😀\x0b\x0c😀\t"])
+    assert all(found == words(text) for text, found in docs.select("text", words_of(docs["text"])).collect())
+
+
 def test_long_words_that_differ_late_have_different_hashes():
     texts = [f"{'a' * length}{last}" for length in (7, 8, 15, 16, 31, 32, 33, 5000) for last in "xy"]
     assert len(set(Words.of(pa.array(texts)).hashes())) == len(texts)

@@ -36,6 +36,9 @@ _REFERENCE = "lang string, classes array<double>, words array<string>, word_shar
 # A hundred characters of ordinary prose, by class. Every language starts with these, so junk alone sets no norm.
 _ORDINARY_PROSE = (78, 16, 2, 1, 2, 1, 0)
 
+# A text's numbers of words and of characters are added up among its words, under names that no word can have.
+_TOTALS = [f" {name}" for name in ("words", *CHARACTER_CLASSES)]
+
 
 @dataclass(frozen=True)
 class Reference:
@@ -75,50 +78,54 @@ def learn_references(docs: DataFrame, common_words: int = 20) -> DataFrame:
     """A table with the fields of a ``Reference`` for every ``lang``, null included, that has a word.
 
     Character shares come from the texts that are at least 85% small letters and blanks and at most 2%
-    symbols, so that junk doesn't become the norm.
+    symbols, so that junk doesn't become the norm. The texts are read once, and only the result is stored.
     """
-    spark, lang = docs.sparkSession, F.col("lang").cast("string").alias("lang")
-    workspace = Workspace(spark, "references")
-    counts = workspace.store(
-        docs.select(lang, F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    commonest = (
-        counts.where(F.col("word").rlike(_LETTERS))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= common_words)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("commonest"))
-    )
-    found = F.col("classes")
-    classes = (
-        docs.select(lang, F.explode(F.array(_class_counts(F.coalesce("text", F.lit(""))))).alias("classes"))
-        .where(((found[0] + found[1]) * 100 >= _total(found) * 85) & (F.element_at(found, -1) * 50 <= _total(found)))
-        .groupBy("lang")
-        .agg(F.array(*(F.sum(found[index]) for index in range(len(CHARACTER_CLASSES)))).alias("classes"))
+    word, totals = F.col("word"), F.col("totals")
+    is_total, is_letters = word.startswith(" "), word.rlike(_LETTERS)
+    # This keeps numbers and words with a stop out of the shuffle. The exact test then sees each word only once.
+    could_be_letters = (word >= "A") & (F.substring(word.cast("binary"), -1, 1) >= F.lit(b"A"))
+    rank = F.row_number().over(
+        Window.partitionBy("lang").orderBy(is_total.desc(), is_letters.desc(), F.desc("count"), word)
     )
     languages = (
-        counts.groupBy("lang")
-        .agg(F.sum("count").alias("total"))
-        .unionByName(commonest, allowMissingColumns=True)
-        .unionByName(classes, allowMissingColumns=True)
+        docs.select(F.col("lang").cast("string").alias("lang"), F.inline(F.array(_tallies(F.col("text")))))
+        .select("lang", totals, F.posexplode("names").alias("place", "word"))
+        .where(could_be_letters | is_total)
+        .groupBy("lang", word)
+        .agg(F.sum(F.coalesce(F.get(totals, F.col("place")), F.lit(1))).alias("count"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= len(_TOTALS) + common_words)
         .groupBy("lang")
-        .agg(*(F.max(name).alias(name) for name in ("total", "commonest", "classes")))
-        .where(F.col("total") > 0)
+        .agg(
+            F.array(*(F.max(F.when(word == name, F.col("count"))) for name in _TOTALS)).alias("totals"),
+            F.sort_array(F.collect_list(F.when(is_letters, F.struct("rank", word, "count")))).alias("commonest"),
+        )
     )
-    smoothed = F.array(*(F.coalesce(found[index], F.lit(0)) + prior for index, prior in enumerate(_ORDINARY_PROSE)))
-    entries = F.coalesce("commonest", F.array())
-    references = workspace.store(
-        languages.select(
+    smoothed = F.array(*(totals[index] + prior for index, prior in enumerate(_ORDINARY_PROSE, 1)))
+    return Workspace(docs.sparkSession, "references").store(
+        languages.where(totals[0] > 0).select(
             "lang",
             F.transform(smoothed, lambda count: count / _total(smoothed)).alias("classes"),
-            entries["word"].alias("words"),
-            F.transform(entries["count"], lambda count: count / F.col("total")).alias("word_shares"),
-            F.col("total").alias("n_words"),
+            F.col("commonest.word").alias("words"),
+            F.transform("commonest.count", lambda count: count / totals[0]).alias("word_shares"),
+            totals[0].alias("n_words"),
         )
     )
-    workspace.discard(counts)
-    return references
+
+
+def _tallies(text: Column) -> Column:
+    """The ``names`` that a text adds to, which are ``_TOTALS`` and then its words, and its ``totals`` for the first."""
+
+    def unless_junk(found: Column) -> Column:
+        is_plain = (found[0] + found[1]) * 100 >= _total(found) * 85
+        is_prose = is_plain & (F.element_at(found, -1) * 50 <= _total(found))
+        return F.when(is_prose, found).otherwise(F.array_repeat(F.lit(0.0), len(CHARACTER_CLASSES)))
+
+    def with_words(words: Column) -> Column:
+        totals = F.concat(F.array(F.size(words)), let(_class_counts(F.coalesce(text, F.lit(""))), unless_junk))
+        return F.struct(F.concat(F.lit(_TOTALS), words).alias("names"), totals.cast("array<bigint>").alias("totals"))
+
+    return let(words_of(text), with_words)
 
 
 def judge_quality(

@@ -36,8 +36,14 @@ _UNSPACED_SCRIPTS = {
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, as an array. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    """The words of a text, as an array. A null text has none.
+
+    A split at one plain character needs no regular expression, so all white space is first made blanks.
+    """
+    blanked = F.coalesce(text, F.lit(""))
+    for space in string.whitespace.replace(" ", ""):
+        blanked = F.replace(blanked, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(blanked, " "), "")
 
 
 def _bytes_other_than(separators: str) -> np.ndarray:
