@@ -10,6 +10,7 @@ from tests.llm.support import with_clashing_columns, words
 from tidewire.llm import arrays, queries, substrings
 from tidewire.llm.exchange import Butterfly
 from tidewire.llm.substrings import remove_repeated_passages
+from tidewire.plans.sizing import shuffle_tasks
 
 
 def repeated_windows(rows, width):
@@ -53,9 +54,20 @@ def test_matches_a_plain_search(spark, width):
     assert_right(documents(spark, tangled_rows()), tangled_rows(), width)
 
 
-def test_three_levels_match_a_plain_search(spark):
+@pytest.mark.parametrize(("node_buckets", "levels"), [(1, 3), (2, 2), (8, 1)])
+def test_any_number_of_levels_matches_a_plain_search(spark, node_buckets, levels):
+    assert substrings._layout(2 * shuffle_tasks(spark), 3, node_buckets)[0].levels == levels
     rows = tangled_rows() + tangled_rows()[:40] + [(1001, None), (1002, ""), (None, prose(400, 1, 2))]
-    assert_right(documents(spark, rows), rows, 20, max_fan=3)
+    assert_right(documents(spark, rows), rows, 20, max_fan=3, node_buckets=node_buckets)
+
+
+@pytest.mark.parametrize(
+    ("gigabytes", "levels", "per_node"), [(1, 1, 1), (5, 1, 2), (32, 1, 8), (33, 2, 1), (10**5, 2, 7)]
+)
+def test_nodes_grow_before_a_level_is_added(gigabytes, levels, per_node):
+    network, found = substrings._layout(1024 * gigabytes, substrings._MAX_FAN, substrings._NODE_BUCKETS)
+    assert (network.levels, found) == (levels, per_node)
+    assert network.fan <= substrings._MAX_FAN and network.nodes * per_node >= 1024 * gigabytes
 
 
 def by_level(parcels, network):
@@ -69,7 +81,8 @@ def by_level(parcels, network):
 
 @pytest.mark.parametrize("network", [Butterfly(3, 1), Butterfly(2, 4), Butterfly(465, 3)])
 @pytest.mark.parametrize("crowded_share", [0, 2])
-def test_small_limits_and_crowded_minimisers_change_nothing(monkeypatch, crowded_share, network):
+@pytest.mark.parametrize("per_node", [1, 5])
+def test_small_limits_and_crowded_minimisers_change_nothing(monkeypatch, per_node, crowded_share, network):
     monkeypatch.setattr(substrings, "_GATHER_BYTES", 3000)
     monkeypatch.setattr(substrings, "_SORT_BYTES", 3000)
     rows = tangled_rows()
@@ -77,7 +90,8 @@ def test_small_limits_and_crowded_minimisers_change_nothing(monkeypatch, crowded
     batch = pa.record_batch({"id": ids, "variant": [0] * len(rows), "text": texts})
     routes = np.unique(substrings._fragments(batch, 20, np.empty(0, np.int64))["route"].to_numpy())
     crowded = routes[::crowded_share] if crowded_share else routes[:0]
-    parcels = substrings._send((batch.slice(start, 7) for start in range(0, len(rows), 7)), 20, crowded, network)
+    batches = (batch.slice(start, 7) for start in range(0, len(rows), 7))
+    parcels = substrings._send(batches, 20, crowded, network, per_node=per_node)
     found = {row: set() for row in rows}
     for places in substrings._receive(by_level(parcels, network)[-1].to_batches(50), 20):
         for place in places.to_pylist():
@@ -139,7 +153,7 @@ def test_texts_without_ids_are_told_apart_when_their_checksums_collide(spark):
 def test_a_repeated_row_is_held_once_by_its_sender_and_its_bucket():
     def gathered(copies):
         rows = pa.record_batch({"id": [7] * copies, "variant": [0] * copies, "text": [prose(60, 1)] * copies})
-        return pa.concat_tables(substrings._gathered_fragments([rows], 20, np.empty(0, np.int64)))
+        return pa.concat_batches(substrings._gathered_fragments([rows], 20, np.empty(0, np.int64)))
 
     once = gathered(1)
     assert gathered(500) == once

@@ -44,9 +44,17 @@ class Butterfly:
         levels = next(levels for levels in count(1) if max_fan**levels >= buckets)
         return cls(bisect_left(range(max_fan), buckets, lo=2, key=lambda fan: fan**levels), levels)
 
-    def address_of(self, numbers: np.ndarray) -> np.ndarray:
-        """An address for each 64-bit integer, as if drawn at random."""
-        return (arrays.mix(numbers.view(np.uint64)) % np.uint64(self.fan**self.levels)).astype(np.int64)
+    @property
+    def nodes(self) -> int:
+        """The number of nodes on each level."""
+        return self.fan**self.levels
+
+    def address_of(self, numbers: np.ndarray, per_node: int = 1) -> np.ndarray:
+        """An address for each 64-bit integer, as if drawn at random.
+
+        With ``per_node`` it has one more digit in front, which tells apart the buckets of a node and no step reads.
+        """
+        return (arrays.mix(numbers.view(np.uint64)) % np.uint64(self.nodes * per_node)).astype(np.int64)
 
     def step(self, address: int, level: int, buckets: np.ndarray) -> np.ndarray:
         """The node to which the one at ``address`` sends what is bound for each bucket."""
@@ -80,7 +88,7 @@ class Butterfly:
         return answers
 
     def _parcels(self, sender: int, address: int, level: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        nodes = self.step(address, level, (keys // np.uint64(2**64 // self.fan**self.levels + 1)).astype(np.int64))
+        nodes = self.step(address, level, (keys // np.uint64(2**64 // self.nodes + 1)).astype(np.int64))
         starts = np.flatnonzero(arrays.changes(nodes))
         packed = ([arrays.pack(part) for part in np.split(values, starts[1:])] for values in (keys, counts))
         return pa.record_batch([np.full(len(starts), sender), nodes[starts], *packed], schema=QUESTIONS)

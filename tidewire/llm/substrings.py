@@ -9,12 +9,14 @@ A passage that very many documents share leaves each task only once. A minimiser
 ever different surroundings is *crowded*: its windows are spread over all buckets by their own hash.
 
 The buckets grow in number with the corpus. So that a task's parcels don't, fragments reach them through
-the levels of a butterfly network, at each of which the copies that meet lose their words.
+the levels of a butterfly network, at each of which the copies that meet lose their words. Every level is
+a shuffle, so a node takes on several buckets before one is added: one level serves 32 GB, and two 128 TB.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -42,6 +44,9 @@ _SORT_BYTES = 5 * 2**20
 # Parcels of less than about 4 KB are dear to pack and compress badly.
 _MAX_FAN = _GATHER_BYTES // 4096
 
+# A task holds the fragments of one node at a time, which take about three times the text of its buckets.
+_NODE_BUCKETS = 8
+
 # Crowded minimisers are looked for in a sample. They choose a window's bucket, and never change a result.
 _SAMPLE_FRACTION = 0.02
 _MAX_CROWDED = 2**18
@@ -49,7 +54,7 @@ _MAX_CROWDED = 2**18
 # A place is a run of windows in one text. ``variant`` tells apart texts that share an id.
 _PLACE = ("id", "variant", "start", "windows")
 _PLACES = pa.schema([(name, pa.int64()) for name in _PLACE])
-# A parcel's places have the bucket and the bytes of each fragment too, if it has words and must be sent on.
+# A parcel's places have the bucket and the bytes of each fragment too, if it has words.
 _PARCELS = pa.schema([("node", pa.int64()), ("places", pa.binary()), ("words", pa.binary())])
 _LOADS = pa.schema([("route", pa.int64()), ("windows", pa.int64())])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -59,7 +64,11 @@ _RESULT = pa.struct(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 20, bucket_bytes: int = _BUCKET_BYTES, max_fan: int = _MAX_FAN
+    docs: DataFrame,
+    width: int = 20,
+    bucket_bytes: int = _BUCKET_BYTES,
+    max_fan: int = _MAX_FAN,
+    node_buckets: int = _NODE_BUCKETS,
 ) -> DataFrame:
     """Remove every word in a window of ``width`` words that also starts earlier in the corpus.
 
@@ -71,7 +80,8 @@ def remove_repeated_passages(
     one document, and get equal results. Null ids come last, and different texts of one id are ordered
     by their CRC-32. A text of any length is read whole, and no rows give none.
 
-    ``bucket_bytes`` and ``max_fan``, the most nodes that one sends to, shape the work and never the result.
+    A bucket stands for ``bucket_bytes`` of text. A node sends to at most ``max_fan`` others, and sorts at most
+    ``node_buckets`` buckets. These three shape the work, and never the result.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
@@ -81,10 +91,10 @@ def remove_repeated_passages(
     buckets = max(math.ceil(total_bytes / bucket_bytes), 2 * shuffle_tasks(spark))
     crowded = spark.sparkContext.broadcast(_crowded_minimisers(texts, width, total_bytes / buckets))
 
-    network = Butterfly.of(buckets, max_fan)
+    network, per_node = _layout(buckets, max_fan, node_buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _send(batches, width, crowded.value, network, TaskContext.get().partitionId())
+        return _send(batches, width, crowded.value, network, TaskContext.get().partitionId(), per_node)
 
     def delivered(parcels: DataFrame) -> DataFrame:
         return parcels.repartition("node").sortWithinPartitions("node")
@@ -100,6 +110,13 @@ def remove_repeated_passages(
     return with_fields(attach(docs, spans, identity), cut(F.col("text"), F.col(found))).drop(found)
 
 
+def _layout(buckets: int, max_fan: int, node_buckets: int) -> tuple[Butterfly, int]:
+    """The network with the fewest levels and then the smallest nodes, and the buckets of each of its last nodes."""
+    levels = Butterfly.of(math.ceil(buckets / node_buckets), max_fan).levels
+    network = Butterfly.of(min(buckets, max_fan**levels), max_fan)
+    return network, math.ceil(buckets / network.nodes)
+
+
 def _identity() -> dict[str, Column]:
     doc_id, text = F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary")
     # So many texts may lack an id that a checksum alone would confuse some of them.
@@ -115,8 +132,8 @@ def _crowded_minimisers(texts: DataFrame, width: int, bucket_bytes: float) -> np
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fragments in _gathered_fragments(batches, width, np.empty(0, np.int64)):
-            is_first = _is_first_copy(fragments["words"].combine_chunks())
-            yield from fragments.filter(is_first).select(_LOADS.names).to_batches()
+            is_first = _is_first_copy(fragments["words"])
+            yield fragments.select(_LOADS.names).filter(is_first)
 
     # A word has about six bytes, so this is half a bucket's windows, but never just a few fragments.
     least = max(bucket_bytes / 12 * _SAMPLE_FRACTION, 8 * width)
@@ -131,7 +148,7 @@ def _crowded_minimisers(texts: DataFrame, width: int, bucket_bytes: float) -> np
     return np.sort(heaviest.toArrow()["route"].to_numpy())
 
 
-def _fragments(piece: pa.RecordBatch, width: int, crowded: np.ndarray) -> pa.Table:
+def _fragments(piece: pa.RecordBatch, width: int, crowded: np.ndarray) -> pa.RecordBatch:
     """The place and words of each fragment, and the ``route`` that decides its bucket."""
     words = Words.of(piece["text"])
     hashes = words.hashes()
@@ -144,7 +161,7 @@ def _fragments(piece: pa.RecordBatch, width: int, crowded: np.ndarray) -> pa.Tab
     first_word, text = first_word[at], text[at]
     spaced, offsets = words.spaced()
     bounds = zip(offsets[first_word].tolist(), offsets[first_word + windows + width - 1].tolist())
-    return pa.table(
+    return pa.record_batch(
         {
             "id": piece["id"].take(text),
             "variant": piece["variant"].take(text),
@@ -156,12 +173,12 @@ def _fragments(piece: pa.RecordBatch, width: int, crowded: np.ndarray) -> pa.Tab
     )
 
 
-def _gathered_fragments(batches: Iterable[pa.RecordBatch], width: int, crowded: np.ndarray) -> Iterator[pa.Table]:
+def _gathered_fragments(batches: Iterable[pa.RecordBatch], width: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The fragments of many texts at a time, earliest first. Those of a repeated row come once."""
 
-    def in_order(tables: list[pa.Table]) -> pa.Table:
-        fragments = pa.concat_tables(tables)
-        return fragments.take(_distinct_places(_places(fragments))).combine_chunks()
+    def in_order(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        fragments = pa.concat_batches(parts)
+        return fragments.take(_distinct_places(_places(fragments)))
 
     held, size = [], 0
     for piece in arrays.pieces(batches):
@@ -181,36 +198,32 @@ def _is_first_copy(words: pa.Array) -> np.ndarray:
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], width: int, crowded: np.ndarray, network: Butterfly, task: int = 0
+    batches: Iterator[pa.RecordBatch],
+    width: int,
+    crowded: np.ndarray,
+    network: Butterfly,
+    task: int = 0,
+    per_node: int = 1,
 ) -> Iterator[pa.RecordBatch]:
     """Cut texts into fragments, and start those on the way to their buckets."""
     for number, fragments in enumerate(_gathered_fragments(batches, width, crowded)):
         address = network.address_of(np.array([task << 32 | number]))[0]
-        buckets, words = network.address_of(fragments["route"].to_numpy()), fragments["words"].combine_chunks()
-        yield from _pack_fragments(_places(fragments), words, buckets, network, address, 0)
+        buckets = network.address_of(fragments["route"].to_numpy(), per_node)
+        yield from _pack_fragments(_places(fragments), fragments["words"], buckets, network, address, 0)
 
 
 def _relay(batches: Iterator[pa.RecordBatch], network: Butterfly, level: int) -> Iterator[pa.RecordBatch]:
-    """Send on what each node got, which is about as much as a bucket gets.
+    """Send on what each node got, which is about as much as one of the last level gets.
 
     A node's fragments are put in order first, so a task that runs again sends each the same way.
     """
     for node in arrays.groups(batches, "node"):
-        parcels = pa.Table.from_batches(node).to_pydict()
-        address, known, labels, contents = parcels["node"][0], [], [], []
-        for packed_places, packed_words in zip(parcels["places"], parcels["words"]):
-            if packed_words is None:
-                known.append(arrays.unpack(packed_places).reshape(len(_PLACE), -1))
-            else:
-                labels.append(arrays.unpack(packed_places).reshape(len(_PLACE) + 2, -1))
-                contents.append(arrays.decompress(packed_words))
-        if known:
-            yield _pack_repeats(np.hstack(known), network, address, level)
-        if labels:
-            places, (buckets, sizes) = np.split(np.hstack(labels), [len(_PLACE)])
-            buffers = [None, pa.py_buffer(arrays.offsets_of(sizes)), pa.py_buffer(b"".join(contents))]
-            words, order = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers), _distinct_places(places)
-            yield from _pack_fragments(places[:, order], words.take(order), buckets[order], network, address, level)
+        parcels = pa.Table.from_batches(node)
+        address, (known, places, words, buckets) = parcels["node"][0].as_py(), _unpack(parcels)
+        order = _distinct_places(places)
+        places, words, buckets = places[:, order], words.take(order), buckets[order]
+        yield _pack_repeats(known, network, address, level)
+        yield from _pack_fragments(places, words, buckets, network, address, level)
 
 
 def _pack_fragments(
@@ -219,13 +232,12 @@ def _pack_fragments(
     """Pack fragments, which come earliest first, into a parcel for each next node. Later copies go without words."""
     is_first = _is_first_copy(words)
     yield _pack_repeats(places[:, ~is_first], network, address, level)
-    if level < network.levels - 1:
-        places = np.vstack([places, buckets, pc.binary_length(words).to_numpy()])
+    labels = np.vstack([places, buckets, pc.binary_length(words).to_numpy()])
     order, shares = _by_node(network.step(address, level, buckets[is_first]))
     rows = np.flatnonzero(is_first)[order]
     data, offsets = arrays.text_bytes(words.take(rows))
     yield _parcels(
-        (node, arrays.pack(places[:, rows[start:end]]), arrays.compress(data[offsets[start] : offsets[end]]))
+        (node, arrays.pack(labels[:, rows[start:end]]), arrays.compress(data[offsets[start] : offsets[end]]))
         for node, start, end in shares
     )
 
@@ -247,29 +259,53 @@ def _parcels(rows: Iterable[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(_PARCELS)))
 
 
+def _unpack(parcels: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The places that are known to repeat, and the place, the words and the bucket of each fragment."""
+    known, labels, contents = [np.empty((len(_PLACE), 0), np.int64)], [np.empty((len(_PLACE) + 2, 0), np.int64)], []
+    for packed_places, packed_words in zip(parcels["places"].to_pylist(), parcels["words"].to_pylist()):
+        if packed_words is None:
+            known.append(arrays.unpack(packed_places).reshape(len(_PLACE), -1))
+        else:
+            labels.append(arrays.unpack(packed_places).reshape(len(_PLACE) + 2, -1))
+            contents.append(arrays.decompress(packed_words))
+    places, (buckets, sizes) = np.split(np.hstack(labels), [len(_PLACE)])
+    buffers = [None, pa.py_buffer(arrays.offsets_of(sizes)), pa.py_buffer(b"".join(contents))]
+    return np.hstack(known), places, pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers), buckets
+
+
 def _receive(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The places of repeated windows. A bucket that outgrows the limit sheds the fragments that hold only repeats."""
-    for bucket in arrays.groups(batches, "node"):
-        places, words, known, size, limit = [], [], [], 0, _SORT_BYTES
-        for parcels in bucket:
-            for packed_places, packed_words in zip(parcels["places"].to_pylist(), parcels["words"].to_pylist()):
-                unpacked = arrays.unpack(packed_places).reshape(len(_PLACE), -1)
-                if packed_words is None:
-                    known.append(unpacked)
-                    continue
-                places.append(unpacked)
-                words.append(arrays.decompress(packed_words))
-                size += len(words[-1])
-                if size > limit:
-                    repeats, places, words = _shed(np.hstack(places), b"".join(words), width)
-                    known.append(repeats)
-                    size = len(words[0])
-                    limit = max(limit, 2 * size)
-            if known:
-                yield _merged(np.hstack(known))
-                known = []
-        if size:
-            yield _merged(_sort_windows(np.hstack(places), b"".join(words), width)[0])
+    """The places of repeated windows. Each node deals its fragments to its buckets, and sorts those in turn."""
+    for node in arrays.groups(batches, "node"):
+        held = defaultdict(partial(_Bucket, width))
+        for parcels in (batch[rows] for batch in node for rows in arrays.slices(batch["words"])):
+            known, places, words, buckets = _unpack(parcels)
+            shares = ((number, buckets == number) for number in np.unique(buckets))
+            shed = [held[number].add(places[:, own], words.filter(own)) for number, own in shares]
+            yield _merged(np.hstack([known, *shed]))
+        while held:
+            yield _merged(held.popitem()[1].repeats())
+
+
+class _Bucket:
+    """Fragments whose windows are sorted together. Past a limit, those that hold only repeats are shed."""
+
+    def __init__(self, width: int):
+        self._width, self._limit = width, _SORT_BYTES
+        self._places: list[np.ndarray] = []
+        self._words: list[bytes] = []
+
+    def add(self, places: np.ndarray, words: pa.Array) -> np.ndarray:
+        """Take in fragments, and return the places of any repeats that shedding has found."""
+        self._places.append(places)
+        self._words.append(arrays.text_bytes(words)[0].tobytes())
+        if sum(map(len, self._words)) <= self._limit:
+            return places[:, :0]
+        repeats, self._places, self._words = _shed(np.hstack(self._places), b"".join(self._words), self._width)
+        self._limit = max(self._limit, 2 * len(self._words[0]))
+        return repeats
+
+    def repeats(self) -> np.ndarray:
+        return _sort_windows(np.hstack(self._places), b"".join(self._words), self._width)[0]
 
 
 def _sort_windows(places: np.ndarray, spaced: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -341,7 +377,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([words.counts, n_removed, kept, merged], fields=list(_RESULT))
 
 
-def _places(fragments: pa.Table) -> np.ndarray:
+def _places(fragments: pa.RecordBatch) -> np.ndarray:
     return np.stack([fragments[name].to_numpy() for name in _PLACE])
 
 
