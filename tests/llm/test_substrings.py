@@ -85,6 +85,7 @@ def by_level(parcels, network):
 def test_small_limits_and_crowded_minimisers_change_nothing(monkeypatch, per_node, crowded_share, network):
     monkeypatch.setattr(substrings, "_GATHER_BYTES", 3000)
     monkeypatch.setattr(substrings, "_SORT_BYTES", 3000)
+    monkeypatch.setattr(arrays, "PIECE_BYTES", 1000)
     rows = tangled_rows()
     ids, texts = zip(*rows)
     batch = pa.record_batch({"id": ids, "variant": [0] * len(rows), "text": texts})

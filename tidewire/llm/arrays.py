@@ -109,7 +109,7 @@ def decompress(packed: bytes) -> bytes:
 
 def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit integers byte plane by byte plane, so that small or sorted ones take little room."""
-    return compress(np.ascontiguousarray(values, values.dtype).view(np.uint8).reshape(-1, 8).T.tobytes())
+    return compress(np.ascontiguousarray(values, values.dtype).view(np.uint8).reshape(-1, 8).T.copy().tobytes())
 
 
 def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:

@@ -19,6 +19,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -176,19 +177,18 @@ def _fragments(piece: pa.RecordBatch, width: int, crowded: np.ndarray) -> pa.Rec
 def _gathered_fragments(batches: Iterable[pa.RecordBatch], width: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The fragments of many texts at a time, earliest first. Those of a repeated row come once."""
 
-    def in_order(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        fragments = pa.concat_batches(parts)
+    def take_in_order() -> pa.RecordBatch:
+        fragments = pa.concat_batches(held)
+        held.clear()
         return fragments.take(_distinct_places(_places(fragments)))
 
-    held, size = [], 0
+    held: list[pa.RecordBatch] = []
     for piece in arrays.pieces(batches):
         held.append(_fragments(piece, width, crowded))
-        size += held[-1]["words"].nbytes
-        if size >= _GATHER_BYTES:
-            gathered, held, size = in_order(held), [], 0
-            yield gathered
+        if sum(fragments["words"].nbytes for fragments in held) >= _GATHER_BYTES:
+            yield take_in_order()
     if held:
-        yield in_order(held)
+        yield take_in_order()
 
 
 def _is_first_copy(words: pa.Array) -> np.ndarray:
@@ -206,10 +206,14 @@ def _send(
     per_node: int = 1,
 ) -> Iterator[pa.RecordBatch]:
     """Cut texts into fragments, and start those on the way to their buckets."""
-    for number, fragments in enumerate(_gathered_fragments(batches, width, crowded)):
-        address = network.address_of(np.array([task << 32 | number]))[0]
+    numbers = count(task << 32)
+    for fragments in _gathered_fragments(batches, width, crowded):
+        address = network.address_of(np.array([next(numbers)]))[0]
         buckets = network.address_of(fragments["route"].to_numpy(), per_node)
         yield from _pack_fragments(_places(fragments), fragments["words"], buckets, network, address, 0)
+        # Arrow's allocator would keep the room of these fragments beside that of the next.
+        del fragments
+        pa.default_memory_pool().release_unused()
 
 
 def _relay(batches: Iterator[pa.RecordBatch], network: Butterfly, level: int) -> Iterator[pa.RecordBatch]:
@@ -229,17 +233,24 @@ def _relay(batches: Iterator[pa.RecordBatch], network: Butterfly, level: int) ->
 def _pack_fragments(
     places: np.ndarray, words: pa.Array, buckets: np.ndarray, network: Butterfly, address: int, level: int
 ) -> Iterator[pa.RecordBatch]:
-    """Pack fragments, which come earliest first, into a parcel for each next node. Later copies go without words."""
-    is_first = _is_first_copy(words)
-    yield _pack_repeats(places[:, ~is_first], network, address, level)
+    """Pack fragments, which come earliest first, into a parcel for each next node. Later copies go without words.
+
+    Copies are bound for the same node, so the nodes take turns, and only a piece of the words is copied at a time.
+    """
     labels = np.vstack([places, buckets, pc.binary_length(words).to_numpy()])
-    order, shares = _by_node(network.step(address, level, buckets[is_first]))
-    rows = np.flatnonzero(is_first)[order]
-    data, offsets = arrays.text_bytes(words.take(rows))
-    yield _parcels(
-        (node, arrays.pack(labels[:, rows[start:end]]), arrays.compress(data[offsets[start] : offsets[end]]))
-        for node, start, end in shares
-    )
+    nodes, is_repeat = network.step(address, level, buckets), np.ones(len(words), bool)
+    turns = arrays.mix(nodes.view(np.uint64)) % np.uint64(words.nbytes // arrays.PIECE_BYTES + 1)
+    for turn in np.unique(turns):
+        rows = np.flatnonzero(turns == turn)
+        rows = rows[_is_first_copy(words.take(rows))]
+        is_repeat[rows] = False
+        order, shares = _by_node(nodes[rows])
+        own, (data, offsets) = labels[:, rows[order]], arrays.text_bytes(words.take(rows[order]))
+        yield _parcels(
+            (node, arrays.pack(own[:, start:end]), arrays.compress(data[offsets[start] : offsets[end]]))
+            for node, start, end in shares
+        )
+    yield _pack_repeats(places[:, is_repeat], network, address, level)
 
 
 def _pack_repeats(places: np.ndarray, network: Butterfly, address: int, level: int) -> pa.RecordBatch:
@@ -269,8 +280,13 @@ def _unpack(parcels: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
             labels.append(arrays.unpack(packed_places).reshape(len(_PLACE) + 2, -1))
             contents.append(arrays.decompress(packed_words))
     places, (buckets, sizes) = np.split(np.hstack(labels), [len(_PLACE)])
-    buffers = [None, pa.py_buffer(arrays.offsets_of(sizes)), pa.py_buffer(b"".join(contents))]
-    return np.hstack(known), places, pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers), buckets
+    return np.hstack(known), places, _cut_at(b"".join(contents), arrays.offsets_of(sizes)), buckets
+
+
+def _cut_at(content: bytes, offsets: np.ndarray) -> pa.Array:
+    """The bytes from each offset to the next, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _receive(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -310,22 +326,25 @@ class _Bucket:
 
 def _sort_windows(places: np.ndarray, spaced: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The place of each window that is not the first of its kind, and the fragment that it lies in."""
-    ids = pc.dictionary_encode(pc.split_pattern(pa.array([spaced], pa.large_binary()), b" ").flatten()).indices
-    ids, windows = ids.to_numpy(), places[3]
-    fragment_starts = arrays.offsets_of(windows + width - 1)[:-1]
-    first_word, fragment = arrays.ranges(fragment_starts, windows), np.repeat(np.arange(len(windows)), windows)
+    data, windows = np.frombuffer(spaced, np.uint8), places[3]
+    bounds = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
+    words = Words(data, bounds[:-1], bounds[1:] - 1, arrays.offsets_of(windows + width - 1))
+    first_word, fragment = words.windows(width)
 
     # A window whose sum of word hashes is unique is unique itself, and need not be sorted by its words.
-    sums = _window_sums(arrays.mix(ids.astype(np.uint64) + np.uint64(1)), first_word, width)
+    sums = _window_sums(words.hashes(), first_word, width)
     order = np.argsort(sums)
     counts = arrays.runs(arrays.changes(sums[order]))[1]
     suspects = order[np.repeat(counts > 1, counts)]
     first_word, fragment = first_word[suspects], fragment[suspects]
+    suspected, ids = np.unique(fragment), np.zeros(len(words.starts), np.int32)
+    compared = arrays.ranges(words.offsets[suspected], words.counts[suspected])
+    ids[compared] = pc.dictionary_encode(_cut_at(spaced, bounds).take(compared)).indices.to_numpy()
     spelled = np.ascontiguousarray(sliding_window_view(ids, width)[first_word]).view(f"V{ids.itemsize * width}")
     kinds = np.unique(spelled.ravel(), return_inverse=True)[1]
 
     found = places[:, fragment]
-    found[2] += first_word - fragment_starts[fragment]
+    found[2] += first_word - words.offsets[fragment]
     found[3] = 1
     order = np.lexsort((*found[2::-1], kinds))
     found, fragment = found[:, order], fragment[order]
