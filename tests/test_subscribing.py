@@ -12,7 +12,7 @@ from tidewire.operators.definitions import valid_definitions
 from tidewire.options import InvalidOptions, Subscription, split_channels
 from tidewire.queries import payloads, security, traffic
 from tidewire.schemas import ENVELOPE_SCHEMA, MESSAGE_LOG_SCHEMA, TABLE_SCHEMAS
-from tidewire.sources.logs import read_table, stream_table
+from tidewire.sources.logs import read_table, stream_log, stream_table
 from tidewire.streaming.fanout import SubscriptionRunner
 from tidewire.streaming.ingest import Subscriber
 from tidewire.streaming.typed import TypedTables
@@ -118,6 +118,37 @@ def test_every_delivery_reaches_one_typed_table_across_a_crash(spark, request, r
     ]
 
 
+def test_more_types_add_no_conversions_and_no_columns_to_a_batch(spark, awkward_dir, tmp_path):
+    def work(n_types):
+        schemas = {f"kind{n}": f"text{n} string, number{n} double" for n in range(n_types)}
+        batch = TypedTables(spark, str(tmp_path), schemas).prepare(read_table(spark, awkward_dir, "feed_messages"))
+        return plan_of(batch).partition("== Physical Plan ==")[2].count("schemaOfVariant"), len(batch.columns)
+
+    assert work(2) == work(6) and work(2)[0] == 3
+
+
+def test_types_keep_their_own_members_on_odd_and_repeated_deliveries(spark, tmp_path):
+    schemas = {"a": "x string, y double, raw_payload string", "b.c": "y string, deep struct<x: double, z: boolean>"}
+    # These payloads are made up for the test, some of them broken on purpose.
+    texts = [
+        '{"type":"a","x":"one","y":2,"raw_payload":"own","deep":{"x":3}}',
+        '{"type":"b.c","x":"other","y":"two","deep":{"x":3,"z":false}}',
+        '{"type":"a","x":1,"y":"2"}',
+        '{"type":"b.c","x":"other","y":2,"deep":null}',
+    ]
+    unfit = ['{"type":"quarantine"}', '{"type":["a"]}', '{"type":null}', '{"type":"a"} x', "{}", "", None]
+    deliveries = [(1, None, 1, None, text, None, None) for text in texts + unfit]
+    add_file(tmp_path / "log", arrow_table(MESSAGE_LOG_SCHEMA, deliveries * 2))
+    add_file(tmp_path / "log", arrow_table(MESSAGE_LOG_SCHEMA, []))
+    split = TypedTables(spark, str(tmp_path / "out"), schemas)
+    split.catch_up(stream_log(spark, str(tmp_path / "log"), files_per_batch=1))
+    assert {kind: bag(table.read().select(*table.columns[4:-1])) for kind, table in split.tables.items()} == {
+        "a": {("one", 2.0, "own"): 2, (None, None, None): 2},
+        "b.c": {("two", 3.0, False): 2, (None, None, None): 2},
+        "quarantine": {(text,): 2 for text in unfit},
+    }
+
+
 def test_the_tail_of_a_channel_is_cut_before_the_shuffle(spark, data_dir):
     physical = plan_of(traffic.channel_tail(spark, data_dir)).partition("== Physical Plan ==")[2]
     assert physical.count("Exchange") == 1 and "WindowGroupLimit" in physical.partition("Exchange")[2]

Read a payload's type once in split_feed_by_type

Symptom: split_feed_by_type decoded a payload's type again for every table, and cached one struct column per table.
Evidence: On 1.2 million deliveries the parsing stage took 36 of 46 CPU seconds, and each pass over the cached batch covered 127 MB.
Fix: The type is decoded once into a column, and all tables share plain string, double and boolean columns in the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 826 -> 638 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 6.38 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3512 -> 2225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 50.66 -> 38.38 GB, longest task 86 -> 49 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 808 -> 598 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 6.35 GB, longest task 49 -> 32 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,15 @@ _COMMON = "delivery_id bigint, channel string, timetoken bigint, publisher strin
 _READERS = {"string": json_string, "double": json_number, "boolean": json_boolean}
 
 
+class _Member(NamedTuple):
+    """A column of a typed table, with its ``path`` in the payload and the column of a batch that it is ``held_in``."""
+
+    name: str
+    type: str
+    path: tuple[str, ...]
+    held_in: str
+
+
 class TypedTables(StreamView):
     """Writes each delivery to the table of its payload's ``type``, or else unchanged to ``quarantine``.
 
@@ -34,9 +45,10 @@ class TypedTables(StreamView):
         if QUARANTINE in schemas:
             raise ValueError(f"no type may be called {QUARANTINE}")
         self._schemas = {kind: StructType.fromDDL(schema) for kind, schema in schemas.items()}
+        self._members = {kind: list(_members(schema)) for kind, schema in self._schemas.items()}
         own = {
-            kind: ", ".join(f"{field.name} {field.dataType.simpleString()}" for field, _ in _leaves(schema))
-            for kind, schema in self._schemas.items()
+            kind: ", ".join(f"{member.name} {member.type}" for member in members)
+            for kind, members in self._members.items()
         }
         self.tables = {
             kind: self.table(kind, Layout(f"{_COMMON}, {columns}, event_date date", day="event_date", fold=True))
@@ -44,26 +56,32 @@ class TypedTables(StreamView):
         }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        members = ["type", *(name for schema in self._schemas.values() for name in schema.names)]
-        parsed = with_json_object(stream, F.col("payload"), dict.fromkeys(members, "variant"))
-        kind = json_string(F.col("json.type"))
-        known = F.coalesce(kind.isin(list(self._schemas)), F.lit(False))
-        typed = (
-            F.when(kind == name, F.struct(*(_read(field, path) for field, path in _leaves(schema)))).alias(f"_{name}")
-            for name, schema in self._schemas.items()
-        )
-        return parsed.select(
-            *StructType.fromDDL(_COMMON).names,
-            time.event_date().alias("event_date"),
-            F.when(known, kind).otherwise(QUARANTINE).alias("destination"),
-            F.when(~known, F.struct(F.col("payload").alias("raw_payload"))).alias(f"_{QUARANTINE}"),
-            *typed,
+        names = ["type", *(name for schema in self._schemas.values() for name in schema.names)]
+        declared, destination = F.col("_type"), F.col("destination")
+        choices = defaultdict(list)
+        for kind, members in self._members.items():
+            for member in members:
+                choices[member.held_in, member.type].append(F.when(destination == kind, _variant_at(member.path)))
+        # Reading a variant is costly, and Spark repeats an expression wherever it is used unless it is a column.
+        return (
+            with_json_object(stream, F.col("payload"), dict.fromkeys(names, "variant"))
+            .withColumn("_type", json_string(F.col("json.type")))
+            .withColumn("destination", F.when(declared.isin(list(self._schemas)), declared).otherwise(QUARANTINE))
+            .withColumns({column: F.coalesce(*variants) for (column, _), variants in choices.items()})
+            .select(
+                *StructType.fromDDL(_COMMON).names,
+                time.event_date().alias("event_date"),
+                destination,
+                F.when(destination == QUARANTINE, F.col("payload")).alias("raw_payload"),
+                *(_READERS[json_type](F.col(column)).alias(column) for column, json_type in choices),
+            )
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             for kind, table in self.tables.items():
-                table.append(rows.where(F.col("destination") == kind).select("*", f"`_{kind}`.*"), batch)
+                own = {member.name: F.col(member.held_in) for member in self._members.get(kind, ())}
+                table.append(rows.where(F.col("destination") == kind).withColumns(own), batch)
 
     def result(self) -> DataFrame:
         """All tables together, with each row's ``destination``."""
@@ -75,6 +93,15 @@ class TypedTables(StreamView):
         return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
+def _members(schema: StructType) -> Iterator[_Member]:
+    """A row has one type, so all types share a batch's columns: each one's second string is in ``_string_2``."""
+    seen = Counter()
+    for field, path in _leaves(schema):
+        json_type = field.dataType.simpleString()
+        seen[json_type] += 1
+        yield _Member(field.name, json_type, path, f"_{json_type}_{seen[json_type]}")
+
+
 def _leaves(schema: StructType, above: tuple[str, ...] = ()) -> Iterator[tuple[StructField, tuple[str, ...]]]:
     for field in schema:
         if isinstance(field.dataType, StructType):
@@ -85,8 +112,6 @@ def _leaves(schema: StructType, above: tuple[str, ...] = ()) -> Iterator[tuple[S
             raise ValueError(f"{field.name} must be a struct or one of {', '.join(_READERS)}")
 
 
-def _read(field: StructField, path: tuple[str, ...]) -> Column:
+def _variant_at(path: tuple[str, ...]) -> Column:
     value = F.col("json")[path[0]]
-    if path[1:]:
-        value = F.try_variant_get(value, ".".join(["$", *path[1:]]), "variant")
-    return _READERS[field.dataType.simpleString()](value).alias(field.name)
+    return F.try_variant_get(value, ".".join(["$", *path[1:]]), "variant") if path[1:] else value
