@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_RESIZE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -73,6 +75,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_to_size(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cached``, in as many partitions as the rows need. Otherwise even a few rows keep all those of their shuffle."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RESIZE_CACHED)
+    with ExitStack() as held:
+        settings.set(_RESIZE_CACHED, "true")
+        try:
+            held.enter_context(cached(rows))
+        finally:
+            settings.set(_RESIZE_CACHED, before)
+        yield rows
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Spark's Python processes, where it may not be installed.
 

@@ -15,7 +15,7 @@ from tidewire.operators.routing import listed_channels
 from tidewire.plans.joins import lookup_join
 from tidewire.plans.sizing import fits_broadcast
 from tidewire.schemas import ENVELOPE, ENVELOPE_SCHEMA
-from tidewire.session import cached, cut_lineage
+from tidewire.session import cached, cached_to_size, cut_lineage
 from tidewire.sinks.registry import REJECTIONS, RUNNING_LINEAGE
 from tidewire.sinks.table import Batch, Layout, Table
 from tidewire.streaming.ingest import split_unreadable
@@ -60,20 +60,22 @@ class SubscriptionRunner:
         """
         self.rejected.replace(validate_subscriptions(definitions))
         self.accepted.replace(valid_definitions(definitions))
-        # The routes are expanded and measured once. They hold no key, and there are no more sources than routes.
+        # The routes are expanded and measured once. They hold no key, and a batch uses at most all of them.
         listed = cut_lineage(listed_channels(self.accepted.read(), "config_id", "reference_name"))
-        routes, sources = listed.drop("reference_name"), listed.drop("config_id").distinct()
         small, few_keys = fits_broadcast(listed), decrypt and keys_fit_broadcast(definitions)
 
         def deliver(rows: DataFrame, batch: Batch) -> None:
-            with cached(rows):
+            with cached(rows), cached_to_size(_routes_in_use(rows, listed, small)) as used:
+                # A broadcast of the routes in use would race the join to fill the batch's cache, and read it twice.
+                routes = (listed if small else used).select("config_id", "channel")
                 routed = lookup_join(rows, routes, ["channel"], small=small).withColumn("event_date", time.event_date())
                 if decrypt:
                     opened = decrypt_by_definition(routed, definitions, few_keys)
                     split_unreadable(opened, batch, self.records.append, self.quarantine)
                 else:
                     self.records.append(routed, batch)
-                self.lineage.append(lookup_join(channel_totals(rows), sources, ["channel"], small=small), batch)
+                # Definitions that share a reference name are one source, which counts a message once.
+                self.lineage.append(used.drop("config_id").distinct(), batch)
 
         optional = {"delivery_id": "bigint", "cipher_mode": "string"}
         absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in feed.columns}
@@ -106,3 +108,10 @@ class SubscriptionRunner:
         )
         served = self.accepted.read().select("config_id", "reference_name")
         return served.join(written, "config_id", "left").fillna(0, ["n_messages", "n_channels", "payload_bytes"])
+
+
+def _routes_in_use(rows: DataFrame, listed: DataFrame, small: bool) -> DataFrame:
+    """The listed routes that a batch has messages for, each with its channel's totals."""
+    totals = channel_totals(rows)
+    # A channel has one row of totals, so they needn't be computed just to look for hot keys.
+    return lookup_join(totals, listed, ["channel"], small=small, source=totals.limit(0))
