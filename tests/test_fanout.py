@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import plain_aes
 from tests.support import add_file, arrow_table, bag, frame, plan_of
 from tidewire.schemas import MESSAGE_LOG_SCHEMA, TABLE_SCHEMAS
 from tidewire.sinks.files import Folder
@@ -69,3 +70,24 @@ def test_shared_names_repeated_ids_and_nulls_are_counted_right(any_session, tmp_
     )
     on_a = [(name, "a", 4, 2, 5) for name in ("shared", "twice", "no-id")]
     assert bag(runner.lineage.read()) == bag([*on_a, ("shared", "b", 1, 7, 7), ("blank", "", 1, 8, 8)])
+
+
+def test_copies_of_a_message_are_not_shuffled_to_meet_their_keys(strained, tmp_path, write_plans):
+    definitions = [
+        (1, "right", "a", "key"),
+        (2, "wrong", "a", "other"),
+        (3, "twice", "a", "key"),
+        (3, "twice", None, None),
+        (None, "no-id", "a", "key"),
+    ]
+    sealed = plain_aes.seal(b"hello", "key", "GCM", bytes(12))
+    batch = [*[("a", 1, sealed)] * 3, ("a", 2, None), (None, 3, sealed)]
+    runner = serve(strained, tmp_path, definitions, [], batch, decrypt=True)
+    assert bag(runner.records.read().select("config_id", "payload")) == bag(
+        [(1, "hello"), (3, "hello"), (3, sealed)] * 3 + [(1, None), (2, None), (3, None), (3, None)]
+    )
+    assert bag(runner.quarantine.read().select("config_id", "error", "ciphertext")) == bag(
+        [(2, "undecryptable", sealed), (None, "unknown_config", sealed)] * 3 + [(None, "unknown_config", None)]
+    )
+    last_join = write_plans["records"].partition("SortMergeJoin")[2].splitlines()[0]
+    assert "channel" in last_join and "_row_salt" in last_join and "config_id" not in last_join

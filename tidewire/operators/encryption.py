@@ -54,18 +54,27 @@ def decrypt_payloads(
     return handle_errors(tried.withColumns(outcome).drop("plaintext"), mode)
 
 
-def decrypt_by_definition(sealed: DataFrame, definitions: DataFrame, small: bool | None = None) -> DataFrame:
+def decrypt_by_definition(
+    sealed: DataFrame, definitions: DataFrame, small: bool | None = None, routes: DataFrame | None = None
+) -> DataFrame:
     """Decrypt each message under the cipher key of its ``config_id``, in its own ``cipher_mode``.
 
     Adds ``error``: ``unknown_config``, ``undecryptable`` or null. A message with an error has a null
     ``payload``, and keeps what it arrived with in ``ciphertext``. A caller that decrypts many batches
     passes the outcome of ``keys_fit_broadcast`` as ``small``.
+
+    With ``routes``, a large table of ``config_id`` and ``channel``, messages come without a ``config_id``
+    and give one row for each route of their channel. They are shuffled once, before they are copied.
     """
+    if routes is None:
+        keyed, columns = _with_definition_key(sealed, definitions, small), sealed.columns
+    else:
+        keyed, columns = _with_route_keys(sealed, routes, definitions, small), ["config_id", *sealed.columns]
     outcome = _outcome(F.col("_key"))
     known = F.col("_known").isNotNull()
     error = F.when(known, outcome["error"]).otherwise("unknown_config")
     return (
-        _try_key(_with_definition_key(sealed, definitions, small), F.col("_key"))
+        _try_key(keyed, F.col("_key"))
         .withColumns(
             {
                 "payload": F.when(known, outcome["payload"]),
@@ -73,7 +82,7 @@ def decrypt_by_definition(sealed: DataFrame, definitions: DataFrame, small: bool
                 "ciphertext": F.when(error.isNotNull(), F.col("payload")),
             }
         )
-        .select(*sealed.columns, "error", "ciphertext")
+        .select(*columns, "error", "ciphertext")
     )
 
 
@@ -292,6 +301,13 @@ def _with_definition_key(sealed: DataFrame, definitions: DataFrame, small: bool
     return lookup_join(sealed, _definition_keys(definitions), ["config_id"], "left", small)
 
 
+def _with_route_keys(sealed: DataFrame, routes: DataFrame, definitions: DataFrame, small: bool | None) -> DataFrame:
+    # The task that copies a message also decrypts the copies, so it is their number that makes a channel hot.
+    copies = lookup_join(sealed, routes, ["channel"], small=False)
+    keyed_routes = _with_definition_key(routes, definitions, small)
+    return lookup_join(sealed, keyed_routes, ["channel"], small=False, source=copies)
+
+
 def _version() -> Column:
     return F.struct(*CHANGE_ORDER).alias("_version")
 

@@ -64,14 +64,20 @@ class SubscriptionRunner:
         listed = cut_lineage(listed_channels(self.accepted.read(), "config_id", "reference_name"))
         small, few_keys = fits_broadcast(listed), decrypt and keys_fit_broadcast(definitions)
 
+        def route(rows: DataFrame, routes: DataFrame) -> DataFrame:
+            if decrypt and not (small or few_keys):
+                # Both joins shuffle, so the keys meet the routes and not each copy of a message.
+                return decrypt_by_definition(rows, definitions, few_keys, routes)
+            routed = lookup_join(rows, routes, ["channel"], small=small)
+            return decrypt_by_definition(routed, definitions, few_keys) if decrypt else routed
+
         def deliver(rows: DataFrame, batch: Batch) -> None:
             with cached(rows), cached_to_size(_routes_in_use(rows, listed, small)) as used:
                 # A broadcast of the routes in use would race the join to fill the batch's cache, and read it twice.
                 routes = (listed if small else used).select("config_id", "channel")
-                routed = lookup_join(rows, routes, ["channel"], small=small).withColumn("event_date", time.event_date())
+                routed = route(rows, routes).withColumn("event_date", time.event_date())
                 if decrypt:
-                    opened = decrypt_by_definition(routed, definitions, few_keys)
-                    split_unreadable(opened, batch, self.records.append, self.quarantine)
+                    split_unreadable(routed, batch, self.records.append, self.quarantine)
                 else:
                     self.records.append(routed, batch)
                 # Definitions that share a reference name are one source, which counts a message once.
