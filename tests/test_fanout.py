@@ -1,5 +1,6 @@
 """Serving many definitions does each piece of work once. All keys and payloads are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -28,9 +29,11 @@ def write_plans(monkeypatch):
 
 def serve(session, folder, definitions, *batches, decrypt=False):
     """Serve ``(config_id, reference_name, channels, cipher_key)`` with batches of ``(channel, timetoken, payload)``."""
-    for batch in batches:
+    for number, batch in enumerate(batches):
         deliveries = [(1, channel, timetoken, None, payload, None, None) for channel, timetoken, payload in batch]
         add_file(folder / "log", arrow_table(MESSAGE_LOG_SCHEMA, deliveries))
+        # A stream takes files in the order of their times, which could otherwise tie.
+        os.utime(folder / "log" / f"part-{number}.parquet", (number + 1, number + 1))
     named = [dict(zip(("config_id", "reference_name", "channels", "cipher_key"), row)) for row in definitions]
     runner = SubscriptionRunner(session, str(folder / "out"))
     feed = stream_log(session, str(folder / "log"), files_per_batch=1)
